@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from gatelens.alerts.risk import DEFAULT_WEIGHTS, EXACT_RISK, RISK_INPUTS, RiskWeights, risk_of, triage_order
 from gatelens.functions import strict_json
 from gatelens.functions.labels import class_index
-from gatelens.functions.numbers import mean_of_tenths
+from gatelens.functions.numbers import as_doubles, mean_of_tenths
 from gatelens.functions.search import array_constant
 from gatelens.models.arrays import evaluate
 from gatelens.models.boosting import BoostedTrees
 from gatelens.models.classifier import Classifier
 from gatelens.models.shapley import shapley_values
-from gatelens.models.training_data import input_vector
 from gatelens.operators.quantiles import exact_medians
 from gatelens.operators.top import top
 
@@ -87,7 +86,7 @@ def risk_factors(inputs: DataFrame, limit: int = EXPLAINED_EVENTS, weights: Risk
         _one_reset_each(inputs, RISK_INPUTS),
         lambda variant: F.col(EXACT_RISK) - risk_of(lambda name: variant[RISK_INPUTS.index(name)], weights),
     )
-    contributions = chosen.withColumn("vector", input_vector(RISK_INPUTS)).select("event_id", falls.alias("falls"))
+    contributions = chosen.withColumn("vector", as_doubles(RISK_INPUTS)).select("event_id", falls.alias("falls"))
     return contributions.select("event_id", strongest_factors(F.col("falls"), RISK_INPUTS, _EPSILON).alias("top_features"))
 
 
@@ -98,7 +97,7 @@ def classifier_factors(chosen: DataFrame, population: DataFrame, classifier: Cla
     probability falls with one input at its median over ``population``.
     """
     target = class_index(F.col("predicted_attack_type"), classifier.classes).alias("target")
-    cases = chosen.select("event_id", target, input_vector(classifier.inputs).alias("vector"))
+    cases = chosen.select("event_id", target, as_doubles(classifier.inputs).alias("vector"))
     cases = cases.repartition(min(chosen.sparkSession.sparkContext.defaultParallelism, 8), "event_id")
     if isinstance(classifier.ensemble, BoostedTrees):
         contributions = _shapley_contributions(cases, classifier.ensemble)

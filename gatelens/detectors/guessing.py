@@ -45,7 +45,7 @@ class BruteForce:
 
     def matches(self, events: DataFrame) -> DataFrame:
         """The logins in those bursts."""
-        bursts = self._bursts(events)
+        bursts = self._bursts(events).stored()
         return bursts.members_of(self._reported(bursts))
 
     def _bursts(self, events: DataFrame) -> Bursts:
@@ -71,7 +71,7 @@ class CredentialStuffing:
 
     def matches(self, events: DataFrame) -> DataFrame:
         """The logins in those bursts."""
-        bursts = self._bursts(events)
+        bursts = self._bursts(events).stored()
         return bursts.members_of(self._reported(bursts))
 
     def _bursts(self, events: DataFrame) -> Bursts:

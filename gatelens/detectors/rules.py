@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.detectors.guessing import BruteForce, CredentialStuffing
-from gatelens.detectors.reach import InsiderDrift, LateralMovement, LowAndSlow
+from gatelens.detectors.reach import InsiderDrift, LateralMovement, LowAndSlow, first_touches
 from gatelens.detectors.takeover import DeviceSpoofing, ImpossibleTravel
 from gatelens.domain import NORMAL
 from gatelens.features.log import timelines
 from gatelens.operators.slices import Slices
+from gatelens.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -31,14 +32,15 @@ class RuleBook:
     def matched_rules(self, events: DataFrame, catalog: DataFrame, slices: Slices | None = None) -> DataFrame:
         """For each event that any rule matches, the names of all that do, in order of precedence."""
         slices = slices or timelines(events)
+        touches = materialize(first_touches(events))
         matches = {
             "brute_force": self.brute_force.matches(events),
             "credential_stuffing": self.credential_stuffing.matches(events),
             "impossible_travel": self.impossible_travel.findings(events, slices),
             "device_spoofing": self.device_spoofing.findings(events, slices),
-            "lateral_movement": self.lateral_movement.matches(events, slices),
+            "lateral_movement": self.lateral_movement.matches(touches, slices),
             "low_and_slow_exfiltration": self.low_and_slow.matches(events, catalog, slices),
-            "insider_drift": self.insider_drift.matches(events, slices),
+            "insider_drift": self.insider_drift.matches(touches, slices),
         }
         named = [rows.select("event_id", F.lit(name).alias("rule")) for name, rows in matches.items()]
         in_order = F.array_intersect(F.lit(list(matches)), F.collect_set("rule"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.features.behaviour import step_distance_km, step_seconds
+from gatelens.features.behaviour import previous_event, step_distance_km, step_seconds
 from gatelens.features.log import timed, timelines
 from gatelens.operators.history import Lookback, distinct_before, is_first, own_rows, with_history
 from gatelens.operators.slices import Slices
@@ -23,18 +23,17 @@ class ImpossibleTravel:
     def findings(self, events: DataFrame, slices: Slices | None = None) -> DataFrame:
         """One row per such pair, under the id of its later event."""
         slices = slices or timelines(events)
-        timeline = slices.window()
         places = events.select("event_id", "entity_id", "event_ts", "city", "latitude", "longitude")
         columns = {
-            "previous_event_id": F.lag("event_id").over(timeline),
-            "from_city": F.lag("city").over(timeline),
+            "from_city": F.col("previous_city"),
             "to_city": F.col("city"),
-            "distance_km": step_distance_km(timeline),
-            "gap_minutes": step_seconds(timeline) / 60,
+            "distance_km": step_distance_km(),
+            "gap_minutes": step_seconds() / 60,
         }
-        steps = own_rows(with_history(timed(places), slices, [Lookback(1)]).withColumns(columns))
+        history = with_history(timed(places), slices, [Lookback(1)])
+        steps = own_rows(history.withColumns(previous_event(slices.window(), "city"))).withColumns(columns)
         too_fast = (F.col("distance_km") > self.min_km) & (F.col("gap_minutes") <= self.max_minutes)
-        return steps.filter(too_fast).select("event_id", "entity_id", "event_ts", *columns)
+        return steps.filter(too_fast).select("event_id", "entity_id", "event_ts", "previous_event_id", *columns)
 
 
 @dataclass(frozen=True)
@@ -47,9 +46,11 @@ class DeviceSpoofing:
         shown = ["event_id", "entity_id", "event_ts", "device_id", "operating_system", "source_ip"]
         hardware = ["device_id", "operating_system"]
         history = with_history(timed(events.select(*shown)), slices, [Lookback(1)], hardware, null_is_value=False)
-        logins = own_rows(history.withColumn("has_history", F.lag("event_id").over(slices.window()).isNotNull()))
-        return logins.filter(F.col("has_history") & is_first("device_id") & is_first("operating_system")).select(
-            *shown,
-            distinct_before("device_id").alias("known_devices"),
-            distinct_before("operating_system").alias("known_systems"),
-        )
+        timeline = slices.window()
+        known = {
+            "known_devices": distinct_before("device_id", timeline),
+            "known_systems": distinct_before("operating_system", timeline),
+        }
+        logins = own_rows(history.withColumns({"place": F.row_number().over(timeline), **known}))
+        spoofed = (F.col("place") > 1) & is_first("device_id") & is_first("operating_system")
+        return logins.filter(spoofed).select(*shown, *known)

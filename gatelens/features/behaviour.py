@@ -21,6 +21,7 @@ from gatelens.functions.labels import has_failed
 from gatelens.functions.numbers import flag
 from gatelens.functions.text import command_tokens, entropy_bits
 from gatelens.operators.history import Lookback, distinct_before, is_first, own_rows, with_history
+from gatelens.operators.payload import pack, unpack
 from gatelens.operators.slices import Slices
 
 # How many history events each measure looks at, at most.
@@ -34,9 +35,24 @@ MIN_BASELINE_EVENTS = 3
 # Faster than any airliner, in km/h.
 IMPLAUSIBLE_SPEED = 900
 
+POSITION = ("latitude", "longitude")
+
 # What an entity can be seen using for the first time.
 NOVELTY_COLUMNS = ("device_id", "resource_accessed", "authentication_method")
 
+# The columns of the log that the features depend on.
+SOURCE_COLUMNS = (
+    "event_id",
+    "entity_id",
+    "event_ts",
+    *POSITION,
+    *NOVELTY_COLUMNS,
+    "session_duration",
+    "login_status",
+    "command_sequence",
+    "ip_reputation_sim",
+)
+
 # Signals of the behaviour deviation score, each with its weight and the value at which it saturates.
 DEVIATION_SIGNALS = {
     "session_duration_deviation": (0.25, 5),
@@ -60,61 +76,80 @@ _EPSILON = 1e-6
 
 
 class Family(NamedTuple):
-    """Columns over an entity's ordered events, and the part of its past that they look at."""
+    """Features that belong together.
+
+    ``windowed`` are plain window functions over the inputs in ``reads``, and ``columns`` are formulas
+    over those. Spark would evaluate a window function anew for each time that a formula mentions it.
+    """
 
+    reads: Sequence[str]
+    windowed: dict[str, Column]
     columns: dict[str, Column]
     lookbacks: Sequence[Lookback] = ()
     first_seen: Sequence[str] = ()
 
 
-def step_distance_km(timeline: WindowSpec) -> Column:
-    """Distance from the entity's previous event; null without one, or without both positions."""
-    before = [F.lag(name).over(timeline) for name in ("latitude", "longitude")]
-    return great_circle_km(*before, F.col("latitude"), F.col("longitude"))
+def previous_event(timeline: WindowSpec, *more: str) -> dict[str, Column]:
+    """The id, time and position of the entity's previous event, and ``more`` of it, as ``previous_<name>``."""
+    return {f"previous_{name}": F.lag(name).over(timeline) for name in ("event_id", TIME, *POSITION, *more)}
+
+
+def step_distance_km() -> Column:
+    """Distance from the :func:`previous_event`; null without one, or without both positions."""
+    return great_circle_km(*[F.col(prefix + name) for prefix in ("previous_", "") for name in POSITION])
 
 
-def step_seconds(timeline: WindowSpec) -> Column:
-    """Time since the entity's previous event; null without one."""
-    return (F.col(TIME) - F.lag(TIME).over(timeline)) / SECOND
+def step_seconds() -> Column:
+    """Time since the :func:`previous_event`; null without one."""
+    return (F.col(TIME) - F.col(f"previous_{TIME}")) / SECOND
 
 
 def travel(timeline: WindowSpec) -> Family:
     """Time, distance and implied speed since the previous event."""
-    seconds, distance = step_seconds(timeline), F.coalesce(step_distance_km(timeline), F.lit(0.0))
+    seconds, distance = step_seconds(), F.coalesce(step_distance_km(), F.lit(0.0))
     columns = {
-        "previous_event_id": F.lag("event_id").over(timeline),
+        "previous_event_id": F.col("previous_event_id"),
         "time_since_last_login_s": F.coalesce(seconds, F.lit(-1.0)),
         "geo_distance_from_prev_km": distance,
         "geo_velocity_kmh": distance / F.greatest(seconds / 3600, F.lit(_EPSILON)),
     }
-    return Family(columns, [Lookback(1)])
+    return Family(POSITION, previous_event(timeline), columns, [Lookback(1)])
 
 
 def novelty(timeline: WindowSpec) -> Family:
     """First uses of a device, resource or sign-in method, and what follows from them."""
-    has_history = distinct_before("resource_accessed") > 0
-    trust = F.least(distinct_before("device_id") + 5, F.lit(10)) / 10
+    windowed = {
+        "_devices": distinct_before("device_id", timeline),
+        "_resources": distinct_before("resource_accessed", timeline),
+    }
+    has_history = F.col("_resources") > 0
+    trust = F.least(F.col("_devices") + 5, F.lit(10)) / 10
     columns = {
         "cold_start": flag(~has_history),
         "device_novelty": flag(is_first("device_id")),
         "resource_novelty": flag(is_first("resource_accessed")),
         "authentication_change": flag(has_history & is_first("authentication_method")),
-        "unique_resource_count": distinct_before("resource_accessed"),
+        "unique_resource_count": F.col("_resources"),
         "device_trust_score": F.when(is_first("device_id"), 0.0).otherwise(trust),
     }
-    return Family(columns, first_seen=NOVELTY_COLUMNS)
+    return Family(NOVELTY_COLUMNS, windowed, columns, first_seen=NOVELTY_COLUMNS)
 
 
 def sessions(timeline: WindowSpec) -> Family:
     """Distance of the session's length from the entity's recent sessions, in standard deviations."""
-    recent = timeline.rowsBetween(-SESSION_BASELINE_EVENTS, -1)
-    duration = F.col("session_duration")
-    size = F.least(F.row_number().over(timeline) - 1, F.lit(SESSION_BASELINE_EVENTS)).cast("long")
-    spread = F.stddev_pop(duration).over(recent)
+    recent, duration = timeline.rowsBetween(-SESSION_BASELINE_EVENTS, -1), F.col("session_duration")
+    windowed = {
+        "_place": F.row_number().over(timeline),
+        "_spread": F.stddev_pop(duration).over(recent),
+        "_durations": F.sum(duration).over(recent),
+        "_last_duration": F.lag(duration).over(timeline),
+    }
+    size, spread = F.least(F.col("_place") - 1, F.lit(SESSION_BASELINE_EVENTS)).cast("long"), F.col("_spread")
     # The mean of equal values is taken exactly, since the tiny divisor would magnify its rounding error.
-    mean = F.when(spread == 0, F.lag(duration).over(timeline)).otherwise(F.sum(duration).over(recent) / size)
+    mean = F.when(spread == 0, F.col("_last_duration")).otherwise(F.col("_durations") / size)
     deviation = F.when(size >= MIN_BASELINE_EVENTS, F.abs(duration - mean) / (spread + _EPSILON)).otherwise(0.0)
-    return Family({"baseline_size": size, "session_duration_deviation": deviation}, [Lookback(SESSION_BASELINE_EVENTS)])
+    columns = {"baseline_size": size, "session_duration_deviation": deviation}
+    return Family(["session_duration"], windowed, columns, [Lookback(SESSION_BASELINE_EVENTS)])
 
 
 def activity(timeline: WindowSpec) -> Family:
@@ -124,21 +159,30 @@ def activity(timeline: WindowSpec) -> Family:
     for every row, which takes quadratic time in a flood of logins.
     """
 
-    def up_to_row(condition: Column, back: int) -> Column:
-        return F.count_if(condition).over(timeline.rowsBetween(Window.unboundedPreceding, -back))
-
-    def within(condition: Column, span: int) -> Column:
-        older = F.count_if(condition).over(timeline.orderBy(TIME).rangeBetween(Window.unboundedPreceding, -span - 1))
-        return up_to_row(condition, 1) - older
-
-    failed, sensitive = has_failed(), F.col("sensitive_resource_flag") == 1
-    failed_lately = up_to_row(failed, 1) - up_to_row(failed, FAILURE_LOOKBACK_EVENTS + 1)
+    def rows_back(at_least: int) -> WindowSpec:
+        return timeline.rowsBetween(Window.unboundedPreceding, -at_least)
+
+    def older_than(span: int) -> WindowSpec:
+        return timeline.orderBy(TIME).rangeBetween(Window.unboundedPreceding, -span - 1)
+
+    own_flag = F.col("sensitive_resource_flag")
+    failures, hits = F.count_if(has_failed()), F.count_if(own_flag == 1)
+    windowed = {
+        "_place": F.row_number().over(timeline),
+        "_failures": failures.over(rows_back(1)),
+        "_far_failures": failures.over(rows_back(FAILURE_LOOKBACK_EVENTS + 1)),
+        "_hits": hits.over(rows_back(1)),
+        "_old_failures": failures.over(older_than(HOUR)),
+        "_old_logins": F.count("*").over(older_than(DAY)),
+        "_old_hits": hits.over(older_than(WEEK)),
+    }
     columns = {
-        "failed_login_count_1h": F.least(within(failed, HOUR), failed_lately),
-        "login_freq_24h": F.least(within(F.lit(True), DAY), F.lit(LOGIN_COUNT_LIMIT)),
-        "sensitive_hits_7d": F.least(within(sensitive, WEEK), F.lit(SENSITIVE_COUNT_LIMIT)) + flag(sensitive),
+        "failed_login_count_1h": F.col("_failures") - F.greatest("_old_failures", "_far_failures"),
+        "login_freq_24h": F.least(F.col("_place") - 1 - F.col("_old_logins"), F.lit(LOGIN_COUNT_LIMIT)),
+        "sensitive_hits_7d": F.least(F.col("_hits") - F.col("_old_hits"), F.lit(SENSITIVE_COUNT_LIMIT)) + own_flag,
     }
-    return Family(columns, [Lookback(LOGIN_COUNT_LIMIT), Lookback(SENSITIVE_COUNT_LIMIT, among=sensitive)])
+    lookbacks = [Lookback(LOGIN_COUNT_LIMIT), Lookback(SENSITIVE_COUNT_LIMIT, among=own_flag == 1)]
+    return Family(["login_status", "sensitive_resource_flag"], windowed, columns, lookbacks)
 
 
 def measure(
@@ -179,9 +223,11 @@ def _apply_families(
     families = [make(slices.window()) for make in makers]
     lookbacks = [lookback for family in families for lookback in family.lookbacks]
     first_seen = [column for family in families for column in family.first_seen]
+    windowed = {name: column for family in families for name, column in family.windowed.items()}
     columns = {name: column for family in families for name, column in family.columns.items()}
-    history = with_history(timed(events), slices, lookbacks, first_seen)
-    return own_rows(history.withColumns(columns)).select(*events.columns, *columns)
+    reads = [*slices.keys, *slices.order, *[name for family in families for name in family.reads]]
+    history = with_history(pack(timed(events), reads), slices, lookbacks, first_seen)
+    return unpack(own_rows(history.withColumns(windowed))).withColumns(columns).select(*events.columns, *columns)
 
 
 def _rounded(rows: DataFrame) -> DataFrame:

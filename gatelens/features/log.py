@@ -37,13 +37,12 @@ def with_sensitivity(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.withColumn("sensitive_resource_flag", flag(F.col("_sensitive").isNotNull())).drop("_sensitive")
 
 
-def newest_date(rows: DataFrame) -> dt.date | None:
-    """The date of the greatest ``event_ts``; none for an empty table."""
-    return rows.agg(F.max("event_ts").cast("date")).first()[0]
+def in_last_days(rows: DataFrame, days: int) -> Column:
+    """Whether ``event_ts`` is in the ``days`` calendar days that end on the date of the newest row.
 
-
-def in_last_days(last_date: dt.date | None, days: int) -> Column:
-    """Whether ``event_ts`` is in or after the ``days`` calendar days that end on ``last_date``."""
-    if last_date is None:
+    The newest date is looked up at once, so that the condition is a constant for scans to push down.
+    """
+    newest = rows.agg(F.max("event_ts").cast("date")).first()[0]
+    if newest is None:
         return F.lit(False)
-    return F.col("event_ts") >= midnight(last_date - dt.timedelta(days=days - 1))
+    return F.col("event_ts") >= midnight(newest - dt.timedelta(days=days - 1))

@@ -5,43 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.domain import FEATURES
+from gatelens.functions.numbers import as_doubles
+from gatelens.functions.search import array_constant
 from gatelens.operators.quantiles import exact_medians
 from gatelens.sources.files import Folder
 
 _FILE = "scaler.json"
 
 
-def _moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column with its mean and its scale: the population deviation, or 1 where that is 0."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.lit(position).cast("long").alias("position"),
-            F.count("*").alias("n_events"),
-            F.avg(name).alias("mean"),
-            F.stddev_pop(name).alias("scale"),
-            F.min(name).cast("double").alias("least"),
-        )
-        for position, name in enumerate(columns, start=1)
-    ]
-    constant = F.col("scale") == 0
-    exact = {
-        "mean": F.when(constant, F.col("least")).otherwise(F.col("mean")),
-        "scale": F.when(constant, 1.0).otherwise(F.col("scale")),
-    }
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries")).withColumns(exact).drop("least")
-
-
-def describe_features(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """Mean, scale and exact median of each feature. ``features`` is scanned several times."""
-    medians = F.array(*[F.lit(median).cast("double") for median in exact_medians(features, columns).values()])
-    return _moments(features, columns).withColumn("median", F.element_at(medians, F.col("position").cast("int")))
-
-
 @dataclass(frozen=True)
 class Scaler:
     """Maps features to z-scores. Unlike MLlib's scaler, it divides by the population deviation."""
@@ -49,24 +27,31 @@ class Scaler:
     columns: Sequence[str]
     means: Sequence[float | None]
     scales: Sequence[float | None]
+    n_events: int
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str] = FEATURES) -> Scaler:
-        """Learn means and scales in one pass. Without rows they are null, and so is every z-score."""
-        return cls.from_statistics(_moments(rows, columns))
+        """Learn means and scales in one pass. A constant column has scale 1; without rows, all is null."""
+        if rows.isEmpty():
+            return cls(list(columns), [None] * len(columns), [None] * len(columns), 0)
+        metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
+        n, means, variances, least, greatest = rows.agg(metrics.summary(array_to_vector(as_doubles(columns)))).first()[0]
+        constant = least.toArray() == greatest.toArray()
+        scales = np.where(constant, 1.0, np.sqrt(variances.toArray() * (n - 1) / n))
+        return cls(list(columns), np.where(constant, least.toArray(), means.toArray()).tolist(), scales.tolist(), n)
 
     @classmethod
     def from_statistics(cls, statistics: DataFrame) -> Scaler:
         """The scaler that a table from :func:`describe_features` stands for."""
         rows = sorted(statistics.collect(), key=lambda row: row["position"])
-        return cls(*[[row[field] for row in rows] for field in ("feature", "mean", "scale")])
+        return cls(*[[row[field] for row in rows] for field in ("feature", "mean", "scale")], rows[0]["n_events"])
 
-    def z_scores(self) -> list[Column]:
-        """The standardised value of each column."""
-        return [
-            (F.col(name) - F.lit(mean).cast("double")) / F.lit(scale).cast("double")
-            for name, mean, scale in zip(self.columns, self.means, self.scales)
-        ]
+    def z_scores(self) -> Column:
+        """The standardised values of the columns, as an array."""
+        if self.n_events == 0:
+            return F.lit(None).cast("array<double>")
+        terms = [f"(`{name}` - {mean!r}D) / {scale!r}D" for name, mean, scale in zip(self.columns, self.means, self.scales)]
+        return F.expr(f"array({', '.join(terms)})")
 
     def save(self, folder: Folder) -> None:
         """Store the scaler in a model's folder."""
@@ -76,3 +61,20 @@ class Scaler:
     def load(cls, folder: Folder) -> Scaler:
         """Read what :meth:`save` stored."""
         return cls(**folder.read_json(_FILE))
+
+
+def describe_features(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """Mean, scale and exact median of each feature. ``features`` is scanned several times."""
+    scaler, medians = Scaler.fit(features, columns), exact_medians(features, columns)
+
+    def of_feature(values: Sequence, element_type: str = "double") -> Column:
+        return F.element_at(array_constant(values, element_type), F.col("id").cast("int"))
+
+    return features.sparkSession.range(1, len(columns) + 1, numPartitions=1).select(
+        of_feature(columns, "string").alias("feature"),
+        F.col("id").alias("position"),
+        F.lit(scaler.n_events).cast("long").alias("n_events"),
+        of_feature(scaler.means).alias("mean"),
+        of_feature(scaler.scales).alias("scale"),
+        of_feature(list(medians.values())).alias("median"),
+    )

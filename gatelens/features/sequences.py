@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gatelens.domain import NORMAL
-from gatelens.features.log import TIME, timed, timelines
+from gatelens.features.log import EVENT_ORDER, TIME, timed, timelines
 from gatelens.features.scaling import Scaler
 from gatelens.operators.history import Lookback, own_rows, with_history
-from gatelens.operators.slices import Slices
+from gatelens.operators.payload import pack, unpack
 
 WINDOW_EVENTS = 5
 WINDOW = "window_values"
@@ -20,23 +23,45 @@ def is_normal() -> Column:
     return F.col("label").eqNullSafe(NORMAL)
 
 
-def with_windows(features: DataFrame, scaler: Scaler, slices: Slices | None = None) -> DataFrame:
-    """Add ``member_ids`` and ``window_values`` for each event's last five events, oldest first.
+@dataclass(frozen=True)
+class Sequences:
+    """Feature rows that are gathered and sorted so that each can see the four before it.
 
-    The values are the members' standardised features end to end. At the start of a history, zeros
-    stand in front for the missing members.
+    Windows are five times the size of the rows. For several passes over them, cache ``history``.
     """
-    slices = slices or timelines(features)
-    timeline = slices.window()
-    history = with_history(timed(features), slices, [Lookback(WINDOW_EVENTS - 1)])
-    history = history.withColumn("_z", F.array(*scaler.z_scores()))
-    steps_back = range(WINDOW_EVENTS - 1, 0, -1)
-    zeros = F.array_repeat(F.lit(0.0), len(scaler.columns))
-    columns = {
-        "member_ids": F.array_compact(F.array(*[F.lag("event_id", n).over(timeline) for n in steps_back], "event_id")),
-        WINDOW: F.concat(*[F.coalesce(F.lag("_z", n).over(timeline), zeros) for n in steps_back], "_z"),
-    }
-    return own_rows(history.withColumns(columns)).select(*features.columns, *columns)
+
+    history: DataFrame
+    timeline: WindowSpec
+    columns: Sequence[str]
+
+    @classmethod
+    def of(cls, features: DataFrame, scaler: Scaler) -> Sequences:
+        """Standardise and arrange a feature table."""
+        slices = timelines(features)
+        rows = pack(timed(features).withColumn("_z", scaler.z_scores()), ["entity_id", *EVENT_ORDER, "_z"])
+        history = with_history(rows, slices, [Lookback(WINDOW_EVENTS - 1)])
+        return cls(history, slices.window(), features.columns)
+
+    def with_windows(self) -> DataFrame:
+        """The rows with ``member_ids`` and ``window_values`` of their last five events, oldest first.
+
+        The values are the members' standardised features end to end. At the start of a history, zeros
+        stand in front for the missing members.
+        """
+        steps_back = range(WINDOW_EVENTS - 1, 0, -1)
+        ids, vectors = ([F.lag(name, n).over(self.timeline) for n in steps_back] for name in ("event_id", "_z"))
+        zeros = F.array_repeat(F.lit(0.0), F.size("_z"))
+        members = F.array_compact(F.array(*ids, "event_id"))
+        return self._with({"member_ids": members, WINDOW: F.concat(*[F.coalesce(z, zeros) for z in vectors], "_z")})
+
+    def with_mean_square(self, name: str) -> DataFrame:
+        """The rows with the mean square of their window's values."""
+        squares = F.aggregate("_z", F.lit(0.0), lambda total, z: total + z * z)
+        in_window = F.sum(squares).over(self.timeline.rowsBetween(1 - WINDOW_EVENTS, 0))
+        return self._with({name: in_window / (WINDOW_EVENTS * F.size("_z"))})
+
+    def _with(self, columns: dict[str, Column]) -> DataFrame:
+        return unpack(own_rows(self.history.withColumns(columns))).select(*self.columns, *columns)
 
 
 def window_tails(features: DataFrame) -> DataFrame:
@@ -45,17 +70,10 @@ def window_tails(features: DataFrame) -> DataFrame:
     return latest.drop(TIME, "_recency")
 
 
-def with_zscore_error(features: DataFrame, slices: Slices | None = None) -> DataFrame:
+def with_zscore_error(features: DataFrame) -> DataFrame:
     """Add ``baseline_error``: the mean square of the window's z-scores against normal events.
 
     This is the error of a model that answers every window with average normal behaviour, and so
     needs no training. It is null if there is no normal event.
     """
-    scaler = Scaler.fit(features.filter(is_normal()))
-    slices = slices or timelines(features)
-    squares = [z * z for z in scaler.z_scores()]
-    squared = timed(features).withColumn("_squares", sum(squares[1:], squares[0]))
-    history = with_history(squared, slices, [Lookback(WINDOW_EVENTS - 1)])
-    window_sum = F.sum("_squares").over(slices.window().rowsBetween(1 - WINDOW_EVENTS, 0))
-    scored = history.withColumn("baseline_error", window_sum / (WINDOW_EVENTS * len(squares)))
-    return own_rows(scored).select(*features.columns, "baseline_error")
+    return Sequences.of(features, Scaler.fit(features.filter(is_normal()))).with_mean_square("baseline_error")

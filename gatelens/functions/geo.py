@@ -1,5 +1,7 @@
 """Distances on the globe."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,5 +18,4 @@ def great_circle_km(from_lat: Column, from_lon: Column, to_lat: Column, to_lon:
     narrowing = F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat))
     central = _haversine(to_lat - from_lat) + narrowing * _haversine(to_lon - from_lon)
     # Rounding can push the value just outside 0..1, where the inverse functions give NaN.
-    clipped = F.when(central > 1, 1.0).when(central < 0, 0.0).otherwise(central)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clipped))
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(F.abs(central))), F.lit(math.pi / 2))

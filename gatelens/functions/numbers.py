@@ -1,4 +1,6 @@
-"""Ratios, flags and exact means."""
+"""Flags, ratios, repeatable draws and exact means."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,16 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def as_doubles(columns: Sequence[str]) -> Column:
+    """The named columns as one array of doubles."""
+    return F.expr("array(" + ", ".join(f"CAST(`{name}` AS DOUBLE)" for name in columns) + ")")
+
+
+def seeded_draw(seed: int, *salt: Column | str) -> Column:
+    """A uniform number from 0 up to 1 for each event, the same in every run and on every retry."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "event_id", *salt), 11) / 2.0**53
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

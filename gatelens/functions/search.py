@@ -16,10 +16,14 @@ def array_constant(values: Sequence, element_type: str) -> Column:
 
 def count_below(ascending: Column, length: int, value: Column, *, or_equal: bool = False) -> Column:
     """How many of the ``length`` elements of the array ``ascending`` are below ``value``."""
+    strides = array_constant([1 << bit for bit in reversed(range(max(length, 1).bit_length()))], "int")
 
-    def advance(passed: Column, stride: Column) -> Column:
-        probe = F.get(ascending, passed + stride - 1)
-        return F.when(probe <= value if or_equal else probe < value, passed + stride).otherwise(passed)
+    def search(wanted: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            probe = F.get(ascending, passed + stride - 1)
+            return F.when(probe <= wanted if or_equal else probe < wanted, passed + stride).otherwise(passed)
 
-    strides = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # Going through a lambda computes ``value`` once instead of at every step.
+    return F.transform(F.array(value), search)[0]

@@ -12,22 +12,26 @@ def command_tokens(commands: Column) -> Column:
 def entropy_bits(tokens: Column) -> Column:
     """Shannon entropy of the token frequencies; exactly 0 with fewer than two different tokens.
 
-    One walk over the sorted tokens adds up their runs, so long lists cost n log n.
+    It is ``log2(n) - sum(c * log2(c)) / n`` over the counts ``c``. One walk over the sorted tokens
+    finds these as runs, so long lists cost n log n.
     """
 
-    def walk(token: Column, run: Column, bits: Column, total: Column) -> Column:
-        return F.struct(token.alias("token"), run.alias("run"), bits.alias("bits"), total.alias("total"))
+    def walk(token: Column, run: Column, seen: Column, weight: Column) -> Column:
+        return F.struct(token.alias("token"), run.alias("run"), seen.alias("seen"), weight.alias("weight"))
 
-    def close_run(at: Column) -> Column:
-        share = at["run"] / at["total"]
-        return F.when(at["run"] > 0, at["bits"] - share * F.log2(share)).otherwise(at["bits"])
+    def with_run(at: Column) -> Column:
+        return F.when(at["run"] > 1, at["weight"] + at["run"] * F.log2(at["run"])).otherwise(at["weight"])
 
     def step(at: Column, token: Column) -> Column:
-        longer = walk(token, at["run"] + 1, at["bits"], at["total"])
-        return F.when(token == at["token"], longer).otherwise(walk(token, F.lit(1), close_run(at), at["total"]))
+        seen = at["seen"] + 1
+        longer = walk(token, at["run"] + 1, seen, at["weight"])
+        return F.when(token == at["token"], longer).otherwise(walk(token, F.lit(1.0), seen, with_run(at)))
 
-    start = walk(F.lit(None).cast("string"), F.lit(0), F.lit(0.0), F.size(tokens))
-    return F.aggregate(F.sort_array(tokens), start, step, close_run)
+    def finish(at: Column) -> Column:
+        return F.when(at["run"] < at["seen"], F.log2(at["seen"]) - with_run(at) / at["seen"]).otherwise(0.0)
+
+    zero = F.lit(0.0)
+    return F.aggregate(F.sort_array(tokens), walk(F.lit(None).cast("string"), zero, zero, zero), step, finish)
 
 
 def bearing_degrees(name: Column) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.domain import SEED
+from gatelens.functions.numbers import seeded_draw
 from gatelens.functions.search import array_constant
 from gatelens.models.arrays import Arrays, add_up, blocks_of, evaluate, load_arrays, save_arrays, spread_for_training
 from gatelens.models.trees import descend
@@ -36,6 +37,7 @@ LEARNING_RATE = 0.05
 DEPTH = 6
 
 _BINS = 32
+_ROWS_PER_CLASS_FOR_EDGES = 2000
 _INPUT_SHARE_PER_TREE = 1 / 3
 _L2_PENALTY = 1.0
 _LEAST_ROWS_PER_LEAF = 20
@@ -90,7 +92,7 @@ class BoostedTrees:
         learning_rate: float = LEARNING_RATE,
     ) -> BoostedTrees:
         """Train on rows of ``(event_id, vector, target, weight)``."""
-        edges = _bin_edges(examples)
+        edges = _bin_edges(examples, class_sizes)
         start = np.where(np.array(class_sizes) > 0, 0, -np.inf).astype(np.float32)
         dealt = spread_for_training(examples, sum(class_sizes), _LEAST_ROWS_PER_TASK, "vector", "target", "weight")
         random = np.random.default_rng(SEED)
@@ -144,13 +146,15 @@ class BoostedTrees:
         return cls(**load_arrays(folder, _FILE))
 
 
-def _bin_edges(examples: DataFrame) -> np.ndarray:
+def _bin_edges(examples: DataFrame, class_sizes: Sequence[int]) -> np.ndarray:
     """Upper bin edges per input, padded with infinity. All classes have an equal say, however rare."""
+    class_size = F.get(array_constant(class_sizes, "bigint"), F.col("target"))
     shares = array_constant([(step + 0.5) / _BINS for step in range(_BINS)], "double")
     sketches = (
-        examples.select("target", F.posexplode("vector").alias("input", "value"))
+        examples.filter(seeded_draw(SEED + 1) * class_size < _ROWS_PER_CLASS_FOR_EDGES)
+        .select("target", F.posexplode("vector").alias("input", "value"))
         .groupBy("input", "target")
-        .agg(F.percentile_approx("value", shares, 8 * _BINS).alias("quantiles"))
+        .agg(F.percentile("value", shares).alias("quantiles"))
         .groupBy("input")
         .agg(F.flatten(F.collect_list("quantiles")))
         .collect()

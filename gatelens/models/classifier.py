@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from gatelens.domain import CLASSES
 from gatelens.functions.labels import class_index
+from gatelens.functions.numbers import as_doubles
 from gatelens.models.baseline import METADATA
 from gatelens.models.boosting import BoostedTrees
 from gatelens.models.forest import RandomForest
-from gatelens.models.training_data import INPUTS, balancing_weights, input_vector
+from gatelens.models.training_data import INPUTS, balancing_weights
 from gatelens.sources.files import Folder
 
 RANDOM_FOREST, BOOSTED_TREES = "random_forest", "boosted_trees"
@@ -48,7 +49,7 @@ class Classifier:
         target = class_index(F.col("true_class"))
         examples = labelled.select(
             "event_id",
-            input_vector(inputs).alias("vector"),
+            as_doubles(inputs).alias("vector"),
             target.alias("target"),
             F.get(F.lit(balancing_weights(sizes)), target).alias("weight"),
         )
@@ -57,7 +58,7 @@ class Classifier:
 
     def with_probabilities(self, rows: DataFrame, vectors: Column | None = None) -> DataFrame:
         """Add ``probabilities`` in class order, from the rows' input columns or from other ``vectors``."""
-        return self.ensemble.with_probabilities(rows, input_vector(self.inputs) if vectors is None else vectors)
+        return self.ensemble.with_probabilities(rows, as_doubles(self.inputs) if vectors is None else vectors)
 
     def save(self, folder: Folder) -> None:
         """Store the ensemble and its description."""

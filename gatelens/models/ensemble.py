@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.operators.ranks import frozen_ranks, value_counts, with_approximate_ranks, with_percentile_ranks
+from gatelens.operators.quantiles import sketch_quantiles, value_counts
+from gatelens.operators.ranks import frozen_ranks, with_approximate_ranks, with_percentile_ranks
 
 # The rank column of each detector, and the raw score that it ranks.
 RANKS = {"reconstruction_rank": "reconstruction_error", "isolation_rank": "isolation_score"}
@@ -30,9 +31,17 @@ def with_approximate_anomaly_score(scores: DataFrame) -> DataFrame:
     return _with_mean_rank(with_approximate_ranks(scores, _ranks_for(scores)))
 
 
-def score_scale(scores: DataFrame) -> DataFrame:
-    """The distribution of a batch's raw scores, against which later events can be ranked."""
-    return value_counts(scores, list(_ranks_for(scores).values()))
+def score_scale(scores: DataFrame, points: int | None = None) -> DataFrame:
+    """The distribution of a batch's raw scores, against which later events can be ranked.
+
+    The exact scale has a row for each distinct score, and every ranking reads all of it. For frequent
+    small batches against a very large one, ``points`` quantiles give ranks within ``1 / points``.
+    """
+    raw = list(_ranks_for(scores).values())
+    if points is None:
+        return value_counts(scores, raw)
+    sketches = sketch_quantiles(scores, raw, [(point + 0.5) / points for point in range(points)], 4 * points)
+    return sketches.select("measure", F.explode("quantiles").alias("value"), F.lit(1).cast("long").alias("n"))
 
 
 def frozen_anomaly_scores(scores: DataFrame, scale: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ DEPTH = 11
 _LEAST_ROWS_PER_TASK = 2048
 _FOLDER = "forest"
 
+# Split statistics that one task may hold. A quarter of MLlib's default is as fast and spares the heap.
+_TASK_MB = 64
+
 
 @dataclass(frozen=True)
 class RandomForest:
@@ -33,7 +36,9 @@ class RandomForest:
         # Declaring the number of classes keeps a place in the probabilities for an absent one.
         target = F.col("target").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(class_sizes)}})
         dealt = spread_for_training(examples, sum(class_sizes), _LEAST_ROWS_PER_TASK, "vector", "target", "weight")
-        trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, weightCol="weight", seed=SEED)
+        trainer = RandomForestClassifier(
+            numTrees=trees, maxDepth=depth, impurity="entropy", weightCol="weight", seed=SEED, maxMemoryInMB=_TASK_MB
+        )
         return cls(trainer.fit(dealt.select(array_to_vector("vector").alias("features"), target, "weight")))
 
     def with_probabilities(self, rows: DataFrame, vectors: Column) -> DataFrame:

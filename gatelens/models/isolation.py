@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.domain import SEED
+from gatelens.functions.numbers import seeded_draw
 from gatelens.models.arrays import to_numpy
 from gatelens.models.trees import descend
 
@@ -51,15 +52,11 @@ def draw_candidates(rows: DataFrame, n_rows: int, trees: int, sample_size: int,
     the draws per tree cost the same at any scale. Each tree is offered at least eight standard
     deviations more rows than it needs.
     """
-
-    def uniform(*salt):
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "event_id", *salt), 11) / 2.0**53
-
     offered = sample_size + 8 * math.sqrt(sample_size) + 64
     pool_size = min(n_rows, trees * offered)
-    pool = rows.filter(uniform() < pool_size / n_rows)
-    own_trees = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: uniform(tree) < offered / pool_size)
-    return pool.withColumn("tree", F.explode(own_trees)).withColumn("draw", uniform("tree"))
+    pool = rows.filter(seeded_draw(seed) < pool_size / n_rows)
+    paired = pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    return paired.withColumn("draw", seeded_draw(seed, "tree")).filter(F.col("draw") < offered / pool_size)
 
 
 @dataclass(frozen=True)

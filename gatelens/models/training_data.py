@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.domain import FEATURES, SEED
@@ -18,11 +18,6 @@ INPUTS = (*FEATURES, "anomaly_score", "reconstruction_error", *EMBEDDING_COLUMNS
 TRAIN, TEST = "train", "test"
 
 
-def input_vector(inputs: Sequence[str]) -> Column:
-    """The named columns as one array of doubles."""
-    return F.expr("array(" + ", ".join(f"CAST(`{name}` AS DOUBLE)" for name in inputs) + ")")
-
-
 def with_split(labelled: DataFrame, seed: int = SEED, test_every: int = 4) -> DataFrame:
     """The distinct events with ``split``, which is ``test`` for a quarter of each ``true_class``.
 
@@ -51,16 +46,12 @@ def class_balance(events: DataFrame) -> DataFrame:
         .withColumn("class_index", class_index(F.col("true_class")))
     )
     trainable = F.when(F.col("class_index").isNotNull(), F.col("n_events"))
-    whole = counts.agg(
-        F.collect_list(F.struct("true_class", "class_index", "n_events", "n_anomalies")).alias("classes"),
-        F.sum("n_events").alias("all_events"),
-        F.avg(trainable).alias("mean_class_size"),
-    )
-    return whole.select(F.inline("classes"), "all_events", "mean_class_size").select(
+    whole = counts.agg(F.struct(F.sum("n_events").alias("events"), F.avg(trainable).alias("mean_class_size")))
+    return counts.withColumn("whole", whole.scalar()).select(
         "true_class",
         "class_index",
         "n_events",
         "n_anomalies",
-        (F.col("n_events") / F.col("all_events")).alias("share"),
-        (F.col("mean_class_size") / trainable).alias("class_weight"),
+        (F.col("n_events") / F.col("whole.events")).alias("share"),
+        (F.col("whole.mean_class_size") / trainable).alias("class_weight"),
     )

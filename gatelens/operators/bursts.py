@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gatelens.functions.clock import floor_to
 from gatelens.operators.slices import SLICE, Slices
+from gatelens.sources.scratch import materialize
 
 BURST = "burst_start_us"
 
@@ -37,6 +38,10 @@ class Bursts:
             members = joined.withColumn(BURST, continued).select(*members.columns)
         return cls(members, slices)
 
+    def stored(self) -> Bursts:
+        """The same bursts, computed once for a caller that reads the members twice."""
+        return Bursts(materialize(self.members), self.slices)
+
     def members_of(self, chosen: DataFrame) -> DataFrame:
         """The rows of the bursts in ``chosen``, which has the keys and ``BURST``. Joins slice by slice."""
         return self.slices.join(self.members, chosen.select(*self.slices.keys, BURST), "left_semi", also_on=[BURST])
@@ -56,8 +61,7 @@ def _opening_bursts(rows: DataFrame, slices: Slices, max_gap: int) -> DataFrame:
     """
     time = F.col(slices.order[0])
     stretches = (
-        slices.tag(rows)
-        .filter(slices.is_split())
+        slices.of_cut_keys(rows)
         .groupBy(*slices.group, floor_to(time, max(max_gap, 1)))
         .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
     )

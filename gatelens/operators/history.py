@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatelens.functions.numbers import flag
-from gatelens.operators.slices import SLICE, Slices
+from gatelens.operators.payload import PAYLOAD
+from gatelens.operators.slices import SLICE, Slices, is_original
 
 _BORROWED = "_borrowed"
 _STUB_OF = "_stub_of"
@@ -35,9 +35,10 @@ def is_first(column: str) -> Column:
     return F.col(f"_first_{column}")
 
 
-def distinct_before(column: str) -> Column:
+def distinct_before(column: str, in_order: WindowSpec) -> Column:
     """After :func:`with_history`: how many different values of ``column`` the key's earlier rows have."""
-    return F.col(f"_distinct_{column}")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.col(f"_earlier_{column}") + F.count_if(is_first(column) & ~F.col(_BORROWED)).over(before)
 
 
 def own_rows(history: DataFrame) -> DataFrame:
@@ -56,34 +57,40 @@ def with_history(
 
     Rows that are equal in key and order count once. For each text column in ``first_seen``,
     :func:`is_first` and :func:`distinct_before` become available; a null is a value like any other
-    unless ``null_is_value`` is false, in which case it is never new and never counted.
+    unless ``null_is_value`` is false, in which case it is never new and never counted. Borrowed
+    rows come without the ``PAYLOAD`` of packed rows.
     """
     tagged = slices.tag(slices.thin_heavy_copies(rows))
     parts = [tagged.withColumns({_BORROWED: F.lit(False), _STUB_OF: F.lit(None).cast("string")})]
     sightings = None
     if slices.cuts:
-        of_cut_keys = tagged.filter(slices.is_split())
+        of_cut_keys = slices.of_cut_keys(tagged).drop(PAYLOAD)
         borrowed = [_tails(of_cut_keys, slices, lookback) for lookback in _without_covered(lookbacks)]
         if first_seen:
             sightings = _sightings(of_cut_keys, slices, first_seen, null_is_value)
             borrowed.append(_stubs(sightings, slices, first_seen))
         parts += [part.withColumn(_BORROWED, F.lit(True)) for part in borrowed]
     history = slices.gather(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+    if not first_seen:
+        return slices.drop_copies(history.drop(_STUB_OF))
 
     for column in first_seen:
-        history = history.withColumn(f"_first_{column}", _leads_its_value(slices, column, null_is_value))
-    history = slices.drop_copies(history.filter(F.col(_STUB_OF).isNull()).drop(_STUB_OF))
-
-    before = slices.window().rowsBetween(Window.unboundedPreceding, -1)
-    counts = {f"_distinct_{c}": F.count_if(is_first(c) & ~F.col(_BORROWED)).over(before) for c in first_seen}
-    history = history.withColumns(counts)
+        same_value = _same_value(slices, column)
+        leads = F.rank().over(same_value) == 1
+        flags = {f"_first_{column}": leads if null_is_value else leads & F.col(column).isNotNull()}
+        # Copies lie side by side in each of these sorts, so the last one also serves to drop them.
+        history = history.withColumns({**flags, "_original": is_original(same_value)})
+    history = history.filter(F.col("_original") & F.col(_STUB_OF).isNull()).drop("_original", _STUB_OF)
+
+    earlier = [f"_earlier_{column}" for column in first_seen]
+    history = history.withColumns(dict.fromkeys(earlier, F.lit(0)))
     if sightings is None:
         return history
     is_new_here = F.col(SLICE) == F.col("_first_slice")
     new_values = sightings.groupBy(*slices.group).agg(
-        *[F.sum(flag(is_new_here & (F.col(_STUB_OF) == c))).alias(f"_distinct_{c}") for c in first_seen]
+        *[F.count_if(is_new_here & (F.col(_STUB_OF) == column)).alias(name) for column, name in zip(first_seen, earlier)]
     )
-    return slices.carry_over(history, new_values, list(counts))
+    return slices.carry_over(history, new_values, earlier)
 
 
 def _without_covered(lookbacks: Sequence[Lookback]) -> list[Lookback]:
@@ -131,9 +138,7 @@ def _stubs(sightings: DataFrame, slices: Slices, columns: Sequence[str]) -> Data
     )
 
 
-def _leads_its_value(slices: Slices, column: str, null_is_value: bool) -> Column:
-    same_value = [*slices.group, column]
-    if slices.cuts:
-        same_value.append(F.coalesce(F.col(_STUB_OF) != column, F.lit(False)))
-    leads = F.rank().over(Window.partitionBy(*same_value).orderBy(*slices.order)) == 1
-    return leads if null_is_value else leads & F.col(column).isNotNull()
+def _same_value(slices: Slices, column: str) -> WindowSpec:
+    """A slice's rows with one value in ``column``, apart from the stubs of other columns."""
+    foreign_stub = [F.coalesce(F.col(_STUB_OF) != column, F.lit(False))] if slices.cuts else []
+    return Window.partitionBy(*slices.group, column, *foreign_stub).orderBy(*slices.order)

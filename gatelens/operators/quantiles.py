@@ -1,21 +1,41 @@
-"""Exact medians and sketched quantiles of many columns."""
+"""Distributions of many numeric columns at once: exact counts, sketched quantiles and exact medians."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.operators.ranks import value_counts
+from gatelens.functions.search import array_constant
 from gatelens.operators.slices import Slices
-from gatelens.sources.scratch import materialize, scratch_scope
+from gatelens.sources.scratch import cached
 
-_SKETCH_ACCURACY = 1000
+_MEDIAN_SKETCH_ACCURACY = 500
+
+
+def _measurements(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    doubles = rows.selectExpr(*[f"CAST(`{name}` AS DOUBLE) AS `{name}`" for name in columns])
+    return doubles.unpivot([], None, "measure", "value")
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact distribution of each column, as rows of ``(measure, value, n)``."""
+    return _measurements(rows, columns).groupBy("measure", "value").agg(F.count("*").alias("n"))
+
+
+def sketch_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float], accuracy: int) -> DataFrame:
+    """Rows of ``(measure, n, quantiles)``. Each quantile is a value of its column, off by ``1 / accuracy`` in rank.
+
+    One task merges all sketches of a column, so there is one sketch per core and not one per file.
+    """
+    per_core = _measurements(rows, columns).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    quantiles = F.percentile_approx("value", array_constant(shares, "double"), accuracy)
+    return per_core.groupBy("measure").agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The middle value of each non-null column, or the mean of the two middle ones.
+    """The middle value of each non-null column, or the mean of the two middle ones; null without rows.
 
     Spark's own ``median`` holds every distinct value of a column in one task. Here a sketch with a
     guaranteed error first brackets each median. Values outside the bracket are moved onto its ends,
@@ -24,35 +44,17 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     total = rows.count()
     if total == 0:
         return dict.fromkeys(columns)
-    margin = min(0.5, 2 / _SKETCH_ACCURACY + 2 / total)
-    ends = [0.5 - margin, 0.5 + margin]
-    brackets = rows.agg(*[F.percentile_approx(name, ends, _SKETCH_ACCURACY) for name in columns]).first()
-    clamped = rows.select(
-        *[F.least(F.greatest(name, F.lit(low)), F.lit(high)).alias(name) for name, (low, high) in zip(columns, brackets)]
+    margin = min(0.5, 2 / _MEDIAN_SKETCH_ACCURACY + 2 / total)
+    brackets = sketch_quantiles(rows, columns, [0.5 - margin, 0.5 + margin], _MEDIAN_SKETCH_ACCURACY).collect()
+    clamped = rows.selectExpr(
+        *[f"least(greatest(`{name}`, {low!r}D), {high!r}D) AS `{name}`" for name, _, (low, high) in brackets]
     )
 
-    def value_at(place: int):
+    def value_at(place: int) -> Column:
         return F.min(F.when(F.col("reached") >= place, F.col("value")))
 
-    with scratch_scope():
-        counts = materialize(value_counts(clamped, columns))
+    with cached(value_counts(clamped, columns)) as counts:
         reached = Slices.of(counts, ["measure"], ["value"]).running(counts, sums={"reached": F.col("n")})
         middles = reached.groupBy("measure").agg((value_at((total + 1) // 2) + value_at(total // 2 + 1)) / 2)
         medians = dict(middles.collect())
     return {name: medians[name] for name in columns}
-
-
-def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], shares: Mapping[str, float], accuracy: int = 4000
-) -> DataFrame:
-    """One row per column with the named quantiles: values of the column, off by ``1 / accuracy`` in rank."""
-    sketches = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("n_events"),
-            F.percentile_approx(F.col(name).cast("double"), list(shares.values()), accuracy).alias("quantiles"),
-        )
-        for name in columns
-    ]
-    sketched = rows.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
-    return sketched.select("feature", "n_events", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(shares)])

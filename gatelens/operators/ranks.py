@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelens.functions.search import array_constant, count_below
+from gatelens.operators.payload import pack, unpack
+from gatelens.operators.quantiles import sketch_quantiles
 from gatelens.operators.slices import SLICE, Slices
 
 
@@ -18,15 +20,15 @@ def with_percentile_ranks(rows: DataFrame, ranks: Mapping[str, str], row_id: str
     two scans of that column alone, so ``rows`` should be cheap to read.
     """
     total = rows.count()
-    ranked = rows
+    ranked = pack(rows, [row_id, *ranks.values()])
     for name, column in ranks.items():
         slices = Slices.of(rows, [], [column], total)
         ranked = _with_average_rank(ranked, rows, slices, name, row_id)
-    return ranked.withColumns({name: F.col(name) / total for name in ranks})
+    return unpack(ranked).select(*rows.columns, *[(F.col(name) / total).alias(name) for name in ranks])
 
 
 def _with_average_rank(rows: DataFrame, source: DataFrame, slices: Slices, name: str, row_id: str) -> DataFrame:
-    def average_rank(*group):
+    def average_rank(*group: str) -> Column:
         ascending = Window.partitionBy(*group).orderBy(*slices.order)
         return (F.rank().over(ascending) + F.count("*").over(ascending)) / 2
 
@@ -54,25 +56,20 @@ def with_approximate_ranks(rows: DataFrame, ranks: Mapping[str, str], steps: int
     One pass sketches ``steps`` evenly spaced quantiles of each column, and a value is ranked among
     those. Equal values get equal ranks, and a greater value never gets a smaller one.
     """
-    shares = array_constant([(step + 0.5) / steps for step in range(steps)], "double")
-    grids = rows.agg(*[F.percentile_approx(column, shares, 4 * steps) for column in ranks.values()]).first()
-    estimates = {}
-    for (name, column), quantiles in zip(ranks.items(), grids):
-        grid, value = array_constant(quantiles or [], "double"), F.col(column)
-        estimates[name] = (count_below(grid, steps, value) + count_below(grid, steps, value, or_equal=True)) / (2 * steps)
-    return rows.withColumns(estimates)
+    shares = [(step + 0.5) / steps for step in range(steps)]
+    grids = dict(sketch_quantiles(rows, list(ranks.values()), shares, 4 * steps).drop("n").collect())
 
+    def estimate(column: str) -> Column:
+        grid, value = array_constant(grids.get(column, []), "double"), F.col(column)
+        return (count_below(grid, steps, value) + count_below(grid, steps, value, or_equal=True)) / (2 * steps)
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact distribution of each numeric column, as rows of ``(measure, value, n)``."""
-    values = rows.select(*[F.col(name).cast("double") for name in columns]).unpivot([], list(columns), "measure", "value")
-    return values.groupBy("measure", "value").agg(F.count("*").alias("n"))
+    return rows.withColumns({name: estimate(column) for name, column in ranks.items()})
 
 
 def frozen_ranks(rows: DataFrame, frozen: DataFrame, ranks: Mapping[str, str], row_id: str = "event_id") -> DataFrame:
     """Per ``row_id``, the exact share of a frozen batch at or below the row's values.
 
-    ``frozen`` holds the batch's :func:`value_counts`. It grows with the batch, so it is not broadcast
+    ``frozen`` holds the batch's ``value_counts``. It grows with the batch, so it is not broadcast
     but sorted together with the new values, and a running sum gives each of them its count. The
     shares are null if the batch is empty.
     """

@@ -33,7 +33,7 @@ _MIN_ROWS_WITHOUT_KEY = 512
 
 # Bounds the sample, the cuts and every per-slice table, whatever the size of the data.
 MAX_SLICES = 32_768
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 24
 
 
@@ -52,6 +52,11 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(_key_hash(keys).alias("_key"), *order)
 
 
+def is_original(in_order: WindowSpec) -> Column:
+    """Whether a row is the first of those that the window's order cannot tell apart."""
+    return F.rank().over(in_order) == F.row_number().over(in_order)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Where to cut the rows of each key, in ascending ``order``. Key columns must not be null.
@@ -102,6 +107,10 @@ class Slices:
         """Whether a row's key has been cut."""
         return _key_hash(self.keys).isin(sorted({cut["_key"] for cut in self.cuts}))
 
+    def of_cut_keys(self, rows: DataFrame) -> DataFrame:
+        """The tagged rows of the keys that have been cut."""
+        return self.tag(rows.filter(self.is_split()))
+
     def last_slice(self) -> Column:
         """The number of the last slice of a row's key, if that has been cut."""
         return self._cuts_of_smaller_keys(or_equal=True)
@@ -130,9 +139,7 @@ class Slices:
 
     def drop_copies(self, gathered: DataFrame) -> DataFrame:
         """Keep one of the rows that are equal in key and order, using the sort that windows need anyway."""
-        place = F.struct(*self.order)
-        marked = gathered.withColumn("_is_copy", F.lag(place).over(self.window()).eqNullSafe(place))
-        return marked.filter(~F.col("_is_copy")).drop("_is_copy")
+        return gathered.withColumn("_original", is_original(self.window())).filter("_original").drop("_original")
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Tag and gather ``rows``, counting those that are equal in key and order once."""
@@ -153,7 +160,7 @@ class Slices:
         so_far = self.window(descending).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         result = tagged.withColumns({name: total.over(so_far) for name, total in totals.items()})
         if self.cuts:
-            per_slice = tagged.filter(self.is_split()).groupBy(*self.group)
+            per_slice = self.of_cut_keys(tagged).groupBy(*self.group)
             per_slice = per_slice.agg(*[total.alias(name) for name, total in totals.items()])
             result = self.carry_over(result, per_slice, list(sums), list(maxima), descending)
         return result.select(*rows.columns, *totals)
@@ -164,10 +171,11 @@ class Slices:
 
     def head(self, rows: DataFrame, limit: int, name: str, descending: bool = False) -> DataFrame:
         """The first ``limit`` rows of each key, numbered. Each task drops its surplus before the shuffle."""
-        numbered = self.tag(rows).withColumn(name, F.row_number().over(self.window(descending)))
+        tagged = self.tag(rows)
+        numbered = tagged.withColumn(name, F.row_number().over(self.window(descending)))
         kept = numbered.filter(F.col(name) <= limit)
         if self.cuts:
-            sizes = self.tag(rows).filter(self.is_split()).groupBy(*self.group).agg(F.count("*").alias(name))
+            sizes = self.of_cut_keys(tagged).groupBy(*self.group).agg(F.count("*").alias(name))
             kept = self.carry_over(kept, sizes, [name], descending=descending).filter(F.col(name) <= limit)
         return kept.select(*rows.columns, F.col(name).cast("int").alias(name))
 
@@ -193,7 +201,10 @@ class Slices:
 
     def attach(self, tagged: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Left-join a table with one row per slice of a cut key. ``MAX_SLICES`` bounds the broadcast."""
-        return tagged.join(F.broadcast(per_slice), self.group, "left")
+        renamed = {name: f"_of_{name}" for name in self.group}
+        # Plain equality would add a null filter to ``per_slice`` and keep Spark from reusing its shuffles.
+        same_slice = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+        return tagged.join(F.broadcast(per_slice.withColumnsRenamed(renamed)), same_slice, "left").drop(*renamed.values())
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
         """Join a table of any size that has few rows per key. A cut key's rows go to each of its slices."""

@@ -17,7 +17,7 @@ from gatelens.alerts.risk import DEFAULT_WEIGHTS, EXACT_RISK, RiskWeights, with_
 from gatelens.domain import CLASSES
 from gatelens.features.behaviour import with_features
 from gatelens.features.scaling import Scaler
-from gatelens.features.sequences import is_normal, with_windows
+from gatelens.features.sequences import Sequences, is_normal
 from gatelens.functions.labels import likeliest_class, true_class
 from gatelens.models.baseline import Baseline, BaselineSpec
 from gatelens.models.classifier import Classifier, ClassifierSpec
@@ -25,7 +25,7 @@ from gatelens.models.ensemble import RANKS, separation_by_label, with_anomaly_sc
 from gatelens.models.evaluation import metrics_document
 from gatelens.models.training_data import INPUTS, TEST, TRAIN, with_split
 from gatelens.sources.files import Folder
-from gatelens.sources.scratch import materialize, scratch_scope
+from gatelens.sources.scratch import cached, materialize, scratch_scope
 from gatelens.sources.tables import Table, Versions
 
 log = logging.getLogger(__name__)
@@ -44,12 +44,15 @@ def train_baseline(features: DataFrame, output: Folder, model: Folder, spec: Bas
     The mean anomaly score per label is logged and saved beside the table.
     """
     scaler = Scaler.fit(features)
-    windows = with_windows(features, scaler)
-    baseline = Baseline.fit(windows, scaler, features.filter(is_normal()).count(), spec)
-    with Versions(model).commit() as folder:
-        baseline.save(folder)
+    sequences = Sequences.of(features, scaler)
     with scratch_scope():
-        scored = Table(output).replace(with_anomaly_score(materialize(baseline.score(windows))).drop(*RANKS))
+        with cached(sequences.history):
+            windows = sequences.with_windows()
+            baseline = Baseline.fit(windows, scaler, features.filter(is_normal()).count(), spec)
+            raw_scores = materialize(baseline.score(windows))
+        with Versions(model).commit() as folder:
+            baseline.save(folder)
+        scored = Table(output).replace(with_anomaly_score(raw_scores).drop(*RANKS))
     report = [row.asDict() for row in sorted(separation_by_label(scored).collect())]
     Table(output).latest().write_json(f"_{SEPARATION_REPORT}", report)
     for row in report:

@@ -10,7 +10,7 @@ from gatelens.detectors.reach import InsiderDrift, LateralMovement, LowAndSlow
 from gatelens.detectors.rules import RuleBook, with_rule_class
 from gatelens.detectors.takeover import DeviceSpoofing, ImpossibleTravel
 from gatelens.plans.detection import raise_rule_alerts
-from gatelens.queries.features import log_and_catalog
+from gatelens.queries.shared import log_and_catalog
 from gatelens.sources.inputs import read_input
 from gatelens.sources.profiles import write_profiles
 from gatelens.sources.scratch import output_folder

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from gatelens.alerts.attribution import factor_rows, risk_factors
 from gatelens.alerts.explanations import PLAYBOOK_COLUMNS, with_triage_advice
 from gatelens.alerts.risk import EXACT_RISK, RISK_INPUTS, level_precision, with_prediction, with_risk
-from gatelens.features.log import in_last_days, newest_date
 from gatelens.models import ensemble, evaluation
-from gatelens.operators.quantiles import approximate_quantiles
-from gatelens.queries.training import NEW_DAYS
+from gatelens.operators.quantiles import sketch_quantiles
+from gatelens.queries.shared import in_last_week
 from gatelens.sources.inputs import read_input
 from gatelens.sources.scratch import materialize, output_folder
 from gatelens.sources.tables import Table
@@ -40,7 +39,7 @@ def approx_anomaly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_anomaly_rank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the score distribution before the last seven days, and rank those days' scores against it."""
     outputs = read_input(spark, data_dir, "model_outputs")
-    is_new = in_last_days(newest_date(outputs), NEW_DAYS)
+    is_new = in_last_week(outputs)
     scale = Table(output_folder(spark, output)).replace(ensemble.score_scale(outputs.filter(~is_new)))
     return ensemble.frozen_anomaly_scores(outputs.filter(is_new), scale)
 
@@ -54,7 +53,8 @@ def approx_input_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median and 98th percentile of each stored signal and raw score."""
     outputs = read_input(spark, data_dir, "model_outputs")
     inputs = [name for name in (*RISK_INPUTS, *ensemble.RANKS.values()) if name in outputs.columns]
-    return approximate_quantiles(outputs, inputs, {"median": 0.5, "p98": 0.98})
+    sketches = sketch_quantiles(outputs, inputs, [0.5, 0.98], accuracy=4000)
+    return sketches.selectExpr("measure AS feature", "n AS n_events", "quantiles[0] AS median", "quantiles[1] AS p98")
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

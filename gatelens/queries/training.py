@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gatelens.alerts.attribution import classifier_factors, factor_rows, riskiest, with_decoded_factors
 from gatelens.alerts.explanations import PLAYBOOK_COLUMNS
-from gatelens.features.log import in_last_days, newest_date
 from gatelens.functions.labels import true_class
 from gatelens.models.autoencoders import EMBEDDING_COLUMNS
 from gatelens.models.baseline import BaselineSpec
@@ -16,17 +15,12 @@ from gatelens.models.training_data import class_balance, with_split
 from gatelens.plans import stages
 from gatelens.plans.detection import DetectionRun, Lookups, Releases
 from gatelens.plans.serving import SavedModels
-from gatelens.queries.features import labelled_features
+from gatelens.queries.shared import SCORE_COLUMNS, in_last_week, labelled_features
 from gatelens.sources.files import Folder
 from gatelens.sources.inputs import read_input
 from gatelens.sources.scratch import materialize, output_folder
 from gatelens.sources.tables import Table
 
-# Saved models are tried on the events of this many last days, and trained on those before.
-NEW_DAYS = 7
-
-SCORE_COLUMNS = ("anomaly_score", "predicted_attack_type", "attack_probability", "risk_score", "risk_level")
-
 
 def _embedding() -> Column:
     return F.array(*EMBEDDING_COLUMNS).alias("embedding")
@@ -163,7 +157,7 @@ def retrain_and_publish(spark: SparkSession, data_dir: str, output: str | None =
 def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save models that are trained before the last seven days, and score those days with the loaded copies."""
     folder, features = output_folder(spark, output), labelled_features(spark, data_dir)
-    is_new = in_last_days(newest_date(features), NEW_DAYS)
+    is_new = in_last_week(features)
     SavedModels.train(features.filter(~is_new), folder / "models")
     scored = SavedModels.load(folder / "models").score(features, is_new)
     return Table(folder / "new_events").replace(scored.select("event_id", "entity_id", "event_ts", "label", *SCORE_COLUMNS))

@@ -23,4 +23,9 @@ def local_settings(cores: int | str = "*", memory: str = "8g", shuffle_partition
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.showConsoleProgress": "false",
+        # Small jobs spend most of their time on building plans and compiling code.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }

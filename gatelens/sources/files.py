@@ -71,7 +71,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this object creates, and the only kind that the library ever removes."""
+    """A folder that this object creates, and the only kind that the library ever moves or removes."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -80,6 +80,14 @@ class OwnFolder(Folder):
             raise FileExistsError(f"{path} exists already")
         file_system.mkdirs(location)
 
+    def move_to(self, target: Folder) -> None:
+        """Give the folder its final place, where nothing may exist yet."""
+        file_system, location = self._locate()
+        _, destination = target._locate()
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(location, destination):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def remove(self) -> None:
         """Remove the folder now."""
         file_system, location = self._locate()

@@ -51,6 +51,12 @@ def event(number: int, when: dt.datetime, **fields) -> dict:
     return dict.fromkeys(schemas.ACCESS_EVENTS.names) | usual | fields
 
 
+def log_line(**fields: str) -> str:
+    """A good CSV line for one event, with some fields replaced by raw text."""
+    usual = event(99, START)
+    return ",".join(fields.get(name, str(usual[name] or "")) for name in schemas.EVENT.names)
+
+
 def alert(number: int, when: dt.datetime, risk_score: float, risk_level: str, **fields) -> dict:
     """A row of the alert archive."""
     usual = {
@@ -185,6 +191,11 @@ def roc_auc(positives: Sequence[float], negatives: Sequence[float]) -> float:
     return wins / (len(positives) * len(negatives))
 
 
+def separation(rows: Sequence[Mapping], score: str) -> float:
+    """How well ``score`` ranks the rows labelled ``anomaly`` above those labelled ``normal``."""
+    return roc_auc(*[[row[score] for row in rows if row["label"] == label] for label in ("anomaly", "normal")])
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

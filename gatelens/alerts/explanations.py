@@ -1,7 +1,4 @@
-"""The sentence, tactic, technique and response that an analyst reads with an alert.
-
-The playbook and the phrases are joined without hints, so Spark broadcasts them by their measured size.
-"""
+"""The sentence, tactic, technique and response that an analyst reads with an alert."""
 
 from __future__ import annotations
 
@@ -11,6 +8,7 @@ from pyspark.sql import functions as F
 from gatelens.alerts.attribution import EXPLAINED_EVENTS, FACTORS_PER_EVENT, RAISES
 from gatelens.alerts.risk import triage_order
 from gatelens.domain import LOW, NORMAL
+from gatelens.operators.lookups import as_lookup
 from gatelens.operators.top import top
 
 # Wording of the three kinds of explanation. The gaps take the level, the attack type and the reasons.
@@ -34,7 +32,7 @@ UNEXPLAINED = {
 
 def with_playbook(alerts: DataFrame, playbook: DataFrame) -> DataFrame:
     """Add the tactic, technique and recommended response for the predicted class."""
-    advice = playbook.withColumnRenamed("attack_type", "predicted_attack_type")
+    advice = as_lookup(playbook).withColumnRenamed("attack_type", "predicted_attack_type")
     joined = alerts.join(advice, "predicted_attack_type", "left").fillna(NOT_IN_PLAYBOOK)
     return joined.select(*alerts.columns, *PLAYBOOK_COLUMNS)
 
@@ -43,6 +41,7 @@ def with_explanation(alerts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Add ``explanation``, which words those of the ``top_features`` that raise the risk."""
     raising = F.filter("top_features", lambda factor: factor["direction"] == RAISES)["feature"]
     worded, reasons = alerts.withColumn("_raising", raising), []
+    phrases = as_lookup(phrases)
     # One lookup per place keeps each alert in one row, where exploding and regrouping would shuffle.
     for place in range(FACTORS_PER_EVENT):
         feature, phrase = f"_feature_{place}", f"_phrase_{place}"
@@ -62,7 +61,7 @@ def with_explanation(alerts: DataFrame, phrases: DataFrame) -> DataFrame:
 def attach_notes(events: DataFrame, notes: DataFrame) -> DataFrame:
     """Left-join what was worked out for the explained events, with defaults for all the others."""
     defaults = {name: value for name, value in UNEXPLAINED.items() if name in notes.columns}
-    return events.join(notes, "event_id", "left").fillna(defaults)
+    return events.join(as_lookup(notes), "event_id", "left").fillna(defaults)
 
 
 def with_triage_advice(scored: DataFrame, playbook: DataFrame, limit: int = EXPLAINED_EVENTS) -> DataFrame:

@@ -9,6 +9,7 @@ from gatelens.domain import NORMAL
 from gatelens.features.log import timed, timelines
 from gatelens.functions.clock import day_of
 from gatelens.functions.labels import has_failed
+from gatelens.operators.lookups import as_lookup
 
 # Lists of a mined profile: the event column that each comes from, and its greatest length.
 HABIT_LISTS = {
@@ -113,7 +114,7 @@ def watchlist_access(events: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per entity and watched country: its distinct events, and their share of all the entity's events."""
     logins = events.select("event_id", "entity_id", "country", "event_ts", has_failed().alias("failed"))
     distinct = timelines(events).distinct(timed(logins))
-    watched = watchlist.select(F.col("country").alias("watched"))
+    watched = as_lookup(watchlist).select(F.col("country").alias("watched"))
     # All other countries form one group, so an entity has at most one row more than the watchlist.
     per_country = (
         distinct.join(watched, F.col("country") == F.col("watched"), "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gatelens.functions.clock import micros, midnight
 from gatelens.functions.numbers import flag
+from gatelens.operators.lookups import as_lookup
 from gatelens.operators.slices import Slices
 
 # An event's time in microseconds. Events are ordered by it, and then by id.
@@ -28,11 +29,8 @@ def timelines(events: DataFrame, keys: Sequence[str] = ("entity_id",)) -> Slices
 
 
 def with_sensitivity(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``sensitive_resource_flag``: 1 if the catalog marks the row's resource, else 0.
-
-    The join carries no hint: Spark broadcasts the catalog as long as its measured size allows.
-    """
-    sensitive = catalog.filter("is_sensitive").select(F.col("resource_name").alias("_sensitive"))
+    """Add ``sensitive_resource_flag``: 1 if the catalog marks the row's resource, else 0."""
+    sensitive = as_lookup(catalog.filter("is_sensitive").select(F.col("resource_name").alias("_sensitive")))
     joined = rows.join(sensitive, F.col("resource_accessed") == F.col("_sensitive"), "left")
     return joined.withColumn("sensitive_resource_flag", flag(F.col("_sensitive").isNotNull())).drop("_sensitive")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gatelens.domain import FEATURES, SEED
 from gatelens.functions.labels import class_index, true_class
 from gatelens.models.autoencoders import EMBEDDING_COLUMNS
+from gatelens.operators.payload import pack, unpack
 from gatelens.operators.slices import Slices
 
 # What a classifier sees of an event, in order. No label is among them.
@@ -26,7 +27,7 @@ def with_split(labelled: DataFrame, seed: int = SEED, test_every: int = 4) -> Da
     """
     drawn = labelled.withColumn("_draw", F.xxhash64(F.lit(seed), "event_id"))
     slices = Slices.of(drawn, ["true_class"], ["_draw", "event_id"])
-    numbered = slices.number(slices.distinct(drawn), "_place")
+    numbered = unpack(slices.number(slices.distinct(pack(drawn, [*slices.keys, *slices.order])), "_place"))
     split = F.when(F.col("_place") % test_every == 0, TEST).otherwise(TRAIN)
     return numbered.select(*labelled.columns, split.alias("split"))
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,10 +27,11 @@ from gatelens.functions.search import array_constant, count_below
 
 SLICE = "_slice"
 
-# Session setting: the least number of rows that is worth a slice of its own.
-MIN_ROWS_SETTING = "spark.gatelens.minSliceRows"
-DEFAULT_MIN_ROWS = 32_768
-_MIN_ROWS_WITHOUT_KEY = 512
+# Session setting: keys with fewer rows than about this are never worth cutting.
+MIN_ROWS_SETTING = "spark.gatelens.minHotKeyRows"
+DEFAULT_MIN_ROWS = 40_000
+_MIN_ROWS_WITHOUT_KEY = 500
+_MIN_SLICES_PER_KEY = 5
 
 # Bounds the sample, the cuts and every per-slice table, whatever the size of the data.
 MAX_SLICES = 32_768
@@ -37,11 +39,14 @@ _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 24
 
 
-def _rows_per_slice(spark: SparkSession, total_rows: int, keyed: bool) -> int:
+def _size_limits(spark: SparkSession, total_rows: int, keyed: bool) -> tuple[int, int]:
+    """From how many rows on a key is cut, and how many rows a slice should have."""
     least = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    if not keyed:
+        least = min(least, _MIN_ROWS_WITHOUT_KEY)
     wanted = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     even_share = math.ceil(total_rows / min(wanted, MAX_SLICES))
-    return max(even_share, least if keyed else min(least, _MIN_ROWS_WITHOUT_KEY))
+    return max(even_share, least), max(even_share, math.ceil(least / _MIN_SLICES_PER_KEY))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -75,8 +80,8 @@ class Slices:
         """Find cuts from a count and a bounded sample. Both scan only the key and order columns."""
         keys, order = tuple(keys), tuple(order)
         total_rows = rows.count() if total_rows is None else total_rows
-        slice_rows = _rows_per_slice(rows.sparkSession, total_rows, bool(keys))
-        if total_rows <= slice_rows:
+        hot_rows, slice_rows = _size_limits(rows.sparkSession, total_rows, bool(keys))
+        if total_rows <= hot_rows:
             return cls(keys, order)
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.sample(step / slice_rows, SEED).select(_position(keys, order).alias("position"))
@@ -85,8 +90,10 @@ class Slices:
         def ends_a_full_slice(position: Column, place: Column) -> Column:
             return (place % step == 0) & (F.get("ordered", place - step)["_key"] == position["_key"])
 
-        cuts = ordered.select(F.to_json(F.filter("ordered", ends_a_full_slice))).first()[0]
-        return cls(keys, order, tuple(json.loads(cuts)), sample.schema["position"].dataType.simpleString())
+        candidates = json.loads(ordered.select(F.to_json(F.filter("ordered", ends_a_full_slice))).first()[0])
+        per_key = Counter(cut["_key"] for cut in candidates)
+        cuts = [cut for cut in candidates if (per_key[cut["_key"]] + 1) * slice_rows >= hot_rows]
+        return cls(keys, order, tuple(cuts), sample.schema["position"].dataType.simpleString())
 
     @property
     def group(self) -> list[str]:

@@ -75,18 +75,20 @@ class DetectionRun:
             return table.read() if finished else compute(table.location)
 
         model, metrics = self.classifier.location, self.metrics.location
-        merged = events if lines is None else self._merged_log(events, lines)
-        features = stage(self.features, lambda out: stages.build_features(merged, lookups.catalog, out))
+        features = stage(self.features, lambda out: self._build_features(events, lines, lookups.catalog, out))
         scored = stage(self.scored, lambda out: stages.train_baseline(features, out, self.baseline.location, baseline))
         stage(self.predictions, lambda out: stages.train_classifier(scored, out, model, metrics, classifier))
         return stage(self.alerts, lambda out: stages.raise_alerts(scored, model, lookups.playbook, lookups.phrases, out))
 
-    def _merged_log(self, events: DataFrame, lines: DataFrame) -> DataFrame:
+    def _build_features(self, events: DataFrame, lines: DataFrame | None, catalog: DataFrame, out: Folder) -> DataFrame:
+        if lines is None:
+            return stages.build_features(events, catalog, out)
         store, tag = EventStore(self.location / "log"), "dropped-lines"
         store.seed(events)
         if not store.events.has(tag):
             store.ingest(lines, tag)
-        return store.events.read().select(*EVENT.names)
+        merged = store.events.read().select(*EVENT.names)
+        return stages.build_features(merged, catalog, out, timelines(store.events.read_unfolded()))
 
     def queue(self) -> DataFrame:
         """The alert table with each flagged event's ``queue_position``; null for the others."""

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatelens.operators.payload import pack, unpack
 from gatelens.operators.top import newest
 from gatelens.sources.event_lines import bad_lines, check_lines, good_events
 from gatelens.sources.files import Folder
@@ -33,7 +34,8 @@ class EventStore:
         """Start the table from a stored log, unless it exists already."""
         if not self.events.exists():
             origin = {"line_id": F.lit(None).cast("long"), "merge_action": F.lit("kept")}
-            self.events.replace(log.select(*EVENT.names).distinct().withColumns(origin))
+            distinct = unpack(pack(log.select(*EVENT.names), ["event_id"]).dropDuplicates(["event_id"]))
+            self.events.replace(distinct.withColumns(origin))
 
     def ingest(self, lines: DataFrame, tag: str | None = None) -> None:
         """Upsert the good lines and quarantine the bad ones. Stored events are not rewritten."""

@@ -7,6 +7,7 @@ has finished exactly if its table exists.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from gatelens.models.classifier import Classifier, ClassifierSpec
 from gatelens.models.ensemble import RANKS, separation_by_label, with_anomaly_score
 from gatelens.models.evaluation import metrics_document
 from gatelens.models.training_data import INPUTS, TEST, TRAIN, with_split
+from gatelens.operators.slices import Slices
 from gatelens.sources.files import Folder
 from gatelens.sources.scratch import cached, materialize, scratch_scope
 from gatelens.sources.tables import Table, Versions
@@ -33,9 +35,9 @@ log = logging.getLogger(__name__)
 SEPARATION_REPORT = "anomaly_by_label.json"
 
 
-def build_features(events: DataFrame, catalog: DataFrame, output: Folder) -> DataFrame:
+def build_features(events: DataFrame, catalog: DataFrame, output: Folder, slices: Slices | None = None) -> DataFrame:
     """Store each distinct event with its raw columns and its 21 features."""
-    return Table(output).replace(with_features(events, catalog))
+    return Table(output).replace(with_features(events, catalog, slices))
 
 
 def train_baseline(features: DataFrame, output: Folder, model: Folder, spec: BaselineSpec = BaselineSpec()) -> DataFrame:
@@ -75,17 +77,22 @@ def fit_classifier(examples: DataFrame, model: Folder, spec: ClassifierSpec = Cl
 
 
 def train_classifier(
-    scored: DataFrame, output: Folder, model: Folder, metrics: Folder, spec: ClassifierSpec = ClassifierSpec()
+    scored: DataFrame,
+    output: Folder,
+    model: Folder,
+    metrics: Folder,
+    spec: ClassifierSpec = ClassifierSpec(),
+    sides: Sequence[str] = (TEST,),
 ) -> DataFrame:
-    """Train and save a classifier, store its predictions for both sides, and its metrics on the held-out one."""
+    """Train and save a classifier, and store its held-out metrics and its predictions for the given ``sides``."""
     with scratch_scope():
-        examples = split_examples(scored)
+        examples, side = split_examples(scored), F.col("split")
         classifier = fit_classifier(examples, model, spec)
         predicted = likeliest_class(F.col("probabilities"), classifier.classes).alias("predicted_attack_type")
-        predictions = classifier.with_probabilities(examples)
+        predictions = classifier.with_probabilities(examples.filter(side.isin(*sides)))
         predictions = materialize(predictions.select("event_id", "true_class", "split", predicted, "probabilities"))
-        n_train = predictions.filter(F.col("split") == TRAIN).count()
-        Table(metrics, "json").replace(metrics_document(predictions.filter(F.col("split") == TEST), spec.kind, n_train))
+        document = metrics_document(predictions.filter(side == TEST), spec.kind, examples.filter(side == TRAIN).count())
+        Table(metrics, "json").replace(document)
         return Table(output).replace(predictions)
 
 
@@ -112,5 +119,4 @@ def raise_alerts(
         notes = classifier_factors(chosen, assessed, classifier).join(chosen, "event_id")
         notes = with_playbook(with_explanation(notes, phrases), playbook)
         notes = notes.withColumn("top_features_json", F.to_json("top_features")).select("event_id", *UNEXPLAINED)
-        # Stored, the notes have a measured size, by which Spark broadcasts them rather than shuffle the events.
         return Table(output).replace(attach_notes(assessed, materialize(notes)).drop(EXACT_RISK))

@@ -11,7 +11,7 @@ from gatelens.functions.labels import true_class
 from gatelens.models.autoencoders import EMBEDDING_COLUMNS
 from gatelens.models.baseline import BaselineSpec
 from gatelens.models.classifier import BOOSTED_TREES, ClassifierSpec
-from gatelens.models.training_data import class_balance, with_split
+from gatelens.models.training_data import TEST, TRAIN, class_balance, with_split
 from gatelens.plans import stages
 from gatelens.plans.detection import DetectionRun, Lookups, Releases
 from gatelens.plans.serving import SavedModels
@@ -38,7 +38,8 @@ def _autoencoder_scores(spark: SparkSession, data_dir: str, output: str | None,
 def _predictions(spark: SparkSession, data_dir: str, output: str | None, spec: ClassifierSpec) -> DataFrame:
     folder = output_folder(spark, output)
     scored = _baseline_scores(spark, data_dir, folder)
-    return stages.train_classifier(scored, folder / "predictions", folder / "classifier", folder / "metrics", spec)
+    locations = [folder / name for name in ("predictions", "classifier", "metrics")]
+    return stages.train_classifier(scored, *locations, spec, sides=(TRAIN, TEST))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

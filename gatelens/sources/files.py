@@ -26,10 +26,12 @@ class Folder:
         """The last part of the path."""
         return self.path.rsplit("/", 1)[-1]
 
+    def _java(self, class_name: str):
+        return getattr(self.spark.sparkContext._jvm, class_name)
+
     def _locate(self, name: str = "."):
-        context = self.spark.sparkContext
-        location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path, name)
-        return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+        location = self._java("org.apache.hadoop.fs.Path")(self.path, name)
+        return location.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), location
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
@@ -41,7 +43,12 @@ class Folder:
         file_system, location = self._locate()
         if not file_system.isDirectory(location):
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+        # As one text of the form "{path,path}", even a long listing takes a single call to the JVM.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+        if len(paths) == 0:
+            return []
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file. Fails if it exists."""

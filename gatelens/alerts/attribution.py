@@ -87,7 +87,8 @@ def risk_factors(inputs: DataFrame, limit: int = EXPLAINED_EVENTS, weights: Risk
         lambda variant: F.col(EXACT_RISK) - risk_of(lambda name: variant[RISK_INPUTS.index(name)], weights),
     )
     contributions = chosen.withColumn("vector", as_doubles(RISK_INPUTS)).select("event_id", falls.alias("falls"))
-    return contributions.select("event_id", strongest_factors(F.col("falls"), RISK_INPUTS, _EPSILON).alias("top_features"))
+    factors = strongest_factors(F.col("falls"), RISK_INPUTS, tolerance=_EPSILON)
+    return contributions.select("event_id", factors.alias("top_features"))
 
 
 def classifier_factors(chosen: DataFrame, population: DataFrame, classifier: Classifier) -> DataFrame:
@@ -141,7 +142,10 @@ def feature_importance(alerts: DataFrame, limit: int = 15) -> DataFrame:
         alerts.filter(F.col("top_features_json") != "[]")
         .select(F.inline(decode_factors(F.col("top_features_json"))))
         .groupBy("feature")
-        .agg(mean_of_tenths("contribution_pct", decimals=2).alias("avg_contribution_pct"), F.count("*").alias("n_alerts"))
+        .agg(
+            mean_of_tenths("contribution_pct", decimals=2).alias("avg_contribution_pct"),
+            F.count("*").alias("n_alerts"),
+        )
     )
     weight = F.rint(F.col("avg_contribution_pct") * 100).cast("long") * F.col("n_alerts")
     ranked = top(per_feature, [weight.desc(), "feature"], limit)

@@ -76,7 +76,8 @@ def with_prediction(rows: DataFrame, classes: Sequence[str] = CLASSES) -> DataFr
 
 def with_risk(rows: DataFrame, weights: RiskWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Add ``EXACT_RISK``, ``risk_level`` and ``risk_score``, and only then round the probabilities."""
-    shown = {name: F.bround(name, 4) for name in ("prediction_confidence", "attack_probability") if name in rows.columns}
+    probabilities = [name for name in ("prediction_confidence", "attack_probability") if name in rows.columns]
+    shown = {name: F.bround(name, 4) for name in probabilities}
     return rows.withColumn(EXACT_RISK, risk_of(weights=weights)).withColumns(
         {"risk_score": F.bround(EXACT_RISK, 1), "risk_level": level_of(F.col(EXACT_RISK)), **shown}
     )

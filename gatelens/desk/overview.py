@@ -51,7 +51,8 @@ def level_shares(alerts: DataFrame) -> DataFrame:
         F.struct(F.lit(level).alias("risk_level"), F.count_if(F.col("risk_level") == level).alias("n_events"))
         for level in LEVELS
     ]
-    levels = alerts.agg(F.array(*counts).alias("levels"), F.count("*").alias("total")).select(F.inline("levels"), "total")
+    tally = alerts.agg(F.array(*counts).alias("levels"), F.count("*").alias("total"))
+    levels = tally.select(F.inline("levels"), "total")
     per_mille = F.expr("(2000 * n_events + total) div greatest(2 * total, 1)")
     return levels.select("risk_level", "n_events", (per_mille / 10).alias("share_pct"))
 
@@ -101,7 +102,9 @@ def period_figures() -> list[Column]:
 
 def timeline(alerts: DataFrame, granularities: Sequence[str] = ("D", "H")) -> DataFrame:
     """Events, alerts and mean risk per period from the first event to the last, empty periods included."""
-    series = [F.struct(F.lit(name).alias("granularity"), F.lit(GRANULARITIES[name]).alias("step")) for name in granularities]
+    series = [
+        F.struct(F.lit(name).alias("granularity"), F.lit(GRANULARITIES[name]).alias("step")) for name in granularities
+    ]
     start, step = F.col("start"), F.col("step")
     filled = (
         alerts.select(micros("event_ts").alias("at"), "risk_level", "risk_score")

@@ -24,7 +24,8 @@ def check_submissions(requests: DataFrame) -> DataFrame:
         return F.when(body[key].isNull(), DEFAULTS[key]).otherwise(string_value(body[key]))
 
     fields = decode_object(F.col("body"), ["event_id", "verdict", *DEFAULTS])
-    values = {key: string_value(body[key]) for key in ("event_id", "verdict")} | {key: optional(key) for key in DEFAULTS}
+    values = {key: string_value(body[key]) for key in ("event_id", "verdict")}
+    values |= {key: optional(key) for key in DEFAULTS}
     reason = (
         F.when(body.isNull(), "malformed_body")
         .when(F.coalesce("event_id", F.lit("")) == "", "missing_event_id")
@@ -37,7 +38,8 @@ def check_submissions(requests: DataFrame) -> DataFrame:
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The valid ones among checked submissions."""
-    return checked.filter(F.col("reason").isNull()).select("request_id", "event_id", "verdict", *DEFAULTS, "received_at")
+    valid = checked.filter(F.col("reason").isNull())
+    return valid.select("request_id", "event_id", "verdict", *DEFAULTS, "received_at")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def history(feedback: DataFrame) -> DataFrame:
     slices = Slices.of(stamped, ["event_id"], ["_created_us", "feedback_id"])
     counts = feedback.groupBy("event_id").agg(F.count("*").alias("n_verdicts"))
     numbered = slices.join(slices.number(slices.tag(stamped), "recency", descending=True), counts)
-    return numbered.select("feedback_id", "event_id", "recency", "n_verdicts", "verdict", "analyst", "note", "created_at")
+    return numbered.select("feedback_id", "event_id", "recency", "n_verdicts", "verdict", *DEFAULTS, "created_at")
 
 
 def with_latest_verdict(alerts: DataFrame, feedback: DataFrame) -> DataFrame:

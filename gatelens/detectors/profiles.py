@@ -18,7 +18,13 @@ HABIT_LISTS = {
     "usual_devices": ("device_id", 3),
     "typical_resources": ("resource_accessed", 5),
 }
-PREFERENCES = {"preferred_auth": "authentication_method", "preferred_browser": "browser", "preferred_protocol": "protocol"}
+
+# Single values of a mined profile, and the event column that each comes from.
+PREFERENCES = {
+    "preferred_auth": "authentication_method",
+    "preferred_browser": "browser",
+    "preferred_protocol": "protocol",
+}
 
 
 def mine_profiles(events: DataFrame) -> DataFrame:
@@ -144,4 +150,5 @@ def active_population(events: DataFrame, precision_bits: int = 14) -> DataFrame:
 
     daily = events.groupBy(day_of("event_ts").alias("day")).agg(*[sketch(c).alias(name) for name, c in counted.items()])
     periods = daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
-    return periods.groupBy("period").agg(*[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted])
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    return periods.groupBy("period").agg(*estimates)

@@ -15,7 +15,8 @@ from gatelens.operators.slices import Slices
 
 def first_touches(events: DataFrame) -> DataFrame:
     """Each entity's first event on each resource. Tasks reduce their own rows before the shuffle."""
-    firsts = events.groupBy("entity_id", "resource_accessed").agg(F.min(F.struct("event_ts", "event_id")).alias("first"))
+    earliest = F.min(F.struct("event_ts", "event_id"))
+    firsts = events.groupBy("entity_id", "resource_accessed").agg(earliest.alias("first"))
     return firsts.select("entity_id", "resource_accessed", "first.*")
 
 
@@ -75,7 +76,8 @@ class LowAndSlow:
     def findings(self, events: DataFrame, catalog: DataFrame) -> DataFrame:
         """One row per entity and date that ends such a stretch, with the daily hits."""
         daily = self._hits(events, catalog).groupBy("entity_id", "hit_date").agg(F.count("*").alias("n"))
-        return _never_falling(daily, "hit_date", self.span_days, self.min_days, ["hit_days", "daily_hits", "total_hits"])
+        names = ["hit_days", "daily_hits", "total_hits"]
+        return _never_falling(daily, "hit_date", self.span_days, self.min_days, names)
 
     def matches(self, events: DataFrame, catalog: DataFrame, slices: Slices | None = None) -> DataFrame:
         """The hits on those dates."""

@@ -28,6 +28,11 @@ def timelines(events: DataFrame, keys: Sequence[str] = ("entity_id",)) -> Slices
     return Slices.of(timed(events), keys, EVENT_ORDER)
 
 
+def of_entities_in(state: DataFrame, events: DataFrame) -> DataFrame:
+    """Of a table with few rows per entity, those that belong to the entities of ``events``."""
+    return state.join(events.select("entity_id").distinct(), "entity_id", "left_semi")
+
+
 def with_sensitivity(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``sensitive_resource_flag``: 1 if the catalog marks the row's resource, else 0."""
     sensitive = as_lookup(catalog.filter("is_sensitive").select(F.col("resource_name").alias("_sensitive")))

@@ -35,7 +35,8 @@ class Scaler:
         if rows.isEmpty():
             return cls(list(columns), [None] * len(columns), [None] * len(columns), 0)
         metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        n, means, variances, least, greatest = rows.agg(metrics.summary(array_to_vector(as_doubles(columns)))).first()[0]
+        summary = metrics.summary(array_to_vector(as_doubles(columns)))
+        n, means, variances, least, greatest = rows.agg(summary).first()[0]
         constant = least.toArray() == greatest.toArray()
         scales = np.where(constant, 1.0, np.sqrt(variances.toArray() * (n - 1) / n))
         return cls(list(columns), np.where(constant, least.toArray(), means.toArray()).tolist(), scales.tolist(), n)
@@ -50,7 +51,8 @@ class Scaler:
         """The standardised values of the columns, as an array."""
         if self.n_events == 0:
             return F.lit(None).cast("array<double>")
-        terms = [f"(`{name}` - {mean!r}D) / {scale!r}D" for name, mean, scale in zip(self.columns, self.means, self.scales)]
+        parameters = zip(self.columns, self.means, self.scales)
+        terms = [f"(`{name}` - {mean!r}D) / {scale!r}D" for name, mean, scale in parameters]
         return F.expr(f"array({', '.join(terms)})")
 
     def save(self, folder: Folder) -> None:

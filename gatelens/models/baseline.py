@@ -48,7 +48,8 @@ class Baseline:
         if normal_events == 0:
             raise ValueError("no event is labelled 'normal', so there is no behaviour to learn")
         normal = windows.filter(is_normal())
-        autoencoder = Autoencoder.fit(normal, normal_events, spec.autoencoder, spec.passes) if spec.autoencoder else None
+        kind = spec.autoencoder
+        autoencoder = Autoencoder.fit(normal, normal_events, kind, spec.passes) if kind else None
         forest = IsolationForest.fit(normal, WINDOW, normal_events) if spec.isolation_forest else None
         return cls(scaler, autoencoder, forest, normal_events)
 

@@ -207,7 +207,8 @@ def _histograms(
         width = len(queue[0].candidates)
         per_cell = np.repeat(measures.astype(np.float64), width, axis=1)
         for place, tree in enumerate(queue):
-            cells = ((tree.leaves_of(bins)[:, None] * width + np.arange(width)) * _BINS + bins[:, tree.candidates]).ravel()
+            leaf_and_input = tree.leaves_of(bins)[:, None] * width + np.arange(width)
+            cells = (leaf_and_input * _BINS + bins[:, tree.candidates]).ravel()
             size = (width * _BINS) << tree.depth
             sums = [*(np.bincount(cells, values, size) for values in per_cell), np.bincount(cells, minlength=size)]
             totals[place] = totals.get(place, 0) + np.reshape(sums, (len(sums), -1, width, _BINS))

@@ -21,6 +21,12 @@ def from_model_outputs(outputs: DataFrame) -> DataFrame:
     return outputs.withColumns({"true_class": true_class(), "probabilities": F.array(*[f"p_{c}" for c in CLASSES])})
 
 
+def from_decisions(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``probabilities`` for a classifier that only names a class, in ``column``."""
+    certain = F.transform(F.lit(list(CLASSES)), lambda name: (name == F.col(column)).cast("double"))
+    return rows.withColumn("probabilities", certain)
+
+
 def _judged(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("true_class").isin(*CLASSES))
 
@@ -143,7 +149,8 @@ def auc_by_class(predictions: DataFrame) -> DataFrame:
 def roc_curve(predictions: DataFrame) -> DataFrame:
     """Every point of the attack-against-normal ROC curve, from the strictest alarm threshold down."""
     scored = _judged(predictions).select(
-        F.col("probabilities")[CLASSES.index(NORMAL)].alias("p_normal"), (F.col("true_class") != NORMAL).alias("is_positive")
+        F.col("probabilities")[CLASSES.index(NORMAL)].alias("p_normal"),
+        (F.col("true_class") != NORMAL).alias("is_positive"),
     )
     so_far = {"position": F.lit(1), "true_positives": F.col("positives"), "false_positives": F.col("negatives")}
     points = Slices.of(scored, [], ["p_normal"]).running(_outcome_counts(scored, "p_normal"), sums=so_far)

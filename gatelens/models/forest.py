@@ -31,7 +31,9 @@ class RandomForest:
     model: RandomForestClassificationModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, class_sizes: Sequence[int], trees: int = TREES, depth: int = DEPTH) -> RandomForest:
+    def fit(
+        cls, examples: DataFrame, class_sizes: Sequence[int], trees: int = TREES, depth: int = DEPTH
+    ) -> RandomForest:
         """Train on rows of ``(event_id, vector, target, weight)``."""
         # Declaring the number of classes keeps a place in the probabilities for an absent one.
         target = F.col("target").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(class_sizes)}})

@@ -22,7 +22,8 @@ def shapley_values(model: BoostedTrees, vectors: np.ndarray, targets: np.ndarray
 
     values = np.zeros(vectors.shape)
     for inputs, thresholds, steps, leaf_rows in zip(model.inputs, model.thresholds, model.steps, model.leaf_rows):
-        node_rows = np.concatenate([[0], *(leaf_rows.reshape(1 << level, -1).sum(axis=1) for level in range(depth + 1))])
+        rows_by_level = [leaf_rows.reshape(1 << level, -1).sum(axis=1) for level in range(depth + 1)]
+        node_rows = np.concatenate([[0], *rows_by_level])
         reached = leaf_rows > 0
         path_inputs = inputs[parents[reached]]
         if_unknown = node_rows[entered[reached]] / node_rows[parents[reached]]

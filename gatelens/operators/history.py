@@ -88,7 +88,7 @@ def with_history(
         return history
     is_new_here = F.col(SLICE) == F.col("_first_slice")
     new_values = sightings.groupBy(*slices.group).agg(
-        *[F.count_if(is_new_here & (F.col(_STUB_OF) == column)).alias(name) for column, name in zip(first_seen, earlier)]
+        *[F.count_if(is_new_here & (F.col(_STUB_OF) == column)).alias(f"_earlier_{column}") for column in first_seen]
     )
     return slices.carry_over(history, new_values, earlier)
 

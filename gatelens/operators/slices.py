@@ -211,7 +211,8 @@ class Slices:
         renamed = {name: f"_of_{name}" for name in self.group}
         # Plain equality would add a null filter to ``per_slice`` and keep Spark from reusing its shuffles.
         same_slice = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-        return tagged.join(F.broadcast(per_slice.withColumnsRenamed(renamed)), same_slice, "left").drop(*renamed.values())
+        joined = tagged.join(F.broadcast(per_slice.withColumnsRenamed(renamed)), same_slice, "left")
+        return joined.drop(*renamed.values())
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
         """Join a table of any size that has few rows per key. A cut key's rows go to each of its slices."""

@@ -40,7 +40,8 @@ class Lookups(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Lookups:
         """The lookups in a data folder."""
-        return cls(*[read_input(spark, data_dir, t) for t in ("resource_catalog", "attack_playbook", "feature_phrases")])
+        tables = ("resource_catalog", "attack_playbook", "feature_phrases")
+        return cls(*[read_input(spark, data_dir, table) for table in tables])
 
 
 class DetectionRun:
@@ -74,11 +75,12 @@ class DetectionRun:
             log.info("%s %s", "reusing" if finished else "computing", table.location.path)
             return table.read() if finished else compute(table.location)
 
+        catalog, playbook, phrases = lookups
         model, metrics = self.classifier.location, self.metrics.location
-        features = stage(self.features, lambda out: self._build_features(events, lines, lookups.catalog, out))
+        features = stage(self.features, lambda out: self._build_features(events, lines, catalog, out))
         scored = stage(self.scored, lambda out: stages.train_baseline(features, out, self.baseline.location, baseline))
         stage(self.predictions, lambda out: stages.train_classifier(scored, out, model, metrics, classifier))
-        return stage(self.alerts, lambda out: stages.raise_alerts(scored, model, lookups.playbook, lookups.phrases, out))
+        return stage(self.alerts, lambda out: stages.raise_alerts(scored, model, playbook, phrases, out))
 
     def _build_features(self, events: DataFrame, lines: DataFrame | None, catalog: DataFrame, out: Folder) -> DataFrame:
         if lines is None:

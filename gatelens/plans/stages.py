@@ -40,7 +40,9 @@ def build_features(events: DataFrame, catalog: DataFrame, output: Folder, slices
     return Table(output).replace(with_features(events, catalog, slices))
 
 
-def train_baseline(features: DataFrame, output: Folder, model: Folder, spec: BaselineSpec = BaselineSpec()) -> DataFrame:
+def train_baseline(
+    features: DataFrame, output: Folder, model: Folder, spec: BaselineSpec = BaselineSpec()
+) -> DataFrame:
     """Learn normal behaviour, save it at ``model``, and store every event with its scores and embedding.
 
     The mean anomaly score per label is logged and saved beside the table.
@@ -58,7 +60,7 @@ def train_baseline(features: DataFrame, output: Folder, model: Folder, spec: Bas
     report = [row.asDict() for row in sorted(separation_by_label(scored).collect())]
     Table(output).latest().write_json(f"_{SEPARATION_REPORT}", report)
     for row in report:
-        log.info("label %s: %d events, mean anomaly score %.4f", row["label"], row["n_events"], row["mean_anomaly_score"])
+        log.info("label %(label)s: %(n_events)d events, mean anomaly score %(mean_anomaly_score).4f", row)
     return scored
 
 

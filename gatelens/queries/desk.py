@@ -110,7 +110,9 @@ def entity_risk_ranking(spark: SparkSession, data_dir: str, limit: int = 200) ->
     return entities.riskiest_entities(_alerts(spark, data_dir), limit=limit)
 
 
-def entity_search(spark: SparkSession, data_dir: str, search: str = "Relay|^SVC-.*broker", limit: int = 200) -> DataFrame:
+def entity_search(
+    spark: SparkSession, data_dir: str, search: str = "Relay|^SVC-.*broker", limit: int = 200
+) -> DataFrame:
     """The riskiest entities whose id matches a regular expression, whatever the case."""
     return entities.riskiest_entities(_alerts(spark, data_dir), search, limit).drop("peak_level")
 

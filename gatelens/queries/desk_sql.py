@@ -77,7 +77,9 @@ FROM alert_archive WHERE {condition} QUALIFY position BETWEEN {first} AND {last}
 
 ALERT_QUEUE = _queue("risk_level <> 'Low'", 1, 100)
 
-ALERT_QUEUE_FILTERED = _queue("risk_level = 'High' AND predicted_attack_type = 'brute_force' AND risk_score >= 67", 6, 55)
+ALERT_QUEUE_FILTERED = _queue(
+    "risk_level = 'High' AND predicted_attack_type = 'brute_force' AND risk_score >= 67", first=6, last=55
+)
 
 ALERT_QUEUE_PAGES = f"""
 SELECT event_id, risk_level, risk_score, row_number() OVER ({_QUEUE_ORDER}) AS position, (position + 49) // 50 AS page,
@@ -128,7 +130,8 @@ worded AS (
     SELECT event_id, array_to_string(list(coalesce(phrase, feature) ORDER BY place)[:4], '; ') AS reasons
     FROM entries LEFT JOIN feature_phrases USING (feature) WHERE direction = 'increases risk' GROUP BY event_id),
 described AS (
-    SELECT *, lower(risk_level) || ' risk, resembling ' || replace(predicted_attack_type, '_', ' ') || ' activity' AS what
+    SELECT *,
+        lower(risk_level) || ' risk, resembling ' || replace(predicted_attack_type, '_', ' ') || ' activity' AS what
     FROM decoded LEFT JOIN worded USING (event_id) WHERE len(factors) > 0)
 SELECT event_id,
     CASE WHEN predicted_attack_type = 'normal' AND risk_level = 'Low'

@@ -9,6 +9,8 @@ from gatelens.detectors.guessing import BruteForce, CredentialStuffing
 from gatelens.detectors.reach import InsiderDrift, LateralMovement, LowAndSlow
 from gatelens.detectors.rules import RuleBook, with_rule_class
 from gatelens.detectors.takeover import DeviceSpoofing, ImpossibleTravel
+from gatelens.functions.labels import true_class
+from gatelens.models.evaluation import class_report, from_decisions
 from gatelens.plans.detection import raise_rule_alerts
 from gatelens.queries.shared import log_and_catalog
 from gatelens.sources.inputs import read_input
@@ -61,6 +63,14 @@ def rule_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rule_class(events.select("event_id", "entity_id").distinct(), RuleBook().matched_rules(events, catalog))
 
 
+def rule_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the rule classes against the labels: the bar that a model must beat."""
+    events, catalog = log_and_catalog(spark, data_dir)
+    labelled = events.select("event_id", true_class().alias("true_class")).distinct()
+    classified = with_rule_class(labelled, RuleBook().matched_rules(events, catalog))
+    return class_report(from_decisions(classified, "rule_class"))
+
+
 def rule_based_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store risk-scored alerts without labels or training, for sites that have no model yet."""
     alerts = raise_rule_alerts(*log_and_catalog(spark, data_dir), output_folder(spark, output))

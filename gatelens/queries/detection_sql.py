@@ -1,7 +1,8 @@
 """The exact results of :mod:`gatelens.queries.detection` in DuckDB SQL."""
 
 from gatelens.queries.features_sql import FEATURE_TABLE, STEPS
-from gatelens.queries.shared_sql import BY_TIME, IS_SENSITIVE, LOG, half_even, level, percentile_rank, risk
+from gatelens.queries.scoring_sql import CLASS_TALLIES, REPORT_ROWS
+from gatelens.queries.shared_sql import BY_TIME, CLASS_LIST, IS_SENSITIVE, LOG, half_even, level, percentile_rank, risk
 
 
 def _runs(source: str, keys: str, seconds: int) -> str:
@@ -106,6 +107,14 @@ FROM drift
 
 RULE_CLASSES = f"{_WITH_FINDINGS} SELECT * FROM classes"
 
+RULE_CLASS_REPORT = f"""{_WITH_FINDINGS},
+judged AS (
+    SELECT CASE WHEN attack_type = 'none' THEN 'normal' ELSE attack_type END AS true_class,
+        rule_class AS predicted_class
+    FROM log JOIN classes USING (event_id) WHERE list_contains({CLASS_LIST}, true_class)),
+{CLASS_TALLIES} {REPORT_ROWS}
+"""
+
 RULE_BASED_ALERTS = f"""
 WITH {FEATURE_TABLE}, {_FINDINGS},
 inputs AS (

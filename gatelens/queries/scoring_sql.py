@@ -20,13 +20,13 @@ ranks AS (
         {percentile_rank("isolation_score")} AS isolation_rank
     FROM predicted),
 inputs AS (
-    SELECT *, (reconstruction_rank + isolation_rank) / 2 AS anomaly_score, 1 - p_normal AS attack_probability FROM ranks),
+    SELECT *, (reconstruction_rank + isolation_rank) / 2 AS anomaly_score, 1 - p_normal AS attack_probability
+    FROM ranks),
 risks AS (SELECT *, {risk()} AS risk FROM inputs),
 scored AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY round(risk, 9) DESC, event_id) AS place FROM risks)
 """
 
-_QUALITY = f"""
-{PREDICTIONS},
+CLASS_TALLIES = """
 present AS (SELECT true_class AS class_name FROM judged UNION SELECT predicted_class FROM judged),
 tallies AS (
     SELECT class_name, count(*) FILTER (true_class = class_name) AS support,
@@ -37,7 +37,19 @@ report AS (
     SELECT class_name, coalesce(hits / nullif(claimed, 0), 0) AS precision,
         coalesce(hits / nullif(support, 0), 0) AS recall,
         coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, support
-    FROM tallies),
+    FROM tallies)
+"""
+
+REPORT_ROWS = """
+SELECT * FROM report
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM report
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+    sum(f1 * support) / sum(support), sum(support)::BIGINT FROM report
+"""
+
+_QUALITY = f"""
+{PREDICTIONS},
+{CLASS_TALLIES},
 by_class AS (SELECT true_class, unnest({CLASS_LIST}) AS class_name, unnest(p) AS score FROM judged),
 ranked AS (
     SELECT *, rank() OVER (PARTITION BY class_name ORDER BY score)
@@ -50,7 +62,9 @@ areas AS (
     FROM ranked GROUP BY class_name)
 """
 
-ANOMALY_RANK_ENSEMBLE = f"WITH {_SCORED} SELECT event_id, reconstruction_rank, isolation_rank, anomaly_score FROM scored"
+ANOMALY_RANK_ENSEMBLE = f"""
+WITH {_SCORED} SELECT event_id, reconstruction_rank, isolation_rank, anomaly_score FROM scored
+"""
 
 FROZEN_ANOMALY_RANK = """
 WITH marked AS (SELECT *, event_ts::DATE <= max(event_ts::DATE) OVER () - 7 AS frozen FROM model_outputs),
@@ -90,7 +104,8 @@ FROM scored LEFT JOIN attack_playbook AS book ON book.attack_type = predicted_cl
 
 _RESETS = " UNION ALL ".join(
     f"""SELECT event_id, {place} AS input_place, '{name}' AS feature,
-        risk - {risk(**{name: f"(SELECT median({name}::DOUBLE) FROM scored)"})} AS fall FROM scored WHERE place <= 600"""
+        risk - {risk(**{name: f"(SELECT median({name}::DOUBLE) FROM scored)"})} AS fall
+    FROM scored WHERE place <= 600"""
     for place, name in enumerate(RISK_INPUTS)
 )
 
@@ -117,20 +132,15 @@ FROM bands WINDOW w AS (ORDER BY height DESC)
 
 CONFUSION_MATRIX = f"""
 WITH {_QUALITY},
-pairs AS (SELECT class_name AS true_class, unnest((SELECT list(class_name) FROM present)) AS predicted_class FROM present),
+pairs AS (
+    SELECT class_name AS true_class, unnest((SELECT list(class_name) FROM present)) AS predicted_class FROM present),
 cells AS (
     SELECT true_class, predicted_class, count(event_id) AS n_events
     FROM pairs LEFT JOIN judged USING (true_class, predicted_class) GROUP BY ALL)
 SELECT *, n_events / max(n_events) OVER () AS intensity FROM cells
 """
 
-PER_CLASS_REPORT = f"""
-WITH {_QUALITY}
-SELECT * FROM report
-UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM report
-UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
-    sum(f1 * support) / sum(support), sum(support)::BIGINT FROM report
-"""
+PER_CLASS_REPORT = f"WITH {_QUALITY} {REPORT_ROWS}"
 
 ROC_AUC_BY_CLASS = f"WITH {_QUALITY} SELECT * FROM areas"
 

@@ -16,7 +16,8 @@ FROM alert_archive WHERE risk_level <> 'Low'
 
 STREAM_HOURLY_TIMELINE = f"""
 SELECT date_trunc('hour', event_ts) AS hour_start, count(*) AS total_events,
-    count(*) FILTER (risk_level <> 'Low') AS alerts, count(*) FILTER (risk_level IN ('High', 'Critical')) AS live_threats,
+    count(*) FILTER (risk_level <> 'Low') AS alerts,
+    count(*) FILTER (risk_level IN ('High', 'Critical')) AS live_threats,
     {exact_mean("risk_score")} AS avg_risk
 FROM alert_archive GROUP BY hour_start
 """

@@ -26,7 +26,9 @@ def _embedding() -> Column:
     return F.array(*EMBEDDING_COLUMNS).alias("embedding")
 
 
-def _baseline_scores(spark: SparkSession, data_dir: str, folder: Folder, spec: BaselineSpec = BaselineSpec()) -> DataFrame:
+def _baseline_scores(
+    spark: SparkSession, data_dir: str, folder: Folder, spec: BaselineSpec = BaselineSpec()
+) -> DataFrame:
     return stages.train_baseline(labelled_features(spark, data_dir), folder / "scored", folder / "baseline", spec)
 
 
@@ -95,13 +97,16 @@ def shapley_attributions(spark: SparkSession, data_dir: str, output: str | None
     """For each of the boosted classifier's 600 riskiest alerts, the four inputs with the largest Shapley values."""
     folder = output_folder(spark, output)
     scored = _baseline_scores(spark, data_dir, folder)
-    classifier = stages.fit_classifier(stages.split_examples(scored), folder / "classifier", ClassifierSpec(BOOSTED_TREES))
+    examples = stages.split_examples(scored)
+    classifier = stages.fit_classifier(examples, folder / "classifier", ClassifierSpec(BOOSTED_TREES))
     chosen = materialize(riskiest(stages.assess(scored, classifier)))
     alert = ["entity_id", "predicted_attack_type", "risk_score", "risk_level"]
-    factors = factor_rows(classifier_factors(chosen, scored, classifier).join(chosen, "event_id"), "contributions", *alert)
+    explained = classifier_factors(chosen, scored, classifier).join(chosen, "event_id")
     value = F.map_from_arrays(F.lit(list(classifier.inputs)), "contributions")[F.col("feature")]
     return Table(folder / "attributions").replace(
-        factors.select("event_id", *alert, "position", "feature", value.alias("shapley_value"), "contribution_pct", "direction")
+        factor_rows(explained, "contributions", *alert).select(
+            "event_id", *alert, "position", "feature", value.alias("shapley_value"), "contribution_pct", "direction"
+        )
     )
 
 
@@ -161,4 +166,5 @@ def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | No
     is_new = in_last_week(features)
     SavedModels.train(features.filter(~is_new), folder / "models")
     scored = SavedModels.load(folder / "models").score(features, is_new)
-    return Table(folder / "new_events").replace(scored.select("event_id", "entity_id", "event_ts", "label", *SCORE_COLUMNS))
+    shown = scored.select("event_id", "entity_id", "event_ts", "label", *SCORE_COLUMNS)
+    return Table(folder / "new_events").replace(shown)

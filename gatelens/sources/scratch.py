@@ -19,13 +19,12 @@ def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="gatelens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gatelens-"))
+    return context.getCheckpointDir()
 
 
 def _unused_path(spark: SparkSession, kind: str) -> str:

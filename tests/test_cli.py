@@ -29,7 +29,7 @@ def data_dir(data_root):
 def test_stage_by_stage(spark, run, data_dir, tmp_path):
     log = read_input(spark, data_dir, "access_events").select(*EVENT.names)
     log.write.csv(str(tmp_path / "drop"), header=True, escape='"')
-    store, features, scored, model, alerts = (tmp_path / name for name in ("store", "features", "scored", "model", "alerts"))
+    store, features, scored, model, alerts = (tmp_path / f"stage-{number}" for number in range(5))
 
     run("ingest", files=tmp_path / "drop", store=store)
     run("features", events=store, lookups=data_dir, output=features)

@@ -62,7 +62,8 @@ def test_linear_autoencoder_agrees_with_the_svd(windows, matrix):
 @pytest.mark.parametrize("kind", NETWORKS)
 def test_network_gradients_agree_with_finite_differences(kind):
     rng, network = np.random.default_rng(1), NETWORKS[kind]
-    weights = {name: values + rng.normal(0, 0.1, values.shape) for name, values in network.initial(5, 3, 2, rng).items()}
+    initial = network.initial(steps=5, width=3, embedding=2, random=rng)
+    weights = {name: values + rng.normal(0, 0.1, values.shape) for name, values in initial.items()}
     batch, direction = rng.normal(size=(2, 4, 15))
     gradients = network.run(weights, batch).gradients(direction)
 
@@ -85,7 +86,8 @@ def test_baselines_single_out_odd_windows_and_load_again(windows, matrix, folder
         values = [row[name] for row in rows]
         assert roc_auc(values[N_NORMAL:-1], values[:N_NORMAL]) > 0.99
         assert values[0] == values[-1], "equal windows must get equal scores"
-    assert [row["reconstruction_error"] for row in rows] == pytest.approx(trained.autoencoder.score(matrix)[0], rel=1e-4)
+    unsaved_errors, _ = trained.autoencoder.score(matrix)
+    assert [row["reconstruction_error"] for row in rows] == pytest.approx(unsaved_errors, rel=1e-4)
     errors = folder.read_json("metadata.json")["training_errors"]
     assert errors == sorted(errors, reverse=True) and errors[-1] < np.mean(matrix[:N_NORMAL] ** 2) / 10
 
@@ -103,7 +105,8 @@ def test_isolation_tree_path_lengths_follow_the_sample():
         return 1 + path_length(row, 2 * node + int(right), company[(company[:, column] > threshold) == right])
 
     forest = IsolationForest(*[values[None] for values in tree.values()], sample_size=64)
-    assert forest.score(sample) == pytest.approx([2 ** (-path_length(row) / expected_path_length(64)) for row in sample])
+    expected = [2 ** (-path_length(row) / expected_path_length(64)) for row in sample]
+    assert forest.score(sample) == pytest.approx(expected)
 
 
 def test_every_tree_draws_its_own_sample_from_the_whole_log(spark):
@@ -185,9 +188,11 @@ def test_each_boosted_tree_takes_a_newton_step_on_all_rows(toy, boosted):
     margins = np.tile(model.start.astype(float), (9000, 1))
 
     assert model.steps.shape == (40, 16, 8)
-    for leaves, steps, leaf_rows in zip(descend(model.inputs, model.thresholds, vectors, 4), model.steps, model.leaf_rows):
+    reached = descend(model.inputs, model.thresholds, vectors, depth=4)
+    for leaves, steps, leaf_rows in zip(reached, model.steps, model.leaf_rows):
         shares, in_leaf = softmax(margins), np.eye(16)[leaves].T
-        slope, curvature = in_leaf @ ((shares - np.eye(8)[targets]) * weights), in_leaf @ (shares * (1 - shares) * weights)
+        slope = in_leaf @ ((shares - np.eye(8)[targets]) * weights)
+        curvature = in_leaf @ (shares * (1 - shares) * weights)
         assert steps == pytest.approx(-LEARNING_RATE * slope / (curvature + 1), abs=1e-5)
         assert list(leaf_rows) == list(in_leaf.sum(axis=1))
         margins += steps[leaves]

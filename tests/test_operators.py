@@ -165,7 +165,8 @@ def test_medians_are_exact(spark, size):
     rng = random.Random(size)
     values = [{"smooth": rng.lognormvariate(0, 9), "halves": number % 2, "flat": -7} for number in range(size)]
     table = frame(spark, values, "smooth double, halves int, flat long").repartition(5)
-    assert exact_medians(table, table.columns) == {n: statistics.median(row[n] for row in values) for n in table.columns}
+    expected = {name: statistics.median(row[name] for row in values) for name in table.columns}
+    assert exact_medians(table, table.columns) == expected
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):

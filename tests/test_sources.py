@@ -91,7 +91,10 @@ def test_log_files_are_numbered_in_order_of_delivery(spark, tmp_path, cut_keys):
 
 def test_alert_files_give_back_every_value(spark, folder):
     when = dt.datetime(2025, 3, 9, 2, 30, 0, 123_456)
-    rows = [alert(n, when, 0.1, "Low", city=text, top_features_json=text, latitude=1e-7 / 3) for n, text in enumerate(ODD_TEXTS)]
+    rows = [
+        alert(number, when, 0.1, "Low", city=text, top_features_json=text, latitude=1e-7 / 3)
+        for number, text in enumerate(ODD_TEXTS)
+    ]
     write_alert_csv(frame(spark, rows[:8], schemas.ALERT_ARCHIVE), folder / "plain")
     write_alert_csv(frame(spark, rows[8:], schemas.ALERT_ARCHIVE), folder / "packed", "gzip")
 

@@ -48,9 +48,8 @@ def _catalog(spark: SparkSession, lookups: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, files: str, store: str) -> None:
-    """Upsert a folder of CSV log files into an event store, and quarantine their bad lines."""
-    events = EventStore(Folder(spark, store))
-    events.ingest(read_log_files(Folder(spark, files), events.last_line_id() + 1))
+    """Upsert a folder's new CSV log files into an event store, and quarantine their bad lines."""
+    EventStore(Folder(spark, store)).ingest_files(Folder(spark, files))
 
 
 def _features(spark: SparkSession, events: str, lookups: str, output: str) -> None:

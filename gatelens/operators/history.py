@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -61,7 +60,7 @@ def with_history(
     rows come without the ``PAYLOAD`` of packed rows.
     """
     tagged = slices.tag(slices.thin_heavy_copies(rows))
-    parts = [tagged.withColumns({_BORROWED: F.lit(False), _STUB_OF: F.lit(None).cast("string")})]
+    history = tagged.withColumns({_BORROWED: F.lit(False), _STUB_OF: F.lit(None).cast("string")})
     sightings = None
     if slices.cuts:
         of_cut_keys = slices.of_cut_keys(tagged).drop(PAYLOAD)
@@ -69,28 +68,13 @@ def with_history(
         if first_seen:
             sightings = _sightings(of_cut_keys, slices, first_seen, null_is_value)
             borrowed.append(_stubs(sightings, slices, first_seen))
-        parts += [part.withColumn(_BORROWED, F.lit(True)) for part in borrowed]
-    history = slices.gather(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+        for part in borrowed:
+            history = history.unionByName(part.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True)
+    history = slices.gather(history)
     if not first_seen:
         return slices.drop_copies(history.drop(_STUB_OF))
-
-    for column in first_seen:
-        same_value = _same_value(slices, column)
-        leads = F.rank().over(same_value) == 1
-        flags = {f"_first_{column}": leads if null_is_value else leads & F.col(column).isNotNull()}
-        # Copies lie side by side in each of these sorts, so the last one also serves to drop them.
-        history = history.withColumns({**flags, "_original": is_original(same_value)})
-    history = history.filter(F.col("_original") & F.col(_STUB_OF).isNull()).drop("_original", _STUB_OF)
-
-    earlier = [f"_earlier_{column}" for column in first_seen]
-    history = history.withColumns(dict.fromkeys(earlier, F.lit(0)))
-    if sightings is None:
-        return history
-    is_new_here = F.col(SLICE) == F.col("_first_slice")
-    new_values = sightings.groupBy(*slices.group).agg(
-        *[F.count_if(is_new_here & (F.col(_STUB_OF) == column)).alias(f"_earlier_{column}") for column in first_seen]
-    )
-    return slices.carry_over(history, new_values, earlier)
+    history = _with_first_flags(history, slices, first_seen, null_is_value)
+    return _with_earlier_counts(history, slices, first_seen, sightings)
 
 
 def _without_covered(lookbacks: Sequence[Lookback]) -> list[Lookback]:
@@ -124,7 +108,8 @@ def _tails(tagged: DataFrame, slices: Slices, lookback: Lookback) -> DataFrame:
 
 def _sightings(tagged: DataFrame, slices: Slices, columns: Sequence[str], null_is_value: bool) -> DataFrame:
     """One row per slice and value in it, with the first slice of the key that has the value."""
-    values = tagged.unpivot(slices.group, list(columns), _STUB_OF, "_value")
+    entries = [F.struct(F.lit(column).alias(_STUB_OF), F.col(column).alias("_value")) for column in columns]
+    values = tagged.select(*slices.group, F.inline(F.array(*entries)))
     if not null_is_value:
         values = values.filter(F.col("_value").isNotNull())
     same_value = Window.partitionBy(*slices.keys, _STUB_OF, "_value")
@@ -138,7 +123,27 @@ def _stubs(sightings: DataFrame, slices: Slices, columns: Sequence[str]) -> Data
     )
 
 
-def _same_value(slices: Slices, column: str) -> WindowSpec:
-    """A slice's rows with one value in ``column``, apart from the stubs of other columns."""
-    foreign_stub = [F.coalesce(F.col(_STUB_OF) != column, F.lit(False))] if slices.cuts else []
-    return Window.partitionBy(*slices.group, column, *foreign_stub).orderBy(*slices.order)
+def _with_first_flags(gathered: DataFrame, slices: Slices, columns: Sequence[str], null_is_value: bool) -> DataFrame:
+    """Mark the first row of each value, which a stub prevents, and then drop stubs and copies."""
+    for column in columns:
+        foreign_stub = [F.coalesce(F.col(_STUB_OF) != column, F.lit(False))] if slices.cuts else []
+        same_value = Window.partitionBy(*slices.group, column, *foreign_stub).orderBy(*slices.order)
+        leads = F.rank().over(same_value) == 1
+        if not null_is_value:
+            leads &= F.col(column).isNotNull()
+        # Copies lie side by side in each of these sorts, so the last one also serves to drop them.
+        gathered = gathered.withColumns({f"_first_{column}": leads, "_original": is_original(same_value)})
+    return gathered.filter(F.col("_original") & F.col(_STUB_OF).isNull()).drop("_original", _STUB_OF)
+
+
+def _with_earlier_counts(
+    history: DataFrame, slices: Slices, columns: Sequence[str], sightings: DataFrame | None
+) -> DataFrame:
+    """Add how many different values of each column the key's earlier slices have."""
+    names = {column: f"_earlier_{column}" for column in columns}
+    history = history.withColumns(dict.fromkeys(names.values(), F.lit(0)))
+    if sightings is None:
+        return history
+    is_new_here = F.col(SLICE) == F.col("_first_slice")
+    new_values = [F.count_if(is_new_here & (F.col(_STUB_OF) == column)).alias(name) for column, name in names.items()]
+    return slices.carry_over(history, sightings.groupBy(*slices.group).agg(*new_values), list(names.values()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from gatelens.operators.payload import pack, unpack
 from gatelens.operators.top import newest
-from gatelens.sources.event_lines import bad_lines, check_lines, good_events
+from gatelens.sources.event_lines import bad_lines, check_lines, good_events, list_log_files, read_log_files
 from gatelens.sources.files import Folder
 from gatelens.sources.schemas import EVENT
 from gatelens.sources.scratch import materialize, scratch_scope
-from gatelens.sources.tables import MergedTable
+from gatelens.sources.tables import MergedTable, Table
 
 _latest_delivery = partial(newest, key=["event_id"], version=["line_id"])
 
@@ -29,6 +30,7 @@ class EventStore:
     def __init__(self, location: Folder):
         self.events = MergedTable(location / "events", ["event_id"], _latest_delivery)
         self.quarantine = MergedTable(location / "quarantine", ["line_id"], lambda lines: lines.distinct())
+        self._files = Table(location / "ingested_files")
 
     def seed(self, log: DataFrame) -> None:
         """Start the table from a stored log, unless it exists already."""
@@ -48,6 +50,17 @@ class EventStore:
             else:
                 self.events.replace(incoming.withColumn("merge_action", F.lit("inserted")), tag)
 
+    def ingest_files(self, drop_folder: Folder) -> None:
+        """Ingest those CSV files of a folder that are new, or have changed, since the last call."""
+        files = list_log_files(drop_folder)
+        if self._files.exists():
+            files = files.subtract(self._files.read())
+        paths = sorted(row.path for row in files.select("path").collect())
+        if paths:
+            tag = "files-" + hashlib.sha256(repr((paths, len(self._files.live()))).encode()).hexdigest()[:16]
+            self.ingest(read_log_files(drop_folder, self.last_line_id() + 1, only=paths), tag)
+            self._files.append(files)
+
     def last_line_id(self) -> int:
         """The greatest line id seen so far, or 0."""
         tables = [table.read_unfolded() for table in (self.events, self.quarantine) if table.exists()]

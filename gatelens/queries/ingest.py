@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelens.alerts.attribution import with_decoded_factors
-from gatelens.features.log import timed, timelines
+from gatelens.features.log import EVENT_ORDER, TIME, timed, timelines
+from gatelens.functions.clock import from_micros
 from gatelens.functions.labels import is_flagged
 from gatelens.plans.event_store import EventStore
 from gatelens.sources.alert_files import json_records, read_alert_csv, write_alert_csv
@@ -41,11 +42,13 @@ def merge_event_lines(spark: SparkSession, data_dir: str, output: str | None = N
 
 def number_events_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all distinct events gap-free serial ids in time order."""
-    events = read_input(spark, data_dir, "access_events").select("event_id", "event_ts")
-    slices = timelines(events, keys=[])
-    number = F.col("place") - 1
-    return slices.number(slices.distinct(timed(events)), "place").select(
-        "event_id", "event_ts", number.alias("event_no"), F.format_string("evt_%07d", number).alias("new_event_id")
+    events = read_input(spark, data_dir, "access_events")
+    slices, number = timelines(events, keys=[]), F.col("place") - 1
+    return slices.number(slices.distinct(timed(events).select(*EVENT_ORDER)), "place").select(
+        "event_id",
+        from_micros(F.col(TIME)).alias("event_ts"),
+        number.alias("event_no"),
+        F.format_string("evt_%07d", number).alias("new_event_id"),
     )
 
 

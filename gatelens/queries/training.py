@@ -10,7 +10,9 @@ from gatelens.alerts.explanations import PLAYBOOK_COLUMNS
 from gatelens.functions.labels import true_class
 from gatelens.models.autoencoders import EMBEDDING_COLUMNS
 from gatelens.models.baseline import BaselineSpec
+from gatelens.models.boosting import ITERATIONS
 from gatelens.models.classifier import BOOSTED_TREES, ClassifierSpec
+from gatelens.models.forest import TREES
 from gatelens.models.training_data import TEST, TRAIN, class_balance, with_split
 from gatelens.plans import stages
 from gatelens.plans.detection import DetectionRun, Lookups, Releases
@@ -83,22 +85,28 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str, output: str | No
     return scored.select("event_id", "label", "isolation_score")
 
 
-def train_attack_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_attack_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = TREES
+) -> DataFrame:
     """Train the random forest over the eight classes, and evaluate it on a held-out quarter."""
-    return _predictions(spark, data_dir, output, ClassifierSpec())
+    return _predictions(spark, data_dir, output, ClassifierSpec(trees=trees))
 
 
-def boosted_attack_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def boosted_attack_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = ITERATIONS
+) -> DataFrame:
     """Train boosted trees over the eight classes, and evaluate them on a held-out quarter."""
-    return _predictions(spark, data_dir, output, ClassifierSpec(BOOSTED_TREES))
+    return _predictions(spark, data_dir, output, ClassifierSpec(BOOSTED_TREES, trees))
 
 
-def shapley_attributions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def shapley_attributions(
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = ITERATIONS
+) -> DataFrame:
     """For each of the boosted classifier's 600 riskiest alerts, the four inputs with the largest Shapley values."""
     folder = output_folder(spark, output)
     scored = _baseline_scores(spark, data_dir, folder)
     examples = stages.split_examples(scored)
-    classifier = stages.fit_classifier(examples, folder / "classifier", ClassifierSpec(BOOSTED_TREES))
+    classifier = stages.fit_classifier(examples, folder / "classifier", ClassifierSpec(BOOSTED_TREES, trees))
     chosen = materialize(riskiest(stages.assess(scored, classifier)))
     alert = ["entity_id", "predicted_attack_type", "risk_score", "risk_level"]
     explained = classifier_factors(chosen, scored, classifier).join(chosen, "event_id")
@@ -110,11 +118,13 @@ def shapley_attributions(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
-def score_and_explain_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_and_explain_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = TREES
+) -> DataFrame:
     """Give every event a risk score by a saved classifier, and explain the 600 riskiest."""
     folder, lookups = output_folder(spark, output), Lookups.read(spark, data_dir)
     scored = _baseline_scores(spark, data_dir, folder)
-    stages.fit_classifier(stages.split_examples(scored), folder / "classifier")
+    stages.fit_classifier(stages.split_examples(scored), folder / "classifier", ClassifierSpec(trees=trees))
     alerts = stages.raise_alerts(scored, folder / "classifier", lookups.playbook, lookups.phrases, folder / "alerts")
     return with_decoded_factors(alerts).select(
         "event_id",
@@ -150,21 +160,25 @@ def detect_threats_end_to_end(spark: SparkSession, data_dir: str, output: str |
     )
 
 
-def retrain_and_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retrain_and_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = TREES
+) -> DataFrame:
     """Retrain both models, rescore the log and publish all together. Returns what the dashboard then sees."""
-    releases = Releases(output_folder(spark, output))
-    release = releases.retrain(read_input(spark, data_dir, "access_events"), Lookups.read(spark, data_dir))
+    events, lookups = read_input(spark, data_dir, "access_events"), Lookups.read(spark, data_dir)
+    release = Releases(output_folder(spark, output)).retrain(events, lookups, classifier=ClassifierSpec(trees=trees))
     quality = release.metrics.read().select("overall_accuracy", "macro_f1").first().asDict()
     facts = {"release": release.location.name, **release.model_kinds(), **quality}
     shown = ["event_id", "entity_id", "event_ts", "label", *SCORE_COLUMNS, "explanation", "recommended_response"]
     return release.alerts.read().select(*shown, *[F.lit(value).alias(name) for name, value in facts.items()])
 
 
-def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_with_saved_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = TREES
+) -> DataFrame:
     """Save models that are trained before the last seven days, and score those days with the loaded copies."""
     folder, features = output_folder(spark, output), labelled_features(spark, data_dir)
     is_new = in_last_week(features)
-    SavedModels.train(features.filter(~is_new), folder / "models")
+    SavedModels.train(features.filter(~is_new), folder / "models", classifier=ClassifierSpec(trees=trees))
     scored = SavedModels.load(folder / "models").score(features, is_new)
     shown = scored.select("event_id", "entity_id", "event_ts", "label", *SCORE_COLUMNS)
     return Table(folder / "new_events").replace(shown)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,17 @@ _SPELLINGS = {
 _CSV = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"}
 
 
-def read_log_files(location: Folder, first_line_id: int = 1) -> DataFrame:
-    """The lines of all plain or compressed files in a folder, as ``(line_id, file_name, line)``.
+def list_log_files(location: Folder) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of each file in a folder. No file is opened."""
+    return location.spark.read.format("binaryFile").load(location.path).select("path", "length", "modificationTime")
+
+
+def read_log_files(location: Folder, first_line_id: int = 1, only: Sequence[str] | None = None) -> DataFrame:
+    """The lines of a folder's plain or compressed files, or ``only`` some, as ``(line_id, file_name, line)``.
 
     Line ids follow the order of delivery: by the file's modification time, its name, and the place in it.
     """
-    lines = location.spark.read.text(location.path).select(
+    lines = location.spark.read.text(list(only) if only else location.path).select(
         F.unix_micros("_metadata.file_modification_time").alias("dropped"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -89,6 +89,19 @@ def test_log_files_are_numbered_in_order_of_delivery(spark, tmp_path, cut_keys):
     assert {row.line_id: row.line for row in numbered.collect()} == dict(enumerate(lines, start=7))
 
 
+def test_a_drop_folder_is_ingested_file_by_file_and_once(spark, tmp_path, folder):
+    drop, store = tmp_path / "drop, new", EventStore(folder)
+    drop.mkdir()
+    for name, lines in (("monday.csv", [log_line(), "broken"]), ("day two.csv", [log_line(label="anomaly")])):
+        (drop / name).write_text("\n".join(lines))
+        store.ingest_files(Folder(spark, str(drop)))
+    store.ingest_files(Folder(spark, str(drop)))
+
+    assert [(row.label, row.line_id) for row in store.events.read().collect()] == [("anomaly", 3)]
+    assert [(row.file_name, row.line) for row in store.quarantine.read().collect()] == [("monday.csv", "broken")]
+    assert Folder(spark, str(drop)).names() == ["day two.csv", "monday.csv"]
+
+
 def test_alert_files_give_back_every_value(spark, folder):
     when = dt.datetime(2025, 3, 9, 2, 30, 0, 123_456)
     rows = [

@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
@@ -29,6 +30,7 @@ from gatelens.functions.search import array_constant
 from gatelens.models.arrays import Arrays, add_up, blocks_of, evaluate, load_arrays, save_arrays, spread_for_training
 from gatelens.models.trees import descend
 from gatelens.sources.files import Folder
+from gatelens.sources.scratch import checkpoint_later
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +47,8 @@ _LEAST_ROWS_PER_TASK = 4096
 
 # The rows' stored margins are brought up to date after this many trees; newer trees are applied on the fly.
 _REFRESH_AFTER = 15
+_CHECKPOINT_AFTER = 4 * _REFRESH_AFTER
+
 _FILE = "boosted_trees.npz"
 
 
@@ -98,26 +102,14 @@ class BoostedTrees:
         random = np.random.default_rng(SEED)
         queue: list[_Sapling] = []
         finished: list[_Sapling] = []
-        stored = [blocks_of(dealt, partial(_binned, edges, start)).persist(StorageLevel.MEMORY_AND_DISK)]
-        applied = 0
-        try:
+        with closing(_TrainingRows(dealt, edges, start)) as rows:
             while len(finished) < trees:
                 if len(finished) + len(queue) < trees:
                     queue.append(_seedling(len(edges), depth, random))
-                if len(finished) - applied == _REFRESH_AFTER:
-                    refreshed = stored[-1].map(partial(_advanced, finished[applied:]))
-                    stored.append(refreshed.persist(StorageLevel.MEMORY_AND_DISK))
-                    applied = len(finished)
-                    log.info("boosting: %d of %d trees", applied, trees)
-                sums = add_up(stored[-1].mapPartitions(partial(_histograms, finished[applied:], tuple(queue))))
-                if len(stored) > 1:
-                    stored.pop(0).unpersist()
-                queue = [_split_leaves(tree, sums[place], learning_rate) for place, tree in enumerate(queue)]
+                histograms = rows.histograms(finished, queue)
+                queue = [_split_leaves(tree, sums, learning_rate) for tree, sums in zip(queue, histograms)]
                 if queue[0].depth == depth:
                     finished.append(queue.pop(0))
-        finally:
-            for blocks in stored:
-                blocks.unpersist()
         _, inputs, last_left_bins, _, steps, leaf_rows = map(np.array, zip(*finished))
         return cls(inputs, edges[inputs, last_left_bins], steps, leaf_rows, start)
 
@@ -146,6 +138,33 @@ class BoostedTrees:
         return cls(**load_arrays(folder, _FILE))
 
 
+class _TrainingRows:
+    """The binned rows on the executors, with their margins after the first ``_applied`` trees."""
+
+    def __init__(self, examples: DataFrame, edges: np.ndarray, start: np.ndarray):
+        self._spark = examples.sparkSession
+        self._blocks = blocks_of(examples, partial(_binned, edges, start)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._applied = 0
+
+    def histograms(self, finished: Sequence[_Sapling], queue: Sequence[_Sapling]) -> list[np.ndarray]:
+        """One pass over all rows: the histogram of each queued tree, given all finished ones."""
+        previous = self._blocks
+        if len(finished) - self._applied == _REFRESH_AFTER:
+            self._blocks = previous.map(partial(_advanced, finished[self._applied :]))
+            self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            self._applied = len(finished)
+            if self._applied % _CHECKPOINT_AFTER == 0:
+                checkpoint_later(self._spark, self._blocks)
+            log.info("boosting: %d trees finished", self._applied)
+        sums = add_up(self._blocks.mapPartitions(partial(_histograms, finished[self._applied :], tuple(queue))))
+        if previous is not self._blocks:
+            previous.unpersist()
+        return [sums[place] for place in range(len(queue))]
+
+    def close(self) -> None:
+        self._blocks.unpersist()
+
+
 def _bin_edges(examples: DataFrame, class_sizes: Sequence[int]) -> np.ndarray:
     """Upper bin edges per input, padded with infinity. All classes have an equal say, however rare."""
     class_size = F.get(array_constant(class_sizes, "bigint"), F.col("target"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,17 +39,23 @@ class Folder:
         file_system, location = self._locate(name)
         return file_system.exists(location)
 
-    def names(self) -> list[str]:
-        """Sorted names of the folder's entries; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """Sorted paths, relative to the folder, of the entries that match a glob pattern."""
         file_system, location = self._locate()
-        if not file_system.isDirectory(location):
+        prefix = file_system.makeQualified(location).toString()
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix)
+        found = file_system.globStatus(self._java("org.apache.hadoop.fs.Path")(f"{literal}/{pattern}"))
+        if not found:
             return []
         # As one text of the form "{path,path}", even a long listing takes a single call to the JVM.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-        if len(paths) == 0:
-            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
+        return sorted(f",{listing[1:-1]}".split(f",{prefix}/")[1:])
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        file_system, location = self._locate()
+        return file_system.getContentSummary(location).getLength()
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file. Fails if it exists."""

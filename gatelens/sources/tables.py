@@ -32,7 +32,7 @@ _NAME = re.compile(r"(\d+)-(full|part)(?:-([\w.-]+))?")
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-class _Attempt(NamedTuple):
+class _Commit(NamedTuple):
     number: int
     full: bool
     tag: str | None
@@ -45,41 +45,39 @@ class Versions:
     def __init__(self, location: Folder):
         self.location = location
 
-    def _attempts(self) -> list[_Attempt]:
-        """All numbered subfolders, finished or not, newest first."""
-        matches = filter(None, map(_NAME.fullmatch, self.location.names()))
-        found = [_Attempt(int(m[1]), m[2] == "full", m[3], self.location / m[0]) for m in matches]
-        return sorted(found, key=lambda attempt: attempt.number, reverse=True)
+    def _commits(self, pattern: str = f"*/{_MARKER}") -> list[_Commit]:
+        """The finished commits, or the subfolders that another pattern finds, oldest first."""
+        matches = filter(None, (_NAME.fullmatch(path.split("/")[0]) for path in self.location.names(pattern)))
+        found = [_Commit(int(match[1]), match[2] == "full", match[3], self.location / match[0]) for match in matches]
+        return sorted(found, key=lambda commit: commit.number)
 
-    def has(self, tag: str) -> bool:
-        """Whether a commit with this tag has finished."""
-        return any(attempt.tag == tag and attempt.folder.has(_MARKER) for attempt in self._attempts())
+    def _live(self) -> list[_Commit]:
+        commits = self._commits()
+        return commits[max((place for place, commit in enumerate(commits) if commit.full), default=0) :]
 
     def live(self) -> list[Folder]:
         """The last full commit and the parts after it, oldest first."""
-        folders: list[Folder] = []
-        for attempt in self._attempts():
-            if attempt.folder.has(_MARKER):
-                folders.append(attempt.folder)
-                if attempt.full:
-                    break
-        return folders[::-1]
+        return [commit.folder for commit in self._live()]
 
     def exists(self) -> bool:
         """Whether any commit has finished."""
-        return any(attempt.folder.has(_MARKER) for attempt in self._attempts())
+        return bool(self._commits())
+
+    def has(self, tag: str) -> bool:
+        """Whether a commit with this tag has finished."""
+        return any(commit.tag == tag for commit in self._commits())
 
     def latest(self) -> Folder:
         """The newest finished commit."""
-        for attempt in self._attempts():
-            if attempt.folder.has(_MARKER):
-                return attempt.folder
-        raise FileNotFoundError(f"nothing has been committed at {self.location.path}")
+        commits = self._commits()
+        if not commits:
+            raise FileNotFoundError(f"nothing has been committed at {self.location.path}")
+        return commits[-1].folder
 
     @contextmanager
     def commit(self, *, full: bool = True, tag: str | None = None) -> Iterator[Folder]:
         """Yield a new folder to fill. Readers see it once the block has ended without an error."""
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+        number = max((attempt.number for attempt in self._commits("*")), default=0) + 1
         name = f"{number:06d}-{'full' if full else 'part'}" + (f"-{tag}" if tag else "")
         if not _NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-', not {tag!r}")
@@ -111,7 +109,7 @@ class Table(Versions):
 
     def read_commit(self, tag: str) -> DataFrame:
         """The rows that were written under ``tag``."""
-        return self._scan([a.folder for a in self._attempts() if a.tag == tag and a.folder.has(_MARKER)])
+        return self._scan([commit.folder for commit in self._commits() if commit.tag == tag])
 
     def _write(self, rows: DataFrame, full: bool, tag: str | None) -> None:
         if tag is not None and self.has(tag):
@@ -133,7 +131,10 @@ class MergedTable(Table):
 
     Changes are appended, and ``fold`` reduces all stored rows of a key to those that count, for
     example to the newest. It must give the same result however the rows are grouped into calls.
-    After every ``compact_after`` upserts the folded content is written as one full commit.
+
+    After every ``compact_after`` upserts, the folded content is written as one full commit if the
+    changes have reached half the size of the rest. So rewriting costs in proportion to the changes,
+    however large the table is.
     """
 
     def __init__(
@@ -151,7 +152,9 @@ class MergedTable(Table):
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
         """Merge ``changes`` into the table."""
         self.append(changes, tag)
-        if len(self.live()) > self._compact_after:
+        settled, *parts = self.live()
+        is_due = parts and len(parts) % self._compact_after == 0
+        if is_due and 2 * sum(part.size() for part in parts) >= settled.size():
             self.replace(self._fold(self.read_unfolded()))
 
     def read_unfolded(self) -> DataFrame:
@@ -160,8 +163,9 @@ class MergedTable(Table):
 
     def read(self) -> DataFrame:
         """The folded content. Rows of the last full commit are folded only if their key has changed."""
-        folders = self.live()
-        if not folders or not self._is_full(folders[0]):
+        commits = self._live()
+        folders = [commit.folder for commit in commits]
+        if not any(commit.full for commit in commits):
             return self._fold(self._scan(folders))
         settled = self._scan(folders[:1])
         if len(folders) == 1:
@@ -172,10 +176,6 @@ class MergedTable(Table):
         untouched = settled.join(changed_keys, self._key, "left_anti")
         return untouched.unionByName(self._fold(touched.unionByName(changes))).select(*settled.columns)
 
-    @staticmethod
-    def _is_full(folder: Folder) -> bool:
-        return _NAME.fullmatch(folder.name)[2] == "full"
-
 
 def read_rows(location: Folder, schema: StructType | None = None) -> DataFrame:
     """Scan a :class:`Table`, or else plain Parquet files with the given ``schema``."""

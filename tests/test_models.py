@@ -25,6 +25,9 @@ N_NORMAL, N_ODD = 9000, 40
 TOY_INPUTS = ["x0", "x1", "x2", "x3", "x4"]
 TOY_CLASSES = [0, 1, 3]
 
+# Enough trees for the training rows to be refreshed and checkpointed on the way.
+BOOSTED = 64
+
 
 def windows_table(spark, matrix, n_normal):
     rows = [
@@ -161,7 +164,7 @@ def fit_toy(table, kind, trees, depth):
 
 @pytest.fixture(scope="module")
 def boosted(toy_table):
-    return fit_toy(toy_table, BOOSTED_TREES, trees=40, depth=4)
+    return fit_toy(toy_table, BOOSTED_TREES, trees=BOOSTED, depth=4)
 
 
 @pytest.fixture(scope="module")
@@ -187,7 +190,7 @@ def test_each_boosted_tree_takes_a_newton_step_on_all_rows(toy, boosted):
     weights = np.array(balancing_weights(np.bincount(targets, minlength=8)))[targets, None]
     margins = np.tile(model.start.astype(float), (9000, 1))
 
-    assert model.steps.shape == (40, 16, 8)
+    assert model.steps.shape == (BOOSTED, 16, 8)
     reached = descend(model.inputs, model.thresholds, vectors, depth=4)
     for leaves, steps, leaf_rows in zip(reached, model.steps, model.leaf_rows):
         shares, in_leaf = softmax(margins), np.eye(16)[leaves].T
@@ -217,7 +220,7 @@ def test_shapley_values_agree_with_enumerating_all_coalitions(toy, boosted):
 
     coalitions = [frozenset(known) for size in range(6) for known in combinations(range(5), size)]
     for row, found in zip(chosen, values):
-        worth = {known: sum(expectation(row, known, tree) for tree in range(40)) for known in coalitions}
+        worth = {known: sum(expectation(row, known, tree) for tree in range(BOOSTED)) for known in coalitions}
         expected = [
             sum((worth[k | {new}] - worth[k]) / (5 * math.comb(4, len(k))) for k in coalitions if new not in k)
             for new in range(5)

@@ -174,6 +174,15 @@ def test_compaction_keeps_the_content_and_the_tags(spark, folder):
     assert dict(table.read().collect()) == {0: 2, 1: 3, 2: 2, 3: 1}
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, folder):
+    table = MergedTable(folder, ["id"], lambda rows: rows.distinct(), compact_after=1)
+    table.replace(spark.range(100_000))
+    table.upsert(spark.range(99_999, 100_001))
+
+    assert [commit.name for commit in table.live()] == ["000001-full", "000002-part"]
+    assert table.read().count() == 100_001
+
+
 def test_scratch_copies_lie_on_shared_storage_and_end_with_their_scope(spark, tmp_path):
     with scratch_scope():
         copy = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))

@@ -149,6 +149,6 @@ def active_population(events: DataFrame, precision_bits: int = 14) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), precision_bits)
 
     daily = events.groupBy(day_of("event_ts").alias("day")).agg(*[sketch(c).alias(name) for name, c in counted.items()])
-    periods = daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    return periods.groupBy("period").agg(*estimates)
+    overall = daily.agg(F.lit("all").alias("period"), *[F.hll_union_agg(name).alias(name) for name in counted])
+    periods = overall.union(daily.withColumn("day", F.col("day").cast("string")))
+    return periods.select("period", *[F.hll_sketch_estimate(name).alias(name) for name in counted])

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from gatelens.operators.slices import MIN_ROWS_SETTING
 from gatelens.session import local_settings, open_session
 from gatelens.sources.files import Folder
 from gatelens.sources.schemas import BY_TABLE
-from tests.support import CATALOG, frame, settings
+from tests.support import CATALOG, CUT_KEYS, frame, settings
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +38,7 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def cut_keys(spark):
     """Cut keys into slices however few rows they have."""
-    with settings(spark, {MIN_ROWS_SETTING: "3"}):
+    with settings(spark, CUT_KEYS):
         yield
 
 

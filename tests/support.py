@@ -6,22 +6,28 @@ import datetime as dt
 import math
 import random
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gatelens.operators.slices import MIN_ROWS_SETTING
 from gatelens.sources import schemas
 
 # A Monday. Six days later, the time zone of the test session skips the hour from 02:00.
 START = dt.datetime(2025, 3, 3)
 
+# Session settings under which keys are cut into slices however few rows they have.
+CUT_KEYS = {MIN_ROWS_SETTING: "3"}
+
 SENSITIVE = ("payroll", "vault")
 CATALOG = [{"resource_name": name, "is_sensitive": name in SENSITIVE} for name in (*SENSITIVE, "wiki", "mail")]
 
@@ -137,14 +143,26 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
-def keyed(result: DataFrame, key: str = "event_id") -> dict:
+def keyed(result: DataFrame | Sequence[dict], key: str = "event_id") -> dict:
     """All rows by a key that must be unique."""
-    rows = rows_of(result)
+    rows = rows_of(result) if isinstance(result, DataFrame) else result
     by_key = {row[key]: row for row in rows}
     assert len(by_key) == len(rows), f"{key} is not unique"
     return by_key
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], DataFrame]) -> dict[str, Future]:
+    """For a fixture: the rows of ``run(name)`` for the ``name`` of each selected test that uses the fixture.
+
+    Small queries mostly wait for planning, so several at a time finish much sooner. A query's error
+    is raised by its own future, and so fails only its own test.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in users)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda name: rows_of(run(name)), name) for name in names}
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The rows that DuckDB returns over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
+from inspect import signature
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from gatelens.cli import ready_made_queries
 from gatelens.domain import CLASSES
-from gatelens.queries import features_sql, scoring, scoring_sql, streams, training
-from tests.support import at, data_folder, event, keyed, roc_auc, rows_of, run_sql, separation
+from gatelens.queries import features_sql, scoring, scoring_sql
+from tests.support import at, data_folder, event, keyed, roc_auc, run_sql, separation, side_by_side
 
 TREES = 12
 PLAYBOOK = [{"attack_type": "brute_force", "mitre_tactic": "t", "mitre_technique": "q", "recommended_response": "Act."}]
@@ -46,6 +48,24 @@ def features(data_dir):
     return {row["event_id"]: row for row in run_sql(features_sql.BUILD_FEATURE_TABLE, data_dir)}
 
 
+@pytest.fixture(scope="module")
+def model_results(request, spark, data_dir):
+    def run(name):
+        query = ready_made_queries()[name]
+        return query(spark, data_dir, **({"trees": TREES} if "trees" in signature(query).parameters else {}))
+
+    return side_by_side(request, run)
+
+
+@pytest.fixture
+def rows(model_results, name):
+    return model_results[name].result()
+
+
+def queries(*names):
+    return pytest.mark.parametrize("name", names)
+
+
 def percentile_ranks(rows, column):
     return pd.Series([row[column] for row in rows]).rank(pct=True).to_numpy()
 
@@ -61,16 +81,9 @@ def assert_risk_follows_from_its_inputs(scored, features):
         assert row["risk_score"] == pytest.approx(risk, abs=0.06)
 
 
-@pytest.mark.parametrize(
-    "query, raw_scores",
-    [
-        (training.train_baseline_and_score, ["reconstruction_error", "isolation_score"]),
-        (training.dense_autoencoder_scores, ["reconstruction_error"]),
-        (training.recurrent_autoencoder_scores, ["reconstruction_error"]),
-    ],
-)
-def test_anomaly_scores_rank_the_raw_scores(spark, data_dir, events, query, raw_scores):
-    rows = rows_of(query(spark, data_dir))
+@queries("train_baseline_and_score", "dense_autoencoder_scores", "recurrent_autoencoder_scores")
+def test_anomaly_scores_rank_the_raw_scores(rows, events):
+    raw_scores = {"reconstruction_error", "isolation_score"} & set(rows[0])
     expected = np.mean([percentile_ranks(rows, column) for column in raw_scores], axis=0)
 
     assert sorted(row["event_id"] for row in rows) == sorted(events)
@@ -79,25 +92,26 @@ def test_anomaly_scores_rank_the_raw_scores(spark, data_dir, events, query, raw_
     assert separation(rows, "anomaly_score") > 0.9
 
 
-def test_isolation_scores(spark, data_dir, events):
-    rows = rows_of(training.isolation_forest_scores(spark, data_dir))
+@queries("isolation_forest_scores")
+def test_isolation_scores(rows, events):
     assert len(rows) == len(events) and all(0 < row["isolation_score"] <= 1 for row in rows)
     assert separation(rows, "isolation_score") > 0.9
 
 
-def test_linear_scores_agree_with_the_svd_of_the_windows(spark, data_dir):
+@queries("linear_autoencoder_scores")
+def test_linear_scores_agree_with_the_svd_of_the_windows(rows, data_dir):
     windows = run_sql(features_sql.SEQUENCE_WINDOWS, data_dir)
     matrix, is_normal = (np.array([row[name] for row in windows]) for name in ("window_values", "for_training"))
     centred = matrix - matrix[is_normal].mean(axis=0)
     lost = centred @ np.linalg.svd(centred[is_normal])[2][16:].T
 
-    scored = keyed(training.linear_autoencoder_scores(spark, data_dir))
+    scored = keyed(rows)
     errors = [scored[row["event_id"]]["reconstruction_error"] for row in windows]
     assert errors == pytest.approx((lost**2).sum(axis=1) / 105)
 
 
-def test_the_split_holds_out_a_quarter_of_every_labelled_class(spark, data_dir, events):
-    rows = rows_of(training.stratified_split(spark, data_dir))
+@queries("stratified_split")
+def test_the_split_holds_out_a_quarter_of_every_labelled_class(rows, events):
     sizes = Counter(row["true_class"] for row in rows)
 
     assert len(rows) == len(events) - 1 and sizes["unheard of"] == 1
@@ -105,9 +119,9 @@ def test_the_split_holds_out_a_quarter_of_every_labelled_class(spark, data_dir,
     assert all(held_out[name] == size // 4 for name, size in sizes.items())
 
 
-@pytest.mark.parametrize("query", [training.train_attack_classifier, training.boosted_attack_classifier])
-def test_classifiers_recognise_held_out_attacks(spark, data_dir, events, query):
-    predictions = keyed(query(spark, data_dir, trees=TREES)).values()
+@queries("train_attack_classifier", "boosted_attack_classifier")
+def test_classifiers_recognise_held_out_attacks(rows, events):
+    predictions = keyed(rows).values()
     held_out = [row for row in predictions if row["split"] == "test"]
     attacks = [row for row in held_out if row["true_class"] != "normal"]
     normals = [row for row in held_out if row["true_class"] == "normal"]
@@ -118,17 +132,19 @@ def test_classifiers_recognise_held_out_attacks(spark, data_dir, events, query):
     assert roc_auc(*[[-row["probabilities"][0] for row in side] for side in (attacks, normals)]) > 0.95
 
 
-def test_shapley_attributions_list_four_falling_factors_per_alert(spark, data_dir):
-    rows = training.shapley_attributions(spark, data_dir, trees=TREES).sort("event_id", "position").toPandas()
-    values = rows["shapley_value"].to_numpy().reshape(600, 4)
+@queries("shapley_attributions")
+def test_shapley_attributions_list_four_falling_factors_per_alert(rows):
+    factors = pd.DataFrame(rows).sort_values(["event_id", "position"])
+    values = factors["shapley_value"].to_numpy().reshape(600, 4)
 
-    assert rows["event_id"].nunique() == 600 and list(rows["position"]) == [1, 2, 3, 4] * 600
+    assert factors["event_id"].nunique() == 600 and list(factors["position"]) == [1, 2, 3, 4] * 600
     assert (np.diff(np.abs(values)) <= 0).all() and (values[:, 0] != 0).all()
-    assert ((rows["shapley_value"] > 0) == (rows["direction"] == "increases risk")).all()
+    assert ((factors["shapley_value"] > 0) == (factors["direction"] == "increases risk")).all()
 
 
-def test_alerts_are_scored_and_explained(spark, data_dir, events, features):
-    alerts = keyed(training.score_and_explain_alerts(spark, data_dir, trees=TREES))
+@queries("score_and_explain_alerts")
+def test_alerts_are_scored_and_explained(rows, events, features):
+    alerts = keyed(rows)
     advice = {(row["predicted_attack_type"], row["recommended_response"]) for row in alerts.values()}
 
     assert alerts.keys() == events.keys() and all(None not in row.values() for row in alerts.values())
@@ -137,17 +153,16 @@ def test_alerts_are_scored_and_explained(spark, data_dir, events, features):
     assert_risk_follows_from_its_inputs(alerts, features)
 
 
-def test_a_release_shows_alerts_together_with_their_models(spark, data_dir, events):
-    rows = rows_of(training.retrain_and_publish(spark, data_dir, trees=TREES))
-
+@queries("retrain_and_publish")
+def test_a_release_shows_alerts_together_with_their_models(rows, events):
     assert len(rows) == len(events) and separation(rows, "risk_score") > 0.9
     assert {(row["release"], row["classifier_kind"]) for row in rows} == {("000001-full", "random_forest")}
     assert rows[0]["overall_accuracy"] > 0.9
 
 
-@pytest.mark.parametrize("query", [training.score_with_saved_models, streams.stream_live_scoring])
-def test_saved_models_find_the_attacks_of_the_last_week(spark, data_dir, events, features, query):
-    scored = keyed(query(spark, data_dir, trees=TREES))
+@queries("score_with_saved_models", "stream_live_scoring")
+def test_saved_models_find_the_attacks_of_the_last_week(rows, events, features):
+    scored = keyed(rows)
 
     assert scored.keys() == {event_id for event_id, row in events.items() if row["event_ts"] >= at(days=14)}
     assert separation([events[event_id] | row for event_id, row in scored.items()], "attack_probability") > 0.95

@@ -4,7 +4,7 @@ import pytest
 
 from gatelens.cli import ready_made_queries
 from gatelens.queries import desk_sql, detection_sql, features_sql, ingest_sql, scoring_sql, streams_sql, training_sql
-from tests.support import assert_same_rows, awkward_log, data_folder, run_sql
+from tests.support import CUT_KEYS, assert_same_rows, awkward_log, data_folder, run_sql, settings, side_by_side
 
 QUERIES = ready_made_queries()
 SQL = {
@@ -48,12 +48,11 @@ LOG_QUERIES = [
 ]
 
 
-def assert_matches_sql(spark, name, data_dir):
+def assert_matches_sql(rows, name, data_dir):
     expected = run_sql(SQL[name], str(data_dir))
     assert expected, "the data gives this query nothing to find"
-    result = QUERIES[name](spark, str(data_dir))
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
+    assert list(rows[0]) == list(expected[0])
 
 
 @pytest.fixture(scope="module")
@@ -61,16 +60,33 @@ def awkward_data(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("awkward"), access_events=awkward_log(seed=7))
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_root):
+    return side_by_side(request, lambda name: QUERIES[name](spark, str(data_root / "sf0.001")))
+
+
+@pytest.fixture(scope="module")
+def cut_results(request, spark, data_root):
+    with settings(spark, CUT_KEYS):
+        return side_by_side(request, lambda name: QUERIES[name](spark, str(data_root / "sf0.01")))
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_data):
+    with settings(spark, CUT_KEYS):
+        return side_by_side(request, lambda name: QUERIES[name](spark, awkward_data))
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_on_sample_data(spark, data_root, name):
-    assert_matches_sql(spark, name, data_root / "sf0.001")
+def test_on_sample_data(sample_results, data_root, name):
+    assert_matches_sql(sample_results[name].result(), name, data_root / "sf0.001")
 
 
 @pytest.mark.parametrize("name", ORDERED_QUERIES)
-def test_on_sample_data_with_cut_keys(spark, data_root, cut_keys, name):
-    assert_matches_sql(spark, name, data_root / "sf0.01")
+def test_on_sample_data_with_cut_keys(cut_results, data_root, name):
+    assert_matches_sql(cut_results[name].result(), name, data_root / "sf0.01")
 
 
 @pytest.mark.parametrize("name", LOG_QUERIES)
-def test_on_an_awkward_log_with_cut_keys(spark, awkward_data, cut_keys, name):
-    assert_matches_sql(spark, name, awkward_data)
+def test_on_an_awkward_log_with_cut_keys(awkward_results, awkward_data, name):
+    assert_matches_sql(awkward_results[name].result(), name, awkward_data)

@@ -73,6 +73,10 @@ class LowAndSlow:
     span_days: int = 10
     min_days: int = 4
 
+    def is_hit(self) -> Column:
+        """Whether an event that has its ``sensitive_resource_flag`` is a sensitive access at night."""
+        return F.hour("event_ts").isin(*self.night_hours) & (F.col("sensitive_resource_flag") == 1)
+
     def findings(self, events: DataFrame, catalog: DataFrame) -> DataFrame:
         """One row per entity and date that ends such a stretch, with the daily hits."""
         daily = self._hits(events, catalog).groupBy("entity_id", "hit_date").agg(F.count("*").alias("n"))
@@ -86,8 +90,7 @@ class LowAndSlow:
         return (slices or timelines(events)).join(hits, dates, "left_semi", also_on=["hit_date"])
 
     def _hits(self, events: DataFrame, catalog: DataFrame) -> DataFrame:
-        at_night = events.filter(F.hour("event_ts").isin(*self.night_hours))
-        hits = with_sensitivity(at_night, catalog).filter(F.col("sensitive_resource_flag") == 1)
+        hits = with_sensitivity(events, catalog).filter(self.is_hit())
         return hits.select("event_id", "entity_id", "event_ts").distinct().withColumn("hit_date", day_of("event_ts"))
 
 

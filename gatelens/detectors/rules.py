@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.detectors.guessing import BruteForce, CredentialStuffing
-from gatelens.detectors.reach import InsiderDrift, LateralMovement, LowAndSlow, first_touches
+from gatelens.detectors.reach import InsiderDrift, LateralMovement, LowAndSlow
 from gatelens.detectors.takeover import DeviceSpoofing, ImpossibleTravel
 from gatelens.domain import NORMAL
-from gatelens.features.log import timelines
+from gatelens.features.behaviour import POSITION, previous_event
+from gatelens.features.log import timed, timelines, with_sensitivity
+from gatelens.operators.history import Lookback, is_first, own_rows, with_history
 from gatelens.operators.slices import Slices
 from gatelens.sources.scratch import materialize
 
@@ -32,20 +34,35 @@ class RuleBook:
     def matched_rules(self, events: DataFrame, catalog: DataFrame, slices: Slices | None = None) -> DataFrame:
         """For each event that any rule matches, the names of all that do, in order of precedence."""
         slices = slices or timelines(events)
-        touches = materialize(first_touches(events))
+        notable = materialize(self._notable_events(events, catalog, slices))
+        touches = notable.filter("first_touch")
         matches = {
             "brute_force": self.brute_force.matches(events),
             "credential_stuffing": self.credential_stuffing.matches(events),
-            "impossible_travel": self.impossible_travel.findings(events, slices),
-            "device_spoofing": self.device_spoofing.findings(events, slices),
+            "impossible_travel": notable.filter("too_fast"),
+            "device_spoofing": notable.filter("spoofed"),
             "lateral_movement": self.lateral_movement.matches(touches, slices),
-            "low_and_slow_exfiltration": self.low_and_slow.matches(events, catalog, slices),
+            "low_and_slow_exfiltration": self.low_and_slow.matches(notable, catalog, slices),
             "insider_drift": self.insider_drift.matches(touches, slices),
         }
         named = [rows.select("event_id", F.lit(name).alias("rule")) for name, rows in matches.items()]
         in_order = F.array_intersect(F.lit(list(matches)), F.collect_set("rule"))
         return reduce(DataFrame.union, named).groupBy("event_id").agg(in_order.alias("matched_rules"))
 
+    def _notable_events(self, events: DataFrame, catalog: DataFrame, slices: Slices) -> DataFrame:
+        """The few events that matter to the five rules about single entities, from one shuffle of the log."""
+        shown, hardware = ["event_id", "entity_id", "event_ts", "resource_accessed"], self.device_spoofing.HARDWARE
+        needed = timed(events.select(*shown, *POSITION, *hardware))
+        history = with_history(needed, slices, [Lookback(1)], [*hardware, "resource_accessed"], null_is_value=False)
+        steps = with_sensitivity(own_rows(history.withColumns(previous_event(slices.window()))), catalog)
+        signs = {
+            "too_fast": self.impossible_travel.applies(),
+            "spoofed": self.device_spoofing.applies(),
+            "first_touch": is_first("resource_accessed"),
+            "night_hit": self.low_and_slow.is_hit(),
+        }
+        return steps.withColumns(signs).filter(F.greatest(*signs)).select(*shown, *signs)
+
 
 def with_rule_class(events: DataFrame, matched_rules: DataFrame) -> DataFrame:
     """Add ``matched_rules``, and as ``rule_class`` the first of them or ``normal``."""

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.features.behaviour import previous_event, step_distance_km, step_seconds
 from gatelens.features.log import timed, timelines
 from gatelens.operators.history import Lookback, distinct_before, is_first, own_rows, with_history
-from gatelens.operators.slices import Slices
 
 
 @dataclass(frozen=True)
@@ -20,9 +19,13 @@ class ImpossibleTravel:
     min_km: float = 4000
     max_minutes: float = 90
 
-    def findings(self, events: DataFrame, slices: Slices | None = None) -> DataFrame:
+    def applies(self) -> Column:
+        """Whether an event that has the columns of its ``previous_event`` ends such a pair."""
+        return (step_distance_km() > self.min_km) & (step_seconds() <= 60 * self.max_minutes)
+
+    def findings(self, events: DataFrame) -> DataFrame:
         """One row per such pair, under the id of its later event."""
-        slices = slices or timelines(events)
+        slices = timelines(events)
         places = events.select("event_id", "entity_id", "event_ts", "city", "latitude", "longitude")
         columns = {
             "from_city": F.col("previous_city"),
@@ -32,25 +35,28 @@ class ImpossibleTravel:
         }
         history = with_history(timed(places), slices, [Lookback(1)])
         steps = own_rows(history.withColumns(previous_event(slices.window(), "city"))).withColumns(columns)
-        too_fast = (F.col("distance_km") > self.min_km) & (F.col("gap_minutes") <= self.max_minutes)
-        return steps.filter(too_fast).select("event_id", "entity_id", "event_ts", "previous_event_id", *columns)
+        return steps.filter(self.applies()).select("event_id", "entity_id", "event_ts", "previous_event_id", *columns)
 
 
 @dataclass(frozen=True)
 class DeviceSpoofing:
     """A known entity turns up on a device and an operating system that are both new to it."""
 
-    def findings(self, events: DataFrame, slices: Slices | None = None) -> DataFrame:
+    HARDWARE = ("device_id", "operating_system")
+
+    def applies(self) -> Column:
+        """Whether an event is such a login, given its ``previous_event_id`` and the first uses of ``HARDWARE``."""
+        return F.col("previous_event_id").isNotNull() & is_first("device_id") & is_first("operating_system")
+
+    def findings(self, events: DataFrame) -> DataFrame:
         """One row per such login, with how many devices and systems the entity had used before."""
-        slices = slices or timelines(events)
-        shown = ["event_id", "entity_id", "event_ts", "device_id", "operating_system", "source_ip"]
-        hardware = ["device_id", "operating_system"]
-        history = with_history(timed(events.select(*shown)), slices, [Lookback(1)], hardware, null_is_value=False)
+        slices = timelines(events)
         timeline = slices.window()
+        logins = events.select("event_id", "entity_id", "event_ts", *self.HARDWARE, "source_ip")
+        history = with_history(timed(logins), slices, [Lookback(1)], self.HARDWARE, null_is_value=False)
         known = {
             "known_devices": distinct_before("device_id", timeline),
             "known_systems": distinct_before("operating_system", timeline),
         }
-        logins = own_rows(history.withColumns({"place": F.row_number().over(timeline), **known}))
-        spoofed = (F.col("place") > 1) & is_first("device_id") & is_first("operating_system")
-        return logins.filter(spoofed).select(*shown, *known)
+        judged = own_rows(history.withColumns({"previous_event_id": F.lag("event_id").over(timeline), **known}))
+        return judged.filter(self.applies()).select(*logins.columns, *known)

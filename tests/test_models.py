@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatelens.domain import CLASSES, FEATURES
 from gatelens.features.scaling import Scaler
 from gatelens.features.sequences import WINDOW
+from gatelens.models.arrays import add_up
 from gatelens.models.autoencoders import NETWORKS, Autoencoder
 from gatelens.models.baseline import Baseline, BaselineSpec
 from gatelens.models.boosting import LEARNING_RATE, softmax
@@ -118,7 +119,7 @@ def test_every_tree_draws_its_own_sample_from_the_whole_log(spark):
     per_tree = candidates.groupBy("tree").agg(F.count("*"), F.avg("id")).collect()
 
     assert len(per_tree) == 200
-    assert all(256 <= count < 600 and 170_000 < middle < 230_000 for _, count, middle in per_tree)
+    assert all(256 <= size < 600 and 170_000 < middle < 230_000 for _, size, middle in per_tree)
     assert candidates.select("id").distinct().count() > 200 * 256
 
 
@@ -201,6 +202,21 @@ def test_each_boosted_tree_takes_a_newton_step_on_all_rows(toy, boosted):
         margins += steps[leaves]
 
 
+def test_boosting_gives_the_same_trees_after_losing_its_cached_rows(toy_table, boosted, monkeypatch):
+    passes = count()
+
+    def add_up_after_a_loss(partials):
+        if next(passes) == 25:
+            partials.prev.unpersist(blocking=True).persist()
+        return add_up(partials)
+
+    monkeypatch.setattr("gatelens.models.boosting.add_up", add_up_after_a_loss)
+    recovered = fit_toy(toy_table, BOOSTED_TREES, trees=26, depth=4).ensemble
+
+    assert next(passes) > 25
+    assert np.array_equal(recovered.steps, boosted.ensemble.steps[:26])
+
+
 def test_shapley_values_agree_with_enumerating_all_coalitions(toy, boosted):
     model = boosted.ensemble
     chosen = [np.flatnonzero(toy[1] == target)[0] for target in TOY_CLASSES]

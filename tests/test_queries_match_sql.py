@@ -41,6 +41,7 @@ LOG_QUERIES = [
     "detect_impossible_travel",
     "detect_device_spoofing",
     "detect_lateral_movement",
+    "rule_classes",
     "breached_account_activity",
     "mine_entity_profiles",
     "stream_failed_login_windows",

@@ -152,6 +152,15 @@ def test_a_failed_write_is_never_read_and_removes_nothing(spark, folder):
     assert folder.names() == ["000001-full", "000002-full", "000003-full", "notes.txt"]
 
 
+def test_a_location_may_be_spelled_in_any_way(spark, tmp_path):
+    place = tmp_path / "march, week 1"
+    spellings = [os.path.relpath(place), f"file://{place}", f"file:{place}/", f"{tmp_path}/./{place.name}"]
+    for number, spelling in enumerate(spellings):
+        table = Table(Folder(spark, spelling))
+        table.append(spark.range(number, number + 1))
+        assert ids(table) == list(range(number + 1))
+
+
 def test_a_tag_is_written_once(spark, folder):
     table = Table(folder)
     for tag, start in (("a", 0), ("b", 10), ("a", 20)):

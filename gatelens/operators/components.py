@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.operators.slices import Slices
-from gatelens.sources.scratch import materialize
+from gatelens.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     links = _directed(edges.select(F.col(one).alias("node"), F.col(other).alias("neighbour")))
     while not _forms_stars(links):
-        links = _small_star(_large_star(links))
+        for step in (_large_star, _small_star):
+            earlier, links = links, step(links)
+            release(earlier)
     return links.withColumnRenamed("neighbour", "component")
 
 

@@ -1,11 +1,50 @@
 """Joins with tables that are expected to be small."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from gatelens.operators.slices import Slices
 
 MAX_LOOKUP_ROWS = 20_000
 
+# Session setting: the most bytes of rows that :func:`join_side` sends to every executor.
+MAX_BROADCAST_SETTING = "spark.gatelens.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST = 32 << 20
+
 
 def as_lookup(table: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast if a count shows it to be small, and else leave the join to Spark."""
     return F.broadcast(table) if table.limit(MAX_LOOKUP_ROWS + 1).count() <= MAX_LOOKUP_ROWS else table
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        inner = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_in_memory(element, kind.elementType))
+        inner = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    elif isinstance(kind, (StringType, BinaryType)):
+        inner = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return F.coalesce(inner, F.lit(0)).cast("long") + 16
+
+
+def join_side(
+    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left", spread_by: str | None = None
+) -> DataFrame:
+    """Join a stored table with few rows per key: by broadcast if it measures small, and else by shuffle.
+
+    In the shuffle, the rows of a hot key are spread over tasks by their column ``spread_by``.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST)))
+    if (side.agg(F.sum(_bytes_in_memory(F.struct("*"), side.schema))).first()[0] or 0) <= limit:
+        return rows.join(F.broadcast(side), list(on), how)
+    if spread_by is None:
+        return rows.join(side, list(on), how)
+    return Slices.of(rows, on, [spread_by]).join(rows, side, how)

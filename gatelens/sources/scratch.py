@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatelens.sources.files import Folder, OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,33 +39,59 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, path or _unused_path(spark, "output"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into shared storage and return a scan of the copy.
 
     This cuts the lineage, and later steps get column pruning, cheap counts and true sizes. The copy
-    lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
+    lasts until it is released or the enclosing :func:`scratch_scope` ends, or else until the
+    application does.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, _unused_path(spark, "scratch"))
+    _adopt(folder)
+    path = (folder / "rows").path
+    rows.write.partitionBy(*partition_by).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _folders[copy] = folder
+    return copy
+
+
+def _adopt(folder: OwnFolder) -> None:
     scope = _scope.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    path = (folder / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that :func:`materialize` returned and that nothing will read again."""
+    for copy in copies:
+        _folders.pop(copy).remove()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the copies that :func:`materialize` makes inside the block when the block ends."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the copies that :func:`materialize` makes inside the block when the block ends.
+
+    The block gets a function that materializes a result which is to outlast it.
+    """
     made: list[OwnFolder] = []
+    kept: list[OwnFolder] = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        copy = materialize(rows)
+        made.remove(_folders[copy])
+        kept.append(_folders[copy])
+        return copy
+
     token = _scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
+        for folder in kept:
+            _adopt(folder)
         for folder in made:
             folder.remove()
 

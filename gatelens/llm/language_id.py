@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.llm.corpus import per_batch
-from gatelens.llm.kernels.arrays import in_chunks, list_array, split
+from gatelens.llm.kernels.arrays import in_chunks, in_groups, list_array, split
 from gatelens.llm.kernels.linear import SPARSE_FIELDS, SparseRows, fit_svm, logistic
 from gatelens.llm.kernels.words import ALPHABETIC
 from gatelens.models.arrays import load_arrays, save_arrays, to_numpy

@@ -130,7 +130,7 @@ class LanguageModel:
         token_counts = np.append(symbol_counts[gru.END], frequent["count"].to_numpy())
         own = np.arange(min(self._groups.start, len(tokens)))
         np.subtract.at(symbol_counts, symbols[own], token_counts[own])
-        np.subtract.at(group_sizes, symbols[own], 1)
+        np.subtract.at(group_sizes, symbols[own], token_counts[own] > 0)
         symbols[own], symbol_counts[own] = own, token_counts[own]
         # A token with its own symbol is all of it. In a group every word counts once more, an unseen one too.
         log_totals = np.log10(symbol_counts + group_sizes + 1)
@@ -198,9 +198,10 @@ def _encode(batches: Iterable[pa.RecordBatch], groups: range, vocabulary: Broadc
     for chunk, texts in in_chunks(batches):
         tokens, endings, bounds = _tokens(texts, groups)
         places = listed.get_indexer(tokens)
-        known = places >= 0
+        own_log_counts = tables["log_counts"][places] * (places >= 0)
+        known = own_log_counts > 0
         symbols = np.where(known, tables["symbols"][places], endings).astype("<i2")
-        log_counts = np.add.reduceat(tables["log_counts"][places] * known, bounds[:-1])
+        log_counts = np.add.reduceat(own_log_counts, bounds[:-1])
         n_known = np.add.reduceat(known, bounds[:-1], dtype=np.int64)
         yield pa.record_batch(
             {

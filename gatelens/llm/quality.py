@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.llm.corpus import per_batch
-from gatelens.llm.kernels.arrays import distinct, in_chunks, list_array, opens_run
+from gatelens.llm.kernels.arrays import in_chunks, list_array, opens_run
 from gatelens.llm.kernels.linear import SPARSE_FIELDS, SparseRows, fit_ordinal, tail_probabilities
 from gatelens.llm.kernels.words import ALPHANUMERIC, Words
 from gatelens.sources.files import Folder
@@ -33,6 +33,8 @@ _N_PATTERNS = len(_KINDS) ** 2
 _REPETITION, _WORDLESS, _FIRST_WORD = _N_PATTERNS, _N_PATTERNS + 1, _N_PATTERNS + 2
 _WORD_BITS = 30
 _STEM_BYTES = (4, 5, 6, 7)
+# A word or stem counts up to this often, so that long texts neither dilute nor inflate it.
+_MAX_COUNT = 3
 # Shares are small numbers. This puts them on a par with the presence of a word under the L1 penalty.
 _SHARE_SCALE = 4
 _MAX_GRADES = 32
@@ -66,8 +68,10 @@ def text_features(texts: list[bytes], wanted: pd.Index | None = None) -> SparseR
         found.append((owners[places], (own_hashes >> np.uint64(64 - _WORD_BITS)).view(np.int64) + _FIRST_WORD))
     if wanted is not None:
         found = [(rows, wanted.get_indexer(features)) for rows, features in found]
-    entries = distinct(np.concatenate([(rows << 32 | numbers)[numbers >= 0] for rows, numbers in found]))
-    rows, numbers, values = entries >> 32, entries & 0xFFFFFFFF, np.ones(len(entries))
+    entries = np.sort(np.concatenate([(rows << 32 | numbers)[numbers >= 0] for rows, numbers in found]))
+    firsts = np.flatnonzero(opens_run(entries))
+    rows, numbers = entries[firsts] >> 32, entries[firsts] & 0xFFFFFFFF
+    values = np.minimum(np.diff(firsts, append=len(entries)), _MAX_COUNT) / _MAX_COUNT
     features = numbers if wanted is None else wanted.to_numpy()[numbers]
     is_share = features < _FIRST_WORD
     values[is_share] = _SHARE_SCALE * np.sqrt(shares[rows[is_share], features[is_share]])
@@ -134,9 +138,9 @@ class QualityTrainer:
     the grade get a weight. ``lasso`` scales the L1 penalty, which falls with the root of the sample size.
     """
 
-    max_documents: int = 10_000
-    max_features: int = 512
-    lasso: float = 0.04
+    max_documents: int = 15_000
+    max_features: int = 320
+    lasso: float = 0.015
     steps: int = 1500
 
     def fit(self, docs: DataFrame, ratings: DataFrame) -> QualityModel:

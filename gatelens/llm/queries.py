@@ -27,8 +27,8 @@ from gatelens.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, host_and_path
 from gatelens.operators.lookups import join_side
 from gatelens.sources.scratch import materialize
 
-# The grades that the two labels amount to.
-JUNK, TOXIC, CLEAN = 0, 1, 2
+# The grades that the two labels amount to: harmful, useless and good.
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -102,10 +102,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
-    """A model of three grades from the labels of ``docs``: junk, well-formed but toxic, and clean."""
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    labels = read_table(spark, data_dir, "labels").filter(F.col("quality").isNotNull())
-    return QualityTrainer().fit(docs, labels.select("doc_id", grade.alias("grade")))
+    """A model of three grades from the labels of ``docs``: toxic, other junk, and clean."""
+    harmless = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, CLEAN)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
+    return QualityTrainer().fit(docs, read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade")))
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

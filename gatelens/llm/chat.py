@@ -81,7 +81,8 @@ class ChatFormatter:
     def _format_all(self, batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for group in in_groups(batches, "conv_id"):
-            formatted, rewritten_at, spans = self.locate(list(zip(group["role"].to_pylist(), group["text"].to_pylist())))
+            turns = list(zip(group["role"].to_pylist(), group["text"].to_pylist()))
+            formatted, rewritten_at, spans = self.locate(turns)
             rows.append(dict(zip(schema.names, (group["conv_id"][0].as_py(), formatted, rewritten_at, spans))))
             size += len(formatted)
             if size > _CHARACTERS_PER_BATCH:

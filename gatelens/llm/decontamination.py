@@ -67,7 +67,8 @@ class Decontaminator:
         with scratch_scope() as keep:
             found = reduce(DataFrame.union, [self._scan(texts, part) for part in self._parts(benchmark)])
             merged = [
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("words", "items")
+                F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+                for name in ("words", "items")
             ]
             hits = keep(found.groupBy("text_id").agg(*merged))
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from gatelens.llm.kernels.arrays import bounds_of, list_array, split, unpack_lists
+from gatelens.llm.kernels.arrays import list_array, split, unpack_lists
 from gatelens.llm.kernels.optimise import Adam
 
 SPARSE_FIELDS = "features array<int>, values array<float>"

@@ -86,7 +86,9 @@ class PrefixTree:
         return np.concatenate(found)
 
 
-def similar_sets(sets: Sequence[np.ndarray], stored: np.ndarray, probing: np.ndarray, threshold: Fraction) -> np.ndarray:
+def similar_sets(
+    sets: Sequence[np.ndarray], stored: np.ndarray, probing: np.ndarray, threshold: Fraction
+) -> np.ndarray:
     """Rows of two numbers of ``sets``, one among ``stored`` and one among ``probing``, and their overlap.
 
     Sets are ascending and not empty. An element that only one set has adds to no overlap, so it

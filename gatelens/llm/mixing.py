@@ -91,7 +91,8 @@ class Mixture:
             running = Slices.of(placed, ["leaf"], ["place"]).running(placed, sums={"so_far": F.col("size")})
             ends = running.filter("so_far <= rest").groupBy("leaf").agg(F.max("place").alias("last"))
             path = F.from_json("leaf", "array<string>").alias("path")
-            return keep(leaves.join(ends, "leaf", "left").select("leaf", path, "tokens", "budget", "whole_epochs", "last"))
+            planned = leaves.join(ends, "leaf", "left")
+            return keep(planned.select("leaf", path, "tokens", "budget", "whole_epochs", "last"))
 
     def draw(self, docs: DataFrame) -> DataFrame:
         """A row of ``docs`` for each time that it is drawn, with ``epoch`` from 0, ``n_tokens`` and its levels.

@@ -69,7 +69,8 @@ class NeighbourSearch:
         n_shards = max(math.ceil(n_rows / self.shard_rows), min(self.min_shards, n_rows // _LEAST_SHARD_ROWS), 1)
         rows = usable_vectors(embeddings).distinct()
         rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int"))
-        shuffled = rows.repartitionById(n_shards, "shard").sortWithinPartitions("dimension", F.hash("id"), "id", "vector")
+        shards = rows.repartitionById(n_shards, "shard")
+        shuffled = shards.sortWithinPartitions("dimension", F.hash("id"), "id", "vector")
         return shuffled.mapInArrow(self._build, INDEX_SCHEMA)
 
     def search(self, index: DataFrame, queries: DataFrame, k: int) -> DataFrame:

@@ -48,7 +48,8 @@ WITH items AS (
     FROM split JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM passages JOIN windows USING (passage))
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word
+          FROM passages JOIN windows USING (passage))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

@@ -121,7 +121,10 @@ class UrlFilter:
             is_listed = ending.isin(*self.long_suffixes)
             suffix = F.when(is_listed, ending).otherwise(suffix)
             domain = F.when(is_listed, F.substring_index(name, ".", -n_labels - 1)).otherwise(domain)
-        return {"suffix": F.when(is_address, "").otherwise(suffix), "domain": F.when(is_address, name).otherwise(domain)}
+        return {
+            "suffix": F.when(is_address, "").otherwise(suffix),
+            "domain": F.when(is_address, name).otherwise(domain),
+        }
 
     def _fitting_rule(self) -> Column:
         best = F.lit(None).cast("struct<name: string, verdict: string>")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -32,7 +32,7 @@ _EPSILON = 1e-9
 
 def decode_factors(text: Column) -> Column:
     """Stored factors from their JSON text; none where that is null, empty or no valid array."""
-    decoded = F.when(text != "[]", strict_json.decode(text, FACTORS_TYPE))
+    decoded = F.when(text != "[]", strict_json.decode_records(text, FACTORS_TYPE, "feature"))
     return F.coalesce(decoded, F.array().cast(FACTORS_TYPE))
 
 
@@ -69,21 +69,20 @@ def riskiest(scored: DataFrame, limit: int = EXPLAINED_EVENTS) -> DataFrame:
     return scored.orderBy(F.desc(EXACT_RISK), "event_id").limit(limit)
 
 
-def _one_reset_each(population: DataFrame, names: Sequence[str]) -> Column:
-    """One copy of the column ``vector`` per input, with that input at its median over ``population``."""
-    medians = array_constant(list(exact_medians(population, names).values()), "double")
+def _one_reset_each(medians: Mapping[str, float], names: Sequence[str]) -> Column:
+    """One copy of the column ``vector`` per input, with that input at its median."""
 
     def reset(median: Column, chosen: Column) -> Column:
         return F.transform("vector", lambda value, place: F.when(place == chosen, median).otherwise(value))
 
-    return F.transform(medians, reset)
+    return F.transform(array_constant([medians[name] for name in names], "double"), reset)
 
 
 def risk_factors(inputs: DataFrame, limit: int = EXPLAINED_EVENTS, weights: RiskWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """``top_features`` of the riskiest events: how far the score falls with one input at its median."""
     chosen = inputs.withColumn(EXACT_RISK, risk_of(weights=weights)).orderBy(*triage_order()).limit(limit)
     falls = F.transform(
-        _one_reset_each(inputs, RISK_INPUTS),
+        _one_reset_each(exact_medians(inputs, RISK_INPUTS), RISK_INPUTS),
         lambda variant: F.col(EXACT_RISK) - risk_of(lambda name: variant[RISK_INPUTS.index(name)], weights),
     )
     contributions = chosen.withColumn("vector", as_doubles(RISK_INPUTS)).select("event_id", falls.alias("falls"))
@@ -91,19 +90,24 @@ def risk_factors(inputs: DataFrame, limit: int = EXPLAINED_EVENTS, weights: Risk
     return contributions.select("event_id", factors.alias("top_features"))
 
 
-def classifier_factors(chosen: DataFrame, population: DataFrame, classifier: Classifier) -> DataFrame:
+def input_medians(population: DataFrame, classifier: Classifier) -> dict[str, float]:
+    """The medians that :func:`classifier_factors` needs for this classifier; none for boosted trees."""
+    return {} if isinstance(classifier.ensemble, BoostedTrees) else exact_medians(population, classifier.inputs)
+
+
+def classifier_factors(chosen: DataFrame, medians: Mapping[str, float], classifier: Classifier) -> DataFrame:
     """``top_features`` of each chosen event: the inputs that weigh most on its predicted class.
 
     Boosted trees are explained by Shapley values. A forest is explained by how far the class's
-    probability falls with one input at its median over ``population``.
+    probability falls with one input at its value in ``medians``.
     """
     target = class_index(F.col("predicted_attack_type"), classifier.classes).alias("target")
     cases = chosen.select("event_id", target, as_doubles(classifier.inputs).alias("vector"))
-    cases = cases.repartition(min(chosen.sparkSession.sparkContext.defaultParallelism, 8), "event_id")
+    cases = cases.repartition(chosen.sparkSession.sparkContext.defaultParallelism, "event_id")
     if isinstance(classifier.ensemble, BoostedTrees):
         contributions = _shapley_contributions(cases, classifier.ensemble)
     else:
-        contributions = _reset_contributions(cases, population, classifier)
+        contributions = _reset_contributions(cases, medians, classifier)
     factors = strongest_factors(F.col("contributions"), classifier.inputs)
     return contributions.select("event_id", "contributions", factors.alias("top_features"))
 
@@ -116,9 +120,9 @@ def _shapley_contributions(cases: DataFrame, model: BoostedTrees) -> DataFrame:
     return cases.select("event_id", values["contributions"].alias("contributions"))
 
 
-def _reset_contributions(cases: DataFrame, population: DataFrame, classifier: Classifier) -> DataFrame:
+def _reset_contributions(cases: DataFrame, medians: Mapping[str, float], classifier: Classifier) -> DataFrame:
     """Score every event as it is and once per reset input, all in one pass of the classifier."""
-    variants = F.array_prepend(_one_reset_each(population, classifier.inputs), F.col("vector"))
+    variants = F.array_prepend(_one_reset_each(medians, classifier.inputs), F.col("vector"))
     trials = cases.select("event_id", "target", F.posexplode(variants).alias("trial", "variant"))
     outcome = F.struct("trial", F.get("probabilities", F.col("target")).alias("probability"))
     outcomes = (

@@ -16,8 +16,8 @@ from gatelens.alerts.attribution import EXPLAINED_EVENTS
 from gatelens.desk.entities import riskiest_entities
 from gatelens.desk.queue import AlertFilter, queue_slice
 from gatelens.models.autoencoders import PASSES
-from gatelens.models.baseline import BaselineSpec
-from gatelens.models.classifier import ClassifierSpec
+from gatelens.models.baseline import ENSEMBLE, BaselineKind, BaselineSpec
+from gatelens.models.classifier import RANDOM_FOREST, ROWS_PER_CLASS, ClassifierKind, ClassifierSpec
 from gatelens.plans import stages
 from gatelens.plans.detection import DetectionRun, Lookups, Releases
 from gatelens.plans.event_store import EventStore
@@ -82,13 +82,15 @@ def _classifier(
     output: str,
     model: str,
     metrics: str,
-    kind: Literal["random_forest", "boosted_trees"] = "random_forest",
+    kind: ClassifierKind = RANDOM_FOREST,
     trees: int | None = None,
     depth: int | None = None,
+    rows_per_class: int = ROWS_PER_CLASS,
 ) -> DataFrame:
     """Train the attack classifier on a scored table, and show its held-out metrics."""
     locations = [Folder(spark, path) for path in (output, model, metrics)]
-    stages.train_classifier(read_rows(Folder(spark, scored)), *locations, ClassifierSpec(kind, trees, depth))
+    spec = ClassifierSpec(kind, trees, depth, rows_per_class)
+    stages.train_classifier(read_rows(Folder(spark, scored)), *locations, spec)
     return Table(Folder(spark, metrics), "json").read()
 
 
@@ -101,21 +103,54 @@ def _alerts(
     stages.raise_alerts(rows, Folder(spark, classifier), playbook, phrases, Folder(spark, output), explained)
 
 
-def _run(spark: SparkSession, events: str, lookups: str, output: str, files: str | None = None) -> None:
-    """Run all stages, after merging CSV log files if given. On the same output it resumes."""
+def _specs(baseline_kind: str, classifier_kind: str) -> tuple[BaselineSpec, ClassifierSpec]:
+    return BaselineSpec.of_kind(baseline_kind), ClassifierSpec(classifier_kind)
+
+
+def _run(
+    spark: SparkSession,
+    events: str,
+    lookups: str,
+    output: str,
+    files: str | None = None,
+    baseline_kind: BaselineKind = ENSEMBLE,
+    classifier_kind: ClassifierKind = RANDOM_FOREST,
+) -> None:
+    """Run all stages, after merging CSV log files if given. On the same output and inputs it resumes."""
     lines = read_log_files(Folder(spark, files)) if files else None
-    DetectionRun(Folder(spark, output)).execute(_read_log(spark, events), Lookups.read(spark, lookups), lines)
+    inputs = _read_log(spark, events), Lookups.read(spark, lookups), lines
+    DetectionRun(Folder(spark, output)).execute(*inputs, *_specs(baseline_kind, classifier_kind))
 
 
-def _publish(spark: SparkSession, events: str, lookups: str, releases: str) -> DataFrame:
+def _publish(
+    spark: SparkSession,
+    events: str,
+    lookups: str,
+    releases: str,
+    baseline_kind: BaselineKind = ENSEMBLE,
+    classifier_kind: ClassifierKind = RANDOM_FOREST,
+) -> DataFrame:
     """Retrain, rescore, and switch to the new models, metrics and alerts together."""
-    release = Releases(Folder(spark, releases)).retrain(_read_log(spark, events), Lookups.read(spark, lookups))
-    return release.metrics.read()
+    inputs = _read_log(spark, events), Lookups.read(spark, lookups)
+    return Releases(Folder(spark, releases)).retrain(*inputs, *_specs(baseline_kind, classifier_kind)).report()
+
 
+def _report(spark: SparkSession, releases: str) -> DataFrame:
+    """Show the stored evaluation of the current release."""
+    return Releases(Folder(spark, releases)).current().report()
 
-def _freeze(spark: SparkSession, feature_table: str, models: str, scale_points: int | None = None) -> None:
+
+def _freeze(
+    spark: SparkSession,
+    feature_table: str,
+    models: str,
+    scale_points: int | None = None,
+    baseline_kind: BaselineKind = ENSEMBLE,
+    classifier_kind: ClassifierKind = RANDOM_FOREST,
+) -> None:
     """Train and save a baseline, its score scale and a classifier for live scoring."""
-    SavedModels.train(read_rows(Folder(spark, feature_table)), Folder(spark, models), scale_points=scale_points)
+    rows = read_rows(Folder(spark, feature_table))
+    SavedModels.train(rows, Folder(spark, models), *_specs(baseline_kind, classifier_kind), scale_points)
 
 
 def _queue(
@@ -175,13 +210,23 @@ def _live(
     feature_table: str | None = None,
     every: str | None = None,
 ) -> None:
-    """Score arriving events with frozen models. A feature table gives the entities their past."""
-    job = LiveScoring(Folder(spark, output), _catalog(spark, lookups), SavedModels.load(Folder(spark, models)))
+    """Score and explain arriving events with frozen models. A feature table gives the entities their past."""
+    job = _live_job(spark, output, lookups, models)
     if feature_table:
         job.seed(read_rows(Folder(spark, feature_table)))
     _follow(job, watch(Folder(spark, inbox), schemas.ACCESS_EVENTS), every)
 
 
+def _live_job(spark: SparkSession, output: str, lookups: str, models: str) -> LiveScoring:
+    catalog, playbook, phrases = Lookups.read(spark, lookups)
+    return LiveScoring(Folder(spark, output), catalog, SavedModels.load(Folder(spark, models)), playbook, phrases)
+
+
+def _repair(spark: SparkSession, output: str, lookups: str, models: str, feature_table: str | None = None) -> None:
+    """Fold the late events into the output of a stopped live job. Takes the same options, and trains nothing."""
+    _live_job(spark, output, lookups, models).repair(read_rows(Folder(spark, feature_table)) if feature_table else None)
+
+
 _COMMANDS = (
     _ingest,
     _features,
@@ -191,11 +236,13 @@ _COMMANDS = (
     _alerts,
     _run,
     _publish,
+    _report,
     _freeze,
     _queue,
     _entities,
     _stream,
     _live,
+    _repair,
 )
 
 
@@ -221,6 +268,8 @@ def _add_command(commands, name: str, function: Callable) -> None:
             kind = typing.get_args(kind)[0]
         if kind is bool:
             how = {"action": argparse.BooleanOptionalAction}
+        elif typing.get_origin(kind) is list:
+            how = {"nargs": "+"}
         else:
             how = {"choices": typing.get_args(kind)} if typing.get_origin(kind) is Literal else {"type": kind}
         if parameter.default is parameter.empty:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from gatelens.features.log import timed, timelines
 from gatelens.functions.labels import is_flagged, level_of
 from gatelens.functions.numbers import mean_of_tenths
+from gatelens.operators.slices import Slices
 from gatelens.operators.top import top
 from gatelens.sources.profiles import with_empty_lists
 
+RECENT_EVENTS = 200
+
 HISTORY_COLUMNS = (
     "event_ts",
     "source_ip",
@@ -74,17 +77,17 @@ def overview_cards(alerts: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def recent_history(alerts: DataFrame, limit: int = 200) -> DataFrame:
+def recent_history(alerts: DataFrame, limit: int = RECENT_EVENTS) -> DataFrame:
     """The latest events of each entity; ``recency`` is 1 for the newest."""
     latest = timelines(alerts).head(timed(alerts), limit, "recency", descending=True)
     return latest.select("event_id", "entity_id", "recency", *HISTORY_COLUMNS)
 
 
-def devices_seen(alerts: DataFrame) -> DataFrame:
+def devices_seen(alerts: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Each entity's pairs of device and operating system, numbered in order of first use."""
     pairs = alerts.groupBy("entity_id", "device_id", "operating_system")
     firsts = pairs.agg(F.min(F.struct("event_ts", "event_id")).alias("first")).select("*", "first.*").drop("first")
-    return timelines(alerts).number(timed(firsts), "position").select(
+    return (slices or timelines(alerts)).number(timed(firsts), "position").select(
         "entity_id",
         "position",
         "device_id",

@@ -71,6 +71,8 @@ MAP_COLUMNS = (
     "event_ts",
 )
 
+ADVICE_COLUMNS = ("explanation", *PLAYBOOK_COLUMNS)
+
 # Geometry of the radar: its radius, the shares of it at which risk 100 starts and that the scale
 # spans, and the blip sizes.
 RADAR_RADIUS, RADAR_CORE, RADAR_SPAN = 148, 0.14, 0.8
@@ -79,7 +81,7 @@ BLIP_SIZES, SMALLEST_BLIP = {"Critical": 5.5, "High": 4.5}, 3.5
 
 def advice_columns(alerts: DataFrame) -> list[str]:
     """Those of the explanation and playbook columns that an alert table has. Views pass them on."""
-    return [name for name in ("explanation", *PLAYBOOK_COLUMNS) if name in alerts.columns]
+    return [name for name in ADVICE_COLUMNS if name in alerts.columns]
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,15 @@ from gatelens.features.log import EVENT_ORDER, timed, timelines
 from gatelens.functions.clock import SECOND
 from gatelens.functions.labels import has_failed, has_succeeded
 from gatelens.operators.bursts import BURST, Bursts
+from gatelens.operators.slices import Slices
 
 
-def _login_bursts(events: DataFrame, keys: list[str], max_gap_seconds: float, min_rows: int) -> Bursts:
+def _login_bursts(
+    events: DataFrame, keys: Sequence[str], slices: Slices | None, max_gap_seconds: float, min_rows: int
+) -> Bursts:
     logins = events.filter(F.col("source_ip").isNotNull())
     logins = logins.select("event_id", "entity_id", "source_ip", "event_ts", "login_status")
-    return Bursts.find(timed(logins), timelines(logins, keys), int(max_gap_seconds * SECOND), min_rows)
+    return Bursts.find(timed(logins), slices or timelines(logins, keys), int(max_gap_seconds * SECOND), min_rows)
 
 
 def _tallies() -> list[Column]:
@@ -36,6 +40,8 @@ def _mostly_failed() -> Column:
 class BruteForce:
     """One address tries one entity again and again."""
 
+    KEYS = ("entity_id", "source_ip")
+
     max_gap_seconds: float = 20
     min_attempts: int = 8
 
@@ -43,13 +49,13 @@ class BruteForce:
         """One row per burst, with its size and whether the last attempt got in."""
         return self._reported(self._bursts(events)).drop(BURST)
 
-    def matches(self, events: DataFrame) -> DataFrame:
+    def matches(self, events: DataFrame, slices: Slices | None = None) -> DataFrame:
         """The logins in those bursts."""
-        bursts = self._bursts(events).stored()
+        bursts = self._bursts(events, slices).stored()
         return bursts.members_of(self._reported(bursts))
 
-    def _bursts(self, events: DataFrame) -> Bursts:
-        return _login_bursts(events, ["entity_id", "source_ip"], self.max_gap_seconds, self.min_attempts)
+    def _bursts(self, events: DataFrame, slices: Slices | None = None) -> Bursts:
+        return _login_bursts(events, self.KEYS, slices, self.max_gap_seconds, self.min_attempts)
 
     def _reported(self, bursts: Bursts) -> DataFrame:
         last_attempt = F.max(F.struct(*EVENT_ORDER, has_succeeded().alias("succeeded")))
@@ -62,6 +68,8 @@ class BruteForce:
 class CredentialStuffing:
     """One address tries many entities in quick succession."""
 
+    KEYS = ("source_ip",)
+
     max_gap_seconds: float = 8
     min_entities: int = 15
 
@@ -69,13 +77,13 @@ class CredentialStuffing:
         """One row per burst, with how many entities it tried and how many it got into."""
         return self._reported(self._bursts(events)).drop(BURST)
 
-    def matches(self, events: DataFrame) -> DataFrame:
+    def matches(self, events: DataFrame, slices: Slices | None = None) -> DataFrame:
         """The logins in those bursts."""
-        bursts = self._bursts(events).stored()
+        bursts = self._bursts(events, slices).stored()
         return bursts.members_of(self._reported(bursts))
 
-    def _bursts(self, events: DataFrame) -> Bursts:
-        return _login_bursts(events, ["source_ip"], self.max_gap_seconds, self.min_entities)
+    def _bursts(self, events: DataFrame, slices: Slices | None = None) -> Bursts:
+        return _login_bursts(events, self.KEYS, slices, self.max_gap_seconds, self.min_entities)
 
     def _reported(self, bursts: Bursts) -> DataFrame:
         per_target = bursts.members.groupBy("source_ip", BURST, "entity_id")

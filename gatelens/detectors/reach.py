@@ -46,24 +46,25 @@ class LateralMovement:
 
     def findings(self, events: DataFrame, slices: Slices | None = None) -> DataFrame:
         """One row per run of first touches, with its resources in order."""
-        runs = self._runs(events, slices)
-        return runs.withColumn("resources", F.col("touches.resource_accessed")).drop("touches")
-
-    def matches(self, events: DataFrame, slices: Slices | None = None) -> DataFrame:
-        """The ids of the first touches in those runs."""
-        return self._runs(events, slices).select(F.explode("touches.event_id").alias("event_id"))
-
-    def _runs(self, events: DataFrame, slices: Slices | None) -> DataFrame:
-        gap = int(self.max_gap_minutes * MINUTE)
-        bursts = Bursts.find(timed(first_touches(events)), slices or timelines(events), gap, self.min_resources)
-        runs = bursts.members.groupBy("entity_id", BURST).agg(
+        touches = F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "resource_accessed")))
+        runs = self._bursts(events, slices).members.groupBy("entity_id", BURST).agg(
             F.min("event_ts").alias("start_ts"),
             F.max("event_ts").alias("end_ts"),
             F.count("*").alias("n_resources"),
-            F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "resource_accessed"))).alias("touches"),
+            touches["resource_accessed"].alias("resources"),
         )
         return runs.filter(F.col("n_resources") >= self.min_resources).drop(BURST)
 
+    def matches(self, events: DataFrame, slices: Slices | None = None) -> DataFrame:
+        """The ids of the first touches in those runs. A run is counted but never gathered, however long it is."""
+        bursts = self._bursts(events, slices).stored()
+        runs = bursts.members.groupBy("entity_id", BURST).count().filter(F.col("count") >= self.min_resources)
+        return bursts.members_of(runs).select("event_id")
+
+    def _bursts(self, events: DataFrame, slices: Slices | None) -> Bursts:
+        gap = int(self.max_gap_minutes * MINUTE)
+        return Bursts.find(timed(first_touches(events)), slices or timelines(events), gap, self.min_resources)
+
 
 @dataclass(frozen=True)
 class LowAndSlow:

@@ -13,10 +13,10 @@ from gatelens.detectors.reach import InsiderDrift, LateralMovement, LowAndSlow
 from gatelens.detectors.takeover import DeviceSpoofing, ImpossibleTravel
 from gatelens.domain import NORMAL
 from gatelens.features.behaviour import POSITION, previous_event
-from gatelens.features.log import timed, timelines, with_sensitivity
+from gatelens.features.log import EVENT_ORDER, timed, with_sensitivity
 from gatelens.operators.history import Lookback, is_first, own_rows, with_history
 from gatelens.operators.slices import Slices
-from gatelens.sources.scratch import materialize
+from gatelens.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -31,14 +31,19 @@ class RuleBook:
     low_and_slow: LowAndSlow = LowAndSlow()
     insider_drift: InsiderDrift = InsiderDrift()
 
-    def matched_rules(self, events: DataFrame, catalog: DataFrame, slices: Slices | None = None) -> DataFrame:
+    def matched_rules(self, events: DataFrame, catalog: DataFrame) -> DataFrame:
         """For each event that any rule matches, the names of all that do, in order of precedence."""
-        slices = slices or timelines(events)
+        with scratch_scope() as keep:
+            return keep(self._matched_rules(events, catalog))
+
+    def _matched_rules(self, events: DataFrame, catalog: DataFrame) -> DataFrame:
+        keyings = [["entity_id"], self.brute_force.KEYS, self.credential_stuffing.KEYS]
+        slices, by_pair, by_address = Slices.of_each(timed(events), keyings, EVENT_ORDER)
         notable = materialize(self._notable_events(events, catalog, slices))
         touches = notable.filter("first_touch")
         matches = {
-            "brute_force": self.brute_force.matches(events),
-            "credential_stuffing": self.credential_stuffing.matches(events),
+            "brute_force": self.brute_force.matches(events, by_pair),
+            "credential_stuffing": self.credential_stuffing.matches(events, by_address),
             "impossible_travel": notable.filter("too_fast"),
             "device_spoofing": notable.filter("spoofed"),
             "lateral_movement": self.lateral_movement.matches(touches, slices),

@@ -35,12 +35,13 @@ class Sequences:
     columns: Sequence[str]
 
     @classmethod
-    def of(cls, features: DataFrame, scaler: Scaler) -> Sequences:
-        """Standardise and arrange a feature table."""
-        slices = timelines(features)
-        rows = pack(timed(features).withColumn("_z", scaler.z_scores()), ["entity_id", *EVENT_ORDER, "_z"])
-        history = with_history(rows, slices, [Lookback(WINDOW_EVENTS - 1)])
-        return cls(history, slices.window(), features.columns)
+    def of(cls, features: DataFrame, scaler: Scaler, carried: Sequence[str] | None = None) -> Sequences:
+        """Standardise and arrange a feature table. Of its columns, all or only those ``carried`` come along."""
+        slices, carried = timelines(features), carried or features.columns
+        needed = ["entity_id", *EVENT_ORDER, "_z"]
+        rows = timed(features).withColumn("_z", scaler.z_scores()).select(*dict.fromkeys([*carried, *needed]))
+        history = with_history(pack(rows, needed), slices, [Lookback(WINDOW_EVENTS - 1)])
+        return cls(history, slices.window(), carried)
 
     def with_windows(self) -> DataFrame:
         """The rows with ``member_ids`` and ``window_values`` of their last five events, oldest first.

@@ -24,6 +24,9 @@ _EVALUATION_ROWS = 256
 # At most this many partial results meet in one place.
 _FAN_IN = 32
 
+# Random draws in training follow the partitions, so their number must not follow the cluster's size.
+_TRAINING_TASKS = 8
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A vector for a plain column, and a matrix for a column of equally long lists."""
@@ -76,9 +79,7 @@ def add_up(partials: RDD[Arrays]) -> Arrays:
 
 def spread_for_training(rows: DataFrame, n_rows: int, least_per_task: int, *columns: Column | str) -> DataFrame:
     """Deal ``columns`` of the rows to tasks in a pseudo-random order that depends on event ids alone."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_rows // least_per_task), math.ceil(n_rows / 2_000_000), 1)
+    tasks = max(min(_TRAINING_TASKS, n_rows // least_per_task), math.ceil(n_rows / 2_000_000), 1)
     drawn = rows.select(F.xxhash64("event_id").alias("_draw"), *columns)
     return drawn.repartition(tasks, "_draw").sortWithinPartitions("_draw").drop("_draw")
 

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatelens.domain import FEATURES, SEED
 from gatelens.features.sequences import WINDOW, WINDOW_EVENTS
-from gatelens.models.arrays import Arrays, add_up, blocks_of, spread_for_training
+from gatelens.models.arrays import Arrays, add_up, blocks_of
 from gatelens.models.networks import DenseNetwork, RecurrentNetwork
 
 log = logging.getLogger(__name__)
@@ -30,10 +34,11 @@ KINDS = (LINEAR, *NETWORKS)
 _BATCH_ROWS = 256
 _STEP_SIZE = 0.01
 _MAX_GRADIENT_NORM = 1.0
-_LEAST_ROWS_PER_TASK = 4096
 
-# A replica trains on this many blocks at most. Replicas that drift far apart average badly.
-_BLOCKS_PER_REPLICA = 8
+# About how many rows a copy of the network trains on by itself, and how often per pass the copies are averaged.
+REPLICA_ROWS = 6144
+AVERAGES_PER_PASS = 4
+_TRAINING_TASKS, _MAX_ROWS_PER_TASK = 256, 500_000
 
 
 @dataclass(frozen=True)
@@ -48,11 +53,13 @@ class Autoencoder:
     training_errors: Sequence[float] = ()
 
     @classmethod
-    def fit(cls, windows: DataFrame, n_rows: int, kind: str = LINEAR, passes: int = PASSES) -> Autoencoder:
+    def fit(
+        cls, windows: DataFrame, n_rows: int, kind: str = LINEAR, passes: int = PASSES, replica_rows: int = REPLICA_ROWS
+    ) -> Autoencoder:
         """Train one of the ``KINDS`` on all ``n_rows`` of ``windows``. The linear one needs a single pass."""
         if kind not in KINDS:
             raise ValueError(f"unknown autoencoder {kind!r}; choose from {KINDS}")
-        return _fit_linear(windows) if kind == LINEAR else _fit_network(windows, n_rows, kind, passes)
+        return _fit_linear(windows) if kind == LINEAR else _fit_network(windows, n_rows, kind, passes, replica_rows)
 
     def score(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mean squared reconstruction error and the embedding of each window."""
@@ -83,59 +90,97 @@ def _fit_linear(windows: DataFrame) -> Autoencoder:
     return Autoencoder(LINEAR, {"mean": mean, "directions": np.ascontiguousarray(leading)}, [error])
 
 
-def _fit_network(windows: DataFrame, n_rows: int, kind: str, passes: int) -> Autoencoder:
-    """Data-parallel training: in each pass, replicas run Adam on their own rows and are then averaged."""
+def _fit_network(windows: DataFrame, n_rows: int, kind: str, passes: int, replica_rows: int) -> Autoencoder:
+    """Data-parallel training whose result does not depend on the cluster.
+
+    Rows are dealt to shares by the hash of their event id. A pass takes the shares in a few waves. In a
+    wave, each share trains a replica, and the replicas' weights and optimiser states are then averaged.
+    """
+    n_shares = math.ceil(n_rows / replica_rows)
+    n_waves = min(n_shares, AVERAGES_PER_PASS)
+    n_replicas = math.ceil(n_shares / n_waves)
+    n_tasks = max(min(n_replicas, _TRAINING_TASKS), n_rows // _MAX_ROWS_PER_TASK)
+    share = F.pmod(F.xxhash64("event_id"), F.lit(n_shares)).alias("share")
+    dealt = windows.select(share, F.xxhash64("event_id").alias("draw"), windows[WINDOW].cast("array<float>"))
+    dealt = dealt.repartitionById(n_tasks, F.floor(F.col("share") / n_waves).cast("int"))
+    shares = blocks_of(dealt.sortWithinPartitions("share", "draw").drop("draw"), dict).mapPartitions(_whole_shares)
+
     weights = NETWORKS[kind].initial(WINDOW_EVENTS, len(FEATURES), EMBEDDING_WIDTH, np.random.default_rng(SEED))
-    dealt = spread_for_training(windows, n_rows, _LEAST_ROWS_PER_TASK, windows[WINDOW].cast("array<float>"))
-    blocks = blocks_of(dealt, dict).persist(StorageLevel.MEMORY_AND_DISK)
-    errors = []
+    optimiser, errors = _Adam.start(weights), []
+    shares.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for number in range(passes):
-            step_size = _STEP_SIZE * (1 - number / passes)
-            total = add_up(blocks.mapPartitionsWithIndex(partial(_train_replicas, kind, weights, step_size, number)))
-            weights = {name: (total[name] / total["rows"]).astype(np.float32) for name in weights}
-            errors.append(float(total["error"] / total["rows"]))
+            errors.append(0.0)
+            for wave in range(n_waves):
+                train = partial(_train_replica, kind, optimiser, _STEP_SIZE * (1 - number / passes), number)
+                total = add_up(shares.mapPartitions(partial(_train_wave, train, optimiser, wave, n_waves)))
+                errors[-1] += float(total["error"]) / n_rows
+                if total["rows"]:
+                    state = {name: (total[name] / total["rows"]).astype(np.float32) for name in weights}
+                    optimiser = _Adam(state, total["steps"] / total["rows"])
             log.info("%s autoencoder, pass %d of %d: training error %.5f", kind, number + 1, passes, errors[-1])
     finally:
-        blocks.unpersist()
-    return Autoencoder(kind, weights, errors)
+        shares.unpersist()
+    return Autoencoder(kind, optimiser.weights, errors)
+
 
+def _whole_shares(blocks: Iterable[Arrays]) -> Iterator[tuple[int, np.ndarray]]:
+    pieces = (
+        (int(share), block[WINDOW][block["share"] == share]) for block in blocks for share in np.unique(block["share"])
+    )
+    for share, own in groupby(pieces, itemgetter(0)):
+        yield share, np.concatenate([rows for _, rows in own])
 
-def _train_replicas(
-    kind: str, start: Arrays, step_size: float, pass_number: int, partition: int, blocks: Iterable[Arrays]
+
+def _train_wave(
+    train: Callable[..., Arrays], start: _Adam, wave: int, n_waves: int, shares: Iterable[tuple[int, np.ndarray]]
 ) -> Iterator[Arrays]:
-    """Trained weights and squared errors of one partition's replicas, each weighted by its rows."""
-    random = np.random.default_rng([SEED, pass_number, partition])
-    blocks = iter(blocks)
-    while share := [block[WINDOW] for block in islice(blocks, _BLOCKS_PER_REPLICA)]:
-        rows = random.permutation(np.concatenate(share))
-        optimiser, error = _Adam(start, step_size), 0.0
-        for batch in np.array_split(rows, -(-len(rows) // _BATCH_ROWS)):
-            run = NETWORKS[kind].run(optimiser.weights, batch)
-            miss = run.reconstruction - batch
-            error += float(np.mean(miss * miss)) * len(batch)
-            optimiser.step(run.gradients(miss * (2 / miss.size)))
-        weighted = {name: values.astype(np.float64) * len(rows) for name, values in optimiser.weights.items()}
-        yield {"rows": len(rows), "error": error, **weighted}
+    """The replicas of one wave, after a term of zeros that makes a sum even of none."""
+    yield start.weighted(0) | {"error": 0.0}
+    yield from (train(share, rows) for share, rows in shares if share % n_waves == wave)
+
+
+def _train_replica(kind: str, start: _Adam, step_size: float, pass_number: int, share: int, rows: np.ndarray) -> Arrays:
+    rows = np.random.default_rng([SEED, pass_number, share]).permutation(rows)
+    optimiser, error = deepcopy(start), 0.0
+    for batch in np.array_split(rows, -(-len(rows) // _BATCH_ROWS)):
+        run = NETWORKS[kind].run(optimiser.weights, batch)
+        miss = run.reconstruction - batch
+        error += float(np.mean(miss * miss)) * len(batch)
+        optimiser.step(run.gradients(miss * (2 / miss.size)), step_size)
+    return optimiser.weighted(len(rows)) | {"error": error}
 
 
+@dataclass
 class _Adam:
-    """Kingma and Ba's optimiser. Gradients are clipped, since some features have extreme outliers."""
+    """Kingma and Ba's optimiser. Gradients are clipped, since some features have extreme outliers.
+
+    ``state`` stacks each weight with the running mean and mean square of its gradient.
+    """
+
+    state: Arrays
+    steps: float = 0
+
+    @classmethod
+    def start(cls, weights: Arrays) -> _Adam:
+        return cls({name: np.stack([values, 0 * values, 0 * values]) for name, values in weights.items()})
+
+    @property
+    def weights(self) -> Arrays:
+        return {name: stacked[0] for name, stacked in self.state.items()}
 
-    def __init__(self, weights: Arrays, step_size: float):
-        self.weights = {name: values.copy() for name, values in weights.items()}
-        self._means = {name: np.zeros_like(values) for name, values in weights.items()}
-        self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
-        self._step_size = step_size
-        self._steps = 0
+    def weighted(self, rows: int) -> Arrays:
+        """A term of the sum from which replicas are averaged."""
+        terms = {name: stacked.astype(np.float64) * rows for name, stacked in self.state.items()}
+        return terms | {"rows": rows, "steps": self.steps * rows}
 
-    def step(self, gradients: Arrays) -> None:
-        self._steps += 1
+    def step(self, gradients: Arrays, step_size: float) -> None:
+        self.steps += 1
         norm = sum(float(np.vdot(gradient, gradient)) for gradient in gradients.values()) ** 0.5
         shrink = _MAX_GRADIENT_NORM / max(norm, _MAX_GRADIENT_NORM)
-        rate = self._step_size * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = step_size * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, gradient in gradients.items():
-            gradient = gradient * shrink
-            self._means[name] += 0.1 * (gradient - self._means[name])
-            self._squares[name] += 0.001 * (gradient * gradient - self._squares[name])
-            self.weights[name] -= rate * self._means[name] / (np.sqrt(self._squares[name]) + 1e-8)
+            (weight, mean, square), gradient = self.state[name], gradient * shrink
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient * gradient - square)
+            weight -= rate * mean / (np.sqrt(square) + 1e-8)

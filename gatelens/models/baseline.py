@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from typing import Literal
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from gatelens.features.scaling import Scaler
 from gatelens.features.sequences import WINDOW, WINDOW_EVENTS, is_normal
 from gatelens.models.arrays import evaluate, load_arrays, save_arrays
-from gatelens.models.autoencoders import EMBEDDING_COLUMNS, EMBEDDING_WIDTH, LINEAR, PASSES, Autoencoder
+from gatelens.models.autoencoders import EMBEDDING_COLUMNS, EMBEDDING_WIDTH, LINEAR, PASSES, REPLICA_ROWS, Autoencoder
 from gatelens.models.isolation import IsolationForest
 from gatelens.sources.files import Folder
 
+ENSEMBLE = "ensemble"
+BaselineKind = Literal["ensemble", "linear", "dense", "recurrent"]
+
 METADATA = "metadata.json"
 _AUTOENCODER = "autoencoder.npz"
 _FOREST = "isolation_forest.npz"
@@ -22,16 +26,26 @@ _FOREST = "isolation_forest.npz"
 
 @dataclass(frozen=True)
 class BaselineSpec:
-    """Which detectors to train: a ``linear``, ``dense``, ``recurrent`` or no autoencoder, and the forest."""
+    """Which detectors to train: a ``linear``, ``dense``, ``recurrent`` or no autoencoder, and the forest.
+
+    A network is trained by one replica for every ``replica_rows`` rows of a quarter pass. Larger shares
+    take more steps in sequence and so learn more, but leave less to run side by side.
+    """
 
     autoencoder: str | None = LINEAR
     isolation_forest: bool = True
     passes: int = PASSES
+    replica_rows: int = REPLICA_ROWS
 
     def __post_init__(self):
         if not (self.autoencoder or self.isolation_forest):
             raise ValueError("a baseline needs at least one detector")
 
+    @classmethod
+    def of_kind(cls, kind: str) -> BaselineSpec:
+        """``ensemble`` is the linear autoencoder with the forest, and any other kind that autoencoder alone."""
+        return cls() if kind == ENSEMBLE else cls(kind, isolation_forest=False)
+
 
 @dataclass(frozen=True)
 class Baseline:
@@ -49,7 +63,7 @@ class Baseline:
             raise ValueError("no event is labelled 'normal', so there is no behaviour to learn")
         normal = windows.filter(is_normal())
         kind = spec.autoencoder
-        autoencoder = Autoencoder.fit(normal, normal_events, kind, spec.passes) if kind else None
+        autoencoder = Autoencoder.fit(normal, normal_events, kind, spec.passes, spec.replica_rows) if kind else None
         forest = IsolationForest.fit(normal, WINDOW, normal_events) if spec.isolation_forest else None
         return cls(scaler, autoencoder, forest, normal_events)
 
@@ -74,12 +88,12 @@ class Baseline:
         detectors = []
         if self.autoencoder:
             save_arrays(folder, _AUTOENCODER, self.autoencoder.weights)
-            detectors.append(f"{self.autoencoder.kind}_autoencoder")
+            detectors.append(self.autoencoder.kind)
         if self.forest:
             save_arrays(folder, _FOREST, asdict(self.forest))
             detectors.append("isolation_forest")
         metadata = {
-            "model_kind": "+".join(detectors),
+            "model_kind": ENSEMBLE if len(detectors) > 1 else detectors[0],
             "autoencoder": self.autoencoder.kind if self.autoencoder else None,
             "window_size": WINDOW_EVENTS,
             "feature_order": list(self.scaler.columns),

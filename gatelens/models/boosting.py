@@ -1,36 +1,23 @@
 """Gradient-boosted trees for several classes. MLlib's own boosting handles two classes only.
 
-Each iteration adds one tree whose leaves hold a Newton step of the softmax loss for every class.
-Tasks sum the gradients of all their rows into histograms, and only those leave the tasks.
-
-Growing a tree level by level takes one pass over the rows per level. To share these passes, the
-trees of the next iterations grow in a staggered queue, each a level behind the one before. So every
-pass finishes one tree. Its upper splits were chosen a few small steps earlier; its last splits and
-its leaf values always come from the gradients after all the trees before it.
+Each iteration adds one tree whose leaves hold a Newton step of the softmax loss for every class. It is
+grown level by level from histograms of the current gradients over all inputs. The 1,800 levels of a
+model follow one another, so a Spark job for each would spend its time on scheduling. Instead the
+fit, whose rows per class are bounded, runs in one place, and scoring runs where the rows are.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from gatelens.domain import SEED
-from gatelens.functions.numbers import seeded_draw
-from gatelens.functions.search import array_constant
-from gatelens.models.arrays import Arrays, add_up, blocks_of, evaluate, load_arrays, save_arrays, spread_for_training
+from gatelens.models.arrays import evaluate, load_arrays, save_arrays, to_numpy
 from gatelens.models.trees import descend
 from gatelens.sources.files import Folder
-from gatelens.sources.scratch import checkpoint_later
 
 log = logging.getLogger(__name__)
 
@@ -39,33 +26,13 @@ LEARNING_RATE = 0.05
 DEPTH = 6
 
 _BINS = 32
-_ROWS_PER_CLASS_FOR_EDGES = 2000
-_INPUT_SHARE_PER_TREE = 1 / 3
 _L2_PENALTY = 1.0
 _LEAST_ROWS_PER_LEAF = 20
-_LEAST_ROWS_PER_TASK = 4096
-
-# The rows' stored margins are brought up to date after this many trees; newer trees are applied on the fly.
-_REFRESH_AFTER = 15
-_CHECKPOINT_AFTER = 4 * _REFRESH_AFTER
+_ROWS_AT_A_TIME = 2048
 
 _FILE = "boosted_trees.npz"
 
 
-class _Sapling(NamedTuple):
-    """A tree with ``depth`` levels of splits so far, over its own ``candidates`` among the inputs."""
-
-    candidates: np.ndarray
-    inputs: np.ndarray
-    last_left_bins: np.ndarray
-    depth: int = 0
-    steps: np.ndarray | None = None
-    rows: np.ndarray | None = None
-
-    def leaves_of(self, bins: np.ndarray) -> np.ndarray:
-        return descend(self.inputs[None], self.last_left_bins[None], bins, self.depth)[0]
-
-
 def softmax(margins: np.ndarray) -> np.ndarray:
     """Probabilities from margins, per row."""
     raised = np.exp(margins - margins.max(axis=1, keepdims=True))
@@ -95,22 +62,25 @@ class BoostedTrees:
         depth: int = DEPTH,
         learning_rate: float = LEARNING_RATE,
     ) -> BoostedTrees:
-        """Train on rows of ``(event_id, vector, target, weight)``."""
-        edges = _bin_edges(examples, class_sizes)
+        """Train on a bounded number of rows of ``(event_id, vector, target, weight)``."""
+        table = examples.toArrow().sort_by("event_id")
+        vectors, targets, weights = (to_numpy(table[name]) for name in ("vector", "target", "weight"))
+        edges = np.array([_bin_edges(values, weights) for values in vectors.T])
+        bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, vectors.T)])
         start = np.where(np.array(class_sizes) > 0, 0, -np.inf).astype(np.float32)
-        dealt = spread_for_training(examples, sum(class_sizes), _LEAST_ROWS_PER_TASK, "vector", "target", "weight")
-        random = np.random.default_rng(SEED)
-        queue: list[_Sapling] = []
-        finished: list[_Sapling] = []
-        with closing(_TrainingRows(dealt, edges, start)) as rows:
-            while len(finished) < trees:
-                if len(finished) + len(queue) < trees:
-                    queue.append(_seedling(len(edges), depth, random))
-                histograms = rows.histograms(finished, queue)
-                queue = [_split_leaves(tree, sums, learning_rate) for tree, sums in zip(queue, histograms)]
-                if queue[0].depth == depth:
-                    finished.append(queue.pop(0))
-        _, inputs, last_left_bins, _, steps, leaf_rows = map(np.array, zip(*finished))
+        margins, is_target = np.tile(start.astype(float), (len(bins), 1)), np.eye(len(start))[targets].T
+        grown = []
+        for number in range(1, trees + 1):
+            shares = softmax(margins).T
+            measures = np.vstack([(shares - is_target) * weights, shares * (1 - shares) * weights, np.ones(len(bins))])
+            inputs, last_left_bins, leaves = _grow(bins, measures, depth)
+            sums = np.array([np.bincount(leaves, values, 1 << depth) for values in measures])
+            steps = (learning_rate * _newton_steps(sums).T).astype(np.float32)
+            margins += steps[leaves]
+            grown.append((inputs, last_left_bins, steps, sums[-1]))
+            if number % 50 == 0:
+                log.info("boosting: %d trees finished", number)
+        inputs, last_left_bins, steps, leaf_rows = map(np.array, zip(*grown))
         return cls(inputs, edges[inputs, last_left_bins], steps, leaf_rows, start)
 
     @property
@@ -138,125 +108,58 @@ class BoostedTrees:
         return cls(**load_arrays(folder, _FILE))
 
 
-class _TrainingRows:
-    """The binned rows on the executors, with their margins after the first ``_applied`` trees."""
-
-    def __init__(self, examples: DataFrame, edges: np.ndarray, start: np.ndarray):
-        self._spark = examples.sparkSession
-        self._blocks = blocks_of(examples, partial(_binned, edges, start)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._applied = 0
-
-    def histograms(self, finished: Sequence[_Sapling], queue: Sequence[_Sapling]) -> list[np.ndarray]:
-        """One pass over all rows: the histogram of each queued tree, given all finished ones."""
-        previous = self._blocks
-        if len(finished) - self._applied == _REFRESH_AFTER:
-            self._blocks = previous.map(partial(_advanced, finished[self._applied :]))
-            self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
-            self._applied = len(finished)
-            if self._applied % _CHECKPOINT_AFTER == 0:
-                checkpoint_later(self._spark, self._blocks)
-            log.info("boosting: %d trees finished", self._applied)
-        sums = add_up(self._blocks.mapPartitions(partial(_histograms, finished[self._applied :], tuple(queue))))
-        if previous is not self._blocks:
-            previous.unpersist()
-        return [sums[place] for place in range(len(queue))]
-
-    def close(self) -> None:
-        self._blocks.unpersist()
-
-
-def _bin_edges(examples: DataFrame, class_sizes: Sequence[int]) -> np.ndarray:
-    """Upper bin edges per input, padded with infinity. All classes have an equal say, however rare."""
-    class_size = F.get(array_constant(class_sizes, "bigint"), F.col("target"))
-    shares = array_constant([(step + 0.5) / _BINS for step in range(_BINS)], "double")
-    sketches = (
-        examples.filter(seeded_draw(SEED + 1) * class_size < _ROWS_PER_CLASS_FOR_EDGES)
-        .select("target", F.posexplode("vector").alias("input", "value"))
-        .groupBy("input", "target")
-        .agg(F.percentile("value", shares).alias("quantiles"))
-        .groupBy("input")
-        .agg(F.flatten(F.collect_list("quantiles")))
-        .collect()
-    )
-    edges = np.full((len(sketches), _BINS), np.inf)
-    for place, pooled in sketches:
-        distinct = np.unique(pooled)
-        if len(distinct) >= _BINS:
-            distinct = np.unique(np.quantile(distinct, np.linspace(0, 1, _BINS)[:-1], method="lower"))
-        edges[place, : len(distinct)] = distinct
-    return edges
-
-
-def _binned(edges: np.ndarray, start: np.ndarray, batch: Arrays) -> Arrays:
-    bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, batch["vector"].T)])
-    return {
-        "bins": bins.astype(np.uint8),
-        "target": batch["target"].astype(np.uint8),
-        "weight": batch["weight"].astype(np.float32),
-        "margins": np.tile(start, (len(bins), 1)),
-    }
-
-
-def _seedling(n_inputs: int, depth: int, random: np.random.Generator) -> _Sapling:
-    candidates = random.choice(n_inputs, math.ceil(n_inputs * _INPUT_SHARE_PER_TREE), replace=False)
-    return _Sapling(np.sort(candidates), np.zeros(1 << depth, np.intp), np.full(1 << depth, _BINS - 1, np.uint8))
-
-
-def _advanced(trees: Sequence[_Sapling], block: Arrays) -> Arrays:
-    """The block with the steps of ``trees`` added to its margins."""
-    margins = block["margins"].copy()
-    for tree in trees:
-        margins += tree.steps.take(tree.leaves_of(block["bins"]), axis=0)
-    return {**block, "margins": margins}
-
-
-def _histograms(
-    unapplied: Sequence[_Sapling], queue: Sequence[_Sapling], blocks: Iterable[Arrays]
-) -> Iterator[dict[int, np.ndarray]]:
-    """For each queued tree, one partition's sums by (measure, leaf, candidate input, bin).
-
-    The measures are each class's gradient, each class's curvature, and the number of rows.
-    """
-    totals: dict[int, np.ndarray] = {}
-    for block in blocks:
-        bins, weight = block["bins"], block["weight"]
-        probabilities = softmax(_advanced(unapplied, block)["margins"]).T
-        is_target = np.arange(len(probabilities))[:, None] == block["target"]
-        measures = np.vstack([(probabilities - is_target) * weight, probabilities * (1 - probabilities) * weight])
-        width = len(queue[0].candidates)
-        per_cell = np.repeat(measures.astype(np.float64), width, axis=1)
-        for place, tree in enumerate(queue):
-            leaf_and_input = tree.leaves_of(bins)[:, None] * width + np.arange(width)
-            cells = (leaf_and_input * _BINS + bins[:, tree.candidates]).ravel()
-            size = (width * _BINS) << tree.depth
-            sums = [*(np.bincount(cells, values, size) for values in per_cell), np.bincount(cells, minlength=size)]
-            totals[place] = totals.get(place, 0) + np.reshape(sums, (len(sums), -1, width, _BINS))
-    if totals:
-        yield {place: total.astype(np.float32) for place, total in totals.items()}
-
-
-def _split_leaves(tree: _Sapling, histogram: np.ndarray, learning_rate: float) -> _Sapling:
-    """Add one level. A leaf without a useful split sends all its rows to the left."""
-    n_classes, n_leaves = len(histogram) // 2, histogram.shape[1]
-
-    def newton_steps(sums: np.ndarray) -> np.ndarray:
-        return -sums[:n_classes] / (sums[n_classes:-1] + _L2_PENALTY)
-
-    def merit(sums: np.ndarray) -> np.ndarray:
-        return -(sums[:n_classes] * newton_steps(sums)).sum(axis=0)
-
-    left = histogram.cumsum(axis=3, dtype=np.float64)
-    whole = left[..., -1:]
-    right = whole - left
-    allowed = np.minimum(left[-1], right[-1]) >= _LEAST_ROWS_PER_LEAF
-    gains = np.where(allowed, merit(left) + merit(right) - merit(whole), -1.0)
-    gains[:, 0, -1] = 0.0
-    candidate, last_left_bin = np.divmod(gains.reshape(n_leaves, -1).argmax(axis=1), _BINS)
-
-    inputs, last_left_bins = tree.inputs.copy(), tree.last_left_bins.copy()
-    inputs[n_leaves : 2 * n_leaves] = tree.candidates[candidate]
-    last_left_bins[n_leaves : 2 * n_leaves] = last_left_bin
-    chosen = (slice(None), np.arange(n_leaves), candidate, last_left_bin)
-    children = np.stack([left[chosen], right[chosen]], axis=2).reshape(len(histogram), -1)
-    steps = np.ascontiguousarray(learning_rate * newton_steps(children).T, dtype=np.float32)
-    return _Sapling(tree.candidates, inputs, last_left_bins, tree.depth + 1, steps, children[-1])
+def _bin_edges(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Upper bin edges of one input, padded with infinity. By their weights, all classes have an equal say."""
+    edges = np.unique(values)
+    if len(edges) >= _BINS:
+        edges = np.unique(np.quantile(values, np.arange(1, _BINS) / _BINS, weights=weights, method="inverted_cdf"))
+    return np.pad(edges, (0, _BINS - len(edges)), constant_values=np.inf)
+
+
+def _newton_steps(sums: np.ndarray) -> np.ndarray:
+    """From sums of the measures: each class's gradient, each class's curvature, and the number of rows."""
+    n_classes = len(sums) // 2
+    return -sums[:n_classes] / (sums[n_classes:-1] + _L2_PENALTY)
+
+
+def _merit(sums: np.ndarray) -> np.ndarray:
+    return -(sums[: len(sums) // 2] * _newton_steps(sums)).sum(axis=0)
+
+
+def _sums_up_to_bin(bins: np.ndarray, measures: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each measure, input and bin, the sum over those of ``rows`` that lie in that bin or a lower one."""
+    n_inputs = bins.shape[1]
+    sums = np.zeros((len(measures), n_inputs * _BINS))
+    for start in range(0, len(rows), _ROWS_AT_A_TIME):
+        part = rows[start : start + _ROWS_AT_A_TIME]
+        cells = (bins[part] + np.arange(n_inputs) * _BINS).T.ravel()
+        tiled = np.empty((n_inputs, len(part)))
+        for total, values in zip(sums, measures[:, part]):
+            tiled[:] = values
+            total += np.bincount(cells, tiled.ravel(), len(total))
+    return sums.reshape(len(measures), n_inputs, _BINS).cumsum(axis=2)
+
+
+def _grow(bins: np.ndarray, measures: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's input and last bin to the left, and each row's leaf. A node without a useful split sends all left."""
+    inputs, last_left_bins = np.zeros(1 << depth, np.intp), np.full(1 << depth, _BINS - 1)
+    everything = np.arange(len(bins))
+    pending = [(1, everything, _sums_up_to_bin(bins, measures, everything))]
+    while pending:
+        node, rows, left = pending.pop()
+        whole = left[:, 0, -1:]
+        allowed = np.flatnonzero(np.minimum(left[-1], len(rows) - left[-1]) >= _LEAST_ROWS_PER_LEAF)
+        options = left.reshape(len(left), -1).take(allowed, axis=1)
+        gains = _merit(options) + _merit(whole - options) - _merit(whole)
+        if gains.max(initial=0) <= 0:
+            continue
+        inputs[node], last_left_bins[node] = divmod(allowed[gains.argmax()], _BINS)
+        if 2 * node < len(inputs):
+            goes_right = bins[rows, inputs[node]] > last_left_bins[node]
+            sides = rows[~goes_right], rows[goes_right]
+            # Only the smaller child is added up. The other has the rest.
+            small = int(len(sides[1]) < len(sides[0]))
+            counted = _sums_up_to_bin(bins, measures, sides[small])
+            pending.append((2 * node + small, sides[small], counted))
+            pending.append((2 * node + 1 - small, sides[1 - small], left - counted))
+    return inputs, last_left_bins, descend(inputs[None], last_left_bins[None], bins, depth)[0]

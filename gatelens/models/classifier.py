@@ -4,30 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.domain import CLASSES
+from gatelens.domain import CLASSES, SEED
 from gatelens.functions.labels import class_index
-from gatelens.functions.numbers import as_doubles
+from gatelens.functions.numbers import as_doubles, seeded_draw
+from gatelens.functions.search import array_constant
 from gatelens.models.baseline import METADATA
 from gatelens.models.boosting import BoostedTrees
 from gatelens.models.forest import RandomForest
 from gatelens.models.training_data import INPUTS, balancing_weights
 from gatelens.sources.files import Folder
 
-RANDOM_FOREST, BOOSTED_TREES = "random_forest", "boosted_trees"
+RANDOM_FOREST, BOOSTED_TREES = "forest", "boosted"
+ClassifierKind = Literal["forest", "boosted"]
 ENSEMBLES = {RANDOM_FOREST: RandomForest, BOOSTED_TREES: BoostedTrees}
 
+ROWS_PER_CLASS = 50_000
+
 
 @dataclass(frozen=True)
 class ClassifierSpec:
-    """Which of the ``ENSEMBLES`` to train. Without a number of trees or a depth, it uses its own."""
+    """Which of the ``ENSEMBLES`` to train. Without a number of trees or a depth, it uses its own.
+
+    Of a class with more than ``rows_per_class`` training rows, about that many are drawn for the fit, by
+    hashes of their ids. This is the only bound on what either ensemble learns from; all rows are scored.
+    """
 
     kind: str = RANDOM_FOREST
     trees: int | None = None
     depth: int | None = None
+    rows_per_class: int = ROWS_PER_CLASS
 
 
 @dataclass(frozen=True)
@@ -41,12 +51,15 @@ class Classifier:
 
     @classmethod
     def fit(cls, labelled: DataFrame, spec: ClassifierSpec, inputs: Sequence[str] = INPUTS) -> Classifier:
-        """Train on all rows, whose ``true_class`` must be one of the classes. Each class weighs the same."""
-        counts = dict(labelled.groupBy("true_class").count().collect())
-        sizes = [counts.get(name, 0) for name in CLASSES]
+        """Train on rows whose ``true_class`` must be one of the classes. Each class weighs the same."""
+        sizes = _class_sizes(labelled)
         if not any(sizes):
             raise ValueError("no event is labelled with a known class, so there is nothing to learn")
         target = class_index(F.col("true_class"))
+        if max(sizes) > spec.rows_per_class:
+            class_size = F.get(array_constant(sizes, "bigint"), target)
+            labelled = labelled.filter(seeded_draw(SEED + 1) * class_size < spec.rows_per_class)
+            sizes = _class_sizes(labelled)
         examples = labelled.select(
             "event_id",
             as_doubles(inputs).alias("vector"),
@@ -72,3 +85,8 @@ class Classifier:
         description = folder.read_json(METADATA)
         kind = description["model_kind"]
         return cls(kind, ENSEMBLES[kind].load(folder), description["class_order"], description["input_order"])
+
+
+def _class_sizes(labelled: DataFrame) -> list[int]:
+    counts = dict(labelled.groupBy("true_class").count().collect())
+    return [counts.get(name, 0) for name in CLASSES]

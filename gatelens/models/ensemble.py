@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.operators.quantiles import sketch_quantiles, value_counts
-from gatelens.operators.ranks import frozen_ranks, with_approximate_ranks, with_percentile_ranks
+from gatelens.operators.ranks import freeze, frozen_ranks, with_approximate_ranks, with_percentile_ranks
+from gatelens.sources.scratch import materialize
 
 # The rank column of each detector, and the raw score that it ranks.
 RANKS = {"reconstruction_rank": "reconstruction_error", "isolation_rank": "isolation_score"}
@@ -34,14 +35,15 @@ def with_approximate_anomaly_score(scores: DataFrame) -> DataFrame:
 def score_scale(scores: DataFrame, points: int | None = None) -> DataFrame:
     """The distribution of a batch's raw scores, against which later events can be ranked.
 
-    The exact scale has a row for each distinct score, and every ranking reads all of it. For frequent
-    small batches against a very large one, ``points`` quantiles give ranks within ``1 / points``.
+    The exact scale has an entry for each distinct score. It is sorted once, and a ranking only scans it.
+    For frequent batches against a very large one, ``points`` quantiles give ranks within ``1 / points``.
     """
     raw = list(_ranks_for(scores).values())
     if points is None:
-        return value_counts(scores, raw)
+        return freeze(materialize(value_counts(scores, raw)))
     sketches = sketch_quantiles(scores, raw, [(point + 0.5) / points for point in range(points)], 4 * points)
-    return sketches.select("measure", F.explode("quantiles").alias("value"), F.lit(1).cast("long").alias("n"))
+    grid = sketches.select("measure", F.explode("quantiles").alias("value"))
+    return freeze(materialize(grid.groupBy("measure", "value").agg(F.count("*").alias("n"))))
 
 
 def frozen_anomaly_scores(scores: DataFrame, scale: DataFrame) -> DataFrame:

@@ -103,19 +103,22 @@ def confusion_cells(predictions: DataFrame) -> DataFrame:
     )
 
 
-def class_report(predictions: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and support per present class, and their plain and support-weighted means."""
+def _with_averages(reports: str) -> Column:
+    """An array of class reports, followed by their plain and their support-weighted means."""
 
     def average(name: str, weighted: bool) -> Column:
         def mean(measure: str) -> Column:
-            values = F.transform("reports", lambda one: one[measure] * (one["support"] if weighted else 1))
-            return ratio(_total(values), F.col("n_test") if weighted else F.size("reports")).alias(measure)
+            values = F.transform(reports, lambda one: one[measure] * (one["support"] if weighted else 1))
+            return ratio(_total(values), F.col("n_test") if weighted else F.size(reports)).alias(measure)
 
         return F.struct(F.lit(name).alias("class_name"), *map(mean, _MEASURES), F.col("n_test").alias("support"))
 
-    reports = _tally(predictions).withColumn("reports", _class_reports())
-    averages = F.array(average("macro avg", weighted=False), average("weighted avg", weighted=True))
-    return reports.select(F.inline(F.concat("reports", averages)))
+    return F.concat(reports, F.array(average("macro avg", weighted=False), average("weighted avg", weighted=True)))
+
+
+def class_report(predictions: DataFrame) -> DataFrame:
+    """Precision, recall, F1 and support per present class, and their plain and support-weighted means."""
+    return _tally(predictions).withColumn("reports", _class_reports()).select(F.inline(_with_averages("reports")))
 
 
 def _outcome_counts(scored: DataFrame, *by: str) -> DataFrame:
@@ -182,3 +185,40 @@ def metrics_document(predictions: DataFrame, model_kind: str | None = None, n_tr
         F.col("matrix").alias("confusion_matrix"),
         F.col("labels").alias("confusion_matrix_labels"),
     )
+
+
+def headline_figures() -> list[Column | str]:
+    """The single figures of a :func:`metrics_document`, as flat columns."""
+    detection = F.col("binary_attack_detection")
+    of_attacks = [detection[measure].alias(f"attack_{measure}") for measure in _MEASURES]
+    false_alarms = detection["false_positive_rate"].alias("false_positive_rate")
+    return ["n_test", "overall_accuracy", "macro_f1", "roc_auc_macro_ovr", *of_attacks, false_alarms]
+
+
+def analytics_page(document: DataFrame) -> DataFrame:
+    """A :func:`metrics_document` as the analytics page shows it."""
+    classes, report = F.col("confusion_matrix_labels").alias("classes"), _with_averages("per_class_report")
+    return document.select("n_train", *headline_figures(), classes, "confusion_matrix", report.alias("class_report"))
+
+
+def backtest_figures(predictions: DataFrame) -> DataFrame:
+    """One row by which models are compared. Its matrix has all classes, so that those of any two line up."""
+
+    def over_classes(values: Column, default: Column) -> Column:
+        by_class = F.map_from_arrays("labels", values)
+        return F.transform(F.lit(list(CLASSES)), lambda name: F.coalesce(F.try_element_at(by_class, name), default))
+
+    zero = F.lit(0).cast("long")
+    full_rows = F.transform("matrix", lambda row: over_classes(row, zero))
+    matrix = over_classes(full_rows, F.array_repeat(zero, len(CLASSES)))
+    # Telling attacks from normal events by one minus its probability is telling the normal class from the rest.
+    area = auc_by_class(predictions).filter(F.col("class_name") == NORMAL).select("roc_auc")
+    detection = F.col("binary_attack_detection")
+    return _tally(predictions).select(
+        "n_test",
+        matrix.alias("confusion_matrix"),
+        ratio(_total(_class_reports()["f1"]), F.size("labels")).alias("macro_f1"),
+        *[detection[measure].alias(f"attack_{measure}") for measure in ("precision", "recall")],
+        detection["false_positive_rate"].alias("false_positive_rate"),
+        area.scalar().alias("attack_auc"),
+    )

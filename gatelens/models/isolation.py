@@ -48,15 +48,16 @@ def grow_tree(sample: np.ndarray, depth: int, random: np.random.Generator) -> di
 def draw_candidates(rows: DataFrame, n_rows: int, trees: int, sample_size: int, seed: int) -> DataFrame:
     """Rows paired with trees. Per ``tree``, the ``sample_size`` with the least ``draw`` are a uniform sample.
 
-    Draws are hashes of the event id. A first draw thins a large log to a pool of fixed size, so that
-    the draws per tree cost the same at any scale. Each tree is offered at least eight standard
-    deviations more rows than it needs.
+    Every row is offered to every tree independently, by hashes of its event id. In a large log hardly
+    any row is offered at all, so one geometric draw finds a row's first tree, and only the rows that
+    have one draw for the later trees. Each tree is offered eight standard deviations more than it needs.
     """
-    offered = sample_size + 8 * math.sqrt(sample_size) + 64
-    pool_size = min(n_rows, trees * offered)
-    pool = rows.filter(seeded_draw(seed) < pool_size / n_rows)
-    paired = pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    return paired.withColumn("draw", seeded_draw(seed, "tree")).filter(F.col("draw") < offered / pool_size)
+    chance = min((sample_size + 8 * math.sqrt(sample_size) + 64) / n_rows, 1.0)
+    first = F.floor(F.log1p(-seeded_draw(seed)) / math.log1p(-chance)) if chance < 1 else F.lit(0)
+    offered = rows.withColumn("_first", first).filter(F.col("_first") < trees)
+    paired = offered.withColumn("tree", F.explode(F.sequence(F.col("_first").cast("int"), F.lit(trees - 1))))
+    draw = seeded_draw(seed, "tree") * F.when(F.col("tree") == F.col("_first"), chance).otherwise(1.0)
+    return paired.withColumn("draw", draw).filter(F.col("draw") < chance).drop("_first")
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 Two kinds of past reach across a cut. A bounded look-back is served by copying the last rows of a
 slice to the slices that follow. "Has this value occurred before?" is unbounded, and is served by one
 stub row for each value that a slice shares with an earlier one. Both are computed from the rows of
-cut keys alone, and neither can make a slice more than a few times larger.
+cut keys alone, which are read once for it, and neither can make a slice more than a few times larger.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gatelens.operators.payload import PAYLOAD
 from gatelens.operators.slices import SLICE, Slices, is_original
+from gatelens.sources.scratch import materialize
 
 _BORROWED = "_borrowed"
 _STUB_OF = "_stub_of"
@@ -63,8 +64,10 @@ def with_history(
     history = tagged.withColumns({_BORROWED: F.lit(False), _STUB_OF: F.lit(None).cast("string")})
     sightings = None
     if slices.cuts:
-        of_cut_keys = slices.of_cut_keys(tagged).drop(PAYLOAD)
-        borrowed = [_tails(of_cut_keys, slices, lookback) for lookback in _without_covered(lookbacks)]
+        of_cut_keys, lookbacks = slices.of_cut_keys(tagged).drop(PAYLOAD), _without_covered(lookbacks)
+        if len(lookbacks) + bool(first_seen) > 1:
+            of_cut_keys = materialize(of_cut_keys)
+        borrowed = [_tails(of_cut_keys, slices, lookback) for lookback in lookbacks]
         if first_seen:
             sightings = _sightings(of_cut_keys, slices, first_seen, null_is_value)
             borrowed.append(_stubs(sightings, slices, first_seen))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelens.functions.search import array_constant
+from gatelens.functions.search import array_constant, count_below
 from gatelens.operators.slices import Slices
 from gatelens.sources.scratch import cached
 
 _MEDIAN_SKETCH_ACCURACY = 500
+_SKETCH_GROUPS = 64
 
 
 def _measurements(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,11 +28,28 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def sketch_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float], accuracy: int) -> DataFrame:
     """Rows of ``(measure, n, quantiles)``. Each quantile is a value of its column, off by ``1 / accuracy`` in rank.
 
-    One task merges all sketches of a column, so there is one sketch per core and not one per file.
+    The scan keeps its partitions. Their sketches are merged in a fixed number of groups, each group is
+    reduced to evenly spaced points that stand for equal shares of its rows, and those points are ranked.
     """
-    per_core = _measurements(rows, columns).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    quantiles = F.percentile_approx("value", array_constant(shares, "double"), accuracy)
-    return per_core.groupBy("measure").agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+    grid = array_constant([(point + 0.5) / accuracy for point in range(accuracy)], "double")
+    grouped = _measurements(rows, columns).withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+    sketches = grouped.groupBy("measure", "group").agg(
+        F.count("*").alias("weight"), F.percentile_approx("value", grid, 2 * accuracy).alias("points")
+    )
+    points = sketches.select("measure", "weight", F.explode("points").alias("value"))
+    so_far = Window.partitionBy("measure").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = points.select("measure", F.struct(F.sum("weight").over(so_far).alias("reached"), "value").alias("point"))
+    scales = ranked.groupBy("measure").agg(F.sort_array(F.collect_list("point")).alias("points"))
+    scales = scales.select("measure", F.element_at("points", -1)["reached"].alias("total"), "points")
+
+    def quantiles(reached: Column) -> Column:
+        def at(share: Column) -> Column:
+            return F.get("points", count_below(reached, _SKETCH_GROUPS * accuracy, share * F.col("total")))["value"]
+
+        return F.transform(array_constant(shares, "double"), at)
+
+    found = F.transform(F.array("points.reached"), quantiles)[0]
+    return scales.select("measure", F.expr(f"total DIV {accuracy} AS n"), found.alias("quantiles"))
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

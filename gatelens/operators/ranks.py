@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ from gatelens.operators.payload import pack, unpack
 from gatelens.operators.quantiles import sketch_quantiles
 from gatelens.operators.slices import SLICE, Slices
 
+_RANGE_VALUES = 1024
+_MAX_SENT_ROWS = 200_000
+_ANSWER = ["measure", "value", "share"]
+
 
 def with_percentile_ranks(rows: DataFrame, ranks: Mapping[str, str], row_id: str = "event_id") -> DataFrame:
     """Add exact percentile ranks: the ascending rank from 1, ties averaged, over the row count.
@@ -66,20 +72,73 @@ def with_approximate_ranks(rows: DataFrame, ranks: Mapping[str, str], steps: int
     return rows.withColumns({name: estimate(column) for name, column in ranks.items()})
 
 
-def frozen_ranks(rows: DataFrame, frozen: DataFrame, ranks: Mapping[str, str], row_id: str = "event_id") -> DataFrame:
-    """Per ``row_id``, the exact share of a frozen batch at or below the row's values.
+def freeze(counts: DataFrame) -> DataFrame:
+    """Sort ``value_counts`` once, into ranges that later batches can be ranked against.
 
-    ``frozen`` holds the batch's ``value_counts``. It grows with the batch, so it is not broadcast
-    but sorted together with the new values, and a running sum gives each of them its count. The
-    shares are null if the batch is empty.
+    A row has up to 1,024 ascending ``values`` of one ``measure``, the ``shares`` of the batch at or
+    below each, and the value at which the next range starts, its ``limit``.
+    """
+    totals = counts.groupBy("measure").agg(F.sum("n").alias("total"))
+    running = {"reached": F.col("n"), "place": F.lit(1)}
+    counted = Slices.of(counts, ["measure"], ["value"]).running(counts, sums=running)
+    counted = counted.join(F.broadcast(totals), "measure")
+    # The first value of a range also goes to the range before it, as its limit.
+    own, before = (F.floor((F.col("place") - step) / _RANGE_VALUES) for step in (1, 2))
+    placed = counted.withColumn("range", F.explode(F.sequence(before, own))).filter("range >= 0")
+    entry = F.struct("value", (F.col("reached") / F.col("total")).alias("share"))
+    ranges = placed.groupBy("measure", "range").agg(
+        F.sort_array(F.collect_list(F.when(F.col("range") == own, entry))).alias("entries"),
+        F.min(F.when(F.col("range") == own, float("inf")).otherwise(F.col("value"))).alias("limit"),
+    )
+    return ranges.selectExpr("measure", "entries.value AS values", "entries.share AS shares", "limit")
+
+
+def frozen_ranks(
+    rows: DataFrame,
+    frozen: DataFrame,
+    ranks: Mapping[str, str],
+    row_id: str = "event_id",
+    max_sent_rows: int = _MAX_SENT_ROWS,
+) -> DataFrame:
+    """Per ``row_id``, the exact share of a batch at or below the row's values; null if the batch is empty.
+
+    ``frozen`` comes from :func:`freeze`. It grows with the batch, so it is not broadcast. The values of up
+    to ``max_sent_rows`` rows are sent to its ranges, and more than that are sorted together with them.
     """
-    totals = dict(frozen.groupBy("measure").agg(F.sum("n")).collect())
-    probes = rows.unpivot([row_id], list(ranks.values()), "measure", "value").withColumn("n", F.lit(0))
-    # A frozen value has no row id, so it sorts before the new values that equal it.
-    merged = probes.unionByName(frozen, allowMissingColumns=True)
-    counted = Slices.of(merged, ["measure"], ["value", row_id]).running(merged, sums={"_at_or_below": F.col("n")})
+    measures = list(ranks.values())
+    probes = rows.unpivot([row_id], measures, "measure", "value")
+    sent = rows.select(*measures).limit(max_sent_rows + 1).toArrow()
+    if len(sent) <= max_sent_rows:
+        asked = {measure: np.unique(sent[measure].to_numpy().astype(float)) for measure in measures}
+        found = frozen.mapInArrow(_share_finder(asked), "measure string, value double, share double")
+        answers = probes.join(F.broadcast(found), ["measure", "value"], "left")
+    else:
+        stored = frozen.select("measure", F.inline(F.arrays_zip("values", "shares"))).toDF("measure", "value", "share")
+        # A frozen value has no row id, so it sorts before the new values that equal it.
+        merged = probes.unionByName(stored, allowMissingColumns=True).withColumnRenamed("share", "own_share")
+        slices = Slices.of(merged, ["measure"], ["value", row_id])
+        answers = slices.running(merged, maxima={"share": F.col("own_share")})
+    below_all = F.lit(None if frozen.isEmpty() else 0.0)
     shares = [
-        F.max(F.when(F.col("measure") == column, F.col("_at_or_below") / F.lit(totals.get(column)))).alias(name)
+        F.coalesce(F.max(F.when(F.col("measure") == column, F.col("share"))), below_all).alias(name)
         for name, column in ranks.items()
     ]
-    return counted.filter(F.col(row_id).isNotNull()).groupBy(row_id).agg(*shares)
+    return answers.filter(F.col(row_id).isNotNull()).groupBy(row_id).agg(*shares)
+
+
+def _share_finder(asked: Mapping[str, np.ndarray]) -> Callable:
+    """A task that answers, for each range, those of the ascending values which fall into it."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = []
+            for measure, values, shares, limit in zip(*batch.select(["measure", "values", "shares", "limit"]).columns):
+                wanted, values = asked.get(measure.as_py(), np.zeros(0)), values.values.to_numpy()
+                inside = wanted[slice(*wanted.searchsorted([values[0], limit.as_py()]))]
+                if len(inside):
+                    found = shares.values.take(values.searchsorted(inside, "right") - 1)
+                    answers.append(pa.record_batch([pa.repeat(measure, len(inside)), inside, found], _ANSWER))
+            if answers:
+                yield from pa.Table.from_batches(answers).combine_chunks().to_batches()
+
+    return find

@@ -74,26 +74,47 @@ class Slices:
     order: tuple[str, ...]
     cuts: tuple[dict, ...] = ()
     cut_type: str = ""
+    cut_keys: tuple[dict, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total_rows: int | None = None) -> Slices:
         """Find cuts from a count and a bounded sample. Both scan only the key and order columns."""
-        keys, order = tuple(keys), tuple(order)
+        return cls.of_each(rows, [keys], order, total_rows)[0]
+
+    @classmethod
+    def of_each(
+        cls, rows: DataFrame, keyings: Sequence[Sequence[str]], order: Sequence[str], total_rows: int | None = None
+    ) -> list[Slices]:
+        """Like :meth:`of` for several choices of keys, from one count and one sample."""
         total_rows = rows.count() if total_rows is None else total_rows
-        hot_rows, slice_rows = _size_limits(rows.sparkSession, total_rows, bool(keys))
+        hot_rows, slice_rows = _size_limits(rows.sparkSession, total_rows, all(keyings))
         if total_rows <= hot_rows:
-            return cls(keys, order)
+            return [cls(tuple(keys), tuple(order)) for keys in keyings]
         step = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.sample(step / slice_rows, SEED).select(_position(keys, order).alias("position"))
-        ordered = sample.agg(F.sort_array(F.collect_list("position")).alias("ordered"))
-
-        def ends_a_full_slice(position: Column, place: Column) -> Column:
-            return (place % step == 0) & (F.get("ordered", place - step)["_key"] == position["_key"])
-
-        candidates = json.loads(ordered.select(F.to_json(F.filter("ordered", ends_a_full_slice))).first()[0])
-        per_key = Counter(cut["_key"] for cut in candidates)
-        cuts = [cut for cut in candidates if (per_key[cut["_key"]] + 1) * slice_rows >= hot_rows]
-        return cls(keys, order, tuple(cuts), sample.schema["position"].dataType.simpleString())
+        entries = {
+            f"keying_{number}": F.struct(_position(keys, order).alias("position"), F.struct(*keys).alias("key"))
+            for number, keys in enumerate(keyings)
+        }
+        sample = rows.sample(step / slice_rows, SEED).select(*[entry.alias(name) for name, entry in entries.items()])
+        ordered = sample.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in entries])
+
+        def ends_of_full_slices(name: str) -> Column:
+            def is_end(entry: Column, place: Column) -> Column:
+                start = F.get(name, place - step)
+                return (place % step == 0) & (start["position"]["_key"] == entry["position"]["_key"])
+
+            return F.to_json(F.filter(name, is_end))
+
+        found = []
+        candidates = ordered.select(*map(ends_of_full_slices, entries)).first()
+        for keys, field, ends in zip(keyings, sample.schema, candidates):
+            ends = json.loads(ends)
+            per_key = Counter(end["position"]["_key"] for end in ends)
+            ends = [end for end in ends if (per_key[end["position"]["_key"]] + 1) * slice_rows >= hot_rows]
+            cuts, cut_keys = (tuple(end[part] for end in ends) for part in ("position", "key"))
+            cut_type = field.dataType["position"].dataType.simpleString()
+            found.append(cls(tuple(keys), tuple(order), cuts, cut_type, cut_keys))
+        return found
 
     @property
     def group(self) -> list[str]:
@@ -115,7 +136,9 @@ class Slices:
         return _key_hash(self.keys).isin(sorted({cut["_key"] for cut in self.cuts}))
 
     def of_cut_keys(self, rows: DataFrame) -> DataFrame:
-        """The tagged rows of the keys that have been cut."""
+        """The tagged rows of the keys that have been cut. Their values are named, so that scans can skip others."""
+        for name in self.keys:
+            rows = rows.filter(F.col(name).isin(sorted({key[name] for key in self.cut_keys if name in key})))
         return self.tag(rows.filter(self.is_split()))
 
     def last_slice(self) -> Column:

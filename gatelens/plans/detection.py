@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelens.alerts.risk import EXACT_RISK, with_risk
@@ -18,6 +19,8 @@ from gatelens.features.log import timelines
 from gatelens.functions.labels import is_flagged
 from gatelens.models.baseline import METADATA, BaselineSpec
 from gatelens.models.classifier import ClassifierSpec
+from gatelens.models.evaluation import analytics_page
+from gatelens.operators.fingerprints import fingerprint
 from gatelens.operators.ranks import with_percentile_ranks
 from gatelens.plans import stages
 from gatelens.plans.event_store import EventStore
@@ -29,6 +32,8 @@ from gatelens.sources.tables import Table, Versions
 
 log = logging.getLogger(__name__)
 
+_START = "start.json"
+
 
 class Lookups(NamedTuple):
     """The small tables that a site maintains by hand."""
@@ -67,25 +72,42 @@ class DetectionRun:
     ) -> DataFrame:
         """Merge ``lines`` into the log, if given, run the four stages, and return the alert table.
 
-        The first failure stops the run. Executing it again reuses every stage that had finished.
+        The first failure stops the run. Executing it again reuses every stage that had finished with the
+        same input rows and settings, and computes the others anew.
         """
-
-        def stage(table: Table, compute: Callable[[Folder], DataFrame]) -> DataFrame:
-            finished = table.exists()
-            log.info("%s %s", "reusing" if finished else "computing", table.location.path)
-            return table.read() if finished else compute(table.location)
-
         catalog, playbook, phrases = lookups
         model, metrics = self.classifier.location, self.metrics.location
-        features = stage(self.features, lambda out: self._build_features(events, lines, catalog, out))
-        scored = stage(self.scored, lambda out: stages.train_baseline(features, out, self.baseline.location, baseline))
-        stage(self.predictions, lambda out: stages.train_classifier(scored, out, model, metrics, classifier))
-        return stage(self.alerts, lambda out: stages.raise_alerts(scored, model, playbook, phrases, out))
 
-    def _build_features(self, events: DataFrame, lines: DataFrame | None, catalog: DataFrame, out: Folder) -> DataFrame:
+        digest = fingerprint(events, lines, catalog)
+        features = self._stage(self.features, digest, partial(self._build_features, events, lines, catalog, digest))
+        digest = fingerprint(digest, baseline)
+        learn = partial(stages.train_baseline, features, model=self.baseline.location, spec=baseline)
+        scored = self._stage(self.scored, digest, learn)
+        digest = fingerprint(digest, classifier)
+        classify = partial(stages.train_classifier, scored, model=model, metrics=metrics, spec=classifier)
+        self._stage(self.predictions, digest, classify)
+        digest = fingerprint(digest, playbook, phrases)
+        return self._stage(self.alerts, digest, partial(stages.raise_alerts, scored, model, playbook, phrases))
+
+    def _stage(self, table: Table, digest: str, compute: Callable[[Folder], DataFrame]) -> DataFrame:
+        """Each start of a stage is recorded. It has finished if the table was committed after its last start."""
+        starts = Versions(self.location / f"starts/{table.location.name}")
+        last = starts.latest().read_json(_START) if starts.exists() else {}
+        current = table.latest().name if table.exists() else None
+        finished = last.get("inputs") == digest and current != last["replaces"]
+        log.info("%s %s", "reusing" if finished else "computing", table.location.path)
+        if finished:
+            return table.read()
+        with starts.commit() as folder:
+            folder.write_json(_START, {"inputs": digest, "replaces": current})
+        return compute(table.location)
+
+    def _build_features(
+        self, events: DataFrame, lines: DataFrame | None, catalog: DataFrame, digest: str, out: Folder
+    ) -> DataFrame:
         if lines is None:
             return stages.build_features(events, catalog, out)
-        store, tag = EventStore(self.location / "log"), "dropped-lines"
+        store, tag = EventStore(self.location / f"log/{digest}"), "dropped-lines"
         store.seed(events)
         if not store.events.has(tag):
             store.ingest(lines, tag)
@@ -103,6 +125,15 @@ class DetectionRun:
         models = {"baseline_kind": self.baseline, "classifier_kind": self.classifier}
         return {name: saved.latest().read_json(METADATA)["model_kind"] for name, saved in models.items()}
 
+    def facts(self) -> list[Column]:
+        """The run's name and :meth:`model_kinds` as constant columns."""
+        facts = {"release_name": self.location.name, **self.model_kinds()}
+        return [F.lit(value).alias(name) for name, value in facts.items()]
+
+    def report(self) -> DataFrame:
+        """One row with the stored evaluation. Nothing is trained or scored for it."""
+        return analytics_page(self.metrics.read()).select(*self.facts(), "*")
+
 
 class Releases:
     """Complete runs, of which the dashboard shows the newest.
@@ -137,10 +168,9 @@ def raise_rule_alerts(events: DataFrame, catalog: DataFrame, output: Folder, rul
     The rule class stands in for the classifier, and the percentile rank of the behaviour deviation
     score for the anomaly score.
     """
-    slices = timelines(events)
     with scratch_scope():
-        features = materialize(with_features(events, catalog, slices))
-        matched = materialize(rules.matched_rules(features, catalog, slices))
+        features = materialize(with_features(events, catalog))
+        matched = rules.matched_rules(features, catalog)
         ranked = with_percentile_ranks(features, {"anomaly_score": "behavior_deviation_score"})
         classified = with_rule_class(ranked, matched).withColumnRenamed("rule_class", "predicted_attack_type")
         is_attack = (F.col("predicted_attack_type") != NORMAL).cast("double")

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatelens.operators.fingerprints import fingerprint
 from gatelens.operators.payload import pack, unpack
 from gatelens.operators.top import newest
 from gatelens.sources.event_lines import bad_lines, check_lines, good_events, list_log_files, read_log_files
 from gatelens.sources.files import Folder
+from gatelens.sources.layouts import ByBucket
 from gatelens.sources.schemas import EVENT
 from gatelens.sources.scratch import materialize, scratch_scope
 from gatelens.sources.tables import MergedTable, Table
 
+_FILES_AT_A_TIME = 10_000
 _latest_delivery = partial(newest, key=["event_id"], version=["line_id"])
 
 
@@ -28,7 +30,7 @@ class EventStore:
     """
 
     def __init__(self, location: Folder):
-        self.events = MergedTable(location / "events", ["event_id"], _latest_delivery)
+        self.events = MergedTable(location / "events", ["event_id"], _latest_delivery, ByBucket("event_id"))
         self.quarantine = MergedTable(location / "quarantine", ["line_id"], lambda lines: lines.distinct())
         self._files = Table(location / "ingested_files")
 
@@ -52,14 +54,17 @@ class EventStore:
 
     def ingest_files(self, drop_folder: Folder) -> None:
         """Ingest those CSV files of a folder that are new, or have changed, since the last call."""
-        files = list_log_files(drop_folder)
-        if self._files.exists():
-            files = files.subtract(self._files.read())
-        paths = sorted(row.path for row in files.select("path").collect())
-        if paths:
-            tag = "files-" + hashlib.sha256(repr((paths, len(self._files.live()))).encode()).hexdigest()[:16]
-            self.ingest(read_log_files(drop_folder, self.last_line_id() + 1, only=paths), tag)
-            self._files.append(files)
+        while True:
+            files = list_log_files(drop_folder)
+            if self._files.exists():
+                files = files.subtract(self._files.read())
+            oldest = files.orderBy("modificationTime", "path").limit(_FILES_AT_A_TIME).toArrow()
+            if paths := oldest["path"].to_pylist():
+                tag = f"files-{fingerprint(oldest.to_pylist())}"
+                self.ingest(read_log_files(drop_folder, self.last_line_id() + 1, only=paths), tag)
+                self._files.append(drop_folder.spark.createDataFrame(oldest))
+            if len(paths) < _FILES_AT_A_TIME:
+                return
 
     def last_line_id(self) -> int:
         """The greatest line id seen so far, or 0."""
@@ -69,7 +74,7 @@ class EventStore:
     def _changes(self, incoming: DataFrame) -> DataFrame:
         """The incoming events that are new or newer than the stored ones. Only two stored columns are read."""
         stored = (
-            self.events.read_unfolded()
+            self.events.read_unfolded(near=incoming)
             .join(incoming.select("event_id"), "event_id", "left_semi")
             .groupBy("event_id")
             .agg(F.max("line_id").alias("stored_line"), F.lit("replaced").alias("action"))

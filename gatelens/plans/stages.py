@@ -7,12 +7,12 @@ has finished exactly if its table exists.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.alerts.attribution import EXPLAINED_EVENTS, classifier_factors, riskiest
+from gatelens.alerts.attribution import EXPLAINED_EVENTS, classifier_factors, input_medians, riskiest
 from gatelens.alerts.explanations import UNEXPLAINED, attach_notes, with_explanation, with_playbook
 from gatelens.alerts.risk import DEFAULT_WEIGHTS, EXACT_RISK, RiskWeights, with_prediction, with_risk
 from gatelens.domain import CLASSES
@@ -27,6 +27,7 @@ from gatelens.models.evaluation import metrics_document
 from gatelens.models.training_data import INPUTS, TEST, TRAIN, with_split
 from gatelens.operators.slices import Slices
 from gatelens.sources.files import Folder
+from gatelens.sources.layouts import ByDay
 from gatelens.sources.scratch import cached, materialize, scratch_scope
 from gatelens.sources.tables import Table, Versions
 
@@ -37,7 +38,8 @@ SEPARATION_REPORT = "anomaly_by_label.json"
 
 def build_features(events: DataFrame, catalog: DataFrame, output: Folder, slices: Slices | None = None) -> DataFrame:
     """Store each distinct event with its raw columns and its 21 features."""
-    return Table(output).replace(with_features(events, catalog, slices))
+    with scratch_scope():
+        return Table(output).replace(with_features(events, catalog, slices))
 
 
 def train_baseline(
@@ -45,23 +47,27 @@ def train_baseline(
 ) -> DataFrame:
     """Learn normal behaviour, save it at ``model``, and store every event with its scores and embedding.
 
-    The mean anomaly score per label is logged and saved beside the table.
+    Only the model's inputs go through the sequences, and only its outputs through the ranks. All other
+    columns are joined to them once. The mean anomaly score per label is logged and saved with the table.
     """
     scaler = Scaler.fit(features)
-    sequences = Sequences.of(features, scaler)
     with scratch_scope():
+        sequences = Sequences.of(features, scaler, carried=["event_id", "label"])
         with cached(sequences.history):
             windows = sequences.with_windows()
             baseline = Baseline.fit(windows, scaler, features.filter(is_normal()).count(), spec)
-            raw_scores = materialize(baseline.score(windows))
+            raw_scores = materialize(baseline.score(windows.drop("label")))
         with Versions(model).commit() as folder:
             baseline.save(folder)
-        scored = Table(output).replace(with_anomaly_score(raw_scores).drop(*RANKS))
+        scored = features.join(with_anomaly_score(raw_scores).drop(*RANKS), "event_id")
+        return Table(output).replace(scored, annotate=_report_separation)
+
+
+def _report_separation(scored: DataFrame, folder: Folder) -> None:
     report = [row.asDict() for row in sorted(separation_by_label(scored).collect())]
-    Table(output).latest().write_json(f"_{SEPARATION_REPORT}", report)
+    folder.write_json(f"_{SEPARATION_REPORT}", report)
     for row in report:
         log.info("label %(label)s: %(n_events)d events, mean anomaly score %(mean_anomaly_score).4f", row)
-    return scored
 
 
 def split_examples(scored: DataFrame) -> DataFrame:
@@ -104,6 +110,14 @@ def assess(scored: DataFrame, classifier: Classifier, weights: RiskWeights = DEF
     return with_risk(predicted, weights).drop("probabilities")
 
 
+def explain(
+    alerts: DataFrame, classifier: Classifier, medians: Mapping[str, float], playbook: DataFrame, phrases: DataFrame
+) -> DataFrame:
+    """Add ``top_features``, the sentence and the playbook's advice to stored rows that have the classifier's inputs."""
+    factors = classifier_factors(alerts, medians, classifier).select("event_id", "top_features")
+    return with_playbook(with_explanation(alerts.join(factors, "event_id"), phrases), playbook)
+
+
 def raise_alerts(
     scored: DataFrame,
     model: Folder,
@@ -118,7 +132,7 @@ def raise_alerts(
     with scratch_scope():
         assessed = materialize(assess(scored, classifier, weights))
         chosen = materialize(riskiest(assessed, explained))
-        notes = classifier_factors(chosen, assessed, classifier).join(chosen, "event_id")
-        notes = with_playbook(with_explanation(notes, phrases), playbook)
+        notes = explain(chosen, classifier, input_medians(assessed, classifier), playbook, phrases)
         notes = notes.withColumn("top_features_json", F.to_json("top_features")).select("event_id", *UNEXPLAINED)
-        return Table(output).replace(attach_notes(assessed, materialize(notes)).drop(EXACT_RISK))
+        alerts = attach_notes(assessed, materialize(notes)).drop(EXACT_RISK)
+        return Table(output, layout=ByDay(F.col("event_ts"))).replace(alerts)

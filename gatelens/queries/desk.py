@@ -1,4 +1,8 @@
-"""What the security desk asks of stored alerts, and what it sends back."""
+"""What the security desk asks of stored alerts, and what it sends back.
+
+The views read the data folder's alert archive. Given the location of ``releases``, they read the
+current release instead, with its explanations, and so all switch together when a new one is published.
+"""
 
 from __future__ import annotations
 
@@ -8,50 +12,73 @@ from pyspark.sql import functions as F
 from gatelens.alerts.attribution import feature_importance, with_decoded_factors
 from gatelens.alerts.cold_start import answer_requests
 from gatelens.alerts.explanations import PLAYBOOK_COLUMNS, with_explanation, with_playbook
-from gatelens.desk import entities, overview, queue, verdicts
+from gatelens.desk import cases, entities, overview, queue, verdicts
 from gatelens.models.evaluation import attack_detection, from_model_outputs
+from gatelens.plans.detection import Lookups, Releases
 from gatelens.plans.feedback_store import FeedbackStore
+from gatelens.sources.files import Folder
 from gatelens.sources.inputs import read_input
 from gatelens.sources.scratch import output_folder
 
+# What the case files open unless they are given ids, besides the front of the queue.
+PINNED_EVENTS = ("evt_1000000000", "EVT_1000000100")
+PINNED_ENTITIES = ("svc-token-broker-0000000", "SVC-TOKEN-BROKER-0000000")
+
+
+def _only(rows: DataFrame, **ids: str | None) -> DataFrame:
+    for column, value in ids.items():
+        rows = rows if value is None else rows.filter(F.col(column) == value)
+    return rows
 
-def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "alert_archive")
 
+def _alerts(spark: SparkSession, data_dir: str, releases: str | None, **ids: str | None) -> DataFrame:
+    if releases is None:
+        return _only(read_input(spark, data_dir, "alert_archive"), **ids)
+    return _only(Releases(Folder(spark, releases)).current().alerts.read(), **ids)
 
-def _feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "analyst_feedback")
 
+def _feedback(spark: SparkSession, data_dir: str, **ids: str | None) -> DataFrame:
+    return _only(read_input(spark, data_dir, "analyst_feedback"), **ids)
 
-def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline figures, from alerts, model quality and analyst feedback."""
-    detection = attack_detection(from_model_outputs(read_input(spark, data_dir, "model_outputs")))
-    return overview.headline(_alerts(spark, data_dir), detection, _feedback(spark, data_dir))
 
+def dashboard_summary(spark: SparkSession, data_dir: str, releases: str | None = None) -> DataFrame:
+    """The dashboard's headline figures, from alerts, model quality and analyst feedback.
 
-def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    For a release, the quality is its own, and its name and model kinds follow.
+    """
+    if releases is None:
+        detection = attack_detection(from_model_outputs(read_input(spark, data_dir, "model_outputs")))
+        return overview.headline(_alerts(spark, data_dir, None), detection, _feedback(spark, data_dir))
+    release = Releases(Folder(spark, releases)).current()
+    detection = release.metrics.read().select("binary_attack_detection.*")
+    return overview.headline(release.alerts.read(), detection, _feedback(spark, data_dir)).select("*", *release.facts())
+
+
+def risk_distribution(spark: SparkSession, data_dir: str, releases: str | None = None) -> DataFrame:
     """Scored events per risk level, with each level's share."""
-    return overview.level_shares(_alerts(spark, data_dir))
+    return overview.level_shares(_alerts(spark, data_dir, releases))
 
 
-def top_attack_types(spark: SparkSession, data_dir: str, limit: int = 7) -> DataFrame:
+def top_attack_types(spark: SparkSession, data_dir: str, limit: int = 7, releases: str | None = None) -> DataFrame:
     """The most often predicted attack types."""
-    return overview.frequent_attacks(_alerts(spark, data_dir), limit)
+    return overview.frequent_attacks(_alerts(spark, data_dir, releases), limit)
 
 
-def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_heatmap(spark: SparkSession, data_dir: str, releases: str | None = None) -> DataFrame:
     """Mean risk, alert counts and colour intensity by weekday and hour."""
-    return overview.heatmap(_alerts(spark, data_dir))
+    return overview.heatmap(_alerts(spark, data_dir, releases))
 
 
-def alert_timeline(spark: SparkSession, data_dir: str, granularities: str = "D,H") -> DataFrame:
+def alert_timeline(
+    spark: SparkSession, data_dir: str, granularities: str = "D,H", releases: str | None = None
+) -> DataFrame:
     """Events, alerts and mean risk per day and per hour, empty periods included."""
-    return overview.timeline(_alerts(spark, data_dir), granularities.split(","))
+    return overview.timeline(_alerts(spark, data_dir, releases), granularities.split(","))
 
 
-def alert_queue(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+def alert_queue(spark: SparkSession, data_dir: str, limit: int = 100, releases: str | None = None) -> DataFrame:
     """The front of the analyst's queue, with the queue's total length."""
-    return queue.queue_slice(_alerts(spark, data_dir), limit=limit)
+    return queue.queue_slice(_alerts(spark, data_dir, releases), limit=limit)
 
 
 def alert_queue_filtered(
@@ -64,77 +91,120 @@ def alert_queue_filtered(
     min_risk: float | None = 67.0,
     offset: int = 5,
     limit: int = 50,
+    releases: str | None = None,
 ) -> DataFrame:
     """One slice of the queue under a filter; by default, of the high-risk brute-force alerts."""
     wanted = queue.AlertFilter(only_flagged, risk_level, attack_type, entity_id, min_risk)
-    return queue.queue_slice(_alerts(spark, data_dir), wanted, offset, limit)
+    return queue.queue_slice(_alerts(spark, data_dir, releases), wanted, offset, limit)
 
 
-def alert_queue_pages(spark: SparkSession, data_dir: str, page_size: int = queue.PAGE_SIZE) -> DataFrame:
+def alert_queue_pages(
+    spark: SparkSession, data_dir: str, page_size: int = queue.PAGE_SIZE, releases: str | None = None
+) -> DataFrame:
     """The entire queue numbered into pages, so that any page can be served directly."""
-    paged = queue.with_pages(_alerts(spark, data_dir), page_size)
+    paged = queue.with_pages(_alerts(spark, data_dir, releases), page_size)
     return paged.select("event_id", "risk_level", "risk_score", "position", "page", "level_position", "level_page")
 
 
-def alert_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full detail of every alert that analysts have referred to, and which ids are unknown."""
-    return queue.details(_alerts(spark, data_dir), _feedback(spark, data_dir))
+def alert_detail(
+    spark: SparkSession, data_dir: str, event_id: str | None = None, releases: str | None = None
+) -> DataFrame:
+    """The full detail of one alert, or of all that analysts have referred to, and which ids are unknown."""
+    named = spark.range(1).select(F.lit(event_id).alias("event_id"))
+    wanted = _feedback(spark, data_dir) if event_id is None else named
+    return queue.details(_alerts(spark, data_dir, releases, event_id=event_id), wanted)
+
+
+def alert_case_file(
+    spark: SparkSession, data_dir: str, event_ids: list[str] | None = None, releases: str | None = None
+) -> DataFrame:
+    """Open alerts by id with all that triage needs: detail, factors, explanation, playbook and verdicts."""
+    alerts, lookups = _alerts(spark, data_dir, releases), Lookups.read(spark, data_dir)
+    if event_ids is None:
+        event_ids = [*PINNED_EVENTS, *[row[0] for row in queue.queue_slice(alerts).select("event_id").collect()]]
+    return cases.alert_cases(alerts, event_ids, _feedback(spark, data_dir), lookups.playbook, lookups.phrases)
 
 
-def threat_map_points(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
+def entity_case_file(
+    spark: SparkSession, data_dir: str, entity_ids: list[str] | None = None, releases: str | None = None
+) -> DataFrame:
+    """Open entities by id with their whole page: profile, risk totals, devices, recent history and risk series."""
+    alerts = _alerts(spark, data_dir, releases)
+    if entity_ids is None:
+        most_urgent = queue.queue_slice(alerts, limit=1).select("entity_id")
+        entity_ids = [*PINNED_ENTITIES, *[row[0] for row in most_urgent.collect()]]
+    return cases.entity_cases(alerts, entity_ids, read_input(spark, data_dir, "entity_profiles"))
+
+
+def threat_map_points(spark: SparkSession, data_dir: str, limit: int = 500, releases: str | None = None) -> DataFrame:
     """The riskiest alerts for the threat map, overall and for each level."""
-    return queue.map_points(_alerts(spark, data_dir), limit)
+    return queue.map_points(_alerts(spark, data_dir, releases), limit)
 
 
-def radar_contacts(spark: SparkSession, data_dir: str, limit: int = 26) -> DataFrame:
+def radar_contacts(spark: SparkSession, data_dir: str, limit: int = 26, releases: str | None = None) -> DataFrame:
     """The most urgent alerts on the threat radar, each entity at a stable bearing."""
-    return queue.radar(_alerts(spark, data_dir), limit)
+    return queue.radar(_alerts(spark, data_dir, releases), limit)
 
 
-def explanation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def explanation_texts(spark: SparkSession, data_dir: str, releases: str | None = None) -> DataFrame:
     """The explanation sentence and playbook entry of every alert that has stored attributions."""
-    stored = _alerts(spark, data_dir).filter(F.col("top_features_json") != "[]")
+    stored = _alerts(spark, data_dir, releases).filter(F.col("top_features_json") != "[]").drop(*queue.ADVICE_COLUMNS)
     explained = with_decoded_factors(stored).filter(F.size("top_features") > 0)
     worded = with_explanation(explained, read_input(spark, data_dir, "feature_phrases"))
     advised = with_playbook(worded, read_input(spark, data_dir, "attack_playbook"))
     return advised.select("event_id", "explanation", *PLAYBOOK_COLUMNS)
 
 
-def global_feature_importance(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+def global_feature_importance(
+    spark: SparkSession, data_dir: str, limit: int = 15, releases: str | None = None
+) -> DataFrame:
     """The features that drove alerts most, from the stored attributions."""
-    return feature_importance(_alerts(spark, data_dir), limit)
+    return feature_importance(_alerts(spark, data_dir, releases), limit)
 
 
-def entity_risk_ranking(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
+def entity_risk_ranking(spark: SparkSession, data_dir: str, limit: int = 200, releases: str | None = None) -> DataFrame:
     """The entities with the highest peak risk."""
-    return entities.riskiest_entities(_alerts(spark, data_dir), limit=limit)
+    return entities.riskiest_entities(_alerts(spark, data_dir, releases), limit=limit)
 
 
 def entity_search(
-    spark: SparkSession, data_dir: str, search: str = "Relay|^SVC-.*broker", limit: int = 200
+    spark: SparkSession,
+    data_dir: str,
+    search: str = "Relay|^SVC-.*broker",
+    limit: int = 200,
+    releases: str | None = None,
 ) -> DataFrame:
     """The riskiest entities whose id matches a regular expression, whatever the case."""
-    return entities.riskiest_entities(_alerts(spark, data_dir), search, limit).drop("peak_level")
+    return entities.riskiest_entities(_alerts(spark, data_dir, releases), search, limit).drop("peak_level")
 
 
-def entity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entity's overview card, from its registered profile and its risk totals."""
-    return entities.overview_cards(_alerts(spark, data_dir), read_input(spark, data_dir, "entity_profiles"))
+def entity_overview(
+    spark: SparkSession, data_dir: str, entity_id: str | None = None, releases: str | None = None
+) -> DataFrame:
+    """One or every entity's overview card, from its registered profile and its risk totals."""
+    profiles = _only(read_input(spark, data_dir, "entity_profiles"), entity_id=entity_id)
+    return entities.overview_cards(_alerts(spark, data_dir, releases, entity_id=entity_id), profiles)
 
 
-def entity_recent_history(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
-    """The latest scored events of every entity."""
-    return entities.recent_history(_alerts(spark, data_dir), limit)
+def entity_recent_history(
+    spark: SparkSession, data_dir: str, limit: int = 200, entity_id: str | None = None, releases: str | None = None
+) -> DataFrame:
+    """The latest scored events of one or every entity."""
+    return entities.recent_history(_alerts(spark, data_dir, releases, entity_id=entity_id), limit)
 
 
-def entity_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of device and operating system that each entity has used, in order of first use."""
-    return entities.devices_seen(_alerts(spark, data_dir))
+def entity_devices(
+    spark: SparkSession, data_dir: str, entity_id: str | None = None, releases: str | None = None
+) -> DataFrame:
+    """The pairs of device and operating system that one or each entity has used, in order of first use."""
+    return entities.devices_seen(_alerts(spark, data_dir, releases, entity_id=entity_id))
 
 
-def entity_risk_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entity's full series of risk and anomaly scores, in time order."""
-    return entities.risk_series(_alerts(spark, data_dir))
+def entity_risk_timeline(
+    spark: SparkSession, data_dir: str, entity_id: str | None = None, releases: str | None = None
+) -> DataFrame:
+    """One or every entity's full series of risk and anomaly scores, in time order."""
+    return entities.risk_series(_alerts(spark, data_dir, releases, entity_id=entity_id))
 
 
 def record_feedback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -145,21 +215,21 @@ def record_feedback(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.feedback.read()
 
 
-def feedback_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert's verdicts, newest first."""
-    return verdicts.history(_feedback(spark, data_dir))
+def feedback_history(spark: SparkSession, data_dir: str, event_id: str | None = None) -> DataFrame:
+    """One or each alert's verdicts, newest first."""
+    return verdicts.history(_feedback(spark, data_dir, event_id=event_id))
 
 
-def alerts_with_latest_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_with_latest_verdict(spark: SparkSession, data_dir: str, releases: str | None = None) -> DataFrame:
     """Every flagged alert with its current verdict, or as still unreviewed."""
-    judged = verdicts.with_latest_verdict(_alerts(spark, data_dir), _feedback(spark, data_dir))
+    judged = verdicts.with_latest_verdict(_alerts(spark, data_dir, releases), _feedback(spark, data_dir))
     alert = ["event_id", "entity_id", "risk_score", "risk_level", "predicted_attack_type"]
     return judged.select(*alert, "n_verdicts", "verdict", "analyst", "created_at", "disputed")
 
 
-def verdict_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def verdict_precision(spark: SparkSession, data_dir: str, releases: str | None = None) -> DataFrame:
     """Which attack types and levels raise false alarms, according to the analysts."""
-    return verdicts.precision_by_type(_alerts(spark, data_dir), _feedback(spark, data_dir))
+    return verdicts.precision_by_type(_alerts(spark, data_dir, releases), _feedback(spark, data_dir))
 
 
 def score_adhoc_requests(spark: SparkSession, data_dir: str) -> DataFrame:

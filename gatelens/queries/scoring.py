@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatelens.alerts.attribution import factor_rows, risk_factors
 from gatelens.alerts.explanations import PLAYBOOK_COLUMNS, with_triage_advice
@@ -12,7 +11,7 @@ from gatelens.models import ensemble, evaluation
 from gatelens.operators.quantiles import sketch_quantiles
 from gatelens.queries.shared import in_last_week
 from gatelens.sources.inputs import read_input
-from gatelens.sources.scratch import materialize, output_folder
+from gatelens.sources.scratch import materialize, output_folder, scratch_scope
 from gatelens.sources.tables import Table
 
 _RANK_ROW = ("event_id", *ensemble.RANKS, "anomaly_score")
@@ -40,7 +39,8 @@ def frozen_anomaly_rank(spark: SparkSession, data_dir: str, output: str | None =
     """Save the score distribution before the last seven days, and rank those days' scores against it."""
     outputs = read_input(spark, data_dir, "model_outputs")
     is_new = in_last_week(outputs)
-    scale = Table(output_folder(spark, output)).replace(ensemble.score_scale(outputs.filter(~is_new)))
+    with scratch_scope():
+        scale = Table(output_folder(spark, output)).replace(ensemble.score_scale(outputs.filter(~is_new)))
     return ensemble.frozen_anomaly_scores(outputs.filter(is_new), scale)
 
 
@@ -111,12 +111,4 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the classifier's full report as one JSON document, and return its headline figures."""
     stored = Table(output_folder(spark, output), "json").replace(evaluation.metrics_document(_outputs(spark, data_dir)))
-    detection = F.col("binary_attack_detection")
-    return stored.select(
-        "n_test",
-        "overall_accuracy",
-        "macro_f1",
-        "roc_auc_macro_ovr",
-        *[detection[measure].alias(f"attack_{measure}") for measure in ("precision", "recall", "f1")],
-        detection["false_positive_rate"].alias("false_positive_rate"),
-    )
+    return stored.select(*evaluation.headline_figures())

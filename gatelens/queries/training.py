@@ -9,18 +9,18 @@ from gatelens.alerts.attribution import classifier_factors, factor_rows, riskies
 from gatelens.alerts.explanations import PLAYBOOK_COLUMNS
 from gatelens.functions.labels import true_class
 from gatelens.models.autoencoders import EMBEDDING_COLUMNS
-from gatelens.models.baseline import BaselineSpec
+from gatelens.models.baseline import ENSEMBLE, BaselineKind, BaselineSpec
 from gatelens.models.boosting import ITERATIONS
-from gatelens.models.classifier import BOOSTED_TREES, ClassifierSpec
+from gatelens.models.classifier import BOOSTED_TREES, RANDOM_FOREST, ClassifierKind, ClassifierSpec
 from gatelens.models.forest import TREES
 from gatelens.models.training_data import TEST, TRAIN, class_balance, with_split
 from gatelens.plans import stages
 from gatelens.plans.detection import DetectionRun, Lookups, Releases
-from gatelens.plans.serving import SavedModels
+from gatelens.plans.serving import SavedModels, backtest
 from gatelens.queries.shared import SCORE_COLUMNS, in_last_week, labelled_features
 from gatelens.sources.files import Folder
 from gatelens.sources.inputs import read_input
-from gatelens.sources.scratch import materialize, output_folder
+from gatelens.sources.scratch import materialize, output_folder, scratch_scope
 from gatelens.sources.tables import Table
 
 
@@ -31,7 +31,8 @@ def _embedding() -> Column:
 def _baseline_scores(
     spark: SparkSession, data_dir: str, folder: Folder, spec: BaselineSpec = BaselineSpec()
 ) -> DataFrame:
-    return stages.train_baseline(labelled_features(spark, data_dir), folder / "scored", folder / "baseline", spec)
+    with scratch_scope():
+        return stages.train_baseline(labelled_features(spark, data_dir), folder / "scored", folder / "baseline", spec)
 
 
 def _autoencoder_scores(spark: SparkSession, data_dir: str, output: str | None, kind: str) -> DataFrame:
@@ -99,6 +100,7 @@ def boosted_attack_classifier(
     return _predictions(spark, data_dir, output, ClassifierSpec(BOOSTED_TREES, trees))
 
 
+@scratch_scope()
 def shapley_attributions(
     spark: SparkSession, data_dir: str, output: str | None = None, trees: int = ITERATIONS
 ) -> DataFrame:
@@ -109,7 +111,7 @@ def shapley_attributions(
     classifier = stages.fit_classifier(examples, folder / "classifier", ClassifierSpec(BOOSTED_TREES, trees))
     chosen = materialize(riskiest(stages.assess(scored, classifier)))
     alert = ["entity_id", "predicted_attack_type", "risk_score", "risk_level"]
-    explained = classifier_factors(chosen, scored, classifier).join(chosen, "event_id")
+    explained = classifier_factors(chosen, {}, classifier).join(chosen, "event_id")
     value = F.map_from_arrays(F.lit(list(classifier.inputs)), "contributions")[F.col("feature")]
     return Table(folder / "attributions").replace(
         factor_rows(explained, "contributions", *alert).select(
@@ -118,6 +120,7 @@ def shapley_attributions(
     )
 
 
+@scratch_scope()
 def score_and_explain_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, trees: int = TREES
 ) -> DataFrame:
@@ -142,11 +145,18 @@ def score_and_explain_alerts(
     )
 
 
-def detect_threats_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def detect_threats_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    baseline_kind: BaselineKind = ENSEMBLE,
+    classifier_kind: ClassifierKind = RANDOM_FOREST,
+) -> DataFrame:
     """Go from the raw log and dropped lines to the ranked queue. Given the same ``output``, it resumes."""
     run = DetectionRun(output_folder(spark, output))
     events, lines = read_input(spark, data_dir, "access_events"), read_input(spark, data_dir, "event_lines")
-    run.execute(events, Lookups.read(spark, data_dir), lines)
+    models = BaselineSpec.of_kind(baseline_kind), ClassifierSpec(classifier_kind)
+    run.execute(events, Lookups.read(spark, data_dir), lines, *models)
     return run.queue().select(
         "event_id",
         "entity_id",
@@ -161,17 +171,52 @@ def detect_threats_end_to_end(spark: SparkSession, data_dir: str, output: str |
 
 
 def retrain_and_publish(
-    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = TREES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    baseline_kind: BaselineKind = ENSEMBLE,
+    classifier_kind: ClassifierKind = RANDOM_FOREST,
+    trees: int | None = None,
 ) -> DataFrame:
     """Retrain both models, rescore the log and publish all together. Returns what the dashboard then sees."""
     events, lookups = read_input(spark, data_dir, "access_events"), Lookups.read(spark, data_dir)
-    release = Releases(output_folder(spark, output)).retrain(events, lookups, classifier=ClassifierSpec(trees=trees))
+    models = BaselineSpec.of_kind(baseline_kind), ClassifierSpec(classifier_kind, trees)
+    release = Releases(output_folder(spark, output)).retrain(events, lookups, *models)
     quality = release.metrics.read().select("overall_accuracy", "macro_f1").first().asDict()
-    facts = {"release": release.location.name, **release.model_kinds(), **quality}
     shown = ["event_id", "entity_id", "event_ts", "label", *SCORE_COLUMNS, "explanation", "recommended_response"]
-    return release.alerts.read().select(*shown, *[F.lit(value).alias(name) for name, value in facts.items()])
+    figures = [F.lit(value).alias(name) for name, value in quality.items()]
+    return release.alerts.read().select(*shown, *release.facts(), *figures)
+
+
+def release_analytics_report(
+    spark: SparkSession, data_dir: str, releases: str | None = None, trees: int | None = None
+) -> DataFrame:
+    """The analytics page of the current release: split sizes, headline metrics, class report and confusion matrix.
+
+    Given the location of ``releases``, this only reads. Without one, a first release is made of the log.
+    """
+    location = output_folder(spark, releases)
+    if releases is None:
+        retrain_and_publish(spark, data_dir, location.path, trees=trees)
+    return Releases(location).current().report()
+
+
+@scratch_scope()
+def backtest_model_choices(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    candidates: str = "recurrent+boosted,ensemble+forest",
+    days: int = 15,
+    trees: int | None = None,
+) -> DataFrame:
+    """Compare pairs of baseline and classifier on the last days, which none has seen, to choose which to publish."""
+    pairs = [candidate.split("+") for candidate in candidates.split(",")]
+    specs = [(baseline, ClassifierSpec(classifier, trees)) for baseline, classifier in pairs]
+    return backtest(labelled_features(spark, data_dir), specs, days, output_folder(spark, output))
 
 
+@scratch_scope()
 def score_with_saved_models(
     spark: SparkSession, data_dir: str, output: str | None = None, trees: int = TREES
 ) -> DataFrame:

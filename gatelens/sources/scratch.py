@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from gatelens.sources.files import Folder, OwnFolder
@@ -103,11 +102,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def checkpoint_later(spark: SparkSession, blocks: RDD) -> None:
-    """Have ``blocks`` written to shared storage, and their lineage cut, after the next job over them."""
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    blocks.checkpoint()

@@ -2,40 +2,54 @@
 
 Every write goes to a new numbered subfolder, and counts only once that holds a ``_COMMITTED``
 marker. So a reader never sees half a write, a job that stopped can simply run again, and nothing
-at an output location is ever overwritten or deleted::
+that was committed is ever overwritten or deleted::
 
     alerts/000001-full/
     alerts/000002-part-batch-0/
+    alerts/_index/
 
-A ``full`` commit stands for the whole content and a ``part`` adds to it. The optional tag at the
-end names the unit of work, such as a micro-batch; writing under a tag a second time does nothing.
-A location takes one writer at a time.
+A ``full`` commit stands for the whole content, and a ``part`` adds to the commit that it follows.
+The optional tag at the end names the unit of work, such as a micro-batch; writing under a tag a
+second time does nothing. The index finds commits by number and by tag, so the location is never
+listed, however many commits it has. A location takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatelens.sources.files import Folder
+from gatelens.operators.top import newest
+from gatelens.sources.files import Folder, OwnFolder
+from gatelens.sources.layouts import MAX_BUCKETS, Layout
 
 _MARKER = "_COMMITTED"
-_SCHEMA = "_schema.json"
-_NAME = re.compile(r"(\d+)-(full|part)(?:-([\w.-]+))?")
+_DESCRIPTION = "_table.json"
+_TAG = re.compile(r"\w[\w.-]*")
+
+# Session setting: a commit of a table with a layout is divided into parts of about this size.
+PART_BYTES_SETTING = "spark.gatelens.tablePartBytes"
+DEFAULT_PART_BYTES = 64 << 20
 
 # JSON keeps nulls and microseconds, so that rows read back unchanged.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+REVISION = "revision"
+
 
 class _Commit(NamedTuple):
     number: int
     full: bool
-    tag: str | None
+    # The number of the commit that this one adds to, or 0.
+    follows: int
     folder: Folder
 
 
@@ -44,86 +58,184 @@ class Versions:
 
     def __init__(self, location: Folder):
         self.location = location
-
-    def _commits(self, pattern: str = f"*/{_MARKER}") -> list[_Commit]:
-        """The finished commits, or the subfolders that another pattern finds, oldest first."""
-        matches = filter(None, (_NAME.fullmatch(path.split("/")[0]) for path in self.location.names(pattern)))
-        found = [_Commit(int(match[1]), match[2] == "full", match[3], self.location / match[0]) for match in matches]
-        return sorted(found, key=lambda commit: commit.number)
+        self._index = location / "_index"
+        self._finished: dict[int, _Commit] = {}
+        self._n_attempts = 0
+
+    def next_number(self) -> int:
+        """The number that the next commit will get. Attempts are numbered without gaps, so a search finds it."""
+        step = 1
+        while self._index.has(str(self._n_attempts + step)):
+            self._n_attempts, step = self._n_attempts + step, 2 * step
+        while step := step // 2:
+            self._n_attempts += step * self._index.has(str(self._n_attempts + step))
+        return self._n_attempts + 1
+
+    def _commit(self, number: int) -> _Commit | None:
+        """The attempt of this number, if it has finished."""
+        if number not in self._finished:
+            try:
+                entry = self._index.read_json(str(number))
+            except json.JSONDecodeError:
+                return None
+            folder = self.location / entry["name"]
+            if folder.has(_MARKER):
+                self._finished[number] = _Commit(number, entry["full"], entry["follows"], folder)
+        return self._finished.get(number)
+
+    def _newest(self) -> _Commit | None:
+        return next(filter(None, map(self._commit, range(self.next_number() - 1, 0, -1))), None)
+
+    def _tagged(self, tag: str) -> list[_Commit]:
+        return list(filter(None, map(self._commit, map(int, self._attempts_at(tag).names()))))
+
+    def _attempts_at(self, tag: str) -> Folder:
+        if not _TAG.fullmatch(tag):
+            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-', not {tag!r}")
+        return self._index / f"tag-{tag}"
 
     def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((place for place, commit in enumerate(commits) if commit.full), default=0) :]
+        chain = list(filter(None, [self._newest()]))
+        while chain and chain[-1].follows:
+            chain.append(self._commit(chain[-1].follows))
+        return chain[::-1]
 
     def live(self) -> list[Folder]:
-        """The last full commit and the parts after it, oldest first."""
+        """The commits that make up the current content, oldest first."""
         return [commit.folder for commit in self._live()]
 
     def exists(self) -> bool:
         """Whether any commit has finished."""
-        return bool(self._commits())
+        return bool(self._finished or self._newest())
 
     def has(self, tag: str) -> bool:
         """Whether a commit with this tag has finished."""
-        return any(commit.tag == tag for commit in self._commits())
+        return bool(self._tagged(tag))
 
     def latest(self) -> Folder:
         """The newest finished commit."""
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"nothing has been committed at {self.location.path}")
-        return commits[-1].folder
+        if commit := self._newest():
+            return commit.folder
+        raise FileNotFoundError(f"nothing has been committed at {self.location.path}")
 
     @contextmanager
-    def commit(self, *, full: bool = True, tag: str | None = None) -> Iterator[Folder]:
-        """Yield a new folder to fill. Readers see it once the block has ended without an error."""
-        number = max((attempt.number for attempt in self._commits("*")), default=0) + 1
+    def commit(self, *, full: bool = True, tag: str | None = None, follows: int | None = None) -> Iterator[Folder]:
+        """Yield a new folder to fill. Readers see it once the block has ended without an error.
+
+        A part that ``follows`` an older commit than the newest stands in for all those after that one.
+        """
+        attempts = self._attempts_at(tag) if tag else None
+        if follows is None:
+            follows = self._newest().number if not full and self.exists() else 0
+        number = self.next_number()
         name = f"{number:06d}-{'full' if full else 'part'}" + (f"-{tag}" if tag else "")
-        if not _NAME.fullmatch(name):
-            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-', not {tag!r}")
+        self._index.write_json(str(number), {"name": name, "full": full, "follows": follows})
+        if attempts:
+            attempts.write_bytes(str(number), b"")
         folder = self.location / name
         yield folder
         folder.write_bytes(_MARKER, b"")
+        self._finished[number] = _Commit(number, full, follows, folder)
 
 
 class Table(Versions):
-    """Rows in Parquet or JSON lines files."""
+    """Rows in Parquet or JSON lines files.
+
+    With a ``layout``, large commits are divided into folders, and a reader that names the rows it is
+    concerned with skips the others. Once more than ``compact_after`` Parquet commits in a row are not
+    dwarfed by the first of them, they are merged into one. So few are live at any time, and a row is
+    rewritten a logarithmic number of times. JSON is for other tools to follow, and is never rewritten.
+    """
 
-    def __init__(self, location: Folder, file_format: str = "parquet"):
+    def __init__(
+        self, location: Folder, file_format: str = "parquet", layout: Layout | None = None, compact_after: int = 16
+    ):
         super().__init__(location)
-        self._format = file_format
+        self._format, self._layout, self._compact_after = file_format, layout, compact_after
         self._options = JSON_OPTIONS if file_format == "json" else {}
+        self._describe = cache(lambda commit: commit.folder.read_json(_DESCRIPTION))
+
+    def replace(
+        self, rows: DataFrame, tag: str | None = None, annotate: Callable[[DataFrame, Folder], None] | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the table's content, and return a scan of the table.
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows`` the table's content, and return a scan of the table."""
-        self._write(rows, True, tag)
+        ``annotate`` gets the written rows and their folder, to add files that are part of the same commit.
+        """
+        self._write(rows, tag, annotate, full=True)
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, False, tag)
+        self._write(rows, tag, full=False)
+        if self._format == "parquet":
+            self._compact()
 
-    def read(self) -> DataFrame:
-        """The table's content."""
-        return self._scan(self.live())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table's content, or at least the rows that share their day or key with a row of ``near``."""
+        return self._scan(self._live(), near)
 
     def read_commit(self, tag: str) -> DataFrame:
         """The rows that were written under ``tag``."""
-        return self._scan([commit.folder for commit in self._commits() if commit.tag == tag])
+        return self._scan(self._tagged(tag))
 
-    def _write(self, rows: DataFrame, full: bool, tag: str | None) -> None:
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _compact(self) -> None:
+        live = self._live()
+        for first in range(len(live) - self._compact_after):
+            oldest, *later = (self._describe(commit)["bytes"] for commit in live[first:])
+            if oldest <= 2 * sum(later):
+                self._write(self._fold(self._scan(live[first:])), full=first == 0, follows=live[first].follows)
+                return
+
+    def _write(self, rows: DataFrame, tag: str | None = None, annotate: Callable | None = None, **kind) -> None:
         if tag is not None and self.has(tag):
             return
-        with self.commit(full=full, tag=tag) as folder:
-            rows.write.format(self._format).options(**self._options).save(folder.path)
-            folder.write_json(_SCHEMA, rows.schema.jsonValue())
-
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        if not folders:
+        with self.commit(tag=tag, **kind) as folder:
+            description = {"schema": rows.schema.jsonValue()} | self._store(rows, folder)
+            folder.write_json(_DESCRIPTION, description)
+            if annotate:
+                annotate(self._load(self._paths(folder, description), rows.schema), folder)
+
+    def _store(self, rows: DataFrame, folder: Folder) -> dict:
+        """Write the files of a commit. Only the written size tells whether it is worth dividing."""
+        whole = folder if self._layout is None else OwnFolder(folder.spark, (folder / "whole").path)
+        rows.write.format(self._format).options(**self._options).mode("append").save(whole.path)
+        size = whole.size()
+        full_parts = size // int(folder.spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+        if self._layout is None or not full_parts:
+            return {"bytes": size}
+        n_parts = min(1 << full_parts.bit_length(), MAX_BUCKETS)
+        divided = self._load([whole.path], rows.schema).withColumn("part", self._layout.part(n_parts))
+        writer = divided.hint("rebalance", "part").write.format(self._format).options(**self._options)
+        writer.partitionBy("part").mode("append").save(folder.path)
+        whole.remove()
+        parts = [int(name.removeprefix("part=")) for name in folder.names("part=*")]
+        return {"bytes": size, "n_parts": n_parts, "parts": parts}
+
+    @staticmethod
+    def _paths(folder: Folder, description: dict, only: set[int] | None = None) -> list[str]:
+        if only is None:
+            return [folder.path]
+        return [(folder / f"part={part}").path for part in description["parts"] if part in only]
+
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        reader = self.location.spark.read.format(self._format).options(recursiveFileLookup=True, **self._options)
+        return reader.schema(schema).load(paths)
+
+    def _scan(self, commits: Sequence[_Commit], near: DataFrame | None = None) -> DataFrame:
+        if not commits:
             raise FileNotFoundError(f"nothing has been committed at {self.location.path}")
-        schema = StructType.fromJson(folders[-1].read_json(_SCHEMA))
-        reader = self.location.spark.read.format(self._format).options(**self._options).schema(schema)
-        return reader.load([folder.path for folder in folders])
+        touched = cache(lambda: near.select(self._layout.part()).distinct().collect())
+        paths = []
+        for commit in commits:
+            description, only = self._describe(commit), None
+            if near is not None and "parts" in description:
+                only = {self._layout.coarsen(part, description["n_parts"]) for (part,) in touched()}
+            paths += self._paths(commit.folder, description, only)
+        return self._load(paths, StructType.fromJson(description["schema"]))
 
 
 class MergedTable(Table):
@@ -131,10 +243,7 @@ class MergedTable(Table):
 
     Changes are appended, and ``fold`` reduces all stored rows of a key to those that count, for
     example to the newest. It must give the same result however the rows are grouped into calls.
-
-    After every ``compact_after`` upserts, the folded content is written as one full commit if the
-    changes have reached half the size of the rest. So rewriting costs in proportion to the changes,
-    however large the table is.
+    Commits are folded whenever they are merged.
     """
 
     def __init__(
@@ -142,41 +251,62 @@ class MergedTable(Table):
         location: Folder,
         key: Sequence[str],
         fold: Callable[[DataFrame], DataFrame],
+        layout: Layout | None = None,
         compact_after: int = 16,
     ):
-        super().__init__(location)
+        super().__init__(location, layout=layout, compact_after=compact_after)
         self._key = list(key)
         self._fold = fold
-        self._compact_after = compact_after
 
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
         """Merge ``changes`` into the table."""
         self.append(changes, tag)
-        settled, *parts = self.live()
-        is_due = parts and len(parts) % self._compact_after == 0
-        if is_due and 2 * sum(part.size() for part in parts) >= settled.size():
-            self.replace(self._fold(self.read_unfolded()))
 
-    def read_unfolded(self) -> DataFrame:
+    def read_unfolded(self, near: DataFrame | None = None) -> DataFrame:
         """The content together with superseded rows. This is a plain scan, without a shuffle."""
-        return super().read()
+        return super().read(near)
 
-    def read(self) -> DataFrame:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
         """The folded content. Rows of the last full commit are folded only if their key has changed."""
         commits = self._live()
-        folders = [commit.folder for commit in commits]
         if not any(commit.full for commit in commits):
-            return self._fold(self._scan(folders))
-        settled = self._scan(folders[:1])
-        if len(folders) == 1:
+            return self._fold(self._scan(commits, near))
+        settled = self._scan(commits[:1], near)
+        if len(commits) == 1:
             return settled
-        changes = self._scan(folders[1:])
+        changes = self._scan(commits[1:], near)
         changed_keys = changes.select(*self._key).distinct()
         touched = settled.join(changed_keys, self._key, "left_semi")
         untouched = settled.join(changed_keys, self._key, "left_anti")
         return untouched.unionByName(self._fold(touched.unionByName(changes))).select(*settled.columns)
 
 
+class RevisedTable(Table):
+    """A log with one row per ``key``, a few of which are corrected or added later. The first versions stay."""
+
+    def __init__(self, location: Folder, key: str, layout: Layout | None = None):
+        super().__init__(location, layout=layout)
+        self._key = key
+        latest = partial(newest, key=[key], version=[REVISION])
+        self.revisions = MergedTable(location / "revisions", [key], latest, layout)
+
+    def revise(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Upsert ``rows``."""
+        self.revisions.upsert(rows.withColumn(REVISION, F.lit(self.revisions.next_number())), tag)
+
+    def read_unrevised(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they were appended."""
+        return super().read(near)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The newest version of every row."""
+        first = self.read_unrevised(near)
+        if not self.revisions.exists():
+            return first
+        revised = self.revisions.read(near).select(*first.columns)
+        return first.join(revised, self._key, "left_anti").select(*first.columns).union(revised)
+
+
 def read_rows(location: Folder, schema: StructType | None = None) -> DataFrame:
     """Scan a :class:`Table`, or else plain Parquet files with the given ``schema``."""
     table = Table(location)

@@ -5,15 +5,17 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gatelens.alerts.attribution import LOWERS, RAISES
 from gatelens.alerts.explanations import UNEXPLAINED
 from gatelens.domain import CLASSES, FEATURES
+from gatelens.models.baseline import BaselineSpec
 from gatelens.models.classifier import BOOSTED_TREES, Classifier, ClassifierSpec
 from gatelens.models.training_data import INPUTS
 from gatelens.plans import stages
 from gatelens.plans.detection import DetectionRun, Lookups, Releases
-from gatelens.queries import ingest_sql, training
+from gatelens.queries import desk, ingest_sql, training
 from gatelens.sources.files import Folder
 from gatelens.sources.inputs import read_input
 from tests.support import keyed, rows_of, run_sql, separation
@@ -128,7 +130,7 @@ def small_inputs(spark, data_root):
     return read_input(spark, small, "access_events"), Lookups.read(spark, small)
 
 
-def test_a_stopped_run_resumes_after_its_finished_stages(small_inputs, folder, monkeypatch):
+def test_a_stopped_run_reuses_the_stages_whose_inputs_are_unchanged(small_inputs, folder, monkeypatch):
     stopped, spec = DetectionRun(folder), ClassifierSpec(BOOSTED_TREES, trees=4, depth=3)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stage failed"):
         patch.setattr(stages, "train_classifier", fail)
@@ -136,16 +138,28 @@ def test_a_stopped_run_resumes_after_its_finished_stages(small_inputs, folder, m
     assert stopped.scored.exists() and not stopped.alerts.exists()
 
     # What a crash in the middle of a write leaves behind, made up for the test.
-    (stopped.alerts.location / "000001-full").write_bytes("part-0.parquet", b"half a file")
+    with pytest.raises(RuntimeError), stopped.alerts.commit() as unfinished:
+        fail(unfinished.write_bytes("part-0.parquet", b"half a file"))
     for finished in ("build_features", "train_baseline"):
         monkeypatch.setattr(stages, finished, fail)
     resumed = DetectionRun(folder).execute(*small_inputs, classifier=spec)
 
     assert resumed.count() == small_inputs[0].distinct().count()
     assert resumed.filter("explanation <> ''").count() == 600
+    assert stopped.scored.latest().has(f"_{stages.SEPARATION_REPORT}")
 
+    DetectionRun(folder).execute(*small_inputs, classifier=QUICK)
+    assert stopped.model_kinds()["classifier_kind"] == "forest", "a new setting recomputes its own stage and later ones"
 
-def test_a_failed_retraining_leaves_the_published_release_in_place(small_inputs, folder, monkeypatch):
+    events, lookups = small_inputs
+    relabelled = events.withColumn("label", F.lit("normal"))
+    with pytest.raises(RuntimeError, match="stage failed"):
+        DetectionRun(folder).execute(relabelled, lookups, classifier=QUICK)
+    monkeypatch.undo()
+    assert DetectionRun(folder).execute(relabelled, lookups, classifier=spec).filter("label <> 'normal'").isEmpty()
+
+
+def test_the_desk_switches_only_to_a_complete_release(spark, data_dir, small_inputs, folder, monkeypatch):
     releases = Releases(folder)
     published = releases.retrain(*small_inputs, classifier=QUICK)
     monkeypatch.setattr(stages, "train_baseline", fail)
@@ -153,6 +167,22 @@ def test_a_failed_retraining_leaves_the_published_release_in_place(small_inputs,
         releases.retrain(*small_inputs, classifier=QUICK)
 
     current = releases.current()
-    assert len(list(Path(folder.path).iterdir())) == 2 and current.location.path == published.location.path
-    assert current.model_kinds()["classifier_kind"] == current.metrics.read().first().model_kind == "random_forest"
+    assert len(list(Path(folder.path).glob("*-full"))) == 2 and current.location.path == published.location.path
+    assert current.model_kinds()["classifier_kind"] == current.metrics.read().first().model_kind == "forest"
     assert current.alerts.read().count() == current.features.read().count()
+
+    monkeypatch.undo()
+    events, lookups = small_inputs
+    renamed = events.withColumn("event_id", F.concat(F.lit("new-"), "event_id"))
+    releases.retrain(renamed, lookups, BaselineSpec.of_kind("linear"), ClassifierSpec(BOOSTED_TREES, trees=4, depth=3))
+
+    def view(query, **options):
+        return query(spark, data_dir, releases=folder.path, **options).first()
+
+    front, summary, report = map(view, (desk.alert_queue, desk.dashboard_summary, training.release_analytics_report))
+    detail = view(desk.alert_detail, event_id=front.event_id)
+    case = view(desk.alert_case_file, event_ids=[front.event_id])
+    assert front.event_id.startswith("new-") and front.explanation == detail.explanation == case.explanation != ""
+    assert view(desk.entity_case_file, entity_ids=[front.entity_id]).event_id.startswith("new-")
+    assert summary[-3:] == report[:3] == ("000003-full", "linear", "boosted")
+    assert summary.detection_rate == report.attack_recall

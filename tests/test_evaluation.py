@@ -74,7 +74,7 @@ def test_a_scale_of_fixed_size_ranks_nearly_like_the_exact_one(spark, data_root)
     compact = ensemble.score_scale(outputs, points=200)
     exact = keyed(ensemble.frozen_anomaly_scores(outputs, ensemble.score_scale(outputs)))
 
-    assert compact.count() == 400
+    assert compact.count() == 2 and all(len(row["values"]) <= 200 for row in compact.collect())
     assert keyed(ensemble.frozen_anomaly_scores(outputs, compact)) == {
         event_id: pytest.approx(row, abs=1 / 200) for event_id, row in exact.items()
     }

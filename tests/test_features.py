@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from gatelens.domain import FEATURES
 from gatelens.features.behaviour import DECIMALS, with_features
 from gatelens.features.log import timelines, with_sensitivity
-from gatelens.features.memory import features_after, remember
+from gatelens.features.memory import features_after, recall, remember
 from gatelens.features.scaling import Scaler, describe_features
 from gatelens.features.sequences import with_zscore_error
+from gatelens.plans import feature_store
 from gatelens.plans.feature_store import FeatureStore
+from gatelens.queries.features import incremental_feature_update
 from gatelens.sources.schemas import ACCESS_EVENTS
-from tests.support import SENSITIVE, assert_same_rows, at, awkward_log, event, frame, keyed
+from gatelens.sources.tables import PART_BYTES_SETTING, Table
+from tests.support import SENSITIVE, assert_same_rows, at, awkward_log, data_folder, event, frame, keyed, settings
 
 
 def place_of(row):
@@ -171,6 +174,33 @@ def test_a_load_is_applied_once_and_late_events_are_set_aside(spark, catalog, fo
     assert list(keyed(store.set_aside.read())) == ["e00004"]
     assert_features(store.features.read(), expected_features(first + second[3:]))
 
+    store.repair()
+    store.load(frame(spark, [event(7, at(hours=7))], ACCESS_EVENTS))
+    assert_features(store.features.read(), expected_features([*first, *second, event(7, at(hours=7))]))
+
+
+def test_a_missed_day_and_a_late_arrival_are_caught_up(spark, tmp_path, folder):
+    days = [event(number, at(hours=7 * number), device_id=f"d{number % 5}") for number in range(16)]
+    late = event(99, at(hours=3), received_at=at(days=3), resource_accessed="vault")
+    for name, known in (("first", days[:6]), ("later", [*days, late]), ("again", [*days, late])):
+        newest_day = incremental_feature_update(spark, data_folder(tmp_path / name, access_events=known), folder.path)
+
+    complete = expected_features([*days, late])
+    assert_features(newest_day, {event_id: complete[event_id] for event_id in ("e00014", "e00015")})
+    assert len(Table(folder / "features").live()) == 2
+
+
+def test_a_small_load_reads_little_of_a_large_state(spark, catalog, folder, monkeypatch):
+    past = [event(number, at(), entity_id=f"user-{number}") for number in range(3000)]
+    new, store, read = [event(5000, at(hours=1), entity_id="user-7")], FeatureStore(folder, catalog), []
+    with settings(spark, {PART_BYTES_SETTING: "3000"}):
+        store.seed(frame(spark, past, ACCESS_EVENTS))
+    monkeypatch.setattr(feature_store, "recall", lambda state, load: read.append(state.count()) or recall(state, load))
+    store.load(frame(spark, new, ACCESS_EVENTS))
+
+    assert 0 < read[0] < len(past) / 10
+    assert_features(store.features.read(), {"e05000": expected_features([past[7], *new])["e05000"]})
+
 
 def test_scaler_survives_constant_columns_and_storage(spark, folder):
     rows = spark.range(0, 1001, numPartitions=7).select(F.lit(0.1).alias("flat"), (F.col("id") % 7).alias("step"))

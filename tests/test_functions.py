@@ -1,19 +1,22 @@
 """Column expressions on their edge cases."""
 
 import datetime as dt
+import json
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from gatelens.alerts.attribution import decode_factors
+from gatelens.alerts.cold_start import REQUIRED_KEYS, answer_requests
+from gatelens.desk.verdicts import check_submissions
 from gatelens.functions import clock
 from gatelens.functions.geo import great_circle_km
 from gatelens.functions.labels import level_of, likeliest_class
 from gatelens.functions.numbers import mean_of_tenths
 from gatelens.functions.search import array_constant, count_below
 from gatelens.functions.text import bearing_degrees, command_tokens, entropy_bits
-from tests.support import frame, rows_of
+from tests.support import START, frame, rows_of
 
 
 def apply(spark, expression, values, data_type):
@@ -82,11 +85,43 @@ def test_binary_search(spark, ascending):
     assert apply(spark, F.array(*counts), range(10), "int") == expected
 
 
+# Made-up endings by which a text tries to break out of an array that it is pasted into.
+BREAKOUTS = ['],"x":[1', '],"closed":true} junk', ',{}],"values":[{},{}', ',[]],"values":[[],[]', ",{}]}", ",", "}"]
+
+
 def test_only_a_whole_json_array_gives_factors(spark):
     entry = '{"feature": "off_hours", "contribution_pct": 12.5, "direction": "increases risk"}'
     # Deliberately damaged texts, made up for the test.
     damaged = [None, "", "[]", "null", entry, f"[{entry}", f'[{entry}, {{"feat', f"[{entry}] x", f"[{entry}],[]"]
+    damaged += [f"[{entry}]{ending}" for ending in BREAKOUTS]
     *empty, whole = apply(spark, decode_factors(F.col("x")), [*damaged, f" [{entry}]\n"], "string")
 
     assert empty == [[]] * len(damaged)
     assert whole == [{"feature": "off_hours", "contribution_pct": 12.5, "direction": "increases risk"}]
+
+
+def requests_of(spark, bodies):
+    rows = [{"request_id": number, "received_at": START, "body": body} for number, body in enumerate(bodies)]
+    return frame(spark, rows, "request_id long, received_at timestamp_ntz, body string")
+
+
+def test_a_verdict_is_accepted_exactly_if_its_body_is_well_formed(spark):
+    opening = '{"event_id":"e","verdict":"ignore"'
+    notes = {'{"a":1,"a":2}': None, "1e999999": None, "null": None, '["s"]': None, '"5"': "5", '""': ""}
+    notes |= {r'"s \" \\"': 's " \\', '"first","n\\u006fte":"last"': "last", json.dumps('"' * 50_000): '"' * 50_000}
+    malformed = [opening + "}" + ending for ending in BREAKOUTS] + [None, "", "null", "[]", '"text"', opening]
+    malformed += [f'{opening},"note":{note}}}' for note in ("'a'", "NaN", "01", '"\n"', r'"\x"', '{"a":}', r'["\x"]')]
+    bodies = [f'{opening},"note":{note}}}' for note in notes] + malformed
+    checked = check_submissions(requests_of(spark, bodies)).orderBy("request_id").collect()
+
+    assert [row.reason for row in checked] == [None] * len(notes) + ["malformed_body"] * len(malformed)
+    assert [row.note for row in checked[: len(notes)]] == list(notes.values())
+
+
+def test_a_scoring_request_needs_its_keys_whatever_their_values(spark, catalog):
+    body = '{"entity_id":7,"resource_accessed":null,"authentication_method":[],"session_duration":{"a":1,"a":2}}'
+    bodies = [body, *[body + ending for ending in BREAKOUTS]]
+    whole, *broken = answer_requests(requests_of(spark, bodies), catalog).orderBy("request_id").collect()
+
+    assert (whole.missing_fields, whole.entity_id, whole.anomaly_score) == ([], None, 0.5)
+    assert all(row.missing_fields == list(REQUIRED_KEYS) and row.risk_score is None for row in broken)

@@ -156,11 +156,12 @@ def test_alerts_are_scored_and_explained(rows, events, features):
 @queries("retrain_and_publish")
 def test_a_release_shows_alerts_together_with_their_models(rows, events):
     assert len(rows) == len(events) and separation(rows, "risk_score") > 0.9
-    assert {(row["release"], row["classifier_kind"]) for row in rows} == {("000001-full", "random_forest")}
+    facts = {(row["release_name"], row["baseline_kind"], row["classifier_kind"]) for row in rows}
+    assert facts == {("000001-full", "ensemble", "forest")}
     assert rows[0]["overall_accuracy"] > 0.9
 
 
-@queries("score_with_saved_models", "stream_live_scoring")
+@queries("score_with_saved_models", "stream_live_scoring", "reconcile_late_events")
 def test_saved_models_find_the_attacks_of_the_last_week(rows, events, features):
     scored = keyed(rows)
 
@@ -169,6 +170,70 @@ def test_saved_models_find_the_attacks_of_the_last_week(rows, events, features):
     assert_risk_follows_from_its_inputs(scored, features)
 
 
+@queries("stream_explained_alerts")
+def test_every_alert_of_the_live_feed_is_explained(rows, events, features):
+    feed = keyed(rows)
+    attacks = {id_ for id_, row in events.items() if row["label"] == "anomaly" and row["event_ts"] >= at(days=14)}
+
+    assert attacks <= feed.keys() and all(row["risk_level"] != "Low" for row in rows)
+    assert all(len(row["top_features"]) == 4 and row["risk_level"].lower() in row["explanation"] for row in rows)
+    assert {row["recommended_response"] for row in rows if row["predicted_attack_type"] == "brute_force"} == {"Act."}
+    assert_risk_follows_from_its_inputs(feed, features)
+
+
+@queries("release_analytics_report")
+def test_the_analytics_report_follows_from_its_matrix(rows, events):
+    (report,) = rows
+    matrix = np.array(report["confusion_matrix"])
+    f1 = 2 * matrix.diagonal() / (matrix.sum(axis=0) + matrix.sum(axis=1))
+
+    assert report["classes"] == ["normal", "brute_force", "device_spoofing"]
+    assert list(matrix.sum(axis=1)) == [210, 22, 5]
+    assert (report["n_train"], report["n_test"]) == (len(events) - 2 - 237, 237)
+    names = [entry["class_name"] for entry in report["class_report"]]
+    assert names == [*report["classes"], "macro avg", "weighted avg"]
+    assert [entry["f1"] for entry in report["class_report"]] == pytest.approx([*f1, f1.mean(), f1 @ [210, 22, 5] / 237])
+    assert (report["macro_f1"], report["attack_recall"]) == pytest.approx((f1.mean(), matrix[1:, 1:].sum() / 27))
+
+
+@queries("backtest_model_choices")
+def test_the_backtest_ranks_candidates_on_the_last_days(rows):
+    preferred, fallback = sorted(rows, key=lambda row: row["classifier_kind"])
+
+    assert (preferred["baseline_kind"], fallback["baseline_kind"]) == ("recurrent", "ensemble")
+    assert [row["position"] for row in sorted([preferred, fallback], key=lambda row: -row["macro_f1"])] == [1, 2]
+    for row in rows:
+        matrix = np.array(row["confusion_matrix"])
+        assert matrix.shape == (8, 8) and list(matrix.sum(axis=1)) == [601, 63, 0, 0, 14, 0, 0, 0]
+        assert row["n_test"] == 678 and row["attack_auc"] > 0.9
+        assert row["false_positive_rate"] == pytest.approx(matrix[0, 1:].sum() / 601)
+
+
+@pytest.fixture(scope="module")
+def default_results(request, spark, data_root):
+    return side_by_side(request, lambda name: ready_made_queries()[name](spark, str(data_root / "sf0.01")))
+
+
+@queries("recurrent_autoencoder_scores")
+def test_the_default_recurrent_network_learns_the_sample_data(default_results, name):
+    scored = default_results[name].result()
+    assert separation(scored, "anomaly_score") >= 0.65
+    assert np.mean([row["reconstruction_error"] for row in scored if row["label"] == "normal"]) < 0.32
+
+
+@queries("score_with_saved_models")
+def test_the_default_saved_models_separate_the_sample_data(default_results, name):
+    assert separation(default_results[name].result(), "attack_probability") >= 0.7
+
+
+@queries("boosted_attack_classifier")
+def test_the_default_boosted_trees_separate_the_sample_data(default_results, name):
+    held_out = [row for row in default_results[name].result() if row["split"] == "test"]
+    attacks = [-row["probabilities"][0] for row in held_out if row["true_class"] != "normal"]
+    normals = [-row["probabilities"][0] for row in held_out if row["true_class"] == "normal"]
+    assert roc_auc(attacks, normals) >= 0.9
+
+
 def test_approximate_anomaly_scores_are_close_to_the_exact_ones(spark, data_root):
     sample = str(data_root / "sf0.01")
     estimates = keyed(scoring.approx_anomaly_rank(spark, sample))

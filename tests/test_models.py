@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import combinations, count
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gatelens.domain import CLASSES, FEATURES
 from gatelens.features.scaling import Scaler
 from gatelens.features.sequences import WINDOW
-from gatelens.models.arrays import add_up
 from gatelens.models.autoencoders import NETWORKS, Autoencoder
 from gatelens.models.baseline import Baseline, BaselineSpec
 from gatelens.models.boosting import LEARNING_RATE, softmax
@@ -20,13 +19,11 @@ from gatelens.models.isolation import IsolationForest, draw_candidates, expected
 from gatelens.models.shapley import shapley_values
 from gatelens.models.training_data import balancing_weights, with_split
 from gatelens.models.trees import descend
-from tests.support import assert_same_rows, frame, keyed, roc_auc
+from tests.support import assert_same_rows, frame, keyed, roc_auc, settings
 
 N_NORMAL, N_ODD = 9000, 40
 TOY_INPUTS = ["x0", "x1", "x2", "x3", "x4"]
 TOY_CLASSES = [0, 1, 3]
-
-# Enough trees for the training rows to be refreshed and checkpointed on the way.
 BOOSTED = 64
 
 
@@ -96,6 +93,18 @@ def test_baselines_single_out_odd_windows_and_load_again(windows, matrix, folder
     assert errors == sorted(errors, reverse=True) and errors[-1] < np.mean(matrix[:N_NORMAL] ** 2) / 10
 
 
+def test_a_network_is_the_same_on_any_cluster(spark, windows, monkeypatch):
+    def trained(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        sizes = {"spark.sql.shuffle.partitions": cores, "spark.sql.execution.arrow.maxRecordsPerBatch": 4000 // cores}
+        with settings(spark, sizes):
+            normal = windows.filter("label = 'normal'").repartition(cores)
+            return Autoencoder.fit(normal, N_NORMAL, "dense", passes=2, replica_rows=900).weights
+
+    small, large = trained(1), trained(8)
+    assert all(np.allclose(small[name], large[name], atol=1e-6) for name in small)
+
+
 def test_isolation_tree_path_lengths_follow_the_sample():
     sample = np.random.default_rng(2).integers(0, 4, (64, 3)).astype(float)
     tree = grow_tree(sample, 6, np.random.default_rng(3))
@@ -120,7 +129,9 @@ def test_every_tree_draws_its_own_sample_from_the_whole_log(spark):
 
     assert len(per_tree) == 200
     assert all(256 <= size < 600 and 170_000 < middle < 230_000 for _, size, middle in per_tree)
-    assert candidates.select("id").distinct().count() > 200 * 256
+    # Independent offers of 448 rows to each tree reach this many; trees that shared a pool would reach far fewer.
+    reached = 400_000 * (1 - (1 - 448 / 400_000) ** 200)
+    assert candidates.select("id").distinct().count() == pytest.approx(reached, rel=0.015)
 
 
 @pytest.mark.parametrize("n_normal", [1, 3])
@@ -202,19 +213,39 @@ def test_each_boosted_tree_takes_a_newton_step_on_all_rows(toy, boosted):
         margins += steps[leaves]
 
 
-def test_boosting_gives_the_same_trees_after_losing_its_cached_rows(toy_table, boosted, monkeypatch):
-    passes = count()
-
-    def add_up_after_a_loss(partials):
-        if next(passes) == 25:
-            partials.prev.unpersist(blocking=True).persist()
-        return add_up(partials)
-
-    monkeypatch.setattr("gatelens.models.boosting.add_up", add_up_after_a_loss)
-    recovered = fit_toy(toy_table, BOOSTED_TREES, trees=26, depth=4).ensemble
-
-    assert next(passes) > 25
-    assert np.array_equal(recovered.steps, boosted.ensemble.steps[:26])
+def test_every_root_is_the_best_split_of_all_inputs_by_the_current_gradients(spark):
+    vectors = np.random.default_rng(5).integers(0, 4, (600, 5)).astype(float)
+    targets = np.array([0, 1] * 300)
+    vectors += targets[:, None] * (np.random.default_rng(6).random((600, 5)) < 0.7)
+    rows = [(str(n), CLASSES[target], *map(float, vector)) for n, (vector, target) in enumerate(zip(vectors, targets))]
+    table = spark.createDataFrame(rows, ["event_id", "true_class", *TOY_INPUTS])
+    model = Classifier.fit(table, ClassifierSpec(BOOSTED_TREES, trees=12, depth=1), TOY_INPUTS).ensemble
+
+    margins = np.zeros((600, 2))
+    for inputs, thresholds, steps in zip(model.inputs, model.thresholds, model.steps):
+        shares = softmax(margins)
+        slopes, curvatures = shares - np.eye(2)[targets], shares * (1 - shares)
+        merits = {
+            (column, edge): sum(
+                (slopes[side].sum(axis=0) ** 2 / (curvatures[side].sum(axis=0) + 1)).sum()
+                for side in (vectors[:, column] <= edge, vectors[:, column] > edge)
+            )
+            for column in range(5)
+            for edge in range(4)
+        }
+        assert (inputs[1], thresholds[1]) == max(merits, key=merits.get)
+        margins += steps[(vectors[:, inputs[1]] > thresholds[1]).astype(int), :2]
+
+
+def test_boosting_gives_the_same_trees_however_its_rows_are_partitioned(toy_table, boosted):
+    again = fit_toy(toy_table.repartition(3), BOOSTED_TREES, trees=26, depth=4).ensemble
+    assert np.array_equal(again.steps, boosted.ensemble.steps[:26])
+
+
+def test_only_classes_beyond_the_bound_are_sampled(toy, toy_table):
+    spec = ClassifierSpec(BOOSTED_TREES, trees=1, depth=1, rows_per_class=2000)
+    fitted_rows = Classifier.fit(toy_table, spec, TOY_INPUTS).ensemble.leaf_rows.sum()
+    assert fitted_rows - np.count_nonzero(toy[1]) == pytest.approx(2000, abs=150)
 
 
 def test_shapley_values_agree_with_enumerating_all_coalitions(toy, boosted):

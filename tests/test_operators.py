@@ -1,6 +1,7 @@
 """The general operators against brute force, and how evenly they spread a hot key."""
 
 import random
+import re
 import statistics
 from collections import Counter
 from itertools import accumulate, groupby
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from gatelens.operators.bursts import BURST, Bursts
 from gatelens.operators.components import connected_components
 from gatelens.operators.history import Lookback, distinct_before, is_first, own_rows, with_history
-from gatelens.operators.quantiles import exact_medians, value_counts
-from gatelens.operators.ranks import frozen_ranks, with_approximate_ranks, with_percentile_ranks
+from gatelens.operators.lookups import MAX_BROADCAST_SETTING, join_side
+from gatelens.operators.quantiles import exact_medians, sketch_quantiles, value_counts
+from gatelens.operators.ranks import freeze, frozen_ranks, with_approximate_ranks, with_percentile_ranks
 from gatelens.operators.slices import Slices
 from gatelens.operators.top import newest
-from tests.support import assert_same_rows, frame, keyed, rows_of
+from gatelens.sources.scratch import materialize
+from tests.support import assert_same_rows, frame, keyed, rows_of, settings
 
 SCHEMA = "key string, time long, id long, amount long, colour string"
 
@@ -149,17 +152,47 @@ def test_approximate_ranks_are_close_and_monotone(spark, scores):
 
 
 @pytest.mark.parametrize("frozen_size", [0, 1000])
-def test_frozen_ranks_count_only_the_frozen_batch(spark, scores, cut_keys, frozen_size):
+@pytest.mark.parametrize("max_sent_rows", [0, 10_000])
+def test_frozen_ranks_count_only_the_frozen_batch(spark, scores, cut_keys, frozen_size, max_sent_rows):
     old, new = scores[:frozen_size], [*scores[1000:], {"event_id": "least", "value": -1e9}]
     old_table, new_table = (frame(spark, part, "event_id string, value double") for part in (old, new))
 
     def share(value):
         return sum(row["value"] <= value for row in old) / len(old) if old else None
 
-    result = frozen_ranks(new_table, value_counts(old_table, ["value"]), {"rank": "value"})
+    scale = materialize(freeze(value_counts(old_table, ["value"])))
+    result = frozen_ranks(new_table, scale, {"rank": "value"}, max_sent_rows=max_sent_rows)
     assert_same_rows(result, [{"event_id": row["event_id"], "rank": share(row["value"])} for row in new])
 
 
+def test_a_small_batch_is_ranked_across_ranges_without_sorting_the_scale(spark):
+    scale = materialize(freeze(value_counts(spark.range(0, 6000, 2), ["id"])))
+    ranked = frozen_ranks(spark.range(-1, 6001).withColumn("event_id", F.col("id")), scale, {"rank": "id"})
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+
+    assert scale.count() == 3 and not re.search("Sort|Exchange", plan[plan.index("MapInArrow") :])
+    assert dict(ranked.collect()) == {value: min(value // 2 + 1, 3000) / 3000 for value in range(-1, 6001)}
+
+
+def test_sketches_keep_the_partitions_of_their_scan_and_their_accuracy(spark):
+    shares = [0, 0.013, 0.5, 0.98, 1]
+    sketched = sketch_quantiles(spark.range(0, 100_000, numPartitions=150), ["id"], shares, accuracy=100)
+    _, n_rows, quantiles = sketched.first()
+
+    assert "Coalesce" not in sketched._jdf.queryExecution().executedPlan().toString()
+    assert n_rows == 100_000 and quantiles == pytest.approx([100_000 * share for share in shares], abs=1000)
+
+
+@pytest.mark.parametrize("limit, join", [("100000", "BroadcastHashJoin"), ("1000", "SortMergeJoin")])
+def test_a_side_table_is_broadcast_only_if_it_measures_small(spark, cut_keys, limit, join):
+    rows = spark.range(300).withColumn("key", F.least("id", F.lit(5)))
+    side = spark.range(3, 9).selectExpr("id AS key", "array(struct(repeat('x', 200))) AS wide")
+    with settings(spark, {MAX_BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_side(rows, side, ["key"], "inner", spread_by="id")
+        assert join in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row.id for row in joined.collect()) == list(range(3, 300))
+
+
 @pytest.mark.parametrize("size", [1, 2, 5001, 6000])
 def test_medians_are_exact(spark, size):
     rng = random.Random(size)

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from gatelens.cli import ready_made_queries
+from gatelens.detectors.reach import LateralMovement
 from gatelens.features.behaviour import with_features
+from gatelens.operators import history
 from gatelens.queries.shared import log_and_catalog
+from gatelens.sources.scratch import materialize
 
 QUERIES = ready_made_queries()
 
@@ -29,6 +32,42 @@ def test_all_features_take_one_shuffle(spark, data_dir, plan_of):
     assert plan_of(with_features(*log_and_catalog(spark, data_dir))).count("Exchange hashpartitioning") == 1
 
 
+def test_features_of_cut_keys_scan_the_log_twice_and_once_by_key(spark, data_dir, plan_of, cut_keys, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows, "formatted"))
+        return materialize(rows)
+
+    monkeypatch.setattr(history, "materialize", recorded)
+    plans.append(plan_of(with_features(*log_and_catalog(spark, data_dir)), "formatted"))
+
+    assert [plan.count("access_events.parquet") for plan in plans] == [1, 1]
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(entity_id,", plans[0])
+
+
+def test_matching_lateral_movement_gathers_no_run(spark, data_dir, plan_of):
+    assert "collect_list" not in plan_of(LateralMovement().matches(log_and_catalog(spark, data_dir)[0]))
+
+
+@pytest.mark.parametrize(
+    "name, ids",
+    [
+        ("alert_detail", {"event_id": "x"}),
+        ("feedback_history", {"event_id": "x"}),
+        ("alert_case_file", {"event_ids": ["x"]}),
+        ("entity_overview", {"entity_id": "x"}),
+        ("entity_recent_history", {"entity_id": "x"}),
+        ("entity_risk_timeline", {"entity_id": "x"}),
+        ("entity_case_file", {"entity_ids": ["x"]}),
+    ],
+)
+def test_an_id_reaches_every_scan_of_a_large_table(spark, data_dir, plan_of, name, ids):
+    plan = plan_of(QUERIES[name](spark, data_dir, **ids), "formatted")
+    pushed = re.findall(r"Location: .*(?:archive|feedback|profiles)\.parquet.*\n(.*)", plan)
+    assert pushed and all("_id,x)" in filters for filters in pushed)
+
+
 def test_cuts_are_folded_into_a_constant(spark, data_dir, plan_of, cut_keys):
     plan = plan_of(QUERIES["entity_risk_timeline"](spark, data_dir))
     assert "_slice" in plan and "from_json" not in plan

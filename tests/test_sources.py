@@ -15,10 +15,11 @@ from gatelens.sources import schemas
 from gatelens.sources.alert_files import RECORD_KEYS, read_alert_csv, write_alert_csv
 from gatelens.sources.event_lines import bad_lines, check_lines, good_events, read_log_files
 from gatelens.sources.files import Folder, OwnFolder
+from gatelens.sources.layouts import ByDay
 from gatelens.sources.profiles import read_profiles, write_profiles
-from gatelens.sources.scratch import materialize, scratch_scope, shared_root
-from gatelens.sources.tables import MergedTable, Table
-from tests.support import alert, assert_same_rows, at, data_folder, event, frame, keyed, log_line
+from gatelens.sources.scratch import materialize, release, scratch_scope, shared_root
+from gatelens.sources.tables import PART_BYTES_SETTING, MergedTable, RevisedTable, Table, Versions
+from tests.support import alert, assert_same_rows, at, data_folder, event, frame, keyed, log_line, settings
 
 ODD_TEXTS = [None, "", " ", " a ", "a,b", '"', 'say "hi"', "a\nb", "a\r\nb", "\\", "\\N", "null", "#x", "é😀", "\t"]
 
@@ -149,7 +150,7 @@ def test_a_failed_write_is_never_read_and_removes_nothing(spark, folder):
 
     table.replace(spark.range(7, 8))
     assert ids(table) == [7]
-    assert folder.names() == ["000001-full", "000002-full", "000003-full", "notes.txt"]
+    assert folder.names() == ["000001-full", "000002-full", "000003-full", "_index", "notes.txt"]
 
 
 def test_a_location_may_be_spelled_in_any_way(spark, tmp_path):
@@ -192,6 +193,38 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, folder):
     assert table.read().count() == 100_001
 
 
+def test_appends_stay_few_and_are_found_without_listing_the_location(spark, folder, monkeypatch):
+    table, versions = Table(folder / "rows", compact_after=3), Versions(folder / "many")
+    for number in range(10):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    assert ids(table) == list(range(10)) and len(table.live()) == 4 and table.read_commit("batch-1").first().id == 1
+
+    for number in range(100):
+        with versions.commit(full=False, tag=f"batch-{number}"):
+            pass
+    looked_at, locate = [], Folder._locate
+    monkeypatch.setattr(Folder, "_locate", lambda self, *name: looked_at.append(self.path) or locate(self, *name))
+    restarted = Versions(versions.location)
+    assert restarted.has("batch-7") and not restarted.has("batch-100")
+    assert restarted.latest().name == "000100-part-batch-99"
+    assert len(looked_at) < 25 and versions.location.path not in looked_at
+
+
+def test_large_commits_are_divided_and_read_in_part(spark, folder):
+    log = frame(spark, [event(number, at(hours=number)) for number in range(120)], schemas.ACCESS_EVENTS)
+    table = RevisedTable(folder, "event_id", ByDay(F.col("event_ts")))
+    with settings(spark, {PART_BYTES_SETTING: "1"}):
+        table.append(log)
+        for city in ("Oslo", "Bern"):
+            table.revise(log.filter("event_id = 'e00030'").withColumn("city", F.lit(city)))
+    second_day = keyed(table.read(near=log.filter("event_id = 'e00047'")))
+
+    assert len(table.latest().names("part=*")) == 5 and table.read().columns == log.columns
+    assert sorted(second_day) == [f"e{number:05d}" for number in range(24, 48)]
+    assert second_day["e00030"]["city"] == "Bern" and table.read().count() == 120
+    assert table.read(near=log.limit(0)).isEmpty()
+
+
 def test_scratch_copies_lie_on_shared_storage_and_end_with_their_scope(spark, tmp_path):
     with scratch_scope():
         copy = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
@@ -199,3 +232,12 @@ def test_scratch_copies_lie_on_shared_storage_and_end_with_their_scope(spark, tm
     assert not copy.exists()
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
+
+
+def test_a_kept_copy_outlasts_its_scope_until_it_is_released(spark):
+    with scratch_scope() as keep:
+        kept = keep(materialize(spark.range(3)))
+    file = Path(kept.inputFiles()[0].removeprefix("file://"))
+    assert kept.count() == 3
+    release(kept)
+    assert not file.exists()

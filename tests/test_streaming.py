@@ -8,19 +8,32 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gatelens.features.behaviour import with_features
+from gatelens.features.log import in_last_days
 from gatelens.models.classifier import ClassifierSpec
 from gatelens.plans.serving import SavedModels
 from gatelens.queries import streams_sql
 from gatelens.queries.shared import FEATURE_ROW, SCORE_COLUMNS, in_last_week, log_and_catalog
 from gatelens.sources import schemas
+from gatelens.sources.files import Folder
 from gatelens.sources.inputs import read_input
 from gatelens.sources.scratch import materialize
-from gatelens.sources.tables import Table
+from gatelens.sources.tables import PART_BYTES_SETTING, Table
 from gatelens.streaming.intake import AdhocScoring, EventIngest, FeedbackIntake
 from gatelens.streaming.monitors import FEED_COLUMNS, AlertFeed, FailedLoginWindows, HourlyTimeline, LateEvents
 from gatelens.streaming.runner import in_any_order, in_time_order, watch
 from gatelens.streaming.scoring import LiveScoring, OnlineFeatures
-from tests.support import assert_same_rows, awkward_log, data_folder, frame, keyed, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    at,
+    awkward_log,
+    data_folder,
+    event,
+    frame,
+    keyed,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 
 def replay_with_a_crash(job, deliveries, after_table):
@@ -76,11 +89,24 @@ def test_failed_login_windows(spark, folder, log, log_data):
 
 
 def test_failed_login_windows_from_batches_in_no_order(spark, folder, log, log_data):
-    job = FailedLoginWindows(folder, slack=None)
-    job.replay([frame(spark, log[start::2], schemas.ACCESS_EVENTS) for start in (0, 1)])
+    job = FailedLoginWindows(folder)
+    with settings(spark, {PART_BYTES_SETTING: "1"}):
+        job.replay([frame(spark, part, schemas.ACCESS_EVENTS) for part in (log[2::2], log[1::2], log[:2])])
     assert_same_rows(job.windows.read(), run_sql(streams_sql.STREAM_FAILED_LOGIN_WINDOWS, log_data))
 
 
+def test_a_collector_with_a_wrong_clock_blinds_no_monitor(spark, folder):
+    ahead = [event(0, at(hours=5), received_at=at(days=3))]
+    failures = [event(number, at(seconds=number), login_status="failed") for number in range(1, 7)]
+    deliveries = [frame(spark, rows, schemas.ACCESS_EVENTS) for rows in (ahead, failures * 2, failures)]
+    windows, late = FailedLoginWindows(folder / "windows"), LateEvents(folder / "late")
+    for job in (windows, late):
+        job.replay(deliveries)
+
+    assert [row["failures"] for row in rows_of(windows.windows.read())] == [6] * 12
+    assert len(keyed(late.late.read())) == 6
+
+
 @pytest.mark.parametrize("after_table", ["late", "clocks"])
 def test_late_events(spark, folder, log, log_data, after_table):
     job = LateEvents(folder)
@@ -137,11 +163,49 @@ def test_a_running_feed_picks_up_files_as_they_arrive(spark, folder, sample):
     assert lines and all(tuple(json.loads(line)) == FEED_COLUMNS for line in lines)
 
 
-def test_live_scores_equal_batch_scores_and_ignore_other_new_events(spark, folder, sample):
+@pytest.fixture(scope="module")
+def trained(spark, sample, tmp_path_factory):
     events, catalog = log_and_catalog(spark, sample)
     features, is_new = materialize(with_features(events, catalog)), in_last_week(events)
-    SavedModels.train(features.filter(~is_new), folder / "models", classifier=ClassifierSpec(trees=8, depth=5))
-    models = SavedModels.load(folder / "models")
+    location = Folder(spark, str(tmp_path_factory.mktemp("models")))
+    SavedModels.train(features.filter(~is_new), location, classifier=ClassifierSpec(trees=8, depth=5))
+    return events, catalog, features, is_new, SavedModels.load(location)
+
+
+def test_a_repair_gives_the_batch_scores_and_the_stream_goes_on_from_it(folder, trained, monkeypatch):
+    events, catalog, features, is_new, models = trained
+    shown, past, is_last_day = [*FEATURE_ROW, *SCORE_COLUMNS], features.filter(~is_new), in_last_days(events, 1)
+    is_late, earlier = F.xxhash64("event_id") % 5 == 0, events.filter(is_new & ~is_last_day)
+    job = LiveScoring(folder, catalog, models)
+    job.seed(past)
+    job.process(earlier.filter(~is_late), "on-time")
+    job.process(earlier.filter(is_late), "late")
+    first, set_aside = keyed(job.scored.read()), keyed(job.store.set_aside.read())
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(job.feed, "append", lambda *_: 1 / 0)
+        job.repair(past)
+    job.repair(past)
+    files = set(Path(folder.path).rglob("*"))
+    job.repair(past)
+    assert set(Path(folder.path).rglob("*")) == files
+    job.process(events.filter(is_last_day), "afterwards")
+
+    expected = rows_of(models.score(features, is_new).select(*shown))
+    assert_same_rows(job.scored.read().select(*shown), expected)
+    flagged = {row["event_id"] for row in (*expected, *first.values()) if row["risk_level"] != "Low"}
+    assert set(keyed(job.feed.read())) == flagged
+    report = keyed(job.repair_report())
+    assert set_aside and {id_ for id_, row in report.items() if row["repair_action"] == "inserted"} == set(set_aside)
+    for id_, row in first.items():
+        late = [other for other in set_aside.values() if other["entity_id"] == row["entity_id"]]
+        follows_one = any((other["event_ts"], other["event_id"]) < (row["event_ts"], id_) for other in late)
+        assert report[id_]["repair_action"] == ("restated" if follows_one else "kept")
+        assert report[id_]["previous_risk_score"] == row["risk_score"]
+
+
+def test_live_scores_equal_batch_scores_and_ignore_other_new_events(folder, trained):
+    events, catalog, features, is_new, models = trained
 
     def batch_scores(rows):
         return rows_of(models.score(rows, is_new).select("event_id", "entity_id", *SCORE_COLUMNS))

@@ -19,7 +19,7 @@ Arrays = dict[str, np.ndarray]
 
 # Models are evaluated on this many rows at a time, padded if need be. That keeps them in the CPU
 # cache, and equal rows get bit-equal results whichever batch they come in.
-_EVALUATION_ROWS = 256
+_EVALUATION_ROWS = 192
 
 # At most this many partial results meet in one place.
 _FAN_IN = 32

@@ -67,10 +67,10 @@ class Autoencoder:
             centred = windows - self.weights["mean"]
             embedding = centred @ self.weights["directions"]
             lost = centred - embedding @ self.weights["directions"].T
-        else:
-            embedding, reconstruction, _ = NETWORKS[self.kind].run(self.weights, windows.astype(np.float32))
-            lost = windows - reconstruction
-        return np.mean(lost * lost, axis=1), embedding
+            return np.mean(lost * lost, axis=1), embedding
+        # Matrix products round by a row's place in the batch. Surplus digits, dropped at the end, hide that.
+        embedding, reconstruction, _ = NETWORKS[self.kind].run(self.weights, windows.astype(np.float64))
+        return np.mean((windows - reconstruction) ** 2, axis=1).astype(np.float32), embedding.astype(np.float32)
 
 
 def _fit_linear(windows: DataFrame) -> Autoencoder:

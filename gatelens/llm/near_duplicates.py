@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelens.llm.corpus import most_frequent, spread, with_findings
@@ -211,18 +211,21 @@ def _block(n_blocks: str, draw: int = 0) -> Column:
 
 
 def _with_shared_prefix(profiles: DataFrame) -> DataFrame:
-    """The documents with enough prefix shingles that others have too, and those shingles from the rarest up."""
+    """The documents with enough prefix shingles that others have too, and those shingles from the rarest up.
+
+    Only the common shingles can be hot. There are at most ``_MAX_COMMON``, so their counts are broadcast.
+    """
     entries = profiles.select("doc_id", "size", "needed", F.explode("prefix").alias("shingle"))
-    holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("home"))
-    shared = materialize(holders.filter("holders > 1"))
-    per_document = (
-        join_side(entries, shared, ["shingle"], "inner", spread_by="doc_id")
-        .groupBy("doc_id")
-        .agg(
-            F.max("size").alias("size"),
-            F.min("needed").alias("needed"),
-            F.sort_array(F.collect_set(F.struct("holders", "shingle", "home"))).alias("shared"),
-        )
+    totals = {"holders": F.count("*"), "home": F.min("doc_id")}
+    is_common = F.col("shingle") >= _FIRST_COMMON_CODE
+    common, others = entries.filter(is_common), entries.filter(~is_common)
+    counted = common.groupBy("shingle").agg(*[total.alias(name) for name, total in totals.items()])
+    others = others.withColumns({name: total.over(Window.partitionBy("shingle")) for name, total in totals.items()})
+    shared = others.unionByName(common.join(F.broadcast(counted), "shingle")).filter("holders > 1")
+    per_document = shared.groupBy("doc_id").agg(
+        F.max("size").alias("size"),
+        F.min("needed").alias("needed"),
+        F.sort_array(F.collect_set(F.struct("holders", "shingle", "home"))).alias("shared"),
     )
     return materialize(per_document.filter(F.size("shared") >= F.col("needed")))
 

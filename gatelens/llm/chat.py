@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,14 +22,22 @@ from pyspark.sql.types import StructType
 from gatelens.llm import chat_template
 from gatelens.llm.chat_template import Turn
 from gatelens.llm.kernels.arrays import in_groups
+from gatelens.operators.lookups import join_side
+from gatelens.operators.slices import Slices
+from gatelens.sources.scratch import materialize, release
+
+Template = Callable[[Sequence[Turn]], str]
 
 SCHEMA = (
-    "conv_id long, formatted string, rewritten_at int, "
+    "conv_id long, part int, formatted string, rewritten_at int, "
     "spans array<struct<role: string, start: int, end: int, text_start: int, text_end: int, loss: boolean>>"
 )
 # They differ in their first and last characters, and templates have no reason to alter them.
 _STAND_INS = ("1", "2")
 _CHARACTERS_PER_BATCH = 4 << 20
+# Templates often treat the first turns specially, so no rendering leaves them out.
+_OPENING_TURNS = 2
+_ORDER = ("turn", "role", "text_head", "text_hash")
 
 
 class Span(NamedTuple):
@@ -50,6 +59,41 @@ def _common_prefix(one: str, other: str) -> int:
     return low
 
 
+def locate_turns(
+    turns: list[Turn], template: Template, loss_roles: Sequence[str] = (), context: int = 6, first: int = 0
+) -> tuple[str, int | None, list[Span]]:
+    """What the turns from ``first`` on add to the output, which of them rewrites history, and else their spans."""
+    known = template(turns[:first]) if first else ""
+    whole = template(turns)
+    formatted = whole[_common_prefix(known, whole) :]
+
+    def trace(shortened: bool) -> Iterator[Span]:
+        """The spans of the turns, for as long as each output continues the one before."""
+        reached, skipped, before = 0, 0, known
+        for place, (role, text) in enumerate(turns[first:], first):
+            # Turns are skipped in pairs, so that roles which alternate still do.
+            skip = max(place - _OPENING_TURNS - context, 0) // 2 * 2 if shortened else 0
+            history = turns[: min(place, _OPENING_TURNS)] + turns[_OPENING_TURNS + skip : place]
+            if skip != skipped:
+                skipped, before = skip, template(history)
+            after = template([*history, (role, text)])
+            added, end = after[len(before) :], reached + len(after) - len(before)
+            adds_up = formatted.startswith(added, reached) and (place + 1 < len(turns) or end == len(formatted))
+            if not after.startswith(before) or (shortened and not adds_up):
+                return
+            variants = [template([*history, (role, stand_in)])[len(before) :] for stand_in in _STAND_INS]
+            head = min(_common_prefix(added, variant) for variant in variants)
+            tail = min(_common_prefix(added[head:][::-1], variant[::-1]) for variant in variants)
+            yield Span(role, reached, end, reached + head, end - tail, role in loss_roles)
+            reached, before = end, after
+
+    for shortened in (True, False):
+        spans = list(trace(shortened))
+        if first + len(spans) == len(turns):
+            return formatted, None, spans
+    return formatted, len(spans), []
+
+
 @dataclass(frozen=True)
 class ChatFormatter:
     """Renders conversations with ``template`` and puts the texts of ``loss_roles`` under the loss mask.
@@ -57,65 +101,72 @@ class ChatFormatter:
     To render every prefix of a long conversation takes quadratic time. So prefixes first leave out all
     but the opening and the last ``context`` turns. Their differences must add up to exactly the whole
     conversation's output, and if they do not, the true prefixes are rendered.
+
+    A conversation of more than ``part_turns`` turns is rendered in parts by different tasks. Each part
+    is what its turns add after the opening and the ``context`` turns before them.
     """
 
-    template: Callable[[Sequence[Turn]], str] = chat_template.render
+    template: Template = chat_template.render
     loss_roles: tuple[str, ...] = ("assistant",)
     context: int = 6
+    part_turns: int = 4096
+
+    def __post_init__(self):
+        if self.context % 2 or self.part_turns % 2 or not 0 < self.context < self.part_turns:
+            raise ValueError("context and part_turns must be even, so that roles alternate, and a part the longer")
 
     def format(self, turns: DataFrame) -> DataFrame:
-        """One row of ``SCHEMA`` per ``conv_id``, from rows of ``turn``, ``role`` and ``text``.
+        """One row of ``SCHEMA`` per ``conv_id`` and ``part``, from rows of ``turn``, ``role`` and ``text``.
 
         ``rewritten_at`` is the place of the first turn whose addition changed earlier output. Such a
-        conversation gets no spans, since a wrong mask is worse than none. Turns with equal numbers
-        are ordered by role and text, those without one come last, and repeated rows are all kept. A
-        null role or text is empty, and rows without a ``conv_id`` are left out. A conversation is one
-        training example and one string, so it has to fit a task's memory.
+        part gets no spans, since a wrong mask is worse than none. Turns with equal numbers are ordered
+        by role, start of text and its hash, those without one come last, and repeated rows are all
+        kept. A null role or text is empty, and rows without a ``conv_id`` are left out.
         """
         role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-        rows = turns.filter(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), "turn", role, text)
-        in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        turn = F.coalesce("turn", F.lit(2**63 - 1)).alias("turn")
+        rows = turns.filter(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), turn, role, text)
+        rows = rows.withColumns({"text_head": F.substring("text", 1, 32), "text_hash": F.xxhash64("text")})
+        parts = self._in_parts(rows).withColumn("group", F.xxhash64("conv_id", "part"))
+        in_order = parts.repartition("group").sortWithinPartitions("conv_id", "part", *_ORDER)
+        locate = partial(locate_turns, template=self.template, loss_roles=self.loss_roles, context=self.context)
         schema = to_arrow_schema(StructType.fromDDL(SCHEMA))
-        return in_order.mapInArrow(lambda batches: self._format_all(batches, schema), SCHEMA)
-
-    def _format_all(self, batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for group in in_groups(batches, "conv_id"):
-            turns = list(zip(group["role"].to_pylist(), group["text"].to_pylist()))
-            formatted, rewritten_at, spans = self.locate(turns)
-            rows.append(dict(zip(schema.names, (group["conv_id"][0].as_py(), formatted, rewritten_at, spans))))
-            size += len(formatted)
-            if size > _CHARACTERS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    def locate(self, turns: list[Turn]) -> tuple[str, int | None, list[Span]]:
-        """One conversation's output, the first turn that rewrites history if any does, and else the spans."""
-        formatted = self.template(turns)
-        spans = list(self._spans(turns, formatted, self.context))
-        if len(spans) < len(turns):
-            spans = list(self._spans(turns, formatted, None))
-        return (formatted, None, spans) if len(spans) == len(turns) else (formatted, len(spans), [])
-
-    def _spans(self, turns: list[Turn], formatted: str, context: int | None) -> Iterator[Span]:
-        """The spans of the turns, for as long as each output continues the one before."""
-        reached, skipped, before = 0, 0, ""
-        for place, (role, text) in enumerate(turns):
-            # Turns are skipped in pairs, so that roles which alternate still do.
-            skip = 0 if context is None else max(place - 2 - context, 0) // 2 * 2
-            history = turns[: min(place, 2)] + turns[2 + skip : place]
-            if skip != skipped:
-                skipped, before = skip, self.template(history)
-            after = self.template([*history, (role, text)])
-            added, end = after[len(before) :], reached + len(after) - len(before)
-            if not after.startswith(before):
-                return
-            adds_up = formatted.startswith(added, reached) and (place + 1 < len(turns) or end == len(formatted))
-            if context is not None and not adds_up:
-                return
-            variants = [self.template([*history, (role, stand_in)])[len(before) :] for stand_in in _STAND_INS]
-            head = min(_common_prefix(added, variant) for variant in variants)
-            tail = min(_common_prefix(added[head:][::-1], variant[::-1]) for variant in variants)
-            yield Span(role, reached, end, reached + head, end - tail, role in self.loss_roles)
-            reached, before = end, after
+        return in_order.mapInArrow(partial(_format, locate=locate, part_turns=self.part_turns, schema=schema), SCHEMA)
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        """Each turn with its own ``part``, and again as ``borrowed`` with each later part that needs to see it."""
+        sizes = materialize(rows.groupBy("conv_id").count().filter(F.col("count") > self.part_turns))
+        rows = rows.withColumns({"part": F.lit(0), "borrowed": F.lit(False)})
+        if sizes.isEmpty():
+            release(sizes)
+            return rows
+        rows = join_side(rows, sizes, ["conv_id"], spread_by="turn")
+        long = rows.filter(F.col("count").isNotNull())
+        long = Slices.of(long, ["conv_id"], _ORDER).number(long, "number")
+
+        def part_of(number: Column) -> Column:
+            return F.floor((F.least(number, F.col("count")) - 1) / self.part_turns).cast("int")
+
+        number = F.col("number")
+        seen_until = F.when(number <= _OPENING_TURNS, F.col("count")).otherwise(number + self.context)
+        long = long.withColumn("part", F.explode(F.sequence(part_of(number), part_of(seen_until))))
+        long = long.withColumn("borrowed", F.col("part") > part_of(number)).drop("number")
+        return rows.filter(F.col("count").isNull()).unionByName(long)
+
+
+def _format(
+    batches: Iterable[pa.RecordBatch], locate: Callable, part_turns: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for group in in_groups(batches, "group"):
+        columns = group.select(["conv_id", "part", "borrowed", "role", "text"]).to_pydict()
+        part, n_borrowed = columns["part"][0], sum(columns["borrowed"])
+        formatted, rewritten_at, spans = locate(list(zip(columns["role"], columns["text"])), first=n_borrowed)
+        if rewritten_at is not None:
+            rewritten_at += part * part_turns
+        rows.append(dict(zip(schema.names, (columns["conv_id"][0], part, formatted, rewritten_at, spans))))
+        size += len(formatted)
+        if size > _CHARACTERS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)

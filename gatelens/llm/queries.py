@@ -7,6 +7,9 @@ toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice, starmap
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gatelens.llm import chat_template
 from gatelens.llm.chat import ChatFormatter
-from gatelens.llm.corpus import per_batch, read_table
+from gatelens.llm.corpus import read_table
 from gatelens.llm.decontamination import Decontaminator
 from gatelens.llm.language_id import LanguageTrainer
 from gatelens.llm.language_model import LanguageModel
@@ -44,6 +47,8 @@ DOMAIN_WEIGHTS = {"web": 0.5, "news": 0.25, "reference": 0.25}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
 OTHER_LANGUAGE_WEIGHT = 0.05
 
+_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
 
 def _in_fold(remainder: int, n_folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == remainder, F.lit(False))
@@ -145,22 +150,34 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, and sum up the turns and the masked text as they are read back from the output."""
-    fields = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string"
-    read_back = per_batch(_read_back, fields)
-    masked = F.filter("spans", lambda span: span["loss"])
-    formatted = ChatFormatter().format(conversations).withColumn("digests", read_back("formatted", masked))
-    return formatted.select("conv_id", "digests.*", F.length("formatted").cast("long").alias("formatted_chars"))
-
-
-def _read_back(outputs: pa.Array, masks: pa.Array) -> pa.Array:
-    def digests(formatted: str, mask: list[dict]) -> dict:
-        turns = chat_template.parse(formatted)
-        loss = "".join(chat_template.unescape(formatted[span["text_start"] : span["text_end"]]) for span in mask)
+    parts = ChatFormatter().format(conversations).withColumn("spans", F.filter("spans", lambda span: span["loss"]))
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_read_back, _DIGESTS)
+
+
+def _read_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest can only be taken in sequence, so a conversation's parts stream past it one by one."""
+
+    def digests(conv_id: int, parts: Iterable[dict]) -> dict:
+        of_turns, of_loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+        for part in parts:
+            output = part["formatted"]
+            turns = chat_template.parse(chat_template.BEGIN + output if part["part"] else output)
+            masked = (output[span["text_start"] : span["text_end"]] for span in part["spans"])
+            loss = "".join(map(chat_template.unescape, masked))
+            of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+            of_loss.update(loss.encode())
+            n_turns += len(turns)
+            loss_chars += len(loss)
+            formatted_chars += len(output)
         return {
-            "n_turns": len(turns),
-            "turns_sha256": hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest(),
-            "loss_chars": len(loss),
-            "loss_sha256": hashlib.sha256(loss.encode()).hexdigest(),
+            "conv_id": conv_id,
+            "n_turns": n_turns,
+            "turns_sha256": of_turns.hexdigest(),
+            "loss_chars": loss_chars,
+            "loss_sha256": of_loss.hexdigest(),
+            "formatted_chars": formatted_chars,
         }
 
-    return pa.array([digests(formatted.as_py(), mask.as_py()) for formatted, mask in zip(outputs, masks)])
+    rows = starmap(digests, groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id")))
+    while some := list(islice(rows, 10_000)):
+        yield pa.RecordBatch.from_pylist(some)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gatelens.llm import chat_template
-from gatelens.llm.chat import ChatFormatter
+from gatelens.llm.chat import ChatFormatter, locate_turns
 from gatelens.llm.queries import chat_digests
 from tests.llm.support import with_clashes
 from tests.support import frame, keyed, rows_of
@@ -24,7 +24,7 @@ def conversations(spark, rows):
 
 
 def located_texts(template, turns) -> list[str]:
-    formatted, rewritten_at, spans = ChatFormatter(template).locate(turns)
+    formatted, rewritten_at, spans = locate_turns(turns, template)
     assert rewritten_at is None
     assert [0, *[span.end for span in spans]] == [*[span.start for span in spans], len(formatted)]
     return [formatted[span.text_start : span.text_end] for span in spans]
@@ -74,7 +74,7 @@ def test_a_long_conversation_takes_linear_work():
     ids=["drops earlier reasoning", "moves its end mark", "forgets old turns"],
 )
 def test_rewriting_history_is_detected(template, first):
-    assert ChatFormatter(template).locate(LONG) == (template(LONG), first, [])
+    assert locate_turns(LONG, template) == (template(LONG), first, [])
 
 
 def test_odd_rows_have_a_defined_place(spark):
@@ -94,5 +94,16 @@ def test_odd_rows_have_a_defined_place(spark):
     assert digests[1]["formatted_chars"] == len(first["formatted"])
 
 
+def test_a_huge_conversation_is_rendered_in_parts_that_add_up(spark, cut_keys):
+    said = LONG * 150
+    turns = conversations(spark, [(1, place, *turn) for place, turn in enumerate(said)] + [(2, 0, "user", "short")])
+    *parts, short = rows_of(ChatFormatter(part_turns=1000).format(turns).orderBy("conv_id", "part"))
+    assert [len(part["spans"]) for part in parts] == [1000] * 4 + [500] and short["part"] == 0
+    assert "".join(part["formatted"] for part in parts) == chat_template.render(said)
+
+    digests, replies = keyed(chat_digests(turns), "conv_id")[1], "".join(text for _, text in said[1::2])
+    assert (digests["n_turns"], digests["loss_sha256"]) == (4500, hashlib.sha256(replies.encode()).hexdigest())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(chat_digests(conversations(spark, []))) == []

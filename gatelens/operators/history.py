@@ -99,10 +99,12 @@ def _tails(tagged: DataFrame, slices: Slices, lookback: Lookback) -> DataFrame:
     )
     # A tail is needed up to the slice by whose end enough newer rows have come, or else up to the last.
     from_end = Window.partitionBy(*slices.keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    bundles = bundles.withColumn("_newer", F.coalesce(F.sum(F.size("_rows")).over(from_end), F.lit(0)))
+    sizes = bundles.select(*slices.group, F.size("_rows").alias("_size"))
+    sizes = sizes.withColumn("_newer", F.coalesce(F.sum("_size").over(from_end), F.lit(0)))
     filled = Window.partitionBy(*slices.keys).orderBy("_newer").rangeBetween(Window.unboundedPreceding, -lookback.rows)
+    reach = F.coalesce(F.min(SLICE).over(filled), slices.last_slice()).alias("_reach")
     return (
-        bundles.withColumn("_reach", F.coalesce(F.min(SLICE).over(filled), slices.last_slice()))
+        slices.attach(bundles, sizes.select(*slices.group, reach))
         .filter(F.col("_reach") > F.col(SLICE))
         .select("_rows", F.explode(F.sequence(F.col(SLICE) + 1, "_reach")).alias(SLICE))
         .select(SLICE, F.inline("_rows"))

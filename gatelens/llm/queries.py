@@ -1,7 +1,8 @@
 """The corpus operators with production settings, as ready-made queries over a data folder.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url).
+toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url) and
+``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -148,6 +149,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return UrlFilter(URL_RULES).judge(pages, join_side(shown, labels, ["doc_id"], "inner", spread_by="page_id"))
 
 
+def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as formatted text, with the spans of its turns and its loss mask."""
+    return ChatFormatter().format(read_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, and sum up the turns and the masked text as they are read back from the output."""
     parts = ChatFormatter().format(conversations).withColumn("spans", F.filter("spans", lambda span: span["loss"]))

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from gatelens.llm import queries, sql
+from gatelens.llm.__main__ import main
 from gatelens.llm.corpus import read_table
 from gatelens.sources.scratch import materialize
 from tests.llm.support import documents, edited, prose
@@ -74,3 +75,9 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     write_folder(spark, tmp_path, [], {1: (1, 0)}, "an item")
     assert rows_of(corpus_pipeline.run(spark, tmp_path)) == []
+
+
+def test_the_command_line_stores_a_result(spark, data_root, tmp_path):
+    main(["training_conversations", f"--data-dir={data_root}/sf0.001", f"--output={tmp_path}/chats"])
+    conversations = read_table(spark, data_root / "sf0.001", "conversations").select("conv_id").distinct()
+    assert pq.read_table(tmp_path / "chats").num_rows == conversations.count()

@@ -120,7 +120,7 @@ def test_factors_are_the_largest_falls_when_an_input_is_reset(spark, run, alerts
         ]
 
 
-def fail(*_):
+def fail(*_, **__):
     raise RuntimeError("stage failed")
 
 

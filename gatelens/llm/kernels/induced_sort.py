@@ -59,8 +59,10 @@ class _RangeMinima:
     def __init__(self):
         self._ranks = np.zeros(0, np.int64)
         self._values = np.zeros(0, np.int32)
+        self._first_rank = 0
 
     def extend(self, first_rank: int, values: np.ndarray) -> None:
+        self._first_rank = first_rank
         later = np.minimum.accumulate(self._values[::-1])
         needed = opens_run(later)[::-1]
         self._ranks = np.concatenate([self._ranks[needed], np.arange(first_rank, first_rank + len(values))])
@@ -68,8 +70,10 @@ class _RangeMinima:
 
     def between(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
         size = len(self._values)
-        ends = lasts + (size - self._ranks[-1])
-        starts = self._ranks.searchsorted(firsts)
+        shift = size - 1 - self._ranks[-1]
+        starts, ends = firsts + shift, lasts + (shift + 1)
+        older = np.flatnonzero(firsts < self._first_rank)
+        starts[older] = self._ranks.searchsorted(firsts[older])
         levels = np.frexp(ends - starts)[1] - 1
         table = np.empty((levels.max() + 1, size), np.int32)
         table[0] = self._values
@@ -247,8 +251,11 @@ class _Level:
         """
         owners, places = ragged(runs)
         induced = positions[owners] - places - 1
-        keys = self._buckets(induced, direction) << _RANK_BITS | ranks[owners]
-        tuples = np.stack([keys, induced, places + 1]).take(keys.argsort(), axis=1)
+        buckets = self._buckets(induced, direction)
+        keys = buckets << _RANK_BITS | ranks[owners]
+        # The ranks ascend already, so with few buckets a radix sort by bucket will do.
+        order = buckets.astype(np.uint16).argsort(kind="stable") if self.n_buckets <= 1 << 16 else keys.argsort()
+        tuples = np.stack([keys, induced, places + 1]).take(order, axis=1)
         buckets, sources = tuples[0] >> _RANK_BITS, tuples[0] & (1 << _RANK_BITS) - 1
         opens = np.flatnonzero(opens_run(buckets))
         earlier = np.empty_like(sources)

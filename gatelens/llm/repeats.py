@@ -32,11 +32,14 @@ from gatelens.llm.kernels.arrays import in_chunks
 from gatelens.llm.kernels.induced_sort import sort_suffixes
 from gatelens.llm.kernels.spill import Tape, Workspace
 from gatelens.operators.lookups import join_side
+from gatelens.operators.slices import Slices
 from gatelens.sources.scratch import materialize, release, scratch_scope
 
 # A home gathers the matches of one section of one text, unless an anchor has more than this many.
 _SECTION_BYTES = 16_384
 _MAX_MATCHES_AT_HOME = 32
+# An anchor with more is its own home, and is split up unless this many like it would fit a shard.
+_HOMES_PER_SHARD = 2
 
 _ID_BYTES = 16
 _LEAST_SHARD_BYTES = 1 << 17
@@ -97,16 +100,19 @@ class RepeatRemover:
                 F.count("*").alias("copies"), F.first("text", ignorenulls=True).alias("text")
             )
         )
-        loads = pieces.filter("popular").groupBy("home").agg(F.sum(F.length("text")).alias("load"))
-        crowded = materialize(loads.filter(F.col("load") > self.shard_bytes // 2))
-        if len(anchor_lengths) == 1 or crowded.isEmpty():
-            spans = self._sort_shards(pieces)
+        homes = pieces.groupBy("home").agg(
+            (F.bool_or("popular") & (F.sum(F.length("text")) > self.shard_bytes // _HOMES_PER_SHARD)).alias("crowded"),
+            F.min("copies").alias("fewest_copies"),
+        )
+        homes = materialize(homes.filter("fewest_copies = 1").select("home", "crowded"))
+        undecided = join_side(pieces.withColumn("draw", F.xxhash64("piece_id")), homes, ["home"], "inner", "draw")
+        if len(anchor_lengths) == 1 or homes.filter("crowded").isEmpty():
+            spans = self._sort_shards(undecided)
         else:
-            pieces = join_side(pieces.withColumn("draw", F.xxhash64("piece_id")), crowded, ["home"], spread_by="draw")
-            again = pieces.filter(F.col("load").isNotNull()).select(F.col("piece_id").alias("text_id"), "text")
-            spans = self._sort_shards(pieces.filter(F.col("load").isNull()))
-            spans = spans.union(self._repeated_spans(again, anchor_lengths[1:]))
-        # The copies of a piece were sorted as one, and repeat each other from end to end.
+            again = undecided.filter("crowded").select(F.col("piece_id").alias("text_id"), "text")
+            spans = self._sort_shards(undecided.filter("NOT crowded"))
+            spans = spans.union(self._repeated_spans(materialize(again), anchor_lengths[1:]))
+        # The copies of a piece travel as one, and repeat each other from end to end.
         spans = spans.union(pieces.filter("copies > 1").select("piece_id", F.lit(0), F.length("text")))
         placed = places.select("piece_id", "text_id", "offset", F.xxhash64("text_id", "offset").alias("draw"))
         placed = join_side(placed, materialize(spans), ["piece_id"], "inner", spread_by="draw")
@@ -132,8 +138,8 @@ class RepeatRemover:
                 popular.alias("popular"),
             )
         )
-        homed = ranges.withColumn("draw", F.xxhash64("text_id", "first"))
-        homed = join_side(homed, homes, ["anchor"], "inner", spread_by="draw")
+        drawn = ranges.withColumn("draw", F.xxhash64("text_id", "first"))
+        homed = Slices.of(drawn, ["anchor"], ["draw"]).join(drawn, homes)
         in_order = F.sort_array(F.collect_set(F.struct("first", "last", "home", "popular")))
         per_text = homed.groupBy("text_id").agg(in_order.alias("ranges"))
         wanted = materialize(per_text.select("text_id", _joined_ranges(F.col("ranges")).alias("ranges")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelens.llm.corpus import with_findings
@@ -22,6 +22,7 @@ from gatelens.sources.scratch import materialize, scratch_scope
 
 # Weights are whole millionths, so that budgets are exact and do not depend on the order of sums.
 _WEIGHT_UNITS = 1_000_000
+_RANGE_BITS = 8
 
 
 def count_words(text: Column) -> Column:
@@ -75,7 +76,7 @@ class Mixture:
     def plan(self, docs: DataFrame) -> DataFrame:
         """One row per leaf: its ``path``, the ``tokens`` it has, its ``budget``, and how it meets that.
 
-        It gives ``whole_epochs``, and of the next epoch the documents up to the place ``last``.
+        It gives ``whole_epochs``, and of the next epoch the documents before the place ``stop``.
         """
         with scratch_scope() as keep:
             sized = docs.select("doc_id", F.to_json(self._path()).alias("leaf"), self._size().alias("size"))
@@ -84,15 +85,9 @@ class Mixture:
             leaves = self._budgets(leaves.withColumn("path", F.from_json("leaf", "array<string>")))
             leaves = leaves.withColumnRenamed("node", "leaf").withColumn("whole_epochs", F.expr("budget DIV tokens"))
 
-            rests = leaves.select("leaf", "whole_epochs", (F.col("budget") % F.col("tokens")).alias("rest"))
-            placed = join_side(sized, rests.filter("rest > 0"), ["leaf"], "inner", spread_by="doc_id")
-            placed = placed.groupBy("leaf", "rest", self._place(F.col("whole_epochs")).alias("place"))
-            placed = materialize(placed.agg(F.sum("size").alias("size")))
-            running = Slices.of(placed, ["leaf"], ["place"]).running(placed, sums={"so_far": F.col("size")})
-            ends = running.filter("so_far <= rest").groupBy("leaf").agg(F.max("place").alias("last"))
             path = F.from_json("leaf", "array<string>").alias("path")
-            planned = leaves.join(ends, "leaf", "left")
-            return keep(planned.select("leaf", path, "tokens", "budget", "whole_epochs", "last"))
+            planned = leaves.join(self._stops(sized, leaves), "leaf", "left")
+            return keep(planned.select("leaf", path, "tokens", "budget", "whole_epochs", "stop"))
 
     def draw(self, docs: DataFrame) -> DataFrame:
         """A row of ``docs`` for each time that it is drawn, with ``epoch`` from 0, ``n_tokens`` and its levels.
@@ -101,7 +96,7 @@ class Mixture:
         """
 
         def epochs(leaf: Column) -> dict[str, Column]:
-            in_prefix = F.coalesce(self._place(leaf["whole_epochs"]) <= leaf["last"], F.lit(False))
+            in_prefix = F.coalesce(self._place(leaf["whole_epochs"]) < leaf["stop"], F.lit(False))
             named = {level.name: level.value for level in self.levels}
             return named | {"n_tokens": self._size(), "epoch": leaf["whole_epochs"] + in_prefix.cast("long")}
 
@@ -119,6 +114,24 @@ class Mixture:
     def _place(self, epoch: Column) -> Column:
         return F.xxhash64(F.lit(self.seed), epoch.cast("long"), F.col("doc_id").cast("long"))
 
+    def _stops(self, sized: DataFrame, leaves: DataFrame) -> DataFrame:
+        """Per leaf, the first place of its last epoch that no longer fits.
+
+        Sums over ranges of places tell in which range that lies, and only this range is put in order.
+        """
+        rests = leaves.select("leaf", "whole_epochs", (F.col("budget") % F.col("tokens")).alias("rest"))
+        placed = join_side(sized, rests.filter("rest > 0"), ["leaf"], "inner", spread_by="doc_id")
+        place = self._place(F.col("whole_epochs"))
+        placed = placed.withColumns({"place": place, "range": F.shiftright(place, 64 - _RANGE_BITS)})
+
+        ranges = placed.groupBy("leaf", "rest", "range").agg(F.sum("size").alias("size"))
+        before = F.sum("size").over(Window.partitionBy("leaf").orderBy("range")) - F.col("size")
+        cut = ranges.withColumn("room", F.col("rest") - before).filter("room >= 0 AND room < size")
+        near = join_side(placed, materialize(cut.select("leaf", "range", "room")), ["leaf", "range"], "inner", "doc_id")
+        near = materialize(near.groupBy("leaf", "room", "place").agg(F.sum("size").alias("size")))
+        running = Slices.of(near, ["leaf"], ["place"]).running(near, sums={"so_far": F.col("size")})
+        return running.filter("so_far > room").groupBy("leaf").agg(F.min("place").alias("stop"))
+
     def _budgets(self, leaves: DataFrame) -> DataFrame:
         """``node``, ``tokens`` and ``budget`` of the leaves, worked out level by level."""
         total = F.sum("tokens") if self.total_tokens is None else F.lit(self.total_tokens).cast("long")

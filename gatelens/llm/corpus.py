@@ -16,10 +16,17 @@ from pyspark.sql import functions as F
 from gatelens.operators.lookups import join_side
 
 _BINS_PER_DOUBLING = 16
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan ``<data_dir>/<table>.parquet``."""
+    """Scan ``<data_dir>/<table>.parquet``.
+
+    Ten thousand texts make a large Arrow batch, which executors hold several times outside their heap.
+    So unless the session has its own limit, batches are kept to a few megabytes from here on.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

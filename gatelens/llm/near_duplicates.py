@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ from gatelens.sources.scratch import materialize, release, scratch_scope
 # Prefixes are longer than they must be by this share of a set, so that chance agreements do not count.
 _PREFIX_SURPLUS = Fraction(1, 20)
 
-# A shingle is common if it occurs this often in a batch of this many bytes. That only steers the order.
-_COMMON_IN_BATCH, _BATCH_BYTES, _MAX_COMMON = 4, 24 << 20, 250_000
+# A shingle is common if it occurs this often in a batch of this many chunks. That only steers the order.
+_COMMON_IN_BATCH, _CHUNKS_PER_BATCH, _MAX_COMMON = 4, 24, 250_000
 _FIRST_COMMON_CODE = 1 << 62
 
 
@@ -238,9 +239,9 @@ def _outside_majority(members: DataFrame) -> DataFrame:
 
 
 def _count_common(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch, _ in in_chunks(batches, size=_BATCH_BYTES, row_cost=0):
-        parts = (Words(texts, BETWEEN_SPACES).shingle_sets(words) for _, texts in in_chunks([batch]))
-        shingles = np.concatenate([np.concatenate(sets) for sets in parts])
+    chunks = (np.concatenate(Words(texts, BETWEEN_SPACES).shingle_sets(words)) for _, texts in in_chunks(batches))
+    while some := list(islice(chunks, _CHUNKS_PER_BATCH)):
+        shingles = np.concatenate(some)
         shingles.sort()
         later = shingles[_COMMON_IN_BATCH - 1 :]
         common, surplus = np.unique(later[later == shingles[: len(later)]], return_counts=True)

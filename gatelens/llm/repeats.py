@@ -61,7 +61,7 @@ class RepeatRemover:
 
     min_bytes: int = 400
     shard_bytes: int = 3 << 20
-    memory_bytes: int = 192 << 20
+    memory_bytes: int = 64 << 20
 
     def __post_init__(self):
         if not 0 < self.min_bytes <= MAX_WINDOW:

@@ -2,16 +2,17 @@
 
 Documents and benchmark items are reduced to their words with single spaces around them, and each
 task searches its documents for all windows of the items at once. The benchmark is sent to the tasks
-in parts of bounded size, with one scan of the documents per part.
+in parts of bounded size, with one scan of the documents per part. With a single part, documents are
+marked as they are read, so nothing is stored, joined or shuffled however large the corpus is.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,22 +64,24 @@ class Decontaminator:
 
     def mark(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``docs`` with ``n_words``, ``hit_words`` (ascending places, from 0) and ``item_ids`` (sorted strings)."""
-        texts = docs.select(text_id().alias("text_id"), "text")
-        with scratch_scope() as keep:
-            found = reduce(DataFrame.union, [self._scan(texts, part) for part in self._parts(benchmark)])
-            merged = [
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
-                for name in ("words", "items")
-            ]
-            hits = keep(found.groupBy("text_id").agg(*merged))
 
         def outputs(hit: Column) -> dict[str, Column]:
             return {
                 "n_words": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"),
                 "hit_words": F.coalesce(hit["words"], F.array()),
-                "item_ids": F.coalesce(F.array_compact(hit["items"]), F.array()),
+                "item_ids": F.coalesce(F.sort_array(F.array_distinct(F.array_compact(hit["items"]))), F.array()),
             }
 
+        with scratch_scope() as keep:
+            parts = list(self._parts(benchmark))
+            if len(parts) == 1:
+                return docs.withColumns(outputs(_hits(self._send(parts[0]))))
+            found = reduce(DataFrame.union, [self._scan(docs, part) for part in parts])
+            merged = [
+                F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+                for name in ("words", "items")
+            ]
+            hits = keep(found.groupBy("text_id").agg(*merged))
         return with_findings(docs, text_id(), hits, outputs)
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -98,11 +101,15 @@ class Decontaminator:
         for number in range(n_parts):
             yield items.filter(F.floor((F.col("end") - 1) / self.part_bytes) == number)
 
-    def _scan(self, texts: DataFrame, items: DataFrame) -> DataFrame:
-        windows = texts.sparkSession.sparkContext.broadcast(self._windows(items.select("item_id", "text").toArrow()))
+    def _send(self, items: DataFrame) -> Broadcast:
+        return items.sparkSession.sparkContext.broadcast(self._windows(items.select("item_id", "text").toArrow()))
+
+    def _scan(self, docs: DataFrame, items: DataFrame) -> DataFrame:
+        """One stored row for each text in which a window of ``items`` occurs."""
+        windows = self._send(items)
         try:
-            search = partial(_search, windows=windows)
-            return materialize(texts.mapInArrow(search, "text_id binary, words array<int>, items array<string>"))
+            found = docs.select(text_id().alias("text_id"), _hits(windows).alias("hit"))
+            return materialize(found.select("text_id", "hit.*").filter(F.size("words") > 0))
         finally:
             windows.unpersist()
 
@@ -128,33 +135,34 @@ class Decontaminator:
         }
 
 
-def _search(batches: Iterable[pa.RecordBatch], windows: Broadcast) -> Iterator[pa.RecordBatch]:
-    """One row for each text with an occurrence."""
-    tables = windows.value
-    patterns = PatternSet(tables["source"], tables["starts"], tables["lengths"])
-    item_ids, holder_bounds = pa.array(tables["item_ids"], pa.string()), tables["holder_bounds"]
-    for chunk, texts in in_chunks(batches, size=2 << 20):
-        searched = _Normalised(texts)
-        places, found = patterns.find(searched.text)
-        if not len(found):
-            continue
-        first_words = searched.spaces.searchsorted(places)
-        owners = searched.firsts.searchsorted(first_words, "right") - 1
-        rows = distinct(owners)
-
-        occurrences, steps = ragged(tables["widths"][found])
-        words = distinct(first_words[occurrences] + steps)
-        word_bounds = np.append(words.searchsorted(searched.firsts[rows]), len(words))
-        words -= np.repeat(searched.firsts[rows], np.diff(word_bounds))
-
-        owners, found = np.divmod(distinct(owners << 32 | found), 1 << 32)
-        occurrences, steps = ragged(holder_bounds[found + 1] - holder_bounds[found])
-        items = tables["holders"][holder_bounds[found[occurrences]] + steps]
-        owners, items = np.divmod(distinct(owners[occurrences] << 32 | items), 1 << 32)
-        yield pa.record_batch(
-            {
-                "text_id": chunk["text_id"].take(rows),
-                "words": list_array(words.astype(np.int32), word_bounds),
-                "items": list_array(item_ids.take(items), np.append(owners.searchsorted(rows), len(items))),
-            }
-        )
+def _hits(windows: Broadcast) -> Column:
+    """The ``words`` of ``text`` that lie in one of the windows, and the ``items`` that have those windows."""
+
+    def search(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables = windows.value
+        patterns = PatternSet(tables["source"], tables["starts"], tables["lengths"])
+        item_ids = pa.array(tables["item_ids"], pa.string())
+        for _, texts in in_chunks((pa.record_batch({"text": array}) for array in arrays), size=2 << 20):
+            yield _search(_Normalised(texts), patterns, tables, item_ids)
+
+    return F.arrow_udf(search, "words array<int>, items array<string>")("text")
+
+
+def _search(searched: _Normalised, patterns: PatternSet, tables: dict, item_ids: pa.Array) -> pa.Array:
+    places, found = patterns.find(searched.text)
+    first_words = searched.spaces.searchsorted(places)
+    owners = searched.firsts.searchsorted(first_words, "right") - 1
+
+    occurrences, steps = ragged(tables["widths"][found])
+    words = distinct(first_words[occurrences] + steps)
+    word_bounds = words.searchsorted(searched.firsts)
+    words -= np.repeat(searched.firsts[:-1], np.diff(word_bounds))
+
+    holder_bounds = tables["holder_bounds"]
+    owners, found = np.divmod(distinct(owners << 32 | found), 1 << 32)
+    occurrences, steps = ragged(holder_bounds[found + 1] - holder_bounds[found])
+    items = tables["holders"][holder_bounds[found[occurrences]] + steps]
+    owners, items = np.divmod(distinct(owners[occurrences] << 32 | items), 1 << 32)
+    item_bounds = owners.searchsorted(np.arange(len(searched.firsts)))
+    columns = list_array(words.astype(np.int32), word_bounds), list_array(item_ids.take(items), item_bounds)
+    return pa.StructArray.from_arrays(columns, ["words", "items"])

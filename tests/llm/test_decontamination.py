@@ -74,3 +74,11 @@ def test_clean_rows_pass_unchanged_and_tables_may_be_empty(spark):
     assert rows_of(Decontaminator().clean(docs, items).orderBy("doc_id")) == rows_of(docs.filter("doc_id > 1"))
     assert Decontaminator().clean(docs, benchmark(spark, [])).count() == 3
     assert rows_of(Decontaminator().mark(documents(spark, []), items)) == []
+
+
+def test_a_benchmark_of_one_part_takes_one_search_and_no_join(spark, capsys):
+    docs, items = documents(spark, [(1, "a b"), (2, "c")]), benchmark(spark, [(1, "b")])
+    for result in (Decontaminator().mark(docs, items), Decontaminator().clean(docs, items)):
+        result.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan and "Exchange" not in plan

@@ -135,7 +135,8 @@ class Mixture:
     def _budgets(self, leaves: DataFrame) -> DataFrame:
         """``node``, ``tokens`` and ``budget`` of the leaves, worked out level by level."""
         total = F.sum("tokens") if self.total_tokens is None else F.lit(self.total_tokens).cast("long")
-        above = leaves.groupBy(F.lit("[]").alias("node")).agg(total.alias("budget"))
+        # Stored, since Spark would fold the root's constant key and join its children by nested loops.
+        above = materialize(leaves.groupBy(F.lit("[]").alias("node")).agg(total.alias("budget")))
         for depth, level in enumerate(self.levels):
             nodes = leaves.groupBy(
                 F.to_json(F.slice("path", 1, depth)).alias("parent"),

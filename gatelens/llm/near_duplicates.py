@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelens.llm.corpus import most_frequent, spread, with_findings
+from gatelens.llm.corpus import most_frequent, spread
 from gatelens.llm.kernels.arrays import bounds_of, in_chunks, in_groups, list_array, split, unpack_lists
 from gatelens.llm.kernels.prefix_tree import similar_sets, spanning_links
 from gatelens.llm.kernels.words import BETWEEN_SPACES, Words
@@ -109,17 +109,19 @@ class JaccardJoin:
             return keep(self._join_tiles(self._tiles(members, members), spanning=False).distinct()), keep(found.copies)
 
     def keep_one_of_each(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that have the smallest id of their component, and of repeated rows one."""
-        firsts = self.components(docs).filter("doc_id = component_id").select("doc_id", "n_rows")
+        """The rows of ``docs`` that have the smallest id of their component, and of repeated rows one.
 
-        def rows_of(chosen: DataFrame) -> DataFrame:
-            return with_findings(docs, F.col("doc_id"), chosen, lambda _: {}, "inner")
-
-        kept, repeated = rows_of(firsts.filter("n_rows = 1")), firsts.filter("n_rows > 1")
-        if repeated.isEmpty():
-            return kept
-        least = F.min_by(F.struct("*"), F.struct("text")).alias("row")
-        return kept.union(rows_of(repeated).groupBy("doc_id").agg(least).select("row.*"))
+        Only the ids that go are joined to the texts, so a corpus with few copies is never shuffled.
+        """
+        groups = self.components(docs)
+        rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).dropna(subset="doc_id")
+        doubled = groups.filter("doc_id <> component_id OR n_rows > 1").select("doc_id")
+        kept = join_side(rows, doubled, ["doc_id"], "left_anti")
+        repeated = groups.filter("doc_id = component_id AND n_rows > 1").select("doc_id")
+        if not repeated.isEmpty():
+            least = F.min_by("row", F.struct("row.text")).alias("row")
+            kept = kept.union(join_side(rows, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(least))
+        return kept.select("row.*")
 
     def _candidates(self, docs: DataFrame) -> _Candidates:
         texts = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull())

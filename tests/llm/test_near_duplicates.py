@@ -84,12 +84,15 @@ def test_no_link_between_different_sets_is_lost(spark, texts):
     assert {row["doc_id"]: row["representative"] for row in members} == copies
 
 
-def test_one_row_of_each_group_stays_also_where_ids_repeat_or_lack(spark):
+@pytest.mark.parametrize("at_scale", [False, True])
+def test_one_row_of_each_group_stays_also_where_ids_repeat_or_lack(spark, at_scale):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, None), (4, None), (None, "c"), (5, "d"), (5, "e"), (6, "e")]
     docs = documents(spark, rows)
-    kept = JaccardJoin().keep_one_of_each(docs)
+    with settings(spark, AT_SCALE if at_scale else {}):
+        kept = JaccardJoin().keep_one_of_each(docs)
+        found = rows_of(kept)
     assert kept.columns == docs.columns
-    assert sorted((row["doc_id"], row["text"]) for row in rows_of(kept)) == [(1, "a b"), (3, None), (4, None), (5, "d")]
+    assert sorted((row["doc_id"], row["text"]) for row in found) == [(1, "a b"), (3, None), (4, None), (5, "d")]
 
 
 def test_an_empty_table_stays_empty(spark):

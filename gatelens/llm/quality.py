@@ -3,7 +3,7 @@
 One vector of weights over hashed text features gives each document a score, and ascending
 thresholds turn the score into the probability of reaching each grade (McCullagh, "Regression Models
 for Ordinal Data", 1980). The features are the words and word stems that a text contains, the
-patterns of its letters, digits and marks, and how much it repeats itself.
+patterns of its letters, digits and marks, its share of marks, and how much it repeats itself.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,8 +29,11 @@ from gatelens.sources.scratch import materialize, scratch_scope
 # Kinds of bytes: each mark and each kind of space is its own; small letters include all beyond ASCII.
 _KINDS = "\0aA0 \t\n" + string.punctuation
 _N_PATTERNS = len(_KINDS) ** 2
+_FIRST_MARK = len(_KINDS) - len(string.punctuation)
 _REPETITION, _WORDLESS, _FIRST_WORD = _N_PATTERNS, _N_PATTERNS + 1, _N_PATTERNS + 2
 _WORD_BITS = 30
+# The share of all marks together. It comes after the words, whose numbers stored models rely on.
+_MARKS = _FIRST_WORD + (1 << _WORD_BITS)
 _STEM_BYTES = (4, 5, 6, 7)
 # A word or stem counts up to this often, so that long texts neither dilute nor inflate it.
 _MAX_COUNT = 3
@@ -51,10 +53,11 @@ _KIND_OF_BYTE = bytes(max(_KINDS.find(_kind(chr(byte))), 0) for byte in range(25
 
 def text_features(texts: list[bytes], wanted: pd.Index | None = None) -> SparseRows:
     """One sparse row per text, from the whole of it: of all features, or of the ``wanted`` ones by their places."""
-    shares = np.zeros((len(texts), _FIRST_WORD), np.float32)
+    shares = np.zeros((len(texts), _FIRST_WORD + 1), np.float32)
     for row, text in zip(shares, texts):
         kinds = np.frombuffer(text.translate(_KIND_OF_BYTE), np.uint8)
         row[:_N_PATTERNS] = np.bincount(kinds[:-1] * np.uint16(len(_KINDS)) + kinds[1:], minlength=_N_PATTERNS)
+        row[-1] = np.count_nonzero(kinds >= _FIRST_MARK)
         row /= max(len(text), 1)
 
     words = Words(texts, ALPHANUMERIC)
@@ -63,7 +66,8 @@ def text_features(texts: list[bytes], wanted: pd.Index | None = None) -> SparseR
     shares[:, _REPETITION] = (np.bincount(owners[repeats], minlength=len(texts)) / np.maximum(n_words, 1)) ** 2
     shares[:, _WORDLESS] = n_words == 0
 
-    found = [np.nonzero(shares)]
+    rows, columns = np.nonzero(shares)
+    found = [(rows, np.where(columns < _FIRST_WORD, columns, _MARKS))]
     for places, own_hashes in [(slice(None), hashes), *words.stem_hashes(_STEM_BYTES)]:
         found.append((owners[places], (own_hashes >> np.uint64(64 - _WORD_BITS)).view(np.int64) + _FIRST_WORD))
     if wanted is not None:
@@ -73,8 +77,8 @@ def text_features(texts: list[bytes], wanted: pd.Index | None = None) -> SparseR
     rows, numbers = entries[firsts] >> 32, entries[firsts] & 0xFFFFFFFF
     values = np.minimum(np.diff(firsts, append=len(entries)), _MAX_COUNT) / _MAX_COUNT
     features = numbers if wanted is None else wanted.to_numpy()[numbers]
-    is_share = features < _FIRST_WORD
-    values[is_share] = _SHARE_SCALE * np.sqrt(shares[rows[is_share], features[is_share]])
+    is_share = (features < _FIRST_WORD) | (features == _MARKS)
+    values[is_share] = _SHARE_SCALE * np.sqrt(shares[rows[is_share], np.minimum(features[is_share], _FIRST_WORD)])
     return SparseRows.from_entries(rows, numbers, values, len(texts))
 
 
@@ -134,12 +138,11 @@ class QualityModel:
 class QualityTrainer:
     """Fits a :class:`QualityModel` on a sample of at most ``max_documents`` rated documents.
 
-    The sample is drawn by hashes of the ids. The ``max_features`` features that vary most clearly with
-    the grade get a weight. ``lasso`` scales the L1 penalty, which falls with the root of the sample size.
+    The sample is drawn by hashes of the ids. The L1 penalty alone decides which of its features get a
+    weight, and how many. ``lasso`` scales that penalty, which falls with the root of the sample size.
     """
 
     max_documents: int = 15_000
-    max_features: int = 320
     lasso: float = 0.015
     steps: int = 1500
 
@@ -155,10 +158,12 @@ class QualityTrainer:
                 raise ValueError(f"the ratings have more than {_MAX_GRADES} distinct grades; round them")
             if len(sizes) < 2:
                 return QualityModel(tuple(sizes))
-            features = self._telling_features(_described(sample), sizes)
+            n_rows = sum(sizes.values())
+            penalty = self.lasso / math.sqrt(n_rows)
+            features = _able_to_outweigh(_described(sample), penalty * n_rows)
             table = _described(sample, features).toArrow().sort_by([("draw", "ascending"), ("grade", "ascending")])
         rows, levels = SparseRows.from_arrow(table), np.searchsorted(list(sizes), table["grade"].to_numpy())
-        weights, thresholds = fit_ordinal(rows, levels, len(features), self.lasso / math.sqrt(len(rows)), self.steps)
+        weights, thresholds = fit_ordinal(rows, levels, len(features), penalty, self.steps)
         fitted = thresholds, features[weights != 0], weights[weights != 0]
         return QualityModel(tuple(sizes), *(tuple(values.tolist()) for values in fitted))
 
@@ -170,23 +175,17 @@ class QualityTrainer:
         texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
         return texts.select("text", "grade", F.xxhash64("text").alias("draw")).distinct()
 
-    def _telling_features(self, described: DataFrame, sizes: dict[float, int]) -> np.ndarray:
-        """The features that correlate most with the step between some two neighbouring grades."""
 
-        def total(grades: tuple[float, ...], value: Column) -> Column:
-            return F.sum(F.when(F.col("grade").isin(*grades), value).otherwise(0.0))
+def _able_to_outweigh(described: DataFrame, penalty: float) -> np.ndarray:
+    """All features but those whose best weight is certain to be zero under this L1 ``penalty`` on the summed loss.
 
-        def strength(lower: float, upper: float) -> Column:
-            value, both = F.col("values").cast("double"), (lower, upper)
-            variation = total(both, value * value) - total(both, value) ** 2 / (sizes[lower] + sizes[upper])
-            gap = total((upper,), value) / sizes[upper] - total((lower,), value) / sizes[lower]
-            return gap**2 * (sizes[lower] * sizes[upper]) / (variation + 1)
-
-        strongest = F.array_max(F.array(*[strength(lower, upper) for lower, upper in pairwise(sizes)]))
-        entries = described.select("grade", F.inline(F.arrays_zip("features", "values")))
-        ranked = entries.groupBy("features").agg(F.round(strongest, 6).alias("strength"))
-        best = ranked.orderBy(F.desc("strength"), "features").limit(self.max_features).toArrow()
-        return np.sort(best["features"].to_numpy().astype(np.int64))
+    A text's loss changes more slowly than its score. So the sum of a feature's values bounds what a unit
+    of weight on it can gain, whatever the grades and the other weights are.
+    """
+    entries = described.select(F.inline(F.arrays_zip("features", "values")))
+    totals = entries.groupBy("features").agg(F.sum("values").alias("total"))
+    able = totals.filter(F.col("total") > penalty).select("features").toArrow()
+    return np.sort(able["features"].to_numpy().astype(np.int64))
 
 
 def _described(sample: DataFrame, features: np.ndarray | None = None) -> DataFrame:

@@ -115,3 +115,19 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, data_ro
     assert np.mean([row["keep"] for row in rows if row["quality"] and not row["toxic"]]) > 0.98
     assert np.mean([row["keep"] for row in rows if not row["quality"]]) < 0.02
     assert np.mean([row["keep"] for row in rows if row["toxic"]]) < 0.1
+
+
+@pytest.mark.parametrize("rare, percent", [("es", 40), ("fr", 25), ("de", 25)])
+def test_toxic_documents_of_a_language_with_few_labels_go(spark, data_root, rare, percent):
+    folder = data_root / "sf0.1"
+    docs = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id")
+    is_training = f"doc_id % 4 > 0 AND (lang != '{rare}' OR pmod(xxhash64(doc_id), 100) < {percent})"
+    sizes = dict(docs.filter(is_training).groupBy("lang").count().collect())
+    assert 0.03 < sizes[rare] / sum(sizes.values()) < 0.05
+
+    model = quality_model(spark, docs.filter(is_training), folder)
+    rows = rows_of(model.grade(docs.filter(f"NOT ({is_training})"), CLEAN).select("lang", "quality", "toxic", "keep"))
+    toxic = [row for row in rows if row["toxic"]]
+    recall = {lang: np.mean([not row["keep"] for row in toxic if row["lang"] == lang]) for lang in sizes}
+    assert min(recall.values()) > 0.9, recall
+    assert np.mean([row["keep"] for row in rows if row["quality"] and not row["toxic"]]) > 0.98

@@ -102,14 +102,17 @@ class ChatFormatter:
     but the opening and the last ``context`` turns. Their differences must add up to exactly the whole
     conversation's output, and if they do not, the true prefixes are rendered.
 
-    A conversation of more than ``part_turns`` turns is rendered in parts by different tasks. Each part
-    is what its turns add after the opening and the ``context`` turns before them.
+    ``ignores_old_turns`` declares that the template never rewrites history, and that what a turn adds
+    depends on the opening and the ``context`` turns before it alone, not on older ones or on their number.
+    That is known of the default template. Only then is a conversation of more than ``part_turns`` turns
+    rendered in parts by different tasks. Any other template gets each conversation whole, as part 0.
     """
 
     template: Template = chat_template.render
     loss_roles: tuple[str, ...] = ("assistant",)
     context: int = 6
     part_turns: int = 4096
+    ignores_old_turns: bool = False
 
     def __post_init__(self):
         if self.context % 2 or self.part_turns % 2 or not 0 < self.context < self.part_turns:
@@ -135,8 +138,10 @@ class ChatFormatter:
 
     def _in_parts(self, rows: DataFrame) -> DataFrame:
         """Each turn with its own ``part``, and again as ``borrowed`` with each later part that needs to see it."""
-        sizes = materialize(rows.groupBy("conv_id").count().filter(F.col("count") > self.part_turns))
         rows = rows.withColumns({"part": F.lit(0), "borrowed": F.lit(False)})
+        if not (self.ignores_old_turns or self.template is chat_template.render):
+            return rows
+        sizes = materialize(rows.groupBy("conv_id").count().filter(F.col("count") > self.part_turns))
         if sizes.isEmpty():
             release(sizes)
             return rows

@@ -105,5 +105,34 @@ def test_a_huge_conversation_is_rendered_in_parts_that_add_up(spark, cut_keys):
     assert (digests["n_turns"], digests["loss_sha256"]) == (4500, hashlib.sha256(replies.encode()).hexdigest())
 
 
+def test_a_template_that_counts_turns_sees_the_whole_of_a_long_conversation(spark):
+    def template(turns):
+        return "".join(f"{place}. {text}\n" for place, (_, text) in enumerate(turns))
+
+    turns = conversations(spark, [(1, place, *turn) for place, turn in enumerate(LONG)])
+    parts = rows_of(ChatFormatter(template, part_turns=10).format(turns).orderBy("part"))
+    assert "".join(part["formatted"] for part in parts) == template(LONG)
+    located = [part["formatted"][span["text_start"] : span["text_end"]] for part in parts for span in part["spans"]]
+    assert located == [text for _, text in LONG]
+
+
+def test_a_rewrite_of_turns_far_back_in_a_long_conversation_is_reported(spark):
+    def template(turns):
+        return "".join(text for _, text in turns[-20:])
+
+    turns = conversations(spark, [(1, place, *turn) for place, turn in enumerate(LONG)])
+    parts = rows_of(ChatFormatter(template, part_turns=10).format(turns))
+    assert [(part["formatted"], part["rewritten_at"], part["spans"]) for part in parts] == [(template(LONG), 20, [])]
+
+
+def test_a_template_declared_to_ignore_old_turns_is_rendered_in_parts(spark):
+    def template(turns):
+        return "".join(f"{role}: {text}\n" for role, text in turns)
+
+    turns = conversations(spark, [(1, place, *turn) for place, turn in enumerate(LONG)])
+    parts = rows_of(ChatFormatter(template, part_turns=10, ignores_old_turns=True).format(turns).orderBy("part"))
+    assert len(parts) == 3 and "".join(part["formatted"] for part in parts) == template(LONG)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(chat_digests(conversations(spark, []))) == []

@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code of this package travels with the tasks, so executors need only NumPy, pandas and PyArrow.
+# Task code of this package travels with the tasks, so executors need only the libraries that it imports.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])

@@ -19,6 +19,10 @@ QUERIES = (
     queries.url_verdicts,
     queries.training_conversations,
     queries.nearest_neighbours,
+    queries.whitened_embeddings,
+    queries.aligned_tokens,
+    queries.training_sequences,
+    queries.packed_pieces,
 )
 
 

@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -65,6 +66,20 @@ def unpack_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return pc.list_flatten(column).to_numpy(), bounds_of(pc.list_value_length(column).to_numpy())
 
 
+def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """An Arrow column that holds the bytes of ``values`` between each two consecutive bounds."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def unpack_binaries(column: pa.LargeBinaryArray, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse of :func:`binary_array`."""
+    _, offsets, content = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
+    values = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // values.itemsize
+
+
 def in_chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20, row_cost: int = 1024
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:

@@ -8,15 +8,19 @@ toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding), ``pag
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice, starmap
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatelens.functions.search import array_constant
 from gatelens.llm import chat_template
+from gatelens.llm.alignment import Summary, TokenAligner
 from gatelens.llm.chat import ChatFormatter
 from gatelens.llm.corpus import read_table
 from gatelens.llm.decontamination import Decontaminator
@@ -25,11 +29,14 @@ from gatelens.llm.language_model import LanguageModel
 from gatelens.llm.mixing import Level, Mixture
 from gatelens.llm.near_duplicates import JaccardJoin
 from gatelens.llm.neighbours import NeighbourSearch
+from gatelens.llm.packing import Packer, SequenceShape
 from gatelens.llm.quality import QualityModel, QualityTrainer
 from gatelens.llm.repeats import RepeatRemover
+from gatelens.llm.tokenization import ID, TokenizerFile
 from gatelens.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, host_and_path
+from gatelens.llm.whitening import Whitening, identity_error
 from gatelens.operators.lookups import join_side
-from gatelens.sources.scratch import materialize
+from gatelens.sources.scratch import materialize, scratch_scope
 
 # The grades that the two labels amount to: harmful, useless and good.
 TOXIC, JUNK, CLEAN = 0, 1, 2
@@ -48,6 +55,12 @@ DOMAIN_WEIGHTS = {"web": 0.5, "news": 0.25, "reference": 0.25}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
 OTHER_LANGUAGE_WEIGHT = 0.05
 
+# The vocabulary files, which lie in the folder that is given or else in the one named by TOKENIZER_DIR.
+BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+# Embeddings are whitened as whole numbers: this many steps to the unit, counted from this origin.
+GRID_STEPS, GRID_ORIGIN = 1024, 100_000
+
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -149,6 +162,70 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return UrlFilter(URL_RULES).judge(pages, join_side(shown, labels, ["doc_id"], "inner", spread_by="page_id"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, after its entries are rounded down to a grid.
+
+    ``deviation`` is the exact squared distance from the mean times ``n`` squared, or null if that exceeds a
+    long. ``explained`` is the component's share of the variance, and ``identity_error`` tells how far the
+    result's covariance is from the identity. Vectors with an entry that is null or on no grid point are left out.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = entry.cast("double") * GRID_STEPS
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + GRID_ORIGIN)
+
+    points = read_table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", on_grid).alias("x"))
+    with scratch_scope() as keep:
+        points = materialize(points)
+        whitening = Whitening.fit(points, "x", max_components=8)
+        points = keep(whitening.whiten(points, "x")).filter(F.col("whitened").isNotNull())
+    n = F.lit(whitening.n).cast("long")
+    sums = sorted(points.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect())
+    sums = array_constant([total for _, total in sums], "bigint")
+    gaps = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return points.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(array_constant(whitening.explained.tolist(), "double"), "pos").alias("explained"),
+        F.lit(identity_error(points)).alias("identity_error"),
+    )
+
+
+def _tokenizer(folder: str | None, name: str, special_strings: bool = False) -> TokenizerFile:
+    return TokenizerFile(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), special_strings)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    aligner = TokenAligner(_tokenizer(tokenizer_dir, BYTE_LEVEL_FILE), _tokenizer(tokenizer_dir, SENTENCE_PIECE_FILE))
+    return aligner.align(read_table(spark, data_dir, "documents"), Summary("groups_sha256", "string", _group_digests))
+
+
+def _group_digests(groups: pa.ListArray) -> pa.Array:
+    """The digest of each text's groups when written as ``a1,a2|b1;a3|b2,b3``; empty if it has none."""
+    sides = [pc.binary_join(ids.cast(pa.list_(pa.string())), ",") for ids in groups.values.flatten()]
+    written = pc.binary_join(pa.ListArray.from_arrays(groups.offsets, pc.binary_join_element_wise(*sides, "|")), ";")
+    return pa.array([hashlib.sha256(own).hexdigest() if own else "" for own in written.cast(pa.binary()).to_pylist()])
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as sequences of 2,048 token ids that cost about the same, with the pieces that each holds."""
+    tokenizer = _tokenizer(tokenizer_dir, BYTE_LEVEL_FILE, special_strings=True)
+    return Packer(tokenizer, SequenceShape(end_id=1, capacity=2048)).pack(read_table(spark, data_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of the ids found there."""
+    pieces = training_sequences(spark, data_dir, tokenizer_dir).select("sequence_id", "ids", F.inline("pieces"))
+    first, size = ((F.col(name) * ID.itemsize).cast("int") for name in ("offset", "length"))
+    checksum = F.crc32(F.substring("ids", first + 1, size)).alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as formatted text, with the spans of its turns and its loss mask."""
     return ChatFormatter().format(read_table(spark, data_dir, "conversations"))

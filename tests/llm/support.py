@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections.abc import Iterable
@@ -19,6 +20,12 @@ CLASHING = (
     "row size count key draw home node words items spans score keep held_out n_words text_id prefix leaf last place"
 ).split()
 
+# Fragments on which a tokenizer that works word by word could differ from one that sees the whole text.
+AWKWARD_FRAGMENTS = [
+    *" \t\n\r\x00\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000\ufeff",
+    *["  ", "   ", " a", "a ", "the", " the", "'s", "'", "ll", "12", ".", "é", "”", "語", "😀", "<|endoftext|>", "<s>"],
+]
+
 _SYLLABLES = "ka lo mi ne su ta ré vo 語 ü bra stin".split()
 
 
@@ -27,6 +34,15 @@ def prose(rng: random.Random, n_words: int, syllables: list[str] = _SYLLABLES) -
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n_words))
 
 
+def awkward_texts(rng: random.Random, n_texts: int) -> list[str]:
+    """Short texts that are dense in odd white space, contractions and the strings of special tokens."""
+    return ["".join(rng.choices(AWKWARD_FRAGMENTS + [" "] * 8, k=rng.randint(0, 14))) for _ in range(n_texts)]
+
+
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def edited(rng: random.Random, text: str, n_edits: int) -> str:
     """The text with some words replaced."""
     words = text.split(" ")

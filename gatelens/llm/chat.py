@@ -60,9 +60,12 @@ def _common_prefix(one: str, other: str) -> int:
 
 
 def locate_turns(
-    turns: list[Turn], template: Template, loss_roles: Sequence[str] = (), context: int = 6, first: int = 0
+    turns: list[Turn], template: Template, loss_roles: Sequence[str] = (), context: int | None = None, first: int = 0
 ) -> tuple[str, int | None, list[Span]]:
-    """What the turns from ``first`` on add to the output, which of them rewrites history, and else their spans."""
+    """What the turns from ``first`` on add to the output, which of them rewrites history, and else their spans.
+
+    Every true prefix is rendered, unless the template is known to look back no more than ``context`` turns.
+    """
     known = template(turns[:first]) if first else ""
     whole = template(turns)
     formatted = whole[_common_prefix(known, whole) :]
@@ -87,7 +90,7 @@ def locate_turns(
             yield Span(role, reached, end, reached + head, end - tail, role in loss_roles)
             reached, before = end, after
 
-    for shortened in (True, False):
+    for shortened in (True, False) if context else (False,):
         spans = list(trace(shortened))
         if first + len(spans) == len(turns):
             return formatted, None, spans
@@ -98,13 +101,12 @@ def locate_turns(
 class ChatFormatter:
     """Renders conversations with ``template`` and puts the texts of ``loss_roles`` under the loss mask.
 
-    To render every prefix of a long conversation takes quadratic time. So prefixes first leave out all
-    but the opening and the last ``context`` turns. Their differences must add up to exactly the whole
-    conversation's output, and if they do not, the true prefixes are rendered.
+    Every true prefix of a conversation is rendered, which takes quadratic time.
 
     ``ignores_old_turns`` declares that the template never rewrites history, and that what a turn adds
     depends on the opening and the ``context`` turns before it alone, not on older ones or on their number.
-    That is known of the default template. Only then is a conversation of more than ``part_turns`` turns
+    That is known of the default template. Only then do prefixes leave the older turns out, as long as their
+    differences add up to the whole output, and only then is a conversation of more than ``part_turns`` turns
     rendered in parts by different tasks. Any other template gets each conversation whole, as part 0.
     """
 
@@ -118,13 +120,18 @@ class ChatFormatter:
         if self.context % 2 or self.part_turns % 2 or not 0 < self.context < self.part_turns:
             raise ValueError("context and part_turns must be even, so that roles alternate, and a part the longer")
 
+    @property
+    def _is_declared(self) -> bool:
+        return self.ignores_old_turns or self.template is chat_template.render
+
     def format(self, turns: DataFrame) -> DataFrame:
         """One row of ``SCHEMA`` per ``conv_id`` and ``part``, from rows of ``turn``, ``role`` and ``text``.
 
         ``rewritten_at`` is the place of the first turn whose addition changed earlier output. Such a
         part gets no spans, since a wrong mask is worse than none. Turns with equal numbers are ordered
         by role, start of text and its hash, those without one come last, and repeated rows are all
-        kept. A null role or text is empty, and rows without a ``conv_id`` are left out.
+        kept. A null role or text is empty, and rows without a ``conv_id`` are left out. An empty table
+        gives no rows.
         """
         role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
         turn = F.coalesce("turn", F.lit(2**63 - 1)).alias("turn")
@@ -132,14 +139,15 @@ class ChatFormatter:
         rows = rows.withColumns({"text_head": F.substring("text", 1, 32), "text_hash": F.xxhash64("text")})
         parts = self._in_parts(rows).withColumn("group", F.xxhash64("conv_id", "part"))
         in_order = parts.repartition("group").sortWithinPartitions("conv_id", "part", *_ORDER)
-        locate = partial(locate_turns, template=self.template, loss_roles=self.loss_roles, context=self.context)
+        context = self.context if self._is_declared else None
+        locate = partial(locate_turns, template=self.template, loss_roles=self.loss_roles, context=context)
         schema = to_arrow_schema(StructType.fromDDL(SCHEMA))
         return in_order.mapInArrow(partial(_format, locate=locate, part_turns=self.part_turns, schema=schema), SCHEMA)
 
     def _in_parts(self, rows: DataFrame) -> DataFrame:
         """Each turn with its own ``part``, and again as ``borrowed`` with each later part that needs to see it."""
         rows = rows.withColumns({"part": F.lit(0), "borrowed": F.lit(False)})
-        if not (self.ignores_old_turns or self.template is chat_template.render):
+        if not self._is_declared:
             return rows
         sizes = materialize(rows.groupBy("conv_id").count().filter(F.col("count") > self.part_turns))
         if sizes.isEmpty():

@@ -23,18 +23,26 @@ def conversations(spark, rows):
     return with_clashes(frame(spark, listed, "conv_id long, turn long, role string, text string"))
 
 
-def located_texts(template, turns) -> list[str]:
-    formatted, rewritten_at, spans = locate_turns(turns, template)
+def located_texts(template, turns, context=None) -> list[str]:
+    formatted, rewritten_at, spans = locate_turns(turns, template, context=context)
     assert rewritten_at is None
     assert [0, *[span.end for span in spans]] == [*[span.start for span in spans], len(formatted)]
     return [formatted[span.text_start : span.text_end] for span in spans]
 
 
+def marks_long_open_conversations(turns) -> str:
+    return "!" * (len(turns) > 12 and turns[-1][0] == "user") + "".join(text for _, text in turns)
+
+
 @settings(deadline=None, database=None)
 @given(CONVERSATIONS)
 def test_any_conversation_reads_back_and_its_texts_are_located(turns):
     assert chat_template.parse(chat_template.render(turns)) == turns
     located = located_texts(chat_template.render, turns)
+    shortened = locate_turns(turns, chat_template.render, context=2)
+    prefixes = [chat_template.render(turns[: place + 1]) for place in range(len(turns))]
+    assert shortened == locate_turns(turns, chat_template.render)
+    assert [span.end for span in shortened[2]] == list(map(len, prefixes))
     assert [chat_template.unescape(text) for text in located] == [text for _, text in turns]
     assert not any(marker in text for text in located for marker in chat_template.MARKERS)
 
@@ -53,14 +61,14 @@ def test_a_template_that_numbers_and_trims_its_turns_is_followed():
     assert located_texts(template, LONG) == [text.strip() for _, text in LONG]
 
 
-def test_a_long_conversation_takes_linear_work():
+def test_a_long_conversation_takes_linear_work_if_old_turns_do_not_matter():
     rendered = []
 
     def template(turns):
         rendered.append(len(turns))
         return chat_template.render(turns)
 
-    assert len(located_texts(template, LONG * 20)) == 600
+    assert len(located_texts(template, LONG * 20, context=6)) == 600
     assert sum(rendered) < 40 * 600
 
 
@@ -70,8 +78,9 @@ def test_a_long_conversation_takes_linear_work():
         (lambda turns: "".join(text.split("|")[1] for _, text in turns[:-1]) + turns[-1][1], 1),
         (lambda turns: "".join(text for _, text in turns) + "<end>", 1),
         (lambda turns: "".join(text for _, text in turns[-20:]), 20),
+        (marks_long_open_conversations, 12),
     ],
-    ids=["drops earlier reasoning", "moves its end mark", "forgets old turns"],
+    ids=["drops earlier reasoning", "moves its end mark", "forgets old turns", "rewrites and restores"],
 )
 def test_rewriting_history_is_detected(template, first):
     assert locate_turns(LONG, template) == (template(LONG), first, [])
@@ -123,6 +132,7 @@ def test_a_rewrite_of_turns_far_back_in_a_long_conversation_is_reported(spark):
     turns = conversations(spark, [(1, place, *turn) for place, turn in enumerate(LONG)])
     parts = rows_of(ChatFormatter(template, part_turns=10).format(turns))
     assert [(part["formatted"], part["rewritten_at"], part["spans"]) for part in parts] == [(template(LONG), 20, [])]
+    assert ChatFormatter(marks_long_open_conversations).format(turns).first().rewritten_at == 12
 
 
 def test_a_template_declared_to_ignore_old_turns_is_rendered_in_parts(spark):

@@ -37,8 +37,6 @@ _ENDING_BYTES = 3
 _TOKENS_PER_COUNT = 3_000_000
 _SYMBOL_BYTES_PER_CHUNK = 16 << 20
 _WAVE_GROWTH = 4
-# A corpus with fewer tokens is passed through several times, up to this many.
-_LEAST_TRAINING_TOKENS, _MOST_PASSES = 600_000, 3
 
 
 @dataclass(frozen=True)
@@ -46,8 +44,9 @@ class LanguageModel:
     """The shape of the model and of its training.
 
     There are ``classes * class_size`` symbols, of which ``endings`` stand for groups of rarer words.
-    ``window`` is the reach of backpropagation. A shard has about ``shard_tokens`` tokens. The counts
-    of at most ``broadcast_words`` words are sent to the tasks, and all others are joined.
+    ``window`` is the reach of backpropagation. A shard has about ``shard_tokens`` tokens, and training
+    goes through each ``passes`` times, whatever the size of the corpus. The counts of at most
+    ``broadcast_words`` words are sent to the tasks, and all others are joined.
     """
 
     classes: int = 32
@@ -57,6 +56,7 @@ class LanguageModel:
     hidden: int = 16
     window: int = 16
     rate: float = 0.03
+    passes: int = 1
     shard_tokens: int = 1_000_000
     broadcast_words: int = 500_000
     seed: int = 42
@@ -141,7 +141,6 @@ class LanguageModel:
         weights = gru.initial_weights(symbol_counts + 0.5, self.class_size, self.embedding, self.hidden, self.seed)
         n_tokens = int(symbol_counts.sum())
         n_shards = math.ceil(n_tokens / self.shard_tokens)
-        passes = min(math.ceil(_LEAST_TRAINING_TOKENS / max(n_tokens, 1)), _MOST_PASSES)
         draw = F.xxhash64("doc_id", F.lit(self.seed))
         shard = F.pmod(draw, F.lit(max(n_shards, 1))).cast("int")
         done, width, rate = 0, 1, self.rate
@@ -149,7 +148,7 @@ class LanguageModel:
             width = min(width, n_shards - done)
             wave = encoded.filter(shard.between(done, done + width - 1)).select("doc_id", "symbols")
             wave = wave.repartitionById(width, shard - done).sortWithinPartitions(draw, "symbols").select("symbols")
-            learn = partial(_learn, weights=weights, window=self.window, rate=rate, passes=passes)
+            learn = partial(_learn, weights=weights, window=self.window, rate=rate, passes=self.passes)
             totals = add_up(wave.mapInArrow(learn, "totals binary").rdd.map(lambda row: pickle.loads(row[0])))
             if seen := totals.pop("tokens"):
                 weights = {name: (total / seen).astype(np.float32) for name, total in totals.items()}

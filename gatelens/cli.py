@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatelens.alerts.attribution import EXPLAINED_EVENTS
 from gatelens.desk.entities import riskiest_entities
 from gatelens.desk.queue import AlertFilter, queue_slice
+from gatelens.desk.search import SearchIndex
 from gatelens.models.autoencoders import PASSES
 from gatelens.models.baseline import ENSEMBLE, BaselineKind, BaselineSpec
 from gatelens.models.classifier import RANDOM_FOREST, ROWS_PER_CLASS, ClassifierKind, ClassifierSpec
@@ -23,6 +24,7 @@ from gatelens.plans.detection import DetectionRun, Lookups, Releases
 from gatelens.plans.event_store import EventStore
 from gatelens.plans.feature_store import FeatureStore
 from gatelens.plans.serving import SavedModels
+from gatelens.plans.updates import ReleaseUpdates
 from gatelens.queries import desk, detection, features, ingest, scoring, streams, training
 from gatelens.session import local_settings, open_session
 from gatelens.sources import schemas
@@ -30,9 +32,12 @@ from gatelens.sources.event_lines import read_log_files
 from gatelens.sources.files import Folder
 from gatelens.sources.inputs import read_input
 from gatelens.sources.tables import Table, read_rows
-from gatelens.streaming import intake, monitors
+from gatelens.streaming import intake, monitors, windows
+from gatelens.streaming.episodes import GuessingEpisodes
+from gatelens.streaming.features import OnlineFeatures
 from gatelens.streaming.runner import StreamJob, watch
-from gatelens.streaming.scoring import LiveScoring, OnlineFeatures
+from gatelens.streaming.scoring import LiveScoring
+from gatelens.streaming.triage import TriageDeadlines
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -62,6 +67,11 @@ def _load(spark: SparkSession, events: str, lookups: str, store: str) -> None:
     FeatureStore(Folder(spark, store), _catalog(spark, lookups)).load(_read_log(spark, events))
 
 
+def _repair_features(spark: SparkSession, store: str, lookups: str, past: str | None = None) -> None:
+    """Fold the late events into a feature store. One that was seeded needs that log as its past."""
+    FeatureStore(Folder(spark, store), _catalog(spark, lookups)).repair(_read_log(spark, past) if past else None)
+
+
 def _baseline(
     spark: SparkSession,
     feature_table: str,
@@ -135,6 +145,12 @@ def _publish(
     return Releases(Folder(spark, releases)).retrain(*inputs, *_specs(baseline_kind, classifier_kind)).report()
 
 
+def _update(spark: SparkSession, files: str, lookups: str, releases: str) -> None:
+    """Score and explain the new events of a folder's CSV log files with the current release, and add them to it."""
+    release = Releases(Folder(spark, releases)).current()
+    ReleaseUpdates(release, Lookups.read(spark, lookups)).add_files(Folder(spark, files))
+
+
 def _report(spark: SparkSession, releases: str) -> DataFrame:
     """Show the stored evaluation of the current release."""
     return Releases(Folder(spark, releases)).current().report()
@@ -174,8 +190,18 @@ def _entities(spark: SparkSession, alerts: str, search: str = "", literal: bool
     return riskiest_entities(read_rows(Folder(spark, alerts)), search, limit, literal)
 
 
-def _follow(job: StreamJob, stream: DataFrame, every: str | None) -> None:
-    job.start(stream, **({"processingTime": every} if every else {})).awaitTermination()
+def _index(spark: SparkSession, alerts: str, index: str) -> None:
+    """Build the search index of an alert table."""
+    SearchIndex.build(read_rows(Folder(spark, alerts)), Folder(spark, index))
+
+
+def _search(spark: SparkSession, index: str, texts: list[str]) -> DataFrame:
+    """Find entities, addresses and resources in a search index by regular expressions."""
+    return SearchIndex.open(Folder(spark, index)).search(texts).orderBy("search_text", "position")
+
+
+def _follow(job: StreamJob, every: str | None, *streams: DataFrame) -> None:
+    job.start(*streams, **({"processingTime": every} if every else {})).awaitTermination()
 
 
 # For each streaming job, the table that its arriving files look like.
@@ -185,8 +211,9 @@ _STREAMS = {
     "adhoc": (intake.AdhocScoring, "score_requests"),
     "features": (OnlineFeatures, "access_events"),
     "feed": (monitors.AlertFeed, "alert_archive"),
-    "timeline": (monitors.HourlyTimeline, "alert_archive"),
-    "failed-logins": (monitors.FailedLoginWindows, "access_events"),
+    "timeline": (windows.HourlyTimeline, "alert_archive"),
+    "failed-logins": (windows.FailedLoginWindows, "access_events"),
+    "episodes": (GuessingEpisodes, "access_events"),
     "late-events": (monitors.LateEvents, "access_events"),
 }
 _StreamName = Literal[tuple(_STREAMS)]
@@ -198,7 +225,17 @@ def _stream(
     """Run a streaming job on Parquet files arriving in a folder: until caught up, or e.g. every '1 minute'."""
     kind, table = _STREAMS[job]
     needs = [_catalog(spark, lookups)] if kind in (intake.AdhocScoring, OnlineFeatures) else []
-    _follow(kind(Folder(spark, output), *needs), watch(Folder(spark, inbox), schemas.BY_TABLE[table]), every)
+    _follow(kind(Folder(spark, output), *needs), every, watch(Folder(spark, inbox), schemas.BY_TABLE[table]))
+
+
+def _triage(
+    spark: SparkSession, alerts: str, verdicts: str, output: str, deadline_hours: float = 24, every: str | None = None
+) -> DataFrame:
+    """Match the verdicts arriving in one folder to the scored events arriving in another, and show what is overdue."""
+    job = TriageDeadlines(Folder(spark, output), deadline_hours)
+    inboxes = {"alert_archive": alerts, "analyst_feedback": verdicts}
+    _follow(job, every, *[watch(Folder(spark, path), schemas.BY_TABLE[table]) for table, path in inboxes.items()])
+    return job.read().filter("status = 'overdue'")
 
 
 def _live(
@@ -214,7 +251,7 @@ def _live(
     job = _live_job(spark, output, lookups, models)
     if feature_table:
         job.seed(read_rows(Folder(spark, feature_table)))
-    _follow(job, watch(Folder(spark, inbox), schemas.ACCESS_EVENTS), every)
+    _follow(job, every, watch(Folder(spark, inbox), schemas.ACCESS_EVENTS))
 
 
 def _live_job(spark: SparkSession, output: str, lookups: str, models: str) -> LiveScoring:
@@ -231,16 +268,21 @@ _COMMANDS = (
     _ingest,
     _features,
     _load,
+    _repair_features,
     _baseline,
     _classifier,
     _alerts,
     _run,
     _publish,
+    _update,
     _report,
     _freeze,
     _queue,
     _entities,
+    _index,
+    _search,
     _stream,
+    _triage,
     _live,
     _repair,
 )
@@ -288,7 +330,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", action="store_true", help="run on this machine, with settings that suit it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in _COMMANDS:
-        _add_command(commands, function.__name__.lstrip("_"), function)
+        _add_command(commands, function.__name__.lstrip("_").replace("_", "-"), function)
     query = commands.add_parser("query", help="Run a ready-made query over a data folder.")
     queries = query.add_subparsers(required=True, metavar="NAME")
     for name, function in ready_made_queries().items():

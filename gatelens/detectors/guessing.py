@@ -1,4 +1,4 @@
-"""Guessing attacks: rapid, mostly failed logins from one address."""
+"""Guessing attacks: many, mostly failed logins from one address."""
 
 from __future__ import annotations
 
@@ -8,18 +8,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.features.log import EVENT_ORDER, timed, timelines
-from gatelens.functions.clock import SECOND
+from gatelens.features.log import EVENT_ORDER, TIME, timed, timelines
+from gatelens.functions.clock import HOUR, SECOND
 from gatelens.functions.labels import has_failed, has_succeeded
 from gatelens.operators.bursts import BURST, Bursts
+from gatelens.operators.frames import with_frame_totals
 from gatelens.operators.slices import Slices
+from gatelens.sources.scratch import materialize
+
+
+def _logins(events: DataFrame) -> DataFrame:
+    with_address = events.filter(F.col("source_ip").isNotNull())
+    return with_address.select("event_id", "entity_id", "source_ip", "event_ts", "login_status")
 
 
 def _login_bursts(
     events: DataFrame, keys: Sequence[str], slices: Slices | None, max_gap_seconds: float, min_rows: int
 ) -> Bursts:
-    logins = events.filter(F.col("source_ip").isNotNull())
-    logins = logins.select("event_id", "entity_id", "source_ip", "event_ts", "login_status")
+    logins = _logins(events)
     return Bursts.find(timed(logins), slices or timelines(logins, keys), int(max_gap_seconds * SECOND), min_rows)
 
 
@@ -61,7 +67,11 @@ class BruteForce:
         last_attempt = F.max(F.struct(*EVENT_ORDER, has_succeeded().alias("succeeded")))
         per_burst = bursts.members.groupBy("entity_id", "source_ip", BURST)
         summaries = per_burst.agg(*_tallies(), last_attempt["succeeded"].alias("ended_in_success"))
-        return summaries.filter((F.col("attempts") >= self.min_attempts) & _mostly_failed())
+        return summaries.filter(self.qualifies())
+
+    def qualifies(self) -> Column:
+        """Whether the totals of a burst make it a finding."""
+        return (F.col("attempts") >= self.min_attempts) & _mostly_failed()
 
 
 @dataclass(frozen=True)
@@ -96,4 +106,25 @@ class CredentialStuffing:
             F.count("*").alias("targeted_entities"),
             F.count_if("breached").alias("breached_entities"),
         )
-        return summaries.filter((F.col("targeted_entities") >= self.min_entities) & _mostly_failed())
+        return summaries.filter(self.qualifies())
+
+    def qualifies(self) -> Column:
+        """Whether the totals of a burst make it a finding."""
+        return (F.col("targeted_entities") >= self.min_entities) & _mostly_failed()
+
+
+@dataclass(frozen=True)
+class SlowCredentialStuffing:
+    """One address tries many entities within ``span_hours``, however it paces its attempts."""
+
+    span_hours: float = 24
+    min_entities: int = 15
+
+    def measure(self, events: DataFrame) -> DataFrame:
+        """Every distinct login that has an address, with that address's totals over the span that ends with it."""
+        logins = materialize(timed(_logins(events).distinct()))
+        sums = {"attempts": F.lit(1), "failures": has_failed().cast("int")}
+        span, entities = round(self.span_hours * HOUR), {"targeted_entities": "entity_id"}
+        totals = with_frame_totals(logins, ["source_ip"], EVENT_ORDER, span, sums, entities)
+        suspected = (F.col("targeted_entities") >= self.min_entities) & _mostly_failed()
+        return totals.drop("login_status", TIME).withColumn("suspected", suspected)

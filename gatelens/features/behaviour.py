@@ -20,7 +20,7 @@ from gatelens.functions.geo import great_circle_km
 from gatelens.functions.labels import has_failed
 from gatelens.functions.numbers import flag
 from gatelens.functions.text import command_tokens, entropy_bits
-from gatelens.operators.history import Lookback, distinct_before, is_first, own_rows, with_history
+from gatelens.operators.history import Lookback, distinct_before, given_first_columns, is_first, own_rows, with_history
 from gatelens.operators.payload import pack, unpack
 from gatelens.operators.slices import Slices
 
@@ -135,6 +135,11 @@ def novelty(timeline: WindowSpec) -> Family:
     return Family(NOVELTY_COLUMNS, windowed, columns, first_seen=NOVELTY_COLUMNS)
 
 
+def given_novelty(timeline: WindowSpec) -> Family:
+    """Like :func:`novelty`, for events whose first uses have been marked by ``with_given_firsts``."""
+    return novelty(timeline)._replace(reads=given_first_columns(NOVELTY_COLUMNS), first_seen=())
+
+
 def sessions(timeline: WindowSpec) -> Family:
     """Distance of the session's length from the entity's recent sessions, in standard deviations."""
     recent, duration = timeline.rowsBetween(-SESSION_BASELINE_EVENTS, -1), F.col("session_duration")
@@ -198,9 +203,11 @@ def with_features(events: DataFrame, catalog: DataFrame, slices: Slices | None =
     return features_of_marked(with_sensitivity(events, catalog), slices or timelines(events))
 
 
-def features_of_marked(events: DataFrame, slices: Slices | None = None) -> DataFrame:
+def features_of_marked(
+    events: DataFrame, slices: Slices | None = None, first_uses: Callable[[WindowSpec], Family] = novelty
+) -> DataFrame:
     """Like :func:`with_features`, for events that have their ``sensitive_resource_flag`` already."""
-    measured = _apply_families(events, [travel, novelty, sessions, activity], slices)
+    measured = _apply_families(events, [travel, first_uses, sessions, activity], slices)
     saturated = [weight * F.least(F.col(name) / full, F.lit(1)) for name, (weight, full) in DEVIATION_SIGNALS.items()]
     complete = measured.withColumns(
         {

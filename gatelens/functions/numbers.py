@@ -32,8 +32,17 @@ def mean_of_tenths(column: str, decimals: int = 1) -> Column:
     The values are added as whole tenths. A sum of doubles would depend on the order of the rows,
     and a mean that lies exactly on a half would then be rounded either way.
     """
-    dividend = F.sum(F.rint(F.col(column) * 10).cast("long")) * 10 ** (decimals - 1)
-    divisor = F.nullif(F.count(column), F.lit(0))
+    return mean_from_tenths(sum_of_tenths(column), F.count(column), decimals)
+
+
+def sum_of_tenths(column: str) -> Column:
+    """Aggregate: the exact sum of values with one decimal, as a whole number of tenths."""
+    return F.sum(F.rint(F.col(column) * 10).cast("long"))
+
+
+def mean_from_tenths(tenths: Column, count: Column, decimals: int = 1) -> Column:
+    """The mean of ``count`` values that add up to ``tenths``, rounded half to even; null for no values."""
+    dividend, divisor = tenths * 10 ** (decimals - 1), F.nullif(count, F.lit(0))
     remainder = F.pmod(dividend, divisor)
     quotient = F.call_function("div", dividend - remainder, divisor)
     goes_up = 2 * remainder + F.pmod(quotient, F.lit(2)) > divisor

@@ -1,19 +1,34 @@
-"""Binary search in a sorted array constant."""
+"""Looking values up among constants."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Parquet tests pages against each value of a list this long, but only against the range of a longer one.
+_VALUES_PER_LIST = 10
+_MAX_LISTS = 32
+
 
 def array_constant(values: Sequence, element_type: str) -> Column:
     """An array constant of any length. It travels as one text that the optimiser decodes once."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def is_one_of(column: str, values: Sequence) -> Column:
+    """Whether a column has one of the values, in the form that lets a scan skip most."""
+    values = list(values)
+    if not 0 < len(values) <= _VALUES_PER_LIST * _MAX_LISTS:
+        return F.col(column).isin(values)
+    starts = range(0, len(values), _VALUES_PER_LIST)
+    return reduce(or_, [F.col(column).isin(values[start : start + _VALUES_PER_LIST]) for start in starts])
+
+
 def count_below(ascending: Column, length: int, value: Column, *, or_equal: bool = False) -> Column:
     """How many of the ``length`` elements of the array ``ascending`` are below ``value``."""
     strides = array_constant([1 << bit for bit in reversed(range(max(length, 1).bit_length()))], "int")

@@ -149,15 +149,28 @@ def auc_by_class(predictions: DataFrame) -> DataFrame:
     ).drop("place")
 
 
+def normal_probability() -> Column:
+    """The probability that a row is normal traffic."""
+    return F.col("probabilities")[CLASSES.index(NORMAL)]
+
+
+def attack_outcomes(predictions: DataFrame) -> DataFrame:
+    """Each row's ``p_normal``, and in ``is_positive`` whether it is an attack."""
+    is_attack = F.col("true_class") != NORMAL
+    return _judged(predictions).select(normal_probability().alias("p_normal"), is_attack.alias("is_positive"))
+
+
+def alarms_by_cut(predictions: DataFrame) -> DataFrame:
+    """Each distinct ``p_normal`` with its ``position``, and the true and false positives at or below it."""
+    scored = attack_outcomes(predictions)
+    so_far = {"position": F.lit(1), "true_positives": F.col("positives"), "false_positives": F.col("negatives")}
+    return Slices.of(scored, [], ["p_normal"]).running(_outcome_counts(scored, "p_normal"), sums=so_far)
+
+
 def roc_curve(predictions: DataFrame) -> DataFrame:
     """Every point of the attack-against-normal ROC curve, from the strictest alarm threshold down."""
-    scored = _judged(predictions).select(
-        F.col("probabilities")[CLASSES.index(NORMAL)].alias("p_normal"),
-        (F.col("true_class") != NORMAL).alias("is_positive"),
-    )
-    so_far = {"position": F.lit(1), "true_positives": F.col("positives"), "false_positives": F.col("negatives")}
-    points = Slices.of(scored, [], ["p_normal"]).running(_outcome_counts(scored, "p_normal"), sums=so_far)
-    attacks, normals = _outcome_counts(scored).first()
+    points = alarms_by_cut(predictions)
+    attacks, normals = _outcome_counts(attack_outcomes(predictions)).first()
     return points.select(
         "position",
         (1 - F.col("p_normal")).alias("threshold"),

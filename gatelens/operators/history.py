@@ -8,7 +8,7 @@ cut keys alone, which are read once for it, and neither can make a slice more th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -41,6 +41,33 @@ def distinct_before(column: str, in_order: WindowSpec) -> Column:
     return F.col(f"_earlier_{column}") + F.count_if(is_first(column) & ~F.col(_BORROWED)).over(before)
 
 
+def given_first_columns(columns: Sequence[str]) -> list[str]:
+    """The columns that :func:`with_given_firsts` adds."""
+    return [f"_{kind}_{column}" for column in columns for kind in ("first", "earlier")]
+
+
+def with_given_firsts(
+    rows: DataFrame, slices: Slices, firsts: Mapping[str, Column], known_before: Mapping[str, Column]
+) -> DataFrame:
+    """Prepare :func:`is_first` and :func:`distinct_before` for a caller that keeps the seen values itself.
+
+    Per column, ``firsts`` marks the rows whose value is new, and ``known_before`` is the number of values that
+    the key had before all ``rows``. A null or absent one means none.
+    """
+    marked, names = slices.tag(rows), {column: f"_earlier_{column}" for column in firsts}
+    for column, name in names.items():
+        known = F.coalesce(known_before.get(column, F.lit(0)), F.lit(0))
+        marked = marked.withColumns({f"_first_{column}": firsts[column].eqNullSafe(True), name: known})
+    if slices.cuts:
+        flags = list(map(is_first, firsts))
+        # A first use keeps its place, so that its copies count once. All other rows of a slice become one.
+        place = F.when(F.array_contains(F.array(*flags), True), F.struct(*slices.order))
+        per_slice = slices.of_cut_keys(marked).select(*slices.group, *flags, place).distinct().groupBy(*slices.group)
+        per_slice = per_slice.agg(*[F.count_if(is_first(column)).alias(name) for column, name in names.items()])
+        marked = slices.carry_over(marked, per_slice, list(names.values()))
+    return marked.drop(SLICE)
+
+
 def own_rows(history: DataFrame) -> DataFrame:
     """Drop the rows that were borrowed from other slices. Call it once all windows have been applied."""
     return history.filter(~F.col(_BORROWED)).drop(_BORROWED)

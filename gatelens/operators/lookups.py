@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from gatelens.operators.slices import Slices
 
 MAX_LOOKUP_ROWS = 20_000
+MAX_LISTED_VALUES = 2_000
 
 # Session setting: the most bytes of rows that :func:`join_side` sends to every executor.
 MAX_BROADCAST_SETTING = "spark.gatelens.maxBroadcastBytes"
@@ -22,6 +23,12 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.limit(MAX_LOOKUP_ROWS + 1).count() <= MAX_LOOKUP_ROWS else table
 
 
+def few_values(keys: DataFrame) -> list | None:
+    """The values in the first column of ``keys``, if they are few enough to be named in a filter for a scan."""
+    values = [row[0] for row in keys.select(keys.columns[0]).take(MAX_LISTED_VALUES + 1)]
+    return sorted(values) if len(values) <= MAX_LISTED_VALUES else None
+
+
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         inner = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), F.lit(0))

@@ -6,18 +6,23 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelens.functions.search import array_constant, count_below
+from gatelens.functions.search import array_constant, count_below, is_one_of
 from gatelens.operators.payload import pack, unpack
 from gatelens.operators.quantiles import sketch_quantiles
 from gatelens.operators.slices import SLICE, Slices
+from gatelens.sources.layouts import Layout
 
 _RANGE_VALUES = 1024
 _MAX_SENT_ROWS = 200_000
 _ANSWER = ["measure", "value", "share"]
 
+# How to store the result of :func:`freeze`, so that a scan can skip to single ranges.
+FROZEN_LAYOUT = Layout(order=("measure", "least"), in_ranges=True, page_rows=4, bloom=("least",))
+
 
 def with_percentile_ranks(rows: DataFrame, ranks: Mapping[str, str], row_id: str = "event_id") -> DataFrame:
     """Add exact percentile ranks: the ascending rank from 1, ties averaged, over the row count.
@@ -76,7 +81,7 @@ def freeze(counts: DataFrame) -> DataFrame:
     """Sort ``value_counts`` once, into ranges that later batches can be ranked against.
 
     A row has up to 1,024 ascending ``values`` of one ``measure``, the ``shares`` of the batch at or
-    below each, and the value at which the next range starts, its ``limit``.
+    below each, the ``least`` of the values, and that at which the next range starts, its ``limit``.
     """
     totals = counts.groupBy("measure").agg(F.sum("n").alias("total"))
     running = {"reached": F.col("n"), "place": F.lit(1)}
@@ -90,7 +95,8 @@ def freeze(counts: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.col("range") == own, entry))).alias("entries"),
         F.min(F.when(F.col("range") == own, float("inf")).otherwise(F.col("value"))).alias("limit"),
     )
-    return ranges.selectExpr("measure", "entries.value AS values", "entries.share AS shares", "limit")
+    lists = "entries.value AS values", "entries.share AS shares"
+    return ranges.selectExpr("measure", *lists, "entries[0].value AS least", "limit")
 
 
 def frozen_ranks(
@@ -103,13 +109,16 @@ def frozen_ranks(
     """Per ``row_id``, the exact share of a batch at or below the row's values; null if the batch is empty.
 
     ``frozen`` comes from :func:`freeze`. It grows with the batch, so it is not broadcast. The values of up
-    to ``max_sent_rows`` rows are sent to its ranges, and more than that are sorted together with them.
+    to ``max_sent_rows`` rows are sent to its ranges, and more than that are sorted together with them. If there
+    are fewer rows than ranges, only the ranges that hold one of their values are read.
     """
-    measures = list(ranks.values())
+    measures, n_ranges = list(ranks.values()), frozen.count()
     probes = rows.unpivot([row_id], measures, "measure", "value")
     sent = rows.select(*measures).limit(max_sent_rows + 1).toArrow()
     if len(sent) <= max_sent_rows:
         asked = {measure: np.unique(sent[measure].to_numpy().astype(float)) for measure in measures}
+        if len(sent) < n_ranges:
+            frozen = _ranges_holding(frozen, asked)
         found = frozen.mapInArrow(_share_finder(asked), "measure string, value double, share double")
         answers = probes.join(F.broadcast(found), ["measure", "value"], "left")
     else:
@@ -118,7 +127,7 @@ def frozen_ranks(
         merged = probes.unionByName(stored, allowMissingColumns=True).withColumnRenamed("share", "own_share")
         slices = Slices.of(merged, ["measure"], ["value", row_id])
         answers = slices.running(merged, maxima={"share": F.col("own_share")})
-    below_all = F.lit(None if frozen.isEmpty() else 0.0)
+    below_all = F.lit(0.0 if n_ranges else None)
     shares = [
         F.coalesce(F.max(F.when(F.col("measure") == column, F.col("share"))), below_all).alias(name)
         for name, column in ranks.items()
@@ -126,6 +135,19 @@ def frozen_ranks(
     return answers.filter(F.col(row_id).isNotNull()).groupBy(row_id).agg(*shares)
 
 
+def _ranges_holding(frozen: DataFrame, asked: Mapping[str, np.ndarray]) -> DataFrame:
+    """The ranges into which any of the ascending values falls. They are found from their two ends alone."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for measure, values in asked.items():
+                own = batch.filter(pc.equal(batch["measure"], measure))
+                yield own.filter(values.searchsorted(own["least"]) < values.searchsorted(own["limit"]))
+
+    ends = frozen.select("measure", "least", "limit")
+    return frozen.filter(is_one_of("least", ends.mapInArrow(find, ends.schema).toArrow()["least"].to_pylist()))
+
+
 def _share_finder(asked: Mapping[str, np.ndarray]) -> Callable:
     """A task that answers, for each range, those of the ascending values which fall into it."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gatelens.alerts.risk import EXACT_RISK, with_risk
 from gatelens.desk.queue import with_queue_places
+from gatelens.desk.store import DeskStore
 from gatelens.detectors.rules import RuleBook, with_rule_class
 from gatelens.domain import NORMAL
 from gatelens.features.behaviour import with_features
@@ -50,17 +51,18 @@ class Lookups(NamedTuple):
 
 
 class DetectionRun:
-    """The tables, models and metrics of one run, all under one folder."""
+    """The tables, models and metrics of one run, all under one folder. Only a release fills the ``desk`` store."""
 
     def __init__(self, location: Folder):
         self.location = location
         self.features = Table(location / "features")
         self.scored = Table(location / "scored")
         self.predictions = Table(location / "predictions")
-        self.alerts = Table(location / "alerts")
+        self.alerts = Table(location / "alerts", layout=stages.ALERT_LAYOUT)
         self.metrics = Table(location / "metrics", "json")
         self.baseline = Versions(location / "baseline")
         self.classifier = Versions(location / "classifier")
+        self.desk = DeskStore(location / "desk")
 
     def execute(
         self,
@@ -154,7 +156,8 @@ class Releases:
     ) -> DetectionRun:
         """Train both models anew, score the log with them, and publish the result."""
         with self._versions.commit() as folder:
-            DetectionRun(folder).execute(events, lookups, baseline=baseline, classifier=classifier)
+            release = DetectionRun(folder)
+            release.desk.add(release.execute(events, lookups, baseline=baseline, classifier=classifier), "log")
         return self.current()
 
     def current(self) -> DetectionRun:

@@ -12,7 +12,7 @@ from gatelens.operators.payload import pack, unpack
 from gatelens.operators.top import newest
 from gatelens.sources.event_lines import bad_lines, check_lines, good_events, list_log_files, read_log_files
 from gatelens.sources.files import Folder
-from gatelens.sources.layouts import ByBucket
+from gatelens.sources.layouts import Layout
 from gatelens.sources.schemas import EVENT
 from gatelens.sources.scratch import materialize, scratch_scope
 from gatelens.sources.tables import MergedTable, Table
@@ -30,7 +30,7 @@ class EventStore:
     """
 
     def __init__(self, location: Folder):
-        self.events = MergedTable(location / "events", ["event_id"], _latest_delivery, ByBucket("event_id"))
+        self.events = MergedTable(location / "events", ["event_id"], _latest_delivery, Layout(bucket_of="event_id"))
         self.quarantine = MergedTable(location / "quarantine", ["line_id"], lambda lines: lines.distinct())
         self._files = Table(location / "ingested_files")
 

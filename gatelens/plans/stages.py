@@ -27,7 +27,7 @@ from gatelens.models.evaluation import metrics_document
 from gatelens.models.training_data import INPUTS, TEST, TRAIN, with_split
 from gatelens.operators.slices import Slices
 from gatelens.sources.files import Folder
-from gatelens.sources.layouts import ByDay
+from gatelens.sources.layouts import Layout
 from gatelens.sources.scratch import cached, materialize, scratch_scope
 from gatelens.sources.tables import Table, Versions
 
@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 
 SEPARATION_REPORT = "anomaly_by_label.json"
 
+ALERT_LAYOUT = Layout(day_of="event_ts")
+
 
 def build_features(events: DataFrame, catalog: DataFrame, output: Folder, slices: Slices | None = None) -> DataFrame:
     """Store each distinct event with its raw columns and its 21 features."""
@@ -118,6 +120,20 @@ def explain(
     return with_playbook(with_explanation(alerts.join(factors, "event_id"), phrases), playbook)
 
 
+def with_notes(
+    assessed: DataFrame,
+    classifier: Classifier,
+    medians: Mapping[str, float],
+    playbook: DataFrame,
+    phrases: DataFrame,
+    explained: int = EXPLAINED_EVENTS,
+) -> DataFrame:
+    """Stored rows of :func:`assess` as alerts: the riskiest with their explanation, the others with defaults."""
+    notes = explain(materialize(riskiest(assessed, explained)), classifier, medians, playbook, phrases)
+    notes = notes.withColumn("top_features_json", F.to_json("top_features")).select("event_id", *UNEXPLAINED)
+    return attach_notes(assessed, materialize(notes)).drop(EXACT_RISK)
+
+
 def raise_alerts(
     scored: DataFrame,
     model: Folder,
@@ -131,8 +147,5 @@ def raise_alerts(
     classifier = Classifier.load(Versions(model).latest())
     with scratch_scope():
         assessed = materialize(assess(scored, classifier, weights))
-        chosen = materialize(riskiest(assessed, explained))
-        notes = explain(chosen, classifier, input_medians(assessed, classifier), playbook, phrases)
-        notes = notes.withColumn("top_features_json", F.to_json("top_features")).select("event_id", *UNEXPLAINED)
-        alerts = attach_notes(assessed, materialize(notes)).drop(EXACT_RISK)
-        return Table(output, layout=ByDay(F.col("event_ts"))).replace(alerts)
+        alerts = with_notes(assessed, classifier, input_medians(assessed, classifier), playbook, phrases, explained)
+        return Table(output, layout=ALERT_LAYOUT).replace(alerts)

@@ -2,10 +2,13 @@
 
 The views read the data folder's alert archive. Given the location of ``releases``, they read the
 current release instead, with its explanations, and so all switch together when a new one is published.
+Requests by id are then answered from the release's clustered store.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +16,20 @@ from gatelens.alerts.attribution import feature_importance, with_decoded_factors
 from gatelens.alerts.cold_start import answer_requests
 from gatelens.alerts.explanations import PLAYBOOK_COLUMNS, with_explanation, with_playbook
 from gatelens.desk import cases, entities, overview, queue, verdicts
+from gatelens.desk.search import SearchIndex
+from gatelens.desk.store import DeskStore
 from gatelens.models.evaluation import attack_detection, from_model_outputs
 from gatelens.plans.detection import Lookups, Releases
 from gatelens.plans.feedback_store import FeedbackStore
 from gatelens.sources.files import Folder
 from gatelens.sources.inputs import read_input
-from gatelens.sources.scratch import output_folder
+from gatelens.sources.scratch import materialize, output_folder
 
 # What the case files open unless they are given ids, besides the front of the queue.
 PINNED_EVENTS = ("evt_1000000000", "EVT_1000000100")
 PINNED_ENTITIES = ("svc-token-broker-0000000", "SVC-TOKEN-BROKER-0000000")
+# What the search box is asked unless it is given texts.
+SAVED_SEARCHES = ("Ledger", "^198[.]51[.]", "DB8:", "ÉLMUX|root_", "q3", "[^ -~]")
 
 
 def _only(rows: DataFrame, **ids: str | None) -> DataFrame:
@@ -31,10 +38,36 @@ def _only(rows: DataFrame, **ids: str | None) -> DataFrame:
     return rows
 
 
-def _alerts(spark: SparkSession, data_dir: str, releases: str | None, **ids: str | None) -> DataFrame:
+def _alerts(
+    spark: SparkSession,
+    data_dir: str,
+    releases: str | None,
+    event_ids: list[str] | None = None,
+    entity_ids: list[str] | None = None,
+) -> DataFrame:
+    """All scored events, or those with one of a few ids."""
     if releases is None:
-        return _only(read_input(spark, data_dir, "alert_archive"), **ids)
-    return _only(Releases(Folder(spark, releases)).current().alerts.read(), **ids)
+        archive = read_input(spark, data_dir, "alert_archive")
+        column, ids = ("entity_id", entity_ids) if event_ids is None else ("event_id", event_ids)
+        return archive if ids is None else archive.filter(F.col(column).isin(ids))
+    release = Releases(Folder(spark, releases)).current()
+    if event_ids is not None:
+        return release.desk.with_ids(event_ids)
+    return release.alerts.read() if entity_ids is None else release.desk.of_entities(entity_ids)
+
+
+def _listed(one_id: str | None) -> list[str] | None:
+    return None if one_id is None else [one_id]
+
+
+def _desk_store(spark: SparkSession, data_dir: str, releases: str | None, output: str | None) -> DeskStore:
+    """That of the current release, or else one at ``output``, which gets the archive the first time."""
+    if releases is not None:
+        return Releases(Folder(spark, releases)).current().desk
+    store = DeskStore(output_folder(spark, output))
+    if not store.exists():
+        store.add(read_input(spark, data_dir, "alert_archive"), "archive")
+    return store
 
 
 def _feedback(spark: SparkSession, data_dir: str, **ids: str | None) -> DataFrame:
@@ -106,22 +139,47 @@ def alert_queue_pages(
     return paged.select("event_id", "risk_level", "risk_score", "position", "page", "level_position", "level_page")
 
 
+def browse_alert_queue(
+    spark: SparkSession,
+    data_dir: str,
+    cursor: str | None = None,
+    pages: int = 3,
+    page_size: int = queue.PAGE_SIZE,
+    risk_level: str | None = None,
+    attack_type: str | None = None,
+    releases: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the queue in its order, and turn some pages from a cursor on, each found from the last row before it."""
+    store, turned = _desk_store(spark, data_dir, releases, output), []
+    wanted = queue.AlertFilter(risk_level=risk_level, attack_type=attack_type)
+    for number in range(1, pages + 1):
+        page = materialize(store.page(cursor, wanted, page_size))
+        turned.append(page.select(F.lit(number).alias("page"), "*"))
+        last = page.filter(F.col("position") == page_size).first()
+        if last is None:
+            break
+        cursor = last.cursor
+    return reduce(DataFrame.union, turned)
+
+
 def alert_detail(
     spark: SparkSession, data_dir: str, event_id: str | None = None, releases: str | None = None
 ) -> DataFrame:
     """The full detail of one alert, or of all that analysts have referred to, and which ids are unknown."""
     named = spark.range(1).select(F.lit(event_id).alias("event_id"))
     wanted = _feedback(spark, data_dir) if event_id is None else named
-    return queue.details(_alerts(spark, data_dir, releases, event_id=event_id), wanted)
+    return queue.details(_alerts(spark, data_dir, releases, _listed(event_id)), wanted)
 
 
 def alert_case_file(
     spark: SparkSession, data_dir: str, event_ids: list[str] | None = None, releases: str | None = None
 ) -> DataFrame:
     """Open alerts by id with all that triage needs: detail, factors, explanation, playbook and verdicts."""
-    alerts, lookups = _alerts(spark, data_dir, releases), Lookups.read(spark, data_dir)
     if event_ids is None:
-        event_ids = [*PINNED_EVENTS, *[row[0] for row in queue.queue_slice(alerts).select("event_id").collect()]]
+        front = alert_queue(spark, data_dir, releases=releases).select("event_id")
+        event_ids = [*PINNED_EVENTS, *[row[0] for row in front.collect()]]
+    alerts, lookups = _alerts(spark, data_dir, releases, event_ids), Lookups.read(spark, data_dir)
     return cases.alert_cases(alerts, event_ids, _feedback(spark, data_dir), lookups.playbook, lookups.phrases)
 
 
@@ -129,13 +187,43 @@ def entity_case_file(
     spark: SparkSession, data_dir: str, entity_ids: list[str] | None = None, releases: str | None = None
 ) -> DataFrame:
     """Open entities by id with their whole page: profile, risk totals, devices, recent history and risk series."""
-    alerts = _alerts(spark, data_dir, releases)
     if entity_ids is None:
-        most_urgent = queue.queue_slice(alerts, limit=1).select("entity_id")
+        most_urgent = alert_queue(spark, data_dir, 1, releases).select("entity_id")
         entity_ids = [*PINNED_ENTITIES, *[row[0] for row in most_urgent.collect()]]
+    alerts = _alerts(spark, data_dir, releases, entity_ids=entity_ids)
     return cases.entity_cases(alerts, entity_ids, read_input(spark, data_dir, "entity_profiles"))
 
 
+def alert_entity_events(
+    spark: SparkSession,
+    data_dir: str,
+    event_ids: list[str] | None = None,
+    releases: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the events clustered for lookups, and go from alert ids to all scored events of their entities.
+
+    Without ids, the first page of the queue is opened. ``requested`` marks the alerts themselves.
+    """
+    store = _desk_store(spark, data_dir, releases, output)
+    if event_ids is None:
+        event_ids = [row[0] for row in store.page().select("event_id").collect()]
+    events = store.of_entities(store.owners(event_ids))
+    return events.select("event_id", F.col("event_id").isin(event_ids).alias("requested"), *queue.QUEUE_COLUMNS)
+
+
+def global_search(
+    spark: SparkSession,
+    data_dir: str,
+    search_texts: list[str] | None = None,
+    releases: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Index all entities, addresses and resources at ``output``, and search that index, riskiest matches first."""
+    index = SearchIndex.build(_alerts(spark, data_dir, releases), output_folder(spark, output))
+    return index.search(SAVED_SEARCHES if search_texts is None else search_texts)
+
+
 def threat_map_points(spark: SparkSession, data_dir: str, limit: int = 500, releases: str | None = None) -> DataFrame:
     """The riskiest alerts for the threat map, overall and for each level."""
     return queue.map_points(_alerts(spark, data_dir, releases), limit)
@@ -183,28 +271,28 @@ def entity_overview(
 ) -> DataFrame:
     """One or every entity's overview card, from its registered profile and its risk totals."""
     profiles = _only(read_input(spark, data_dir, "entity_profiles"), entity_id=entity_id)
-    return entities.overview_cards(_alerts(spark, data_dir, releases, entity_id=entity_id), profiles)
+    return entities.overview_cards(_alerts(spark, data_dir, releases, entity_ids=_listed(entity_id)), profiles)
 
 
 def entity_recent_history(
     spark: SparkSession, data_dir: str, limit: int = 200, entity_id: str | None = None, releases: str | None = None
 ) -> DataFrame:
     """The latest scored events of one or every entity."""
-    return entities.recent_history(_alerts(spark, data_dir, releases, entity_id=entity_id), limit)
+    return entities.recent_history(_alerts(spark, data_dir, releases, entity_ids=_listed(entity_id)), limit)
 
 
 def entity_devices(
     spark: SparkSession, data_dir: str, entity_id: str | None = None, releases: str | None = None
 ) -> DataFrame:
     """The pairs of device and operating system that one or each entity has used, in order of first use."""
-    return entities.devices_seen(_alerts(spark, data_dir, releases, entity_id=entity_id))
+    return entities.devices_seen(_alerts(spark, data_dir, releases, entity_ids=_listed(entity_id)))
 
 
 def entity_risk_timeline(
     spark: SparkSession, data_dir: str, entity_id: str | None = None, releases: str | None = None
 ) -> DataFrame:
     """One or every entity's full series of risk and anomaly scores, in time order."""
-    return entities.risk_series(_alerts(spark, data_dir, releases, entity_id=entity_id))
+    return entities.risk_series(_alerts(spark, data_dir, releases, entity_ids=_listed(entity_id)))
 
 
 def record_feedback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

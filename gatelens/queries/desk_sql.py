@@ -88,6 +88,33 @@ SELECT event_id, risk_level, risk_score, row_number() OVER ({_QUEUE_ORDER}) AS p
 FROM alert_archive WHERE risk_level <> 'Low'
 """
 
+BROWSE_ALERT_QUEUE = f"""
+SELECT (position + 49) // 50 AS page, * EXCLUDE (total) REPLACE ((position - 1) % 50 + 1 AS position),
+    concat_ws('/', risk_score, epoch_us(event_ts), event_id) AS cursor
+FROM ({_queue("risk_level <> 'Low'", 1, 150)})
+"""
+
+ALERT_ENTITY_EVENTS = f"""
+WITH page AS ({_queue("risk_level <> 'Low'", 1, 50)})
+SELECT event_id, event_id IN (SELECT event_id FROM page) AS requested, entity_id, entity_type, event_ts, source_ip,
+    country, city, resource_accessed, risk_score, risk_level, predicted_attack_type, prediction_confidence,
+    attack_probability, login_status
+FROM alert_archive SEMI JOIN page USING (entity_id)
+"""
+
+GLOBAL_SEARCH = """
+WITH texts AS (SELECT unnest(['Ledger', '^198[.]51[.]', 'DB8:', 'ÉLMUX|root_', 'q3', '[^ -~]']) AS search_text),
+uses AS (
+    SELECT *, unnest(['entity_id', 'source_ip', 'resource_accessed']) AS field,
+        unnest([entity_id, source_ip, resource_accessed]) AS value
+    FROM alert_archive)
+SELECT search_text, field, value,
+    row_number() OVER (PARTITION BY search_text ORDER BY max(risk_score) DESC, field, value) AS position,
+    count(*) AS n_events, count(*) FILTER (risk_level <> 'Low') AS n_alerts, count(DISTINCT entity_id) AS n_entities,
+    max(risk_score) AS max_risk, max(event_ts) AS last_seen
+FROM texts JOIN uses ON regexp_matches(lower(value), lower(search_text)) GROUP BY search_text, field, value
+"""
+
 ALERT_DETAIL = f"""
 SELECT event_id, entity_id IS NOT NULL AS found, entity_id, entity_type, event_ts, source_ip, country, city, latitude,
     longitude, resource_accessed, authentication_method, device_id, operating_system, session_duration, login_status,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatelens.detectors import aftermath, profiles
-from gatelens.detectors.guessing import BruteForce, CredentialStuffing
+from gatelens.detectors.guessing import BruteForce, CredentialStuffing, SlowCredentialStuffing
 from gatelens.detectors.reach import InsiderDrift, LateralMovement, LowAndSlow
 from gatelens.detectors.rules import RuleBook, with_rule_class
 from gatelens.detectors.takeover import DeviceSpoofing, ImpossibleTravel
@@ -32,6 +32,13 @@ def detect_credential_stuffing(spark: SparkSession, data_dir: str) -> DataFrame:
     return CredentialStuffing().findings(_log(spark, data_dir))
 
 
+def detect_slow_credential_stuffing(
+    spark: SparkSession, data_dir: str, span_hours: float = 24, min_entities: int = 15
+) -> DataFrame:
+    """At every login, how many entities its address has tried in the past day, and whether that is suspect."""
+    return SlowCredentialStuffing(span_hours, min_entities).measure(_log(spark, data_dir))
+
+
 def detect_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive logins of one entity more than 4,000 km apart within 90 minutes."""
     return ImpossibleTravel().findings(_log(spark, data_dir))

@@ -88,6 +88,27 @@ DETECT_BRUTE_FORCE = f"{_WITH_FINDINGS} SELECT * EXCLUDE (ids) FROM brute_force"
 
 DETECT_CREDENTIAL_STUFFING = f"{_WITH_FINDINGS} SELECT * EXCLUDE (ids) FROM stuffing"
 
+DETECT_SLOW_CREDENTIAL_STUFFING = f"""
+WITH {LOG}
+SELECT now.event_id, now.entity_id, now.source_ip, now.event_ts, count(*) AS attempts,
+    count(*) FILTER (past.login_status = 'failed') AS failures, count(DISTINCT past.entity_id) AS targeted_entities,
+    targeted_entities >= 15 AND failures > attempts / 2 AS suspected
+FROM log AS now JOIN log AS past ON past.source_ip = now.source_ip
+    AND past.event_ts >= now.event_ts - INTERVAL 24 HOUR
+    AND (past.event_ts, past.event_id) <= (now.event_ts, now.event_id)
+GROUP BY now.event_id, now.entity_id, now.source_ip, now.event_ts
+"""
+
+GUESSING_EPISODES = f"""{_WITH_FINDINGS},
+members AS (
+    SELECT 'brute_force' AS rule_class, entity_id AS target, start_ts AS run, unnest(ids) AS event_id FROM brute_force
+    UNION ALL SELECT 'credential_stuffing', NULL, start_ts, unnest(ids) FROM stuffing)
+SELECT rule_class, first(event_id ORDER BY event_ts, event_id) AS first_event_id, source_ip, target AS entity_id,
+    {_TALLIES}, count(DISTINCT log.entity_id) AS targeted_entities,
+    count(DISTINCT log.entity_id) FILTER (login_status = 'success') AS breached_entities
+FROM members JOIN log USING (event_id) GROUP BY rule_class, source_ip, target, run
+"""
+
 DETECT_IMPOSSIBLE_TRAVEL = f"{_WITH_FINDINGS} SELECT * FROM travel"
 
 DETECT_DEVICE_SPOOFING = f"{_WITH_FINDINGS} SELECT * FROM spoofing"

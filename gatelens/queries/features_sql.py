@@ -102,6 +102,46 @@ ROLLING_ACTIVITY_COUNTS = _of_features(
 
 INCREMENTAL_FEATURE_UPDATE = f"{BUILD_FEATURE_TABLE} WHERE event_ts::DATE = (SELECT max(event_ts)::DATE FROM log)"
 
+REPAIR_FEATURE_STORE = f"""
+WITH arrivals AS (
+    SELECT *, coalesce(event_ts < max(event_ts) OVER (PARTITION BY entity_id ORDER BY received_at, event_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS is_late
+    FROM (SELECT DISTINCT * FROM access_events)),
+actions AS (
+    SELECT event_id, CASE WHEN is_late THEN 'inserted' WHEN bool_or(is_late) OVER ({BY_TIME}) THEN 'restated'
+        ELSE 'kept' END AS repair_action
+    FROM arrivals),
+first_stored AS (
+    WITH {FEATURE_TABLE.replace(LOG, "log AS (SELECT * FROM arrivals WHERE NOT is_late)")}
+    SELECT event_id, behavior_deviation_score AS previous_deviation_score FROM features)
+SELECT * FROM ({BUILD_FEATURE_TABLE}) JOIN actions USING (event_id) LEFT JOIN first_stored USING (event_id)
+"""
+
+_FEATURE_VALUES = ", ".join(f"{name}::DOUBLE" for name in FEATURES)
+
+FEATURE_DRIFT_REPORT = f"""
+WITH {FEATURE_TABLE},
+measured AS (
+    SELECT event_ts::DATE > (SELECT max(event_ts)::DATE - 7 FROM log) AS is_new,
+        unnest({list(FEATURES)}) AS feature, round(unnest([{_FEATURE_VALUES}]), 6) AS value
+    FROM features),
+earlier AS (SELECT feature, list(value ORDER BY value) AS ascending FROM measured WHERE NOT is_new GROUP BY feature),
+deciles AS (
+    SELECT feature, list_sort(list_distinct([ascending[(k * len(ascending) + 9) // 10] FOR k IN range(1, 10)])) AS edges
+    FROM earlier),
+binned AS (SELECT *, len(list_filter(edges, lambda e: e < value)) AS bin FROM measured JOIN deciles USING (feature)),
+counts AS (
+    SELECT feature, bins.edges, bin, count(*) FILTER (NOT is_new) AS n_earlier, count(*) FILTER (is_new) AS n_new
+    FROM (SELECT *, unnest(range(len(edges) + 1)) AS bin FROM deciles) AS bins LEFT JOIN binned USING (feature, bin)
+    GROUP BY ALL),
+shares AS (
+    SELECT *, (n_earlier + 0.5) / sum(n_earlier + 0.5) OVER w AS was, (n_new + 0.5) / sum(n_new + 0.5) OVER w AS now
+    FROM counts WINDOW w AS (PARTITION BY feature))
+SELECT feature, edges, list(n_earlier ORDER BY bin) AS earlier_counts, list(n_new ORDER BY bin) AS new_counts,
+    sum((now - was) * ln(now / was)) AS stability_index, stability_index >= 0.1 AS drifted
+FROM shares GROUP BY feature, edges
+"""
+
 COMMAND_ENTROPY = f"""
 WITH {LOG}, split AS (SELECT event_id, {tokens("command_sequence")} AS commands FROM log)
 SELECT event_id, len(commands)::INT AS n_commands, list_unique(commands)::INT AS n_distinct,

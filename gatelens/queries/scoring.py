@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gatelens.alerts.attribution import factor_rows, risk_factors
 from gatelens.alerts.explanations import PLAYBOOK_COLUMNS, with_triage_advice
 from gatelens.alerts.risk import EXACT_RISK, RISK_INPUTS, level_precision, with_prediction, with_risk
+from gatelens.features.log import in_last_days
 from gatelens.models import ensemble, evaluation
+from gatelens.models.alarms import AlarmRule
 from gatelens.operators.quantiles import sketch_quantiles
+from gatelens.operators.ranks import FROZEN_LAYOUT
 from gatelens.queries.shared import in_last_week
 from gatelens.sources.inputs import read_input
 from gatelens.sources.scratch import materialize, output_folder, scratch_scope
-from gatelens.sources.tables import Table
+from gatelens.sources.tables import Table, Versions
 
 _RANK_ROW = ("event_id", *ensemble.RANKS, "anomaly_score")
 
@@ -39,8 +42,9 @@ def frozen_anomaly_rank(spark: SparkSession, data_dir: str, output: str | None =
     """Save the score distribution before the last seven days, and rank those days' scores against it."""
     outputs = read_input(spark, data_dir, "model_outputs")
     is_new = in_last_week(outputs)
+    table = Table(output_folder(spark, output), layout=FROZEN_LAYOUT)
     with scratch_scope():
-        scale = Table(output_folder(spark, output)).replace(ensemble.score_scale(outputs.filter(~is_new)))
+        scale = table.replace(ensemble.score_scale(outputs.filter(~is_new)))
     return ensemble.frozen_anomaly_scores(outputs.filter(is_new), scale)
 
 
@@ -108,6 +112,24 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve(_outputs(spark, data_dir))
 
 
+def tune_alarm_threshold(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_precision: float = 0.747, days: int = 7
+) -> DataFrame:
+    """Choose the alarm threshold that catches most earlier attacks at a precision, and apply it to the last days.
+
+    It is saved at ``output``, beside a ``quality.json`` with its figures on the earlier and on the new events.
+    """
+    outputs, saved = _outputs(spark, data_dir), Versions(output_folder(spark, output))
+    is_new = in_last_days(outputs, days)
+    tuning, new = outputs.filter(~is_new), outputs.filter(is_new)
+    with saved.commit() as folder:
+        rule = AlarmRule.tune(tuning, min_precision)
+        rule.save(folder)
+        folder.write_json("quality.json", {"tuning": rule.quality(tuning), "new": rule.quality(new)})
+    alarms = AlarmRule.load(saved.latest()).apply(new)
+    return alarms.select("event_id", "entity_id", "attack_probability", "threshold", "alarm", "alarm_class")
+
+
 def classifier_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the classifier's full report as one JSON document, and return its headline figures."""
     stored = Table(output_folder(spark, output), "json").replace(evaluation.metrics_document(_outputs(spark, data_dir)))

@@ -156,6 +156,19 @@ SELECT *, coalesce(true_positives / nullif(max(true_positives) OVER (), 0), 0) A
 FROM points
 """
 
+TUNE_ALARM_THRESHOLD = f"""
+WITH {PREDICTIONS},
+new AS (SELECT * FROM listed WHERE event_ts::DATE > (SELECT max(event_ts)::DATE - 7 FROM listed)),
+cuts AS (
+    SELECT p_normal, count(*) FILTER (true_class <> 'normal') OVER w AS caught, count(*) OVER w AS alarmed
+    FROM judged ANTI JOIN new USING (event_id) WINDOW w AS (ORDER BY p_normal)),
+chosen AS (SELECT first(p_normal ORDER BY caught DESC, p_normal) AS cut FROM cuts WHERE 1000 * caught >= 747 * alarmed)
+SELECT event_id, entity_id, 1 - p_normal AS attack_probability, 1 - cut AS threshold,
+    coalesce(p_normal <= cut, false) AS alarm,
+    CASE WHEN alarm THEN {CLASS_LIST}[1 + list_position(p[2:], list_max(p[2:]))] ELSE 'normal' END AS alarm_class
+FROM new, chosen
+"""
+
 CLASSIFIER_METRICS = f"""
 WITH {_QUALITY}
 SELECT count(*) AS n_test, avg((true_class = predicted_class)::INT) AS overall_accuracy,

@@ -9,6 +9,7 @@ from gatelens.features.behaviour import SOURCE_COLUMNS, with_features
 from gatelens.features.log import in_last_days
 from gatelens.sources.inputs import read_input
 from gatelens.sources.scratch import materialize
+from gatelens.streaming.monitors import LateEvents, late_arrivals
 
 LABELS = ("label", "attack_type")
 FEATURE_ROW = ("event_id", "entity_id", "event_ts", *FEATURES)
@@ -26,6 +27,12 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(with_features(events.select(*SOURCE_COLUMNS, *LABELS), catalog).select(*FEATURE_ROW, *LABELS))
 
 
+def on_time_and_late(events: DataFrame, log: DataFrame) -> list[DataFrame]:
+    """Stored copies of the ``events`` that came in order in ``log``, and of those that came after a newer one."""
+    late = materialize(late_arrivals(materialize(log.select(*LateEvents.COLUMNS).distinct())).select("event_id"))
+    return [materialize(events.join(late, "event_id", how)) for how in ("left_anti", "left_semi")]
+
+
 def in_last_week(rows: DataFrame) -> Column:
     """The rows that count as new to saved models and scales, which are fitted on those before."""
     return in_last_days(rows, 7)

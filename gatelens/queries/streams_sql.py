@@ -1,6 +1,7 @@
 """What the jobs of :mod:`gatelens.queries.streams` have stored in the end, in DuckDB SQL."""
 
 from gatelens.queries.desk_sql import ANSWERS, VALID_SUBMISSIONS
+from gatelens.queries.detection_sql import GUESSING_EPISODES
 from gatelens.queries.features_sql import BUILD_FEATURE_TABLE
 from gatelens.queries.ingest_sql import CHECKED_LINES
 from gatelens.queries.shared_sql import LOG, exact_mean
@@ -30,6 +31,20 @@ SELECT entity_id, window_start, count(*) FILTER (login_status = 'failed') AS fai
 FROM spread GROUP BY entity_id, window_start HAVING failures >= 5
 """
 
+STREAM_GUESSING_EPISODES = GUESSING_EPISODES
+
+STREAM_TRIAGE_DEADLINES = """
+SELECT a.event_id, entity_id, event_ts, risk_level, count(feedback_id) AS n_verdicts,
+    first(verdict ORDER BY created_at, feedback_id) AS first_verdict,
+    last(verdict ORDER BY created_at, feedback_id) AS latest_verdict,
+    (epoch_us(min(created_at)) - epoch_us(event_ts)) / 1e6 AS seconds_to_verdict,
+    CASE WHEN min(created_at) <= event_ts + INTERVAL 24 HOUR THEN 'in_time' WHEN count(feedback_id) > 0 THEN 'late'
+        WHEN (SELECT max(event_ts) FROM alert_archive) > event_ts + INTERVAL 24 HOUR THEN 'overdue'
+        ELSE 'open' END AS status
+FROM alert_archive AS a LEFT JOIN analyst_feedback AS f ON f.event_id = a.event_id AND created_at >= event_ts
+WHERE risk_level <> 'Low' GROUP BY a.event_id, entity_id, event_ts, risk_level
+"""
+
 STREAM_LATE_EVENTS = f"""
 WITH {LOG}
 SELECT event_id, entity_id, event_ts, received_at,

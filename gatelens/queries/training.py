@@ -17,6 +17,7 @@ from gatelens.models.training_data import TEST, TRAIN, class_balance, with_split
 from gatelens.plans import stages
 from gatelens.plans.detection import DetectionRun, Lookups, Releases
 from gatelens.plans.serving import SavedModels, backtest
+from gatelens.plans.updates import ReleaseUpdates
 from gatelens.queries.shared import SCORE_COLUMNS, in_last_week, labelled_features
 from gatelens.sources.files import Folder
 from gatelens.sources.inputs import read_input
@@ -188,6 +189,23 @@ def retrain_and_publish(
     return release.alerts.read().select(*shown, *release.facts(), *figures)
 
 
+def update_release_from_files(
+    spark: SparkSession, data_dir: str, releases: str | None = None, trees: int | None = None
+) -> DataFrame:
+    """Score and explain the new events of dropped lines with the published models, and extend the queue by them.
+
+    Given the location of ``releases``, nothing is fitted. Without one, a first release is made of the log.
+    """
+    location = output_folder(spark, releases)
+    if releases is None:
+        retrain_and_publish(spark, data_dir, location.path, trees=trees)
+    updates = ReleaseUpdates(Releases(location).current(), Lookups.read(spark, data_dir))
+    updates.add_lines(read_input(spark, data_dir, "event_lines"))
+    shown = ["is_new", "behavior_deviation_score", *SCORE_COLUMNS, "explanation", "queue_position"]
+    queue = updates.with_is_new(Releases(location).current().queue())
+    return queue.select("event_id", "entity_id", "event_ts", "label", *shown)
+
+
 def release_analytics_report(
     spark: SparkSession, data_dir: str, releases: str | None = None, trees: int | None = None
 ) -> DataFrame:

@@ -1,43 +1,66 @@
-"""How the rows of a large commit are divided into folders, so that a reader can skip most of them."""
+"""How Spark's writer is to arrange a table's rows, so that Spark's reader can skip most of them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 1 << 14
+# The partition columns. They exist in the stored files only.
+DAY, BUCKET = "part_day", "part_bucket"
 
+# Session setting: the number of buckets that a new table gets. By default it follows the shuffle partitions.
+BUCKETS_SETTING = "spark.gatelens.tableBuckets"
+_MAX_DEFAULT_BUCKETS = 1024
 
-@dataclass(frozen=True)
-class ByDay:
-    """One folder per calendar day of a timestamp. This suits logs."""
-
-    time: Column
 
-    def part(self, n_parts: int = MAX_BUCKETS) -> Column:
-        """A row's folder, in a commit whose size calls for ``n_parts`` of them."""
-        return F.unix_date(self.time.cast("date"))
-
-    def coarsen(self, part: int, n_parts: int) -> int:
-        """The folder in such a commit of the rows that have ``part`` in the finest division."""
-        return part
+def default_buckets(spark: SparkSession) -> int:
+    """The number of buckets for a new table."""
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_DEFAULT_BUCKETS)
+    return int(spark.conf.get(BUCKETS_SETTING, str(usual)))
 
 
 @dataclass(frozen=True)
-class ByBucket:
-    """Folders by the hash of a key, as many as the size calls for. This suits state that is looked up by key."""
-
-    key: str
-
-    def part(self, n_parts: int = MAX_BUCKETS) -> Column:
-        """A row's folder, in a commit whose size calls for ``n_parts`` of them, a power of two."""
-        return F.pmod(F.xxhash64(self.key), F.lit(n_parts))
-
-    def coarsen(self, part: int, n_parts: int) -> int:
-        """The folder in such a commit of the rows that have ``part`` in the finest division."""
-        return part % n_parts
-
-
-Layout = ByDay | ByBucket
+class Layout:
+    """A partition column, an order within files, and Bloom filters. All are optional.
+
+    Logs are partitioned by the day of the timestamp ``day_of``, and tables that are looked up by key by a hash
+    of ``bucket_of``. A filter on the ``order`` skips pages of ``page_rows`` rows by their least and greatest
+    values, and ``in_ranges`` gives each file its own range of that order, at the price of sampling the rows.
+    A test for equality on one of the ``bloom`` columns skips the row groups that lack the value.
+    """
+
+    day_of: str | None = None
+    bucket_of: str | None = None
+    order: Sequence[Column | str] = ()
+    in_ranges: bool = False
+    page_rows: int = 1000
+    bloom: Sequence[str] = ()
+
+    def partitions(self, n_buckets: int) -> dict[str, Column]:
+        """The partition columns, as expressions over a row."""
+        by_day = {DAY: F.col(self.day_of).cast("date")} if self.day_of else {}
+        return by_day | ({BUCKET: bucket(F.col(self.bucket_of), n_buckets)} if self.bucket_of else {})
+
+    def writer(self, rows: DataFrame, n_buckets: int) -> DataFrameWriter:
+        """A writer of the rows in this layout. A large day or a hot key is spread over several tasks and files."""
+        partitions = self.partitions(n_buckets)
+        rows = rows.withColumns(partitions)
+        if self.in_ranges:
+            rows = rows.repartitionByRange(*partitions, *self.order)
+        elif partitions:
+            rows = rows.hint("rebalance", *partitions)
+        options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.bloom}
+        options["parquet.bloom.filter.adaptive.enabled"] = True
+        if self.order:
+            rows = rows.sortWithinPartitions(*partitions, *self.order)
+            options["parquet.page.row.count.limit"] = self.page_rows
+            options["parquet.page.size.row.check.min"] = min(self.page_rows, 100)
+        return rows.write.options(**options).partitionBy(*partitions)
+
+
+def bucket(key: Column, n_buckets: int) -> Column:
+    """The bucket of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets))

@@ -1,43 +1,35 @@
 """Stored results that can be written again safely.
 
-Every write goes to a new numbered subfolder, and counts only once that holds a ``_COMMITTED``
-marker. So a reader never sees half a write, a job that stopped can simply run again, and nothing
-that was committed is ever overwritten or deleted::
-
-    alerts/000001-full/
-    alerts/000002-part-batch-0/
-    alerts/_index/
-
-A ``full`` commit stands for the whole content, and a ``part`` adds to the commit that it follows.
-The optional tag at the end names the unit of work, such as a micro-batch; writing under a tag a
-second time does nothing. The index finds commits by number and by tag, so the location is never
-listed, however many commits it has. A location takes one writer at a time.
+Every write is an ordinary Spark write to a new numbered subfolder, and counts only once that holds a
+``_COMMITTED`` marker. So a reader never sees half a write, and a job that stopped can simply run again::
+
+    alerts/000001-full/part_day=2025-03-01/
+    alerts/000002-part-batch-0/part_day=2025-03-02/
+
+A ``full`` commit stands for the whole content, and a ``part`` adds to the commits before it. The
+optional tag at the end names the unit of work, such as a micro-batch; writing under a tag a second time
+does nothing. A location takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache, partial
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatelens.functions.search import array_constant, is_one_of
 from gatelens.operators.top import newest
-from gatelens.sources.files import Folder, OwnFolder
-from gatelens.sources.layouts import MAX_BUCKETS, Layout
+from gatelens.sources.files import Folder
+from gatelens.sources.layouts import BUCKET, DAY, Layout, bucket, default_buckets
 
 _MARKER = "_COMMITTED"
 _DESCRIPTION = "_table.json"
-_TAG = re.compile(r"\w[\w.-]*")
-
-# Session setting: a commit of a table with a layout is divided into parts of about this size.
-PART_BYTES_SETTING = "spark.gatelens.tablePartBytes"
-DEFAULT_PART_BYTES = 64 << 20
+_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)(?:-(?P<tag>\w[\w.-]*))?")
 
 # JSON keeps nulls and microseconds, so that rows read back unchanged.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -45,12 +37,8 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T
 REVISION = "revision"
 
 
-class _Commit(NamedTuple):
-    number: int
-    full: bool
-    # The number of the commit that this one adds to, or 0.
-    follows: int
-    folder: Folder
+def _is_full(commit: Folder) -> bool:
+    return _NAME.fullmatch(commit.name)["kind"] == "full"
 
 
 class Versions:
@@ -58,102 +46,71 @@ class Versions:
 
     def __init__(self, location: Folder):
         self.location = location
-        self._index = location / "_index"
-        self._finished: dict[int, _Commit] = {}
-        self._n_attempts = 0
+        self._known_finished: set[str] = set()
 
-    def next_number(self) -> int:
-        """The number that the next commit will get. Attempts are numbered without gaps, so a search finds it."""
-        step = 1
-        while self._index.has(str(self._n_attempts + step)):
-            self._n_attempts, step = self._n_attempts + step, 2 * step
-        while step := step // 2:
-            self._n_attempts += step * self._index.has(str(self._n_attempts + step))
-        return self._n_attempts + 1
-
-    def _commit(self, number: int) -> _Commit | None:
-        """The attempt of this number, if it has finished."""
-        if number not in self._finished:
-            try:
-                entry = self._index.read_json(str(number))
-            except json.JSONDecodeError:
-                return None
-            folder = self.location / entry["name"]
-            if folder.has(_MARKER):
-                self._finished[number] = _Commit(number, entry["full"], entry["follows"], folder)
-        return self._finished.get(number)
-
-    def _newest(self) -> _Commit | None:
-        return next(filter(None, map(self._commit, range(self.next_number() - 1, 0, -1))), None)
-
-    def _tagged(self, tag: str) -> list[_Commit]:
-        return list(filter(None, map(self._commit, map(int, self._attempts_at(tag).names()))))
-
-    def _attempts_at(self, tag: str) -> Folder:
-        if not _TAG.fullmatch(tag):
-            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-', not {tag!r}")
-        return self._index / f"tag-{tag}"
+    def _attempts(self) -> list[re.Match]:
+        return sorted(filter(None, map(_NAME.fullmatch, self.location.names())), key=lambda name: int(name["number"]))
+
+    def _newest_first(self, tag: str | None = None) -> Iterator[Folder]:
+        for name in reversed(self._attempts()):
+            commit = self.location / name[0]
+            if tag in (None, name["tag"]) and (commit.name in self._known_finished or commit.has(_MARKER)):
+                self._known_finished.add(commit.name)
+                yield commit
 
-    def _live(self) -> list[_Commit]:
-        chain = list(filter(None, [self._newest()]))
-        while chain and chain[-1].follows:
-            chain.append(self._commit(chain[-1].follows))
-        return chain[::-1]
+    def next_number(self) -> int:
+        """The number that the next commit will get."""
+        return 1 + max((int(name["number"]) for name in self._attempts()), default=0)
 
     def live(self) -> list[Folder]:
         """The commits that make up the current content, oldest first."""
-        return [commit.folder for commit in self._live()]
+        commits = []
+        for commit in self._newest_first():
+            commits.append(commit)
+            if _is_full(commit):
+                break
+        return commits[::-1]
+
+    def superseded(self) -> list[Folder]:
+        """The folders whose data files can be deleted once their last readers have finished.
+
+        Their markers should stay, since they record which loads and batches have been applied.
+        """
+        names, live = [name[0] for name in self._attempts()], self.live()
+        return [self.location / name for name in names[: names.index(live[0].name) if live else 0]]
 
     def exists(self) -> bool:
         """Whether any commit has finished."""
-        return bool(self._finished or self._newest())
+        return any(self._newest_first())
 
     def has(self, tag: str) -> bool:
         """Whether a commit with this tag has finished."""
-        return bool(self._tagged(tag))
+        return any(self._newest_first(tag))
 
     def latest(self) -> Folder:
         """The newest finished commit."""
-        if commit := self._newest():
-            return commit.folder
+        for commit in self._newest_first():
+            return commit
         raise FileNotFoundError(f"nothing has been committed at {self.location.path}")
 
     @contextmanager
-    def commit(self, *, full: bool = True, tag: str | None = None, follows: int | None = None) -> Iterator[Folder]:
-        """Yield a new folder to fill. Readers see it once the block has ended without an error.
-
-        A part that ``follows`` an older commit than the newest stands in for all those after that one.
-        """
-        attempts = self._attempts_at(tag) if tag else None
-        if follows is None:
-            follows = self._newest().number if not full and self.exists() else 0
-        number = self.next_number()
-        name = f"{number:06d}-{'full' if full else 'part'}" + (f"-{tag}" if tag else "")
-        self._index.write_json(str(number), {"name": name, "full": full, "follows": follows})
-        if attempts:
-            attempts.write_bytes(str(number), b"")
+    def commit(self, *, full: bool = True, tag: str | None = None) -> Iterator[Folder]:
+        """Yield a new folder to fill. Readers see it once the block has ended without an error."""
+        name = f"{self.next_number():06d}-{'full' if full else 'part'}" + (f"-{tag}" if tag else "")
+        if not _NAME.fullmatch(name):
+            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-', not {tag!r}")
         folder = self.location / name
         yield folder
         folder.write_bytes(_MARKER, b"")
-        self._finished[number] = _Commit(number, full, follows, folder)
 
 
 class Table(Versions):
-    """Rows in Parquet or JSON lines files.
-
-    With a ``layout``, large commits are divided into folders, and a reader that names the rows it is
-    concerned with skips the others. Once more than ``compact_after`` Parquet commits in a row are not
-    dwarfed by the first of them, they are merged into one. So few are live at any time, and a row is
-    rewritten a logarithmic number of times. JSON is for other tools to follow, and is never rewritten.
-    """
+    """Rows in Parquet or JSON lines files. Reads are filters, which Spark prunes by the ``layout``."""
 
-    def __init__(
-        self, location: Folder, file_format: str = "parquet", layout: Layout | None = None, compact_after: int = 16
-    ):
+    def __init__(self, location: Folder, file_format: str = "parquet", layout: Layout = Layout()):
         super().__init__(location)
-        self._format, self._layout, self._compact_after = file_format, layout, compact_after
+        self._format, self._layout = file_format, layout
         self._options = JSON_OPTIONS if file_format == "json" else {}
-        self._describe = cache(lambda commit: commit.folder.read_json(_DESCRIPTION))
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, annotate: Callable[[DataFrame, Folder], None] | None = None
@@ -162,80 +119,60 @@ class Table(Versions):
 
         ``annotate`` gets the written rows and their folder, to add files that are part of the same commit.
         """
-        self._write(rows, tag, annotate, full=True)
+        self._write(rows, tag, full=True, annotate=annotate)
         return self.read()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows`` to the table."""
         self._write(rows, tag, full=False)
-        if self._format == "parquet":
-            self._compact()
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table's content, or at least the rows that share their day or key with a row of ``near``."""
-        return self._scan(self._live(), near)
+        """The table's content, or at least the rows that share their day or bucket with a row of ``near``."""
+        return self._scan(self.live(), near)
 
     def read_commit(self, tag: str) -> DataFrame:
         """The rows that were written under ``tag``."""
-        return self._scan(self._tagged(tag))
+        return self._scan(list(self._newest_first(tag)))
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def read_since(self, moment: Column) -> DataFrame:
+        """Of a table that is laid out by day, the stored rows from a constant ``moment`` on."""
+        stored, _ = self._load(self.live())
+        return stored.filter((F.col(DAY) >= moment.cast("date")) & (F.col(self._layout.day_of) >= moment)).drop(DAY)
 
-    def _compact(self) -> None:
-        live = self._live()
-        for first in range(len(live) - self._compact_after):
-            oldest, *later = (self._describe(commit)["bytes"] for commit in live[first:])
-            if oldest <= 2 * sum(later):
-                self._write(self._fold(self._scan(live[first:])), full=first == 0, follows=live[first].follows)
-                return
+    def read_keys(self, keys: Sequence) -> DataFrame:
+        """Of a table that is laid out in buckets, the stored rows that have one of a few ``keys``."""
+        (stored, n_buckets), column = self._load(self.live()), self._layout.bucket_of
+        buckets = F.transform(array_constant(keys, dict(stored.dtypes)[column]), lambda key: bucket(key, n_buckets))
+        return stored.filter(F.array_contains(buckets, F.col(BUCKET)) & is_one_of(column, keys)).drop(BUCKET)
 
-    def _write(self, rows: DataFrame, tag: str | None = None, annotate: Callable | None = None, **kind) -> None:
+    def _write(self, rows: DataFrame, tag: str | None, full: bool, annotate: Callable | None = None) -> None:
         if tag is not None and self.has(tag):
             return
-        with self.commit(tag=tag, **kind) as folder:
-            description = {"schema": rows.schema.jsonValue()} | self._store(rows, folder)
-            folder.write_json(_DESCRIPTION, description)
+        is_new = full or not self.exists()
+        n_buckets = default_buckets(rows.sparkSession) if is_new else self.latest().read_json(_DESCRIPTION)["buckets"]
+        with self.commit(full=full, tag=tag) as folder:
+            self._layout.writer(rows, n_buckets).options(**self._options).save(folder.path, self._format)
+            schema = rows.withColumns(self._layout.partitions(n_buckets)).schema
+            folder.write_json(_DESCRIPTION, {"schema": schema.jsonValue(), "buckets": n_buckets})
             if annotate:
-                annotate(self._load(self._paths(folder, description), rows.schema), folder)
-
-    def _store(self, rows: DataFrame, folder: Folder) -> dict:
-        """Write the files of a commit. Only the written size tells whether it is worth dividing."""
-        whole = folder if self._layout is None else OwnFolder(folder.spark, (folder / "whole").path)
-        rows.write.format(self._format).options(**self._options).mode("append").save(whole.path)
-        size = whole.size()
-        full_parts = size // int(folder.spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
-        if self._layout is None or not full_parts:
-            return {"bytes": size}
-        n_parts = min(1 << full_parts.bit_length(), MAX_BUCKETS)
-        divided = self._load([whole.path], rows.schema).withColumn("part", self._layout.part(n_parts))
-        writer = divided.hint("rebalance", "part").write.format(self._format).options(**self._options)
-        writer.partitionBy("part").mode("append").save(folder.path)
-        whole.remove()
-        parts = [int(name.removeprefix("part=")) for name in folder.names("part=*")]
-        return {"bytes": size, "n_parts": n_parts, "parts": parts}
-
-    @staticmethod
-    def _paths(folder: Folder, description: dict, only: set[int] | None = None) -> list[str]:
-        if only is None:
-            return [folder.path]
-        return [(folder / f"part={part}").path for part in description["parts"] if part in only]
-
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
-        reader = self.location.spark.read.format(self._format).options(recursiveFileLookup=True, **self._options)
-        return reader.schema(schema).load(paths)
-
-    def _scan(self, commits: Sequence[_Commit], near: DataFrame | None = None) -> DataFrame:
+                annotate(self._scan([folder]), folder)
+
+    def _load(self, commits: Sequence[Folder]) -> tuple[DataFrame, int]:
+        """The rows of the commits with their partition columns, and the number of buckets."""
         if not commits:
             raise FileNotFoundError(f"nothing has been committed at {self.location.path}")
-        touched = cache(lambda: near.select(self._layout.part()).distinct().collect())
-        paths = []
-        for commit in commits:
-            description, only = self._describe(commit), None
-            if near is not None and "parts" in description:
-                only = {self._layout.coarsen(part, description["n_parts"]) for (part,) in touched()}
-            paths += self._paths(commit.folder, description, only)
-        return self._load(paths, StructType.fromJson(description["schema"]))
+        description = commits[-1].read_json(_DESCRIPTION)
+        # The option lets one scan discover partitions below several folders.
+        reader = self.location.spark.read.options(ignoreInvalidPartitionPaths=True, **self._options)
+        paths, schema = [commit.path for commit in commits], StructType.fromJson(description["schema"])
+        return reader.load(paths, self._format, schema), description["buckets"]
+
+    def _scan(self, commits: Sequence[Folder], near: DataFrame | None = None) -> DataFrame:
+        stored, n_buckets = self._load(commits)
+        if near is not None:
+            for name, partition in self._layout.partitions(n_buckets).items():
+                stored = stored.filter(F.array_contains(near.agg(F.collect_set(partition)).scalar(), F.col(name)))
+        return stored.drop(DAY, BUCKET)
 
 
 class MergedTable(Table):
@@ -243,7 +180,7 @@ class MergedTable(Table):
 
     Changes are appended, and ``fold`` reduces all stored rows of a key to those that count, for
     example to the newest. It must give the same result however the rows are grouped into calls.
-    Commits are folded whenever they are merged.
+    After every ``rewrite_after`` upserts the content is written anew, if the changes are a third of it.
     """
 
     def __init__(
@@ -251,16 +188,18 @@ class MergedTable(Table):
         location: Folder,
         key: Sequence[str],
         fold: Callable[[DataFrame], DataFrame],
-        layout: Layout | None = None,
-        compact_after: int = 16,
+        layout: Layout = Layout(),
+        rewrite_after: int = 16,
     ):
-        super().__init__(location, layout=layout, compact_after=compact_after)
-        self._key = list(key)
-        self._fold = fold
+        super().__init__(location, layout=layout)
+        self._key, self._fold, self._rewrite_after = list(key), fold, rewrite_after
 
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
         """Merge ``changes`` into the table."""
         self.append(changes, tag)
+        first, *later = self.live()
+        if later and not len(later) % self._rewrite_after and first.size() <= 2 * sum(map(Folder.size, later)):
+            self.replace(self.read())
 
     def read_unfolded(self, near: DataFrame | None = None) -> DataFrame:
         """The content together with superseded rows. This is a plain scan, without a shuffle."""
@@ -268,8 +207,8 @@ class MergedTable(Table):
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The folded content. Rows of the last full commit are folded only if their key has changed."""
-        commits = self._live()
-        if not any(commit.full for commit in commits):
+        commits = self.live()
+        if not any(map(_is_full, commits)):
             return self._fold(self._scan(commits, near))
         settled = self._scan(commits[:1], near)
         if len(commits) == 1:
@@ -284,7 +223,7 @@ class MergedTable(Table):
 class RevisedTable(Table):
     """A log with one row per ``key``, a few of which are corrected or added later. The first versions stay."""
 
-    def __init__(self, location: Folder, key: str, layout: Layout | None = None):
+    def __init__(self, location: Folder, key: str, layout: Layout = Layout()):
         super().__init__(location, layout=layout)
         self._key = key
         latest = partial(newest, key=[key], version=[REVISION])
@@ -306,6 +245,21 @@ class RevisedTable(Table):
         revised = self.revisions.read(near).select(*first.columns)
         return first.join(revised, self._key, "left_anti").select(*first.columns).union(revised)
 
+    def read_with_changes(self, action: str, **first_values: str) -> DataFrame:
+        """The content, where the column ``action`` tells whether a row was ``kept``, ``restated`` or ``inserted``.
+
+        Each keyword adds a column with what the row's first version had in the column named.
+        """
+        first = self.read_unrevised()
+        earlier = [F.col(column).alias(name) for name, column in first_values.items()]
+        kept = first.select("*", F.lit("kept").alias(action), *earlier)
+        if not self.revisions.exists():
+            return kept
+        revised = self.revisions.read().select(*first.columns)
+        replaced = first.select(self._key, F.lit("restated").alias(action), *earlier)
+        changed = revised.join(replaced, self._key, "left").fillna({action: "inserted"})
+        return kept.join(revised, self._key, "left_anti").unionByName(changed).select(*kept.columns)
+
 
 def read_rows(location: Folder, schema: StructType | None = None) -> DataFrame:
     """Scan a :class:`Table`, or else plain Parquet files with the given ``schema``."""

@@ -15,12 +15,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gatelens.operators.slices import MIN_ROWS_SETTING
 from gatelens.sources import schemas
+from gatelens.sources.tables import Table
 
 # A Monday. Six days later, the time zone of the test session skips the hour from 02:00.
 START = dt.datetime(2025, 3, 3)
@@ -163,6 +165,37 @@ def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], DataFrame]
         return {name: pool.submit(lambda name: rows_of(run(name)), name) for name in names}
 
 
+def rows_scanned(make: Callable[[], DataFrame], spark: SparkSession) -> tuple[list, int]:
+    """The rows of a query, and how many rows its file scans had to produce, by Spark's own metrics."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = make()
+        rows, leaves = result.collect(), result._jdf.queryExecution().executedPlan().collectLeaves()
+    return rows, sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def replay_with_a_crash(job, *deliveries: Sequence[DataFrame], after_table: str) -> None:
+    """Replay, but let the second batch fail once, just after it has written to ``after_table``."""
+    append = Table.append
+
+    def append_and_fail(table, *arguments):
+        append(table, *arguments)
+        if table.location.name == after_table:
+            raise RuntimeError("machine lost")
+
+    job.replay(*[own[:1] for own in deliveries])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
+        patch.setattr(Table, "append", append_and_fail)
+        job.replay(*[own[:2] for own in deliveries])
+    job.replay(*deliveries)
+
+
+def overlapping(spark: SparkSession, log: Sequence[dict], time: str) -> list[DataFrame]:
+    """Three deliveries in order of ``time`` and id. Each starts with a copy of the last row before it."""
+    ordered = sorted(log, key=lambda row: (row[time], row["event_id"]))
+    parts = [ordered[:300], ordered[299:700], ordered[699:]]
+    return [frame(spark, reversed(part), schemas.ACCESS_EVENTS) for part in parts]
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The rows that DuckDB returns over the tables of a data folder."""
     with duckdb.connect() as database:

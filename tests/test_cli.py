@@ -9,7 +9,7 @@ from gatelens.sources.files import Folder
 from gatelens.sources.inputs import read_input
 from gatelens.sources.schemas import EVENT
 from gatelens.sources.tables import Table
-from gatelens.streaming.monitors import HourlyTimeline
+from gatelens.streaming.windows import HourlyTimeline
 
 
 @pytest.fixture
@@ -57,7 +57,7 @@ def test_a_stream_catches_up_and_ends(spark, run, data_dir, tmp_path, folder):
     archive = read_input(spark, data_dir, "alert_archive")
     archive.write.parquet(str(tmp_path / "inbox"))
     run("stream", job="timeline", inbox=tmp_path / "inbox", output=folder.path)
-    assert sum(row.total_events for row in HourlyTimeline(folder).hours.read().collect()) == archive.count()
+    assert sum(row.total_events for row in HourlyTimeline(folder).read().collect()) == archive.count()
 
 
 def test_a_missing_location_is_a_usage_error(capsys):

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from gatelens.detectors.aftermath import breaches, campaigns, with_follow_up
-from gatelens.detectors.guessing import BruteForce, CredentialStuffing
+from gatelens.detectors.guessing import BruteForce, CredentialStuffing, SlowCredentialStuffing
 from gatelens.detectors.profiles import active_population, departures
 from gatelens.detectors.reach import InsiderDrift, LateralMovement, LowAndSlow
 from gatelens.detectors.takeover import DeviceSpoofing, ImpossibleTravel
@@ -161,3 +161,15 @@ def test_population_estimates_are_close(spark, data_root):
     assert len(estimates) == len(exact)
     for period, *counts in map(dict.values, exact):
         assert list(estimates[period].values())[1:] == pytest.approx(counts, rel=0.03)
+
+
+def test_stuffing_that_is_paced_to_avoid_bursts_is_found_within_its_span(spark):
+    # Fifteen attempts take exactly a day, and the next comes a microsecond too late for the second to count.
+    times = [*[at(minutes=100 * number) for number in range(14)], at(days=1), at(days=1, minutes=100, microseconds=1)]
+    attempts = [(when, {"entity_id": f"user-{number}", "login_status": "failed"}) for number, when in enumerate(times)]
+    log = log_of(spark, attempts, [(at(), {"source_ip": None})])
+    measured = SlowCredentialStuffing().measure(log).orderBy("event_id").collect()
+
+    assert [row.targeted_entities for row in measured] == [*range(1, 16), 14]
+    assert [row.event_id for row in measured if row.suspected] == ["e00014"]
+    assert CredentialStuffing().findings(log).isEmpty()

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import statistics
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,12 +15,25 @@ from gatelens.features.log import timelines, with_sensitivity
 from gatelens.features.memory import features_after, recall, remember
 from gatelens.features.scaling import Scaler, describe_features
 from gatelens.features.sequences import with_zscore_error
+from gatelens.operators.lookups import join_side
 from gatelens.plans import feature_store
-from gatelens.plans.feature_store import FeatureStore
+from gatelens.plans.feature_store import FeatureStore, IncompleteHistory
 from gatelens.queries.features import incremental_feature_update
+from gatelens.sources.layouts import BUCKETS_SETTING, Layout
 from gatelens.sources.schemas import ACCESS_EVENTS
-from gatelens.sources.tables import PART_BYTES_SETTING, Table
-from tests.support import SENSITIVE, assert_same_rows, at, awkward_log, data_folder, event, frame, keyed, settings
+from gatelens.sources.tables import Table
+from tests.support import (
+    SENSITIVE,
+    assert_same_rows,
+    at,
+    awkward_log,
+    data_folder,
+    event,
+    frame,
+    keyed,
+    rows_scanned,
+    settings,
+)
 
 
 def place_of(row):
@@ -179,6 +193,36 @@ def test_a_load_is_applied_once_and_late_events_are_set_aside(spark, catalog, fo
     assert_features(store.features.read(), expected_features([*first, *second, event(7, at(hours=7))]))
 
 
+def test_a_repair_needs_the_whole_seed_but_reads_only_its_entities(spark, catalog, folder, monkeypatch):
+    own = [event(number, at(hours=number), device_id=f"d{number}") for number in (0, 2, 4, 6)]
+    late = event(3, at(hours=3), received_at=at(hours=7), device_id="d6")
+    others = [event(100 + n, at(hours=n % 2 * 8), entity_id=f"user-{n // 2}") for n in range(20_000)]
+    store, by_entity = FeatureStore(folder, catalog), Layout(order=["entity_id"], in_ranges=True)
+    past = Table(folder / "log", layout=by_entity).replace(frame(spark, own[:3] + others[::2], ACCESS_EVENTS))
+    store.seed(past)
+    store.load(frame(spark, [own[3], late, *others[1::2]], ACCESS_EVENTS))
+
+    files = set(Path(folder.path).rglob("*"))
+    with_a_hole = past.filter("event_id <> 'e00002'").union(frame(spark, [late], ACCESS_EVENTS))
+    for incomplete in (None, with_a_hole):
+        with pytest.raises(IncompleteHistory, match="'ann' was seeded from 3 events"):
+            store.repair(incomplete)
+    assert set(Path(folder.path).rglob("*")) == files
+
+    scanned = []
+
+    def measured_join(known, *arguments, **options):
+        scanned.append(rows_scanned(lambda: known.select("event_id"), spark)[1])
+        return join_side(known, *arguments, **options)
+
+    monkeypatch.setattr(feature_store, "join_side", measured_join)
+    store.repair(past)
+    complete = expected_features([*own, late])
+    restated = {id_: complete[id_] for id_ in ("e00003", "e00004", "e00006")}
+    assert_features(store.features.read().filter("entity_id = 'ann'"), restated)
+    assert 0 < scanned[0] < len(others) / 8
+
+
 def test_a_missed_day_and_a_late_arrival_are_caught_up(spark, tmp_path, folder):
     days = [event(number, at(hours=7 * number), device_id=f"d{number % 5}") for number in range(16)]
     late = event(99, at(hours=3), received_at=at(days=3), resource_accessed="vault")
@@ -193,7 +237,7 @@ def test_a_missed_day_and_a_late_arrival_are_caught_up(spark, tmp_path, folder):
 def test_a_small_load_reads_little_of_a_large_state(spark, catalog, folder, monkeypatch):
     past = [event(number, at(), entity_id=f"user-{number}") for number in range(3000)]
     new, store, read = [event(5000, at(hours=1), entity_id="user-7")], FeatureStore(folder, catalog), []
-    with settings(spark, {PART_BYTES_SETTING: "3000"}):
+    with settings(spark, {BUCKETS_SETTING: "16"}):
         store.seed(frame(spark, past, ACCESS_EVENTS))
     monkeypatch.setattr(feature_store, "recall", lambda state, load: read.append(state.count()) or recall(state, load))
     store.load(frame(spark, new, ACCESS_EVENTS))

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from gatelens.operators.bursts import BURST, Bursts
 from gatelens.operators.components import connected_components
+from gatelens.operators.frames import with_frame_totals
 from gatelens.operators.history import Lookback, distinct_before, is_first, own_rows, with_history
 from gatelens.operators.lookups import MAX_BROADCAST_SETTING, join_side
 from gatelens.operators.quantiles import exact_medians, sketch_quantiles, value_counts
-from gatelens.operators.ranks import freeze, frozen_ranks, with_approximate_ranks, with_percentile_ranks
+from gatelens.operators.ranks import FROZEN_LAYOUT, freeze, frozen_ranks, with_approximate_ranks, with_percentile_ranks
 from gatelens.operators.slices import Slices
 from gatelens.operators.top import newest
 from gatelens.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, keyed, rows_of, settings
+from gatelens.sources.tables import Table
+from tests.support import assert_same_rows, frame, keyed, rows_of, rows_scanned, settings
 
 SCHEMA = "key string, time long, id long, amount long, colour string"
 
@@ -174,6 +176,37 @@ def test_a_small_batch_is_ranked_across_ranges_without_sorting_the_scale(spark):
     assert dict(ranked.collect()) == {value: min(value // 2 + 1, 3000) / 3000 for value in range(-1, 6001)}
 
 
+def test_a_few_values_read_only_their_own_ranges_of_a_stored_scale(spark, folder):
+    scale = Table(folder, layout=FROZEN_LAYOUT).replace(freeze(value_counts(spark.range(0, 204_800, 2), ["id"])))
+    batch = frame(spark, [{"event_id": n, "id": n} for n in (-1, 2047, 2048, 999_999)], "event_id long, id long")
+    ranked, n_scanned = rows_scanned(lambda: frozen_ranks(batch, scale, {"rank": "id"}), spark)
+
+    assert dict(ranked) == {-1: 0, 2047: 1024 / 102_400, 2048: 1025 / 102_400, 999_999: 1}
+    assert scale.count() == 100 and n_scanned < 20
+
+
+@pytest.mark.parametrize("span", [0, 5])
+def test_frame_totals_equal_brute_force(spark, cut_keys, span):
+    rng = random.Random(span)
+    rows = [
+        {"key": rng.choice("aaaab"), "time": rng.choice([7, rng.randint(-30, 60)]), "id": f"r{n}", "weight": n % 3}
+        | {"value": rng.choice(["hot", "hot", None, *"uvwxyz"])}
+        for n in range(400)
+    ]
+    table = frame(spark, rows, "key string, time long, id string, weight int, value string")
+    found = with_frame_totals(table, ["key"], ("time", "id"), span, {"load": F.col("weight")}, {"n_values": "value"})
+
+    def totals(row):
+        start, end = (row["key"], row["time"] - span, ""), (row["key"], row["time"], row["id"])
+        inside = [other for other in rows if start <= (other["key"], other["time"], other["id"]) <= end]
+        values = {other["value"] for other in inside} - {None}
+        return row | {"load": sum(other["weight"] for other in inside), "n_values": len(values)}
+
+    assert_same_rows(found, list(map(totals, rows)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "_slice" in plan and "collect_" not in plan
+
+
 def test_sketches_keep_the_partitions_of_their_scan_and_their_accuracy(spark):
     shares = [0, 0.013, 0.5, 0.98, 1]
     sketched = sketch_quantiles(spark.range(0, 100_000, numPartitions=150), ["id"], shares, accuracy=100)

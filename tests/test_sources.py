@@ -9,17 +9,29 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gatelens.functions.clock import midnight
 from gatelens.plans.event_store import EventStore
 from gatelens.queries import ingest
 from gatelens.sources import schemas
 from gatelens.sources.alert_files import RECORD_KEYS, read_alert_csv, write_alert_csv
 from gatelens.sources.event_lines import bad_lines, check_lines, good_events, read_log_files
 from gatelens.sources.files import Folder, OwnFolder
-from gatelens.sources.layouts import ByDay
+from gatelens.sources.layouts import BUCKETS_SETTING, Layout
 from gatelens.sources.profiles import read_profiles, write_profiles
 from gatelens.sources.scratch import materialize, release, scratch_scope, shared_root
-from gatelens.sources.tables import PART_BYTES_SETTING, MergedTable, RevisedTable, Table, Versions
-from tests.support import alert, assert_same_rows, at, data_folder, event, frame, keyed, log_line, settings
+from gatelens.sources.tables import MergedTable, RevisedTable, Table
+from tests.support import (
+    alert,
+    assert_same_rows,
+    at,
+    data_folder,
+    event,
+    frame,
+    keyed,
+    log_line,
+    rows_scanned,
+    settings,
+)
 
 ODD_TEXTS = [None, "", " ", " a ", "a,b", '"', 'say "hi"', "a\nb", "a\r\nb", "\\", "\\N", "null", "#x", "é😀", "\t"]
 
@@ -150,7 +162,7 @@ def test_a_failed_write_is_never_read_and_removes_nothing(spark, folder):
 
     table.replace(spark.range(7, 8))
     assert ids(table) == [7]
-    assert folder.names() == ["000001-full", "000002-full", "000003-full", "_index", "notes.txt"]
+    assert folder.names() == ["000001-full", "000002-full", "000003-full", "notes.txt"]
 
 
 def test_a_location_may_be_spelled_in_any_way(spark, tmp_path):
@@ -175,17 +187,21 @@ def test_a_tag_is_written_once(spark, folder):
         Table(folder / "nothing").read()
 
 
-def test_compaction_keeps_the_content_and_the_tags(spark, folder):
-    table = MergedTable(folder, ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), compact_after=2)
+def test_a_rewrite_keeps_the_content_and_the_tags_and_frees_the_older_files(spark, folder):
+    table = MergedTable(folder, ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), rewrite_after=2)
     for size in (1, 2, 3, 4, 2):
         table.upsert(spark.range(size // 3, size).withColumn("n", F.lit(1).cast("long")), f"size-{size}")
 
     assert [commit.name for commit in table.live()] == ["000004-full", "000005-part-size-4"]
+    superseded = [file for commit in table.superseded() for file in Path(commit.path).glob("part-*")]
+    for file in superseded:
+        file.unlink()
+    assert superseded and table.has("size-1")
     assert dict(table.read().collect()) == {0: 2, 1: 3, 2: 2, 3: 1}
 
 
 def test_small_changes_do_not_rewrite_a_large_table(spark, folder):
-    table = MergedTable(folder, ["id"], lambda rows: rows.distinct(), compact_after=1)
+    table = MergedTable(folder, ["id"], lambda rows: rows.distinct(), rewrite_after=1)
     table.replace(spark.range(100_000))
     table.upsert(spark.range(99_999, 100_001))
 
@@ -193,33 +209,34 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, folder):
     assert table.read().count() == 100_001
 
 
-def test_appends_stay_few_and_are_found_without_listing_the_location(spark, folder, monkeypatch):
-    table, versions = Table(folder / "rows", compact_after=3), Versions(folder / "many")
-    for number in range(10):
-        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
-    assert ids(table) == list(range(10)) and len(table.live()) == 4 and table.read_commit("batch-1").first().id == 1
+def test_days_and_buckets_are_partition_columns_that_spark_prunes(spark, folder):
+    rows = [event(number, at(hours=number), entity_id=f"user-{number % 40}") for number in range(120)]
+    log, by_day = frame(spark, rows, schemas.ACCESS_EVENTS), Table(folder / "days", layout=Layout(day_of="event_ts"))
+    by_entity, one = Table(folder / "entities", layout=Layout(bucket_of="entity_id")), log.filter("event_id = 'e00047'")
+    for n_buckets, half in (("8", "event_id < 'e00060'"), ("3", "event_id >= 'e00060'")):
+        with settings(spark, {BUCKETS_SETTING: n_buckets}):
+            by_day.append(log.filter(half))
+            by_entity.append(log.filter(half))
 
-    for number in range(100):
-        with versions.commit(full=False, tag=f"batch-{number}"):
-            pass
-    looked_at, locate = [], Folder._locate
-    monkeypatch.setattr(Folder, "_locate", lambda self, *name: looked_at.append(self.path) or locate(self, *name))
-    restarted = Versions(versions.location)
-    assert restarted.has("batch-7") and not restarted.has("batch-100")
-    assert restarted.latest().name == "000100-part-batch-99"
-    assert len(looked_at) < 25 and versions.location.path not in looked_at
+    for scan, column in ((by_day.read(near=one), "part_day"), (by_entity.read_keys(["user-7"]), "part_bucket")):
+        leaf = scan._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        assert column in leaf.metadata().apply("PartitionFilters") and scan.columns == log.columns
+    assert rows_scanned(lambda: by_day.read(near=one), spark)[1] == 24
+    assert rows_scanned(lambda: by_day.read_since(midnight(at(days=3).date())), spark)[1] == 48
+    found, n_scanned = rows_scanned(lambda: by_entity.read_keys(["user-7"]), spark)
+    assert sorted(row.event_id for row in found) == ["e00007", "e00047", "e00087"] and n_scanned < 30
+    assert by_entity.read(near=one).count() == n_scanned and by_entity.read_keys([]).isEmpty()
 
 
-def test_large_commits_are_divided_and_read_in_part(spark, folder):
+def test_a_revised_log_is_read_in_part(spark, folder):
     log = frame(spark, [event(number, at(hours=number)) for number in range(120)], schemas.ACCESS_EVENTS)
-    table = RevisedTable(folder, "event_id", ByDay(F.col("event_ts")))
-    with settings(spark, {PART_BYTES_SETTING: "1"}):
-        table.append(log)
-        for city in ("Oslo", "Bern"):
-            table.revise(log.filter("event_id = 'e00030'").withColumn("city", F.lit(city)))
+    table = RevisedTable(folder, "event_id", Layout(day_of="event_ts"))
+    table.append(log)
+    for city in ("Oslo", "Bern"):
+        table.revise(log.filter("event_id = 'e00030'").withColumn("city", F.lit(city)))
     second_day = keyed(table.read(near=log.filter("event_id = 'e00047'")))
 
-    assert len(table.latest().names("part=*")) == 5 and table.read().columns == log.columns
+    assert len(table.latest().names("part_day=*")) == 5 and table.read().columns == log.columns
     assert sorted(second_day) == [f"e{number:05d}" for number in range(24, 48)]
     assert second_day["e00030"]["city"] == "Bern" and table.read().count() == 120
     assert table.read(near=log.limit(0)).isEmpty()

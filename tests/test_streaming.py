@@ -4,7 +4,6 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gatelens.features.behaviour import with_features
@@ -17,11 +16,11 @@ from gatelens.sources import schemas
 from gatelens.sources.files import Folder
 from gatelens.sources.inputs import read_input
 from gatelens.sources.scratch import materialize
-from gatelens.sources.tables import PART_BYTES_SETTING, Table
 from gatelens.streaming.intake import AdhocScoring, EventIngest, FeedbackIntake
-from gatelens.streaming.monitors import FEED_COLUMNS, AlertFeed, FailedLoginWindows, HourlyTimeline, LateEvents
+from gatelens.streaming.monitors import FEED_COLUMNS, AlertFeed, LateEvents
 from gatelens.streaming.runner import in_any_order, in_time_order, watch
-from gatelens.streaming.scoring import LiveScoring, OnlineFeatures
+from gatelens.streaming.scoring import LiveScoring
+from gatelens.streaming.windows import FailedLoginWindows, HourlyTimeline
 from tests.support import (
     assert_same_rows,
     at,
@@ -30,35 +29,13 @@ from tests.support import (
     event,
     frame,
     keyed,
+    overlapping,
+    replay_with_a_crash,
     rows_of,
     run_sql,
-    settings,
 )
 
 
-def replay_with_a_crash(job, deliveries, after_table):
-    """Replay, but let the second batch fail once, just after it has written to ``after_table``."""
-    append = Table.append
-
-    def append_and_fail(table, *arguments):
-        append(table, *arguments)
-        if table.location.name == after_table:
-            raise RuntimeError("machine lost")
-
-    job.replay(deliveries[:1])
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
-        patch.setattr(Table, "append", append_and_fail)
-        job.replay(deliveries[:2])
-    job.replay(deliveries)
-
-
-def overlapping(spark, log, time):
-    """Three deliveries in order of ``time`` and id. Each starts with a copy of the last row before it."""
-    ordered = sorted(log, key=lambda row: (row[time], row["event_id"]))
-    parts = [ordered[:300], ordered[299:700], ordered[699:]]
-    return [frame(spark, reversed(part), schemas.ACCESS_EVENTS) for part in parts]
-
-
 @pytest.fixture(scope="module")
 def log():
     return awkward_log(seed=11)
@@ -74,24 +51,15 @@ def sample(data_root):
     return str(data_root / "sf0.001")
 
 
-def test_online_features(spark, catalog, folder, log, log_data):
-    job = OnlineFeatures(folder, catalog)
-    replay_with_a_crash(job, overlapping(spark, log, "event_ts"), "features")
-
-    expected = run_sql(streams_sql.STREAM_CAUSAL_FEATURES, log_data)
-    assert_same_rows(job.store.features.read().select(*FEATURE_ROW), expected)
-
-
 def test_failed_login_windows(spark, folder, log, log_data):
     job = FailedLoginWindows(folder)
-    replay_with_a_crash(job, overlapping(spark, log, "received_at"), "counts")
+    replay_with_a_crash(job, overlapping(spark, log, "received_at"), after_table="attempts")
     assert_same_rows(job.windows.read(), run_sql(streams_sql.STREAM_FAILED_LOGIN_WINDOWS, log_data))
 
 
 def test_failed_login_windows_from_batches_in_no_order(spark, folder, log, log_data):
     job = FailedLoginWindows(folder)
-    with settings(spark, {PART_BYTES_SETTING: "1"}):
-        job.replay([frame(spark, part, schemas.ACCESS_EVENTS) for part in (log[2::2], log[1::2], log[:2])])
+    job.replay([frame(spark, part, schemas.ACCESS_EVENTS) for part in (log[2::2], log[1::2], log[:2])])
     assert_same_rows(job.windows.read(), run_sql(streams_sql.STREAM_FAILED_LOGIN_WINDOWS, log_data))
 
 
@@ -110,19 +78,19 @@ def test_a_collector_with_a_wrong_clock_blinds_no_monitor(spark, folder):
 @pytest.mark.parametrize("after_table", ["late", "clocks"])
 def test_late_events(spark, folder, log, log_data, after_table):
     job = LateEvents(folder)
-    replay_with_a_crash(job, overlapping(spark, log, "received_at"), after_table)
+    replay_with_a_crash(job, overlapping(spark, log, "received_at"), after_table=after_table)
     assert_same_rows(job.late.read(), run_sql(streams_sql.STREAM_LATE_EVENTS, log_data))
 
 
 def test_hourly_timeline(spark, folder, sample):
     job = HourlyTimeline(folder)
-    replay_with_a_crash(job, in_any_order(read_input(spark, sample, "alert_archive"), "event_id"), "hours")
-    assert_same_rows(job.hours.read(), run_sql(streams_sql.STREAM_HOURLY_TIMELINE, sample))
+    replay_with_a_crash(job, in_any_order(read_input(spark, sample, "alert_archive"), "event_id"), after_table="hours")
+    assert_same_rows(job.read(), run_sql(streams_sql.STREAM_HOURLY_TIMELINE, sample))
 
 
 def test_event_ingest(spark, folder, sample):
     job = EventIngest(folder)
-    replay_with_a_crash(job, in_any_order(read_input(spark, sample, "event_lines"), "line_id"), "quarantine")
+    replay_with_a_crash(job, in_any_order(read_input(spark, sample, "event_lines"), "line_id"), after_table="quarantine")
 
     assert_same_rows(job.store.events.read().drop("merge_action"), run_sql(streams_sql.STREAM_EVENT_INGEST, sample))
     assert keyed(job.store.quarantine.read_unfolded(), "line_id")
@@ -130,7 +98,7 @@ def test_event_ingest(spark, folder, sample):
 
 def test_feedback_intake(spark, folder, sample):
     job, requests = FeedbackIntake(folder), read_input(spark, sample, "feedback_requests")
-    replay_with_a_crash(job, in_any_order(requests, "request_id"), "current")
+    replay_with_a_crash(job, in_any_order(requests, "request_id"), after_table="current")
 
     assert_same_rows(job.current.read(), run_sql(streams_sql.STREAM_FEEDBACK_INTAKE, sample))
     assert job.log.read().count() + job.rejected.read().count() == requests.count()
@@ -139,7 +107,7 @@ def test_feedback_intake(spark, folder, sample):
 def test_adhoc_scoring(spark, folder, sample):
     job = AdhocScoring(folder, read_input(spark, sample, "resource_catalog"))
     requests = read_input(spark, sample, "score_requests")
-    replay_with_a_crash(job, in_any_order(requests, "request_id"), "answers")
+    replay_with_a_crash(job, in_any_order(requests, "request_id"), after_table="answers")
 
     assert_same_rows(job.answers.read(), run_sql(streams_sql.STREAM_ADHOC_SCORING, sample))
     assert job.answers.read().count() + job.refused.read().count() == requests.count()
@@ -217,6 +185,6 @@ def test_live_scores_equal_batch_scores_and_ignore_other_new_events(folder, trai
 
     job = LiveScoring(folder, catalog, models)
     job.seed(features.filter(~is_new))
-    replay_with_a_crash(job, in_time_order(events.filter(is_new), "event_ts"), "scored")
+    replay_with_a_crash(job, in_time_order(events.filter(is_new), "event_ts"), after_table="scored")
     assert_same_rows(job.scored.read().select("event_id", "entity_id", *SCORE_COLUMNS), expected)
     assert set(keyed(job.feed.read())) == {row["event_id"] for row in expected if row["risk_level"] != "Low"}

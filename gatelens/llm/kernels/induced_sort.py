@@ -29,6 +29,7 @@ from gatelens.llm.kernels.spill import SpillQueue, Tape, Workspace
 _RANK_BITS = 31
 _ASCENDING, _DESCENDING = 1, -1
 _UNLIMITED = np.iinfo(np.int32).max
+_SORTING_BYTES_PER_STAR = 48
 
 # Positions of suffixes, and for each how many symbols it shares with the one before it.
 Suffixes = tuple[np.ndarray, np.ndarray]
@@ -134,7 +135,8 @@ class _Level:
         return shorter_run * (self.text[these] == self.text[those])
 
     def sort(self) -> Suffixes:
-        names, n_names = self._name_stretches()
+        fits = len(self.stars) * _SORTING_BYTES_PER_STAR <= self.space.allowance
+        names, n_names = self._name_stretches_in_memory() if fits else self._name_stretches()
         if n_names == len(names):
             reduced = _sort_distinct_symbols(names, self.space)
         else:
@@ -168,6 +170,26 @@ class _Level:
             names[start:end] = slots[stars[start:end] // 2]
         return names, n_names
 
+    def _name_stretches_in_memory(self) -> tuple[np.ndarray, int]:
+        """The same names much sooner: the stretches are sorted by one run after the other, for as long as they tie."""
+        ranks, places = np.zeros(len(self.stars), np.int32), np.arange(len(self.stars), dtype=np.int32)
+        pending, positions = places, self.stars
+        while len(pending):
+            keys = ranks[pending].astype(np.int64) << 32 | self.bucket[positions]
+            order = keys.argsort()
+            keys, pending, positions = keys[order], pending[order], positions[order]
+            opens, own_places = opens_run(keys), places[: len(keys)]
+            ties_from, tied_from = (np.maximum.accumulate(own_places * own) for own in (opens, opens_run(keys >> 32)))
+            ranks[pending] += ties_from - tied_from
+            is_alone = opens & np.append(opens[1:], True)
+            goes_on = ~is_alone & ~(self._is_star(positions) & (positions != self.stars[pending]))
+            pending, positions = pending[goes_on], positions[goes_on]
+            positions += abs(self.ahead[positions])
+        is_taken, names = np.zeros(len(ranks), bool), self.space.zeros(len(ranks))
+        is_taken[ranks] = True
+        names[:] = np.cumsum(is_taken, dtype=np.int32)[ranks] - 1
+        return names, int(is_taken.sum())
+
     def _stars_in_order(self, order: np.ndarray, common: np.ndarray) -> Iterator[Suffixes]:
         """Translate the reduced text's result: shared names are shared stretches, and the next ones are compared."""
         for start, end in self.space.blocks(len(order)):

@@ -21,7 +21,7 @@ class Workspace:
     """Hands out arrays: in memory while those in use fit ``memory_bytes``, and beyond that mapped from files."""
 
     def __init__(self, memory_bytes: int):
-        self.free = memory_bytes
+        self.allowance = self.free = memory_bytes
         self.spilled_bytes = 0
         # How many elements to work on at a time, so that temporary arrays stay small as well.
         self.block = min(max(memory_bytes // 1024, 4), 1 << 15)

@@ -55,6 +55,9 @@ DOMAIN_WEIGHTS = {"web": 0.5, "news": 0.25, "reference": 0.25}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
 OTHER_LANGUAGE_WEIGHT = 0.05
 
+# Fifty words of prose take more than this, at five bytes or more for a word and its space.
+PASSAGE_BYTES = 250
+
 # The vocabulary files, which lie in the folder that is given or else in the one named by TOKENIZER_DIR.
 BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -94,15 +97,20 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeats of 400 bytes takes from each document, and a digest of what remains."""
+    """What removing all repeats of 400 bytes takes from each document, and a digest of what remains.
+
+    A passage of fifty words is often shorter than that and stays. So ``n_repeated`` also counts the bytes that lie
+    in repeats from ``PASSAGE_BYTES`` on, whether they are removed or not.
+    """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    cut = RepeatRemover(min_bytes=400).remove(read_table(spark, data_dir, "documents"))
+    cut = RepeatRemover(min_bytes=400, report_bytes=PASSAGE_BYTES).remove(read_table(spark, data_dir, "documents"))
     return cut.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.expr("aggregate(repeated_spans, 0L, (total, span) -> total + span.end - span.start)").alias("n_repeated"),
     )
 
 

@@ -10,6 +10,9 @@ the windows are first dealt to shards in such a way that equal ones always meet:
    longer anchors, at last with whole windows. So no shard is large, whatever the corpus repeats.
 4. Each shard is sorted by external induced sorting, and neighbouring suffixes that have a window in
    common mark it as repeated.
+
+One sort can serve two lengths of window. The shorter ones are then dealt, and each piece takes along
+the bytes that the longer ones need. Only its first ``reach`` bytes hold the windows that are its own.
 """
 
 from __future__ import annotations
@@ -53,7 +56,8 @@ class RepeatRemover:
     """Removes every byte that lies in a window which also starts anywhere else, in any text or the same one.
 
     All occurrences go, overlapping ones too, and windows are judged on the input. Null and short
-    texts have no windows. A repeated row repeats its text. Ids may repeat or be null.
+    texts have no windows. A repeated row repeats its text. Ids may repeat or be null, and an empty table
+    stays empty. Repeats from the shorter length ``report_bytes`` on can be reported as well; they stay.
 
     ``shard_bytes`` is the size that shards are given, and ``memory_bytes`` what a task keeps in
     memory before it works from disk. Neither changes the result.
@@ -62,41 +66,58 @@ class RepeatRemover:
     min_bytes: int = 400
     shard_bytes: int = 3 << 20
     memory_bytes: int = 64 << 20
+    report_bytes: int | None = None
 
     def __post_init__(self):
-        if not 0 < self.min_bytes <= MAX_WINDOW:
-            raise ValueError(f"min_bytes must be between 1 and {MAX_WINDOW}")
+        if not 0 < self._dealt <= self.min_bytes <= MAX_WINDOW:
+            raise ValueError(f"min_bytes must be between 1 and {MAX_WINDOW}, and report_bytes no more than that")
+
+    @property
+    def _dealt(self) -> int:
+        """The length of the windows that are dealt to shards."""
+        return self.report_bytes or self.min_bytes
+
+    @property
+    def _windows(self) -> list[int]:
+        return sorted({self._dealt, self.min_bytes})
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """``docs`` with three more columns.
 
         ``removed_spans`` lists the maximal removed runs as byte offsets, end excluded. ``kept_bytes``
         is exactly what remains. ``kept_text`` is the same without the halves of characters that a
-        cut went through, and null for a null text.
+        cut went through, and null for a null text. With ``report_bytes``, a fourth column
+        ``repeated_spans`` lists the maximal runs that lie in repeats of that length.
         """
         texts = docs.select(text_id().alias("text_id"), F.col("text").cast("binary").alias("text"))
-        lengths = sorted({max(self.min_bytes // 3, 1), self.min_bytes - self.min_bytes // 12, self.min_bytes})
+        texts = texts.withColumn("reach", F.length("text"))
+        lengths = sorted({max(self._dealt // 3, 1), self._dealt - self._dealt // 12, self._dealt})
+        per_window = [
+            F.collect_set(F.when(F.col("window") == window, F.struct("start", "end"))).alias(f"spans_{window}")
+            for window in self._windows
+        ]
         with scratch_scope() as keep:
-            found = self._repeated_spans(texts, lengths)
-            spans = keep(found.groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+            spans = keep(self._repeated_spans(texts, lengths).groupBy("text_id").agg(*per_window))
 
         def outputs(finding: Column) -> dict[str, Column]:
             whole = F.col("text").cast("binary")
             cut = per_batch(_cut, f"spans {_SPANS}, kept binary, text string")
-            result = cut(F.when(finding.isNotNull(), whole), finding["spans"])
+            result = cut(F.when(finding.isNotNull(), whole), finding[f"spans_{self.min_bytes}"])
+            reported = {"repeated_spans": _merged(finding[f"spans_{self._dealt}"])} if self.report_bytes else {}
             return {
                 "removed_spans": result["spans"],
                 "kept_bytes": F.coalesce(F.when(finding.isNull(), whole), result["kept"]),
                 "kept_text": F.when(finding.isNull(), F.col("text")).otherwise(result["text"]),
+                **reported,
             }
 
         return with_findings(docs, text_id(), spans, outputs)
 
     def _repeated_spans(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
-        """Rows of ``text_id``, ``start`` and ``end`` that together cover all repeated windows."""
+        """Rows of ``text_id``, ``start`` and ``end`` that together cover all repeats of the length ``window``."""
         places = self._pieces(texts, anchor_lengths[0])
         pieces = materialize(
-            places.groupBy("piece_id", "home", "popular").agg(
+            places.groupBy("piece_id", "reach", "home", "popular").agg(
                 F.count("*").alias("copies"), F.first("text", ignorenulls=True).alias("text")
             )
         )
@@ -109,20 +130,24 @@ class RepeatRemover:
         if len(anchor_lengths) == 1 or homes.filter("crowded").isEmpty():
             spans = self._sort_shards(undecided)
         else:
-            again = undecided.filter("crowded").select(F.col("piece_id").alias("text_id"), "text")
+            again = undecided.filter("crowded").select(F.col("piece_id").alias("text_id"), "text", "reach")
             spans = self._sort_shards(undecided.filter("NOT crowded"))
             spans = spans.union(self._repeated_spans(materialize(again), anchor_lengths[1:]))
         # The copies of a piece travel as one, and repeat each other from end to end.
-        spans = spans.union(pieces.filter("copies > 1").select("piece_id", F.lit(0), F.length("text")))
+        copied = pieces.filter("copies > 1").select("piece_id", "reach", F.length("text").alias("size"))
+        copied = copied.withColumn("window", F.explode(F.lit(self._windows))).filter("size >= window")
+        end = F.least(F.col("reach") + F.col("window") - self._dealt, "size")
+        spans = spans.union(copied.select("piece_id", "window", F.lit(0), end))
         placed = places.select("piece_id", "text_id", "offset", F.xxhash64("text_id", "offset").alias("draw"))
         placed = join_side(placed, materialize(spans), ["piece_id"], "inner", spread_by="draw")
-        return placed.select("text_id", *[(F.col(name) + F.col("offset")).alias(name) for name in ("start", "end")])
+        shifted = [(F.col(name) + F.col("offset")).alias(name) for name in ("start", "end")]
+        return placed.select("text_id", "window", *shifted)
 
     def _pieces(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         """The stretches of text whose windows may be repeated, each window in exactly one, with their homes."""
         ranges = materialize(
-            spread(texts).mapInArrow(
-                partial(_anchor, window=self.min_bytes, length=anchor_length),
+            spread(texts.select("text_id", F.substring("text", 1, F.col("reach")).alias("text"))).mapInArrow(
+                partial(_anchor, window=self._dealt, length=anchor_length),
                 "text_id binary, anchor long, first int, last int, times int",
             )
         )
@@ -146,8 +171,8 @@ class RepeatRemover:
         release(ranges, homes)
         return materialize(
             join_side(texts, wanted, ["text_id"], "inner").mapInArrow(
-                partial(_extract, window=self.min_bytes),
-                "piece_id binary, text_id binary, offset int, home long, popular boolean, text binary",
+                partial(_extract, window=self._dealt, longest=self.min_bytes),
+                "piece_id binary, text_id binary, offset int, reach int, home long, popular boolean, text binary",
             )
         )
 
@@ -155,9 +180,9 @@ class RepeatRemover:
         size = pieces.agg(F.sum(F.length("text"))).first()[0] or 0
         cores = pieces.sparkSession.sparkContext.defaultParallelism
         n_shards = max(math.ceil(size / self.shard_bytes), min(cores, size // _LEAST_SHARD_BYTES), 1)
-        shards = pieces.select("home", "piece_id", "text").repartition(n_shards, "home")
-        search = partial(_repeats_in_shard, window=self.min_bytes, memory_bytes=self.memory_bytes)
-        return shards.mapInArrow(search, "piece_id binary, start int, end int")
+        shards = pieces.select("home", "piece_id", "reach", "text").repartition(n_shards, "home")
+        search = partial(_repeats_in_shard, windows=self._windows, memory_bytes=self.memory_bytes)
+        return shards.mapInArrow(search, "piece_id binary, window int, start int, end int")
 
 
 def _joined_ranges(ranges: Column) -> Column:
@@ -172,6 +197,19 @@ def _joined_ranges(ranges: Column) -> Column:
     return F.zip_with(opening, closing, lambda opens, closes: opens.withField("last", closes["last"]))
 
 
+def _merged(spans: Column) -> Column:
+    """The maximal runs that spans cover; none for a null."""
+
+    def take_in(runs: Column, span: Column) -> Column:
+        last = F.try_element_at(runs, F.lit(-1))
+        longer = last.withField("end", F.greatest(last["end"], span["end"]))
+        extended = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
+        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(runs, span))
+
+    nothing = F.array().cast(_SPANS)
+    return F.aggregate(F.sort_array(F.coalesce(spans, nothing)), nothing, take_in)
+
+
 def _anchor(batches: Iterable[pa.RecordBatch], window: int, length: int) -> Iterator[pa.RecordBatch]:
     for chunk, texts in in_chunks(batches):
         found = anchor_windows(texts, window, length, _SECTION_BYTES)
@@ -179,15 +217,15 @@ def _anchor(batches: Iterable[pa.RecordBatch], window: int, length: int) -> Iter
         yield pa.record_batch({"text_id": chunk["text_id"].take(found.text), "anchor": found.anchor} | numbers)
 
 
-def _extract(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _extract(batches: Iterable[pa.RecordBatch], window: int, longest: int) -> Iterator[pa.RecordBatch]:
     """One row per piece. Of equal pieces in one chunk, only the first carries the text."""
     for chunk, texts in in_chunks(batches, size=4 << 20):
         owners, ranges = pc.list_parent_indices(chunk["ranges"]), chunk["ranges"].flatten()
         firsts, lasts, homes, popular = ranges.flatten()
-        ids, contents, seen = [], [], set()
-        for owner, first, last in zip(owners.to_numpy(), firsts.to_numpy(), lasts.to_numpy()):
-            piece = texts[owner][first : last + window]
-            ids.append(hashlib.blake2b(piece, digest_size=_ID_BYTES).digest())
+        reaches, ids, contents, seen = lasts.to_numpy() - firsts.to_numpy() + window, [], [], set()
+        for owner, first, reach in zip(owners.to_numpy(), firsts.to_numpy(), reaches):
+            piece = texts[owner][first : first + reach + longest - window]
+            ids.append(hashlib.blake2b(piece, digest_size=_ID_BYTES, salt=reach.tobytes()).digest())
             contents.append(None if ids[-1] in seen else piece)
             seen.add(ids[-1])
         yield pa.record_batch(
@@ -195,6 +233,7 @@ def _extract(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 "piece_id": pa.array(ids, pa.binary()),
                 "text_id": chunk["text_id"].take(owners),
                 "offset": firsts,
+                "reach": reaches,
                 "home": homes,
                 "popular": popular,
                 "text": pa.array(contents, pa.binary()),
@@ -202,33 +241,48 @@ def _extract(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         )
 
 
-def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window: int, memory_bytes: int) -> Iterator[pa.RecordBatch]:
+def _repeats_in_shard(
+    batches: Iterable[pa.RecordBatch], windows: Sequence[int], memory_bytes: int
+) -> Iterator[pa.RecordBatch]:
     space = Workspace(memory_bytes)
-    symbols, ids, starts = Tape(space, np.uint16), Tape(space, np.uint8), Tape(space, np.int64)
+    symbols, ids, starts, owned = (Tape(space, dtype) for dtype in (np.uint16, np.uint8, np.int64, bool))
     for chunk, pieces in in_chunks(batches):
         ids.extend(np.frombuffer(b"".join(chunk["piece_id"].to_pylist()), np.uint8))
-        for piece in pieces:
+        for piece, reach in zip(pieces, chunk["reach"].to_pylist()):
             starts.extend([len(symbols.values)])
             symbols.extend(np.frombuffer(piece, np.uint8) + np.uint16(_FIRST_BYTE))
             symbols.extend([_SEPARATOR])
+            owned.extend(np.arange(len(piece) + 1) <= reach - windows[0])
     starts.extend([len(symbols.values)])
     symbols.extend([_END])
-
-    order, common = sort_suffixes(symbols.values, _FIRST_BYTE + 256, space)
-    repeated = space.zeros(len(order), dtype=bool)
+    owned.extend([False])
+
+    suffixes = sort_suffixes(symbols.values, _FIRST_BYTE + 256, space)
+    for window in windows:
+        repeated = _repeated_starts(*suffixes, owned.values, window, space)
+        for first, last in space.blocks(len(starts.values) - 1):
+            owners, edges = [], []
+            for number in range(first, last):
+                # Matches that run across the end of a piece start too late to count.
+                marks = repeated[starts.values[number] : starts.values[number + 1]][:-window]
+                edges.append(np.flatnonzero(np.diff(marks, prepend=False, append=False)))
+                owners += [ids.values[number * _ID_BYTES :][:_ID_BYTES].tobytes()] * (len(edges[-1]) // 2)
+            opens, closes = np.concatenate(edges).astype(np.int32).reshape(-1, 2).T
+            found = {"window": np.full_like(opens, window), "start": opens, "end": closes + (window - 1)}
+            yield pa.record_batch({"piece_id": pa.array(owners, pa.binary())} | found)
+
+
+def _repeated_starts(
+    order: np.ndarray, common: np.ndarray, owned: np.ndarray, window: int, space: Workspace
+) -> np.ndarray:
+    """Which ``owned`` suffixes share ``window`` symbols with another. The rest may be second copies of one place."""
+    repeated, positions, runs, n_runs = space.zeros(len(order), dtype=bool), order[:0], order[:0], 0
     for start, end in space.blocks(len(order)):
-        ranks = start + np.flatnonzero(common[start:end] >= window)
-        repeated[order[ranks]] = repeated[order[ranks - 1]] = True
-
-    for first, last in space.blocks(len(starts.values) - 1):
-        owners, edges = [], []
-        for number in range(first, last):
-            # Matches that run across the end of a piece start too late to count.
-            marks = repeated[starts.values[number] : starts.values[number + 1] - window]
-            edges.append(np.flatnonzero(np.diff(marks, prepend=False, append=False)))
-            owners += [ids.values[number * _ID_BYTES :][:_ID_BYTES].tobytes()] * (len(edges[-1]) // 2)
-        opens, closes = np.concatenate(edges).astype(np.int32).reshape(-1, 2).T
-        yield pa.record_batch({"piece_id": pa.array(owners, pa.binary()), "start": opens, "end": closes + (window - 1)})
+        numbers, counts = n_runs + np.cumsum(common[start:end] < window), owned[order[start:end]]
+        positions, runs = np.append(positions[-1:], order[start:end][counts]), np.append(runs[-1:], numbers[counts])
+        continuing, n_runs = np.flatnonzero(runs[1:] == runs[:-1]), numbers[-1]
+        repeated[positions[continuing]] = repeated[positions[continuing + 1]] = True
+    return repeated
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

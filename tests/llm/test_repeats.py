@@ -17,7 +17,7 @@ from gatelens.llm.corpus import read_table
 from gatelens.llm.kernels.anchors import anchor_windows
 from gatelens.llm.kernels.induced_sort import sort_suffixes
 from gatelens.llm.kernels.spill import SpillQueue, Workspace
-from gatelens.llm.queries import repeated_passages
+from gatelens.llm.queries import PASSAGE_BYTES, repeated_passages
 from gatelens.llm.repeats import RepeatRemover
 from tests.llm.support import AT_SCALE, documents, edited, prose
 from tests.support import keyed, rows_of, settings
@@ -97,10 +97,11 @@ def awkward_rows() -> list[tuple]:
     return [*enumerate(texts), *odd_ids]
 
 
-@pytest.mark.parametrize("at_scale", [False, True])
-def test_removal_equals_brute_force(spark, at_scale):
+@pytest.mark.parametrize("at_scale, report_bytes", [(False, None), (True, None), (True, 18)])
+def test_removal_equals_brute_force(spark, at_scale, report_bytes):
     rows = awkward_rows()
-    remover = RepeatRemover(24, shard_bytes=2000, memory_bytes=200_000) if at_scale else RepeatRemover(24)
+    sizes = {"shard_bytes": 2000, "memory_bytes": 200_000} if at_scale else {}
+    remover = RepeatRemover(24, report_bytes=report_bytes, **sizes)
     with settings(spark, AT_SCALE if at_scale else {}):
         found = rows_of(remover.remove(documents(spark, rows)))
     expected = brute_force([text for _, text in rows], 24)
@@ -108,6 +109,9 @@ def test_removal_equals_brute_force(spark, at_scale):
     for row in found:
         assert (row["removed_spans"], row["kept_bytes"]) == expected[row["text"]]
         assert row["spans"] == "extra"
+    if report_bytes:
+        shorter = brute_force([text for _, text in rows], report_bytes)
+        assert [row["repeated_spans"] for row in found] == [shorter[row["text"]][0] for row in found]
     kept = {row["doc_id"]: row["kept_text"] for row in found}
     assert [kept[number] for number in (0, 1, 2, 4, 6, 7, 10)] == [None, "", "tiny", "", "z" * 24, "", ""]
 
@@ -119,8 +123,10 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_equals_brute_force(spark, data_root):
     docs = rows_of(read_table(spark, data_root / "sf0.001", "documents"))
     expected, found = brute_force([doc["text"] for doc in docs], 400), repeated_passages(spark, data_root / "sf0.001")
-    found = keyed(found, "doc_id")
+    found, shorter = keyed(found, "doc_id"), brute_force([doc["text"] for doc in docs], PASSAGE_BYTES)
     for doc in docs:
         (spans, kept), size = expected[doc["text"]], len(doc["text"].encode())
+        repeated = sum(span["end"] - span["start"] for span in shorter[doc["text"]][0])
+        assert found[doc["doc_id"]].pop("n_repeated") == repeated
         digest = hashlib.sha256(kept).hexdigest()
         assert list(found[doc["doc_id"]].values()) == [doc["doc_id"], size, size - len(kept), len(spans), digest]

@@ -3,6 +3,8 @@
 The tokenizer libraries take about a microsecond per byte, far more than all else that a job does with
 a text. But no token of the usual vocabularies reaches from a word into the space after it. So texts are
 cut there, and a worker asks the library only for the words that it has not seen before.
+
+A library is imported only where its encoder is built, so that the other operators do not need it.
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from gatelens.llm.kernels.arrays import binary_array, bounds_of, unpack_binaries
 
@@ -122,6 +122,8 @@ def _ends_word(text: np.ndarray) -> np.ndarray:
 
 class _ByteLevel(Encoder):
     def __init__(self, file: bytes, special_strings: bool):
+        from tokenizers import Tokenizer
+
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(file)
@@ -158,6 +160,8 @@ class _ByteLevel(Encoder):
 
 class _Pieces(Encoder):
     def __init__(self, file: bytes):
+        from sentencepiece import SentencePieceProcessor
+
         self._model = SentencePieceProcessor(model_proto=file)
         self.adds_space = self._model.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
         pieces = [self._model.id_to_piece(id_) for id_ in range(len(self._model))]

@@ -57,15 +57,16 @@ def with_findings(
     derive: Callable[[Column], Mapping[str, Column]],
     how: str = "left",
     spread_by: str | None = None,
+    join: Callable[..., DataFrame] = join_side,
 ) -> DataFrame:
     """Add the columns that ``derive`` makes of the matching row of ``findings``, which it gets as a struct.
 
-    The first column of ``findings`` is matched with ``key``. The texts are shuffled only if the
+    The first column of ``findings`` is matched with ``key``. By default the texts are shuffled only if the
     findings are too large to be sent to them; ``spread_by`` then divides the rows of a hot key.
     """
     joint, found = f"key_{uuid.uuid4().hex}", f"found_{uuid.uuid4().hex}"
     packed = findings.select(F.col(findings.columns[0]).alias(joint), F.struct(*findings.columns[1:]).alias(found))
-    joined = join_side(docs.withColumn(joint, key), packed, [joint], how, spread_by)
+    joined = join(docs.withColumn(joint, key), packed, [joint], how, spread_by)
     return joined.withColumns(dict(derive(F.col(found)))).drop(joint, found)
 
 

@@ -103,7 +103,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     in repeats from ``PASSAGE_BYTES`` on, whether they are removed or not.
     """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    cut = RepeatRemover(min_bytes=400, report_bytes=PASSAGE_BYTES).remove(read_table(spark, data_dir, "documents"))
+    remover = RepeatRemover(min_bytes=400, report_bytes=PASSAGE_BYTES, shuffle_texts=True)
+    cut = remover.remove(read_table(spark, data_dir, "documents"))
     return cut.select(
         "doc_id",
         n_bytes.alias("n_bytes"),

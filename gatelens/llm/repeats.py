@@ -60,13 +60,15 @@ class RepeatRemover:
     stays empty. Repeats from the shorter length ``report_bytes`` on can be reported as well; they stay.
 
     ``shard_bytes`` is the size that shards are given, and ``memory_bytes`` what a task keeps in
-    memory before it works from disk. Neither changes the result.
+    memory before it works from disk. Findings grow with the corpus, and are sent to the texts only while they
+    measure small. ``shuffle_texts`` takes the plan of a large corpus at every size. None of these changes the result.
     """
 
     min_bytes: int = 400
     shard_bytes: int = 3 << 20
     memory_bytes: int = 64 << 20
     report_bytes: int | None = None
+    shuffle_texts: bool = False
 
     def __post_init__(self):
         if not 0 < self._dealt <= self.min_bytes <= MAX_WINDOW:
@@ -111,7 +113,14 @@ class RepeatRemover:
                 **reported,
             }
 
-        return with_findings(docs, text_id(), spans, outputs)
+        return with_findings(docs, text_id(), spans, outputs, join=self._join_texts)
+
+    def _join_texts(
+        self, texts: DataFrame, side: DataFrame, on: Sequence[str], how: str, spread_by: str | None = None
+    ) -> DataFrame:
+        if self.shuffle_texts:
+            return texts.join(side.hint("merge"), list(on), how)
+        return join_side(texts, side, on, how, spread_by)
 
     def _repeated_spans(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
         """Rows of ``text_id``, ``start`` and ``end`` that together cover all repeats of the length ``window``."""
@@ -170,7 +179,7 @@ class RepeatRemover:
         wanted = materialize(per_text.select("text_id", _joined_ranges(F.col("ranges")).alias("ranges")))
         release(ranges, homes)
         return materialize(
-            join_side(texts, wanted, ["text_id"], "inner").mapInArrow(
+            self._join_texts(texts, wanted, ["text_id"], "inner").mapInArrow(
                 partial(_extract, window=self._dealt, longest=self.min_bytes),
                 "piece_id binary, text_id binary, offset int, reach int, home long, popular boolean, text binary",
             )

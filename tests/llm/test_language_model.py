@@ -38,6 +38,22 @@ def test_gradients_equal_finite_differences(weights):
         assert (down - up) / 2 == pytest.approx((gradients[name] * nudge).sum(), rel=1e-5), name
 
 
+def test_the_likelihood_equals_a_textbook_forward_pass(weights):
+    def log_softmax(logits):
+        return logits - np.log(np.exp(logits).sum())
+
+    symbols, state, previous, total = np.random.default_rng(3).integers(1, 12, 2000), np.zeros(5), gru.END, 0.0
+    for symbol in symbols:
+        drive = weights["embedding"][previous] @ weights["from_input"] + weights["gate_bias"][:, 0]
+        recalled = state @ weights["from_state"]
+        reset, update = 1 / (1 + np.exp(drive[:2] + recalled[:2]))
+        state = update * state + (1 - update) * np.tanh(drive[2] + reset * recalled[2])
+        (group, member), previous = divmod(symbol, 4), symbol
+        total += log_softmax(weights["to_class"] @ state + weights["class_bias"][:, 0])[group]
+        total += log_softmax(weights["to_member"][group] @ state + weights["member_bias"][group, :, 0])[member]
+    assert likelihood(weights, *symbols) == pytest.approx(total)
+
+
 def test_the_next_symbols_probabilities_add_up_to_one(weights):
     continuations = [likelihood(weights, 4, 9, symbol) - likelihood(weights, 4, 9) for symbol in range(12)]
     assert np.exp(continuations).sum() == pytest.approx(1)

@@ -2,6 +2,9 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
 folder. Results are stored between stages, so none is computed twice and none is lost with an executor.
+
+Every stage reads texts of any length whole, leaves an empty table empty, and passes other columns on whatever
+their names. Only the last adds columns, which replace any of the same names.
 """
 
 from __future__ import annotations
@@ -21,17 +24,26 @@ REPEAT_BYTES = 200
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely clean than junk or toxic, by a model fitted to the labels."""
+    """Keep the documents that are more likely clean than junk or toxic, by a model fitted to the labels.
+
+    One that is exactly as likely stays. Null and blank texts go, and repeated rows stay or go together.
+    """
     return quality_model(spark, docs, sf_dir).select(docs, min_grade=CLEAN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents linked at a similarity of 0.8 over 5-word shingles."""
+    """Keep the smallest id of each group of documents linked at a similarity of 0.8 over 5-word shingles.
+
+    Exactly 0.8 links. A text without words links with nothing, rows without an id go, and of repeated rows one stays.
+    """
     return JaccardJoin(words=5, threshold=0.8).keep_one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur more than once, and drop the documents that consist of nothing else."""
+    """Cut out the passages that occur more than once, and drop the documents that consist of nothing else.
+
+    Every occurrence goes, the first too, and a repeated row repeats its text. Null and short texts stay as they are.
+    """
     cut = RepeatRemover(min_bytes=REPEAT_BYTES).remove(docs.select("doc_id", "text", F.struct("*").alias("row")))
     cut = cut.filter((F.size("removed_spans") == 0) | F.col("kept_text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text").cast("long"))
@@ -39,12 +51,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return Decontaminator(window=10).clean(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the target mixture: a document's row once for each epoch in which it is drawn."""
+    """Draw the target mixture: a document's row once for each epoch in which it is drawn.
+
+    A text without words is never drawn, a null language or source is a node of its own, and rows that share
+    an id and a leaf are drawn together.
+    """
     return target_mixture().draw(docs)
 
 

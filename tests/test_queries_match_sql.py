@@ -38,6 +38,7 @@ LOG_QUERIES = [
     "incremental_feature_update",
     "sequence_windows",
     "detect_brute_force",
+    "detect_slow_credential_stuffing",
     "detect_impossible_travel",
     "detect_device_spoofing",
     "detect_lateral_movement",
@@ -45,6 +46,7 @@ LOG_QUERIES = [
     "breached_account_activity",
     "mine_entity_profiles",
     "stream_failed_login_windows",
+    "stream_guessing_episodes",
     "stream_late_events",
 ]
 

@@ -1,8 +1,10 @@
 """Jobs with state that merges or expires: their results across restarts, and the size of that state."""
 
 import pandas as pd
+import pytest
 
 from gatelens.detectors.guessing import BruteForce, CredentialStuffing
+from gatelens.plans.feature_store import IncompleteHistory
 from gatelens.queries import streams_sql
 from gatelens.queries.shared import FEATURE_ROW
 from gatelens.sources import schemas
@@ -53,6 +55,8 @@ def test_a_late_event_joins_the_keyed_state_at_once_and_the_table_by_a_repair(sp
     assert emitted["e00004"] == expected["e00004"] and emitted["e00003"] != expected["e00003"]
     job.store.repair()
     assert_same_rows(job.store.features.read().select(*FEATURE_ROW), list(expected.values()))
+    with pytest.raises(IncompleteHistory):
+        job.store.load(*logs(spark, [event(5, at(days=401))]))
 
 
 def test_a_flood_is_thinned_before_it_goes_to_its_entitys_state():

@@ -89,8 +89,8 @@ def test_hourly_timeline(spark, folder, sample):
 
 
 def test_event_ingest(spark, folder, sample):
-    job = EventIngest(folder)
-    replay_with_a_crash(job, in_any_order(read_input(spark, sample, "event_lines"), "line_id"), after_table="quarantine")
+    job, lines = EventIngest(folder), read_input(spark, sample, "event_lines")
+    replay_with_a_crash(job, in_any_order(lines, "line_id"), after_table="quarantine")
 
     assert_same_rows(job.store.events.read().drop("merge_action"), run_sql(streams_sql.STREAM_EVENT_INGEST, sample))
     assert keyed(job.store.quarantine.read_unfolded(), "line_id")

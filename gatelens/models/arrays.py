@@ -71,15 +71,17 @@ def blocks_of(rows: DataFrame, prepare: Callable[[Arrays], Arrays]) -> RDD[Array
     return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
 
 
-def add_up(partials: RDD[Arrays]) -> Arrays:
-    """Sum equally shaped partial results, through a tree of tasks if there are many."""
+def add_up(partials: RDD[Arrays], add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add) -> Arrays:
+    """Sum partial results name by name, through a tree of tasks if there are many."""
     depth = max(1, math.ceil(math.log(max(partials.getNumPartitions(), 1), _FAN_IN)))
-    return partials.treeReduce(lambda one, other: {name: one[name] + other[name] for name in one}, depth)
+    return partials.treeReduce(lambda one, other: {name: add(one[name], other[name]) for name in one}, depth)
 
 
-def spread_for_training(rows: DataFrame, n_rows: int, least_per_task: int, *columns: Column | str) -> DataFrame:
+def spread_for_training(
+    rows: DataFrame, n_rows: int, least_per_task: int, *columns: Column | str, most_per_task: int = 2_000_000
+) -> DataFrame:
     """Deal ``columns`` of the rows to tasks in a pseudo-random order that depends on event ids alone."""
-    tasks = max(min(_TRAINING_TASKS, n_rows // least_per_task), math.ceil(n_rows / 2_000_000), 1)
+    tasks = max(min(_TRAINING_TASKS, n_rows // least_per_task), math.ceil(n_rows / most_per_task), 1)
     drawn = rows.select(F.xxhash64("event_id").alias("_draw"), *columns)
     return drawn.repartition(tasks, "_draw").sortWithinPartitions("_draw").drop("_draw")
 

@@ -1,21 +1,24 @@
 """Gradient-boosted trees for several classes. MLlib's own boosting handles two classes only.
 
-Each iteration adds one tree whose leaves hold a Newton step of the softmax loss for every class. It is
-grown level by level from histograms of the current gradients over all inputs. The 1,800 levels of a
-model follow one another, so a Spark job for each would spend its time on scheduling. Instead the
-fit, whose rows per class are bounded, runs in one place, and scoring runs where the rows are.
+Each iteration adds one tree whose leaves hold a Newton step of the softmax loss for every class. The
+training rows stay on the executors, binned and with their margins. A tree is grown level by level: tasks
+add up histograms of the current gradients over all inputs, and the driver sees only these sums and
+chooses the splits. Gradients are rounded so that their sums are exact, whatever the order of adding.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame
 
-from gatelens.models.arrays import evaluate, load_arrays, save_arrays, to_numpy
+from gatelens.models.arrays import Arrays, add_up, blocks_of, evaluate, load_arrays, save_arrays, spread_for_training
 from gatelens.models.trees import descend
 from gatelens.sources.files import Folder
 
@@ -28,7 +31,13 @@ DEPTH = 6
 _BINS = 32
 _L2_PENALTY = 1.0
 _LEAST_ROWS_PER_LEAF = 20
-_ROWS_AT_A_TIME = 2048
+_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 4096, 250_000
+
+# Bin edges are taken from this many weighted values of each input.
+_SUMMARY_POINTS = 1024
+
+# After this many trees the margins are derived afresh from the binned rows, which keeps their lineage short.
+_TREES_PER_LINEAGE = 20
 
 _FILE = "boosted_trees.npz"
 
@@ -62,26 +71,43 @@ class BoostedTrees:
         depth: int = DEPTH,
         learning_rate: float = LEARNING_RATE,
     ) -> BoostedTrees:
-        """Train on a bounded number of rows of ``(event_id, vector, target, weight)``."""
-        table = examples.toArrow().sort_by("event_id")
-        vectors, targets, weights = (to_numpy(table[name]) for name in ("vector", "target", "weight"))
-        edges = np.array([_bin_edges(values, weights) for values in vectors.T])
-        bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, vectors.T)])
+        """Train on rows of ``(event_id, vector, target, weight)`` whose weights average one.
+
+        This takes a job for each level of each tree. What a lost executor held is derived again from
+        ``examples`` and the trees so far.
+        """
+        n_rows, columns = sum(class_sizes), ("vector", "target", "weight")
         start = np.where(np.array(class_sizes) > 0, 0, -np.inf).astype(np.float32)
-        margins, is_target = np.tile(start.astype(float), (len(bins), 1)), np.eye(len(start))[targets].T
-        grown = []
-        for number in range(1, trees + 1):
-            shares = softmax(margins).T
-            measures = np.vstack([(shares - is_target) * weights, shares * (1 - shares) * weights, np.ones(len(bins))])
-            inputs, last_left_bins, leaves = _grow(bins, measures, depth)
-            sums = np.array([np.bincount(leaves, values, 1 << depth) for values in measures])
-            steps = (learning_rate * _newton_steps(sums).T).astype(np.float32)
-            margins += steps[leaves]
-            grown.append((inputs, last_left_bins, steps, sums[-1]))
-            if number % 50 == 0:
-                log.info("boosting: %d trees finished", number)
-        inputs, last_left_bins, steps, leaf_rows = map(np.array, zip(*grown))
-        return cls(inputs, edges[inputs, last_left_bins], steps, leaf_rows, start)
+        dealt = spread_for_training(examples, n_rows, _LEAST_ROWS_PER_TASK, *columns, most_per_task=_MOST_ROWS_PER_TASK)
+        # No sum of gradients exceeds the number of rows, so multiples of this add up without rounding.
+        unit = 2.0 ** (n_rows.bit_length() - 52)
+        with ExitStack() as held:
+
+            def hold(blocks: RDD[Arrays]) -> RDD[Arrays]:
+                held.callback(lambda: blocks.is_cached and blocks.unpersist())
+                return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+            shares = hold(blocks_of(dealt, dict).mapPartitions(_as_one_block))
+            summaries = add_up(shares.map(_summarise_inputs), lambda *both: _summary(*np.hstack(both)))
+            edges = np.array([_bin_edges(*summary) for summary in summaries.values()])
+            current = binned = hold(shares.map(partial(_binned, edges, start)))
+            grown = [_grow(current, depth, learning_rate, unit)]
+            shares.unpersist()
+            while len(grown) < trees:
+                earlier = current
+                if len(grown) % _TREES_PER_LINEAGE:
+                    current = hold(current.map(partial(_after_trees, grown[-1:])))
+                else:
+                    so_far = binned.context.broadcast(list(grown))
+                    held.callback(so_far.destroy)
+                    current = hold(binned.map(partial(_after_sent_trees, so_far)))
+                    log.info("boosting: %d trees finished", len(grown))
+                grown.append(_grow(current, depth, learning_rate, unit))
+                if earlier is not binned:
+                    earlier.unpersist()
+        stacked = {name: np.array([tree[name] for tree in grown]) for name in grown[0]}
+        thresholds = edges[stacked["inputs"], stacked.pop("last_left_bins")]
+        return cls(thresholds=thresholds, start=start, **stacked)
 
     @property
     def depth(self) -> int:
@@ -108,16 +134,77 @@ class BoostedTrees:
         return cls(**load_arrays(folder, _FILE))
 
 
+def _as_one_block(blocks: Iterable[Arrays]) -> Iterator[Arrays]:
+    if blocks := list(blocks):
+        yield {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+
+
+def _summary(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Distinct values and their weights. Where there are too many, a value stands in for some below it."""
+    values, codes = np.unique(values, return_inverse=True)
+    up_to = np.bincount(codes, weights).cumsum()
+    if len(values) > _SUMMARY_POINTS:
+        chosen = np.unique(up_to.searchsorted(np.linspace(0, up_to[-1], _SUMMARY_POINTS)))
+        values, up_to = values[chosen], up_to[chosen]
+    return np.stack([values, np.diff(up_to, prepend=0)])
+
+
+def _summarise_inputs(block: Arrays) -> Arrays:
+    return {str(place): _summary(values, block["weight"]) for place, values in enumerate(block["vector"].T)}
+
+
 def _bin_edges(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Upper bin edges of one input, padded with infinity. By their weights, all classes have an equal say."""
-    edges = np.unique(values)
-    if len(edges) >= _BINS:
-        edges = np.unique(np.quantile(values, np.arange(1, _BINS) / _BINS, weights=weights, method="inverted_cdf"))
-    return np.pad(edges, (0, _BINS - len(edges)), constant_values=np.inf)
+    """Upper bin edges from an input's summary, padded with infinity. By their weights, classes have an equal say."""
+    if len(values) >= _BINS:
+        values = np.unique(np.quantile(values, np.arange(1, _BINS) / _BINS, weights=weights, method="inverted_cdf"))
+    return np.pad(values, (0, _BINS - len(values)), constant_values=np.inf)
+
+
+def _binned(edges: np.ndarray, start: np.ndarray, block: Arrays) -> Arrays:
+    bins = np.column_stack([own[:-1].searchsorted(values) for own, values in zip(edges, block["vector"].T)])
+    margins = np.tile(start.astype(float), (len(bins), 1))
+    return {"bins": bins.astype(np.uint8), "margins": margins, "target": block["target"], "weight": block["weight"]}
+
+
+def _reached(tree: Arrays, block: Arrays, level: int) -> np.ndarray:
+    return descend(tree["inputs"][None], tree["last_left_bins"][None], block["bins"], level)[0]
+
+
+def _after_trees(trees: Sequence[Arrays], block: Arrays) -> Arrays:
+    margins = block["margins"].copy()
+    for tree in trees:
+        margins += tree["steps"][_reached(tree, block, len(tree["inputs"]).bit_length() - 1)]
+    return block | {"margins": margins}
+
+
+def _after_sent_trees(trees: Broadcast, block: Arrays) -> Arrays:
+    return _after_trees(trees.value, block)
+
+
+def _histograms(tree: Arrays, nodes: Sequence[int], unit: float, block: Arrays) -> Arrays:
+    """Sums per measure, input, node and bin, for some ``nodes`` of one level.
+
+    The measures are each class's gradient, each class's curvature, and the number of rows.
+    """
+    level = nodes[0].bit_length() - 1
+    slots = np.full(1 << level, -1)
+    slots[np.array(nodes) - (1 << level)] = np.arange(len(nodes))
+    slots = slots[_reached(tree, block, level)]
+    rows = np.flatnonzero(slots >= 0)
+    shares = softmax(block["margins"][rows]).T
+    is_target = block["target"][rows] == np.arange(len(shares))[:, None]
+    measures = np.ones((2 * len(shares) + 1, len(rows)))
+    measures[:-1] = np.rint(np.vstack([shares - is_target, shares * (1 - shares)]) * (block["weight"][rows] / unit))
+    measures[:-1] *= unit
+    sums = np.empty((len(measures), block["bins"].shape[1], len(nodes) * _BINS))
+    first_cells = slots[rows] * _BINS
+    for place, bins in enumerate(block["bins"][rows].T):
+        cells = first_cells + bins
+        sums[:, place] = [np.bincount(cells, values, sums.shape[2]) for values in measures]
+    return {"sums": sums.reshape(len(measures), -1, len(nodes), _BINS)}
 
 
 def _newton_steps(sums: np.ndarray) -> np.ndarray:
-    """From sums of the measures: each class's gradient, each class's curvature, and the number of rows."""
     n_classes = len(sums) // 2
     return -sums[:n_classes] / (sums[n_classes:-1] + _L2_PENALTY)
 
@@ -126,40 +213,39 @@ def _merit(sums: np.ndarray) -> np.ndarray:
     return -(sums[: len(sums) // 2] * _newton_steps(sums)).sum(axis=0)
 
 
-def _sums_up_to_bin(bins: np.ndarray, measures: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each measure, input and bin, the sum over those of ``rows`` that lie in that bin or a lower one."""
-    n_inputs = bins.shape[1]
-    sums = np.zeros((len(measures), n_inputs * _BINS))
-    for start in range(0, len(rows), _ROWS_AT_A_TIME):
-        part = rows[start : start + _ROWS_AT_A_TIME]
-        cells = (bins[part] + np.arange(n_inputs) * _BINS).T.ravel()
-        tiled = np.empty((n_inputs, len(part)))
-        for total, values in zip(sums, measures[:, part]):
-            tiled[:] = values
-            total += np.bincount(cells, tiled.ravel(), len(total))
-    return sums.reshape(len(measures), n_inputs, _BINS).cumsum(axis=2)
-
-
-def _grow(bins: np.ndarray, measures: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's input and last bin to the left, and each row's leaf. A node without a useful split sends all left."""
-    inputs, last_left_bins = np.zeros(1 << depth, np.intp), np.full(1 << depth, _BINS - 1)
-    everything = np.arange(len(bins))
-    pending = [(1, everything, _sums_up_to_bin(bins, measures, everything))]
-    while pending:
-        node, rows, left = pending.pop()
-        whole = left[:, 0, -1:]
-        allowed = np.flatnonzero(np.minimum(left[-1], len(rows) - left[-1]) >= _LEAST_ROWS_PER_LEAF)
-        options = left.reshape(len(left), -1).take(allowed, axis=1)
-        gains = _merit(options) + _merit(whole - options) - _merit(whole)
-        if gains.max(initial=0) <= 0:
-            continue
-        inputs[node], last_left_bins[node] = divmod(allowed[gains.argmax()], _BINS)
-        if 2 * node < len(inputs):
-            goes_right = bins[rows, inputs[node]] > last_left_bins[node]
-            sides = rows[~goes_right], rows[goes_right]
-            # Only the smaller child is added up. The other has the rest.
-            small = int(len(sides[1]) < len(sides[0]))
-            counted = _sums_up_to_bin(bins, measures, sides[small])
-            pending.append((2 * node + small, sides[small], counted))
-            pending.append((2 * node + 1 - small, sides[1 - small], left - counted))
-    return inputs, last_left_bins, descend(inputs[None], last_left_bins[None], bins, depth)[0]
+def _best_split(left: np.ndarray) -> tuple[int, int] | None:
+    """The input and last left bin that gain most, if any gains, from a node's sums up to each bin."""
+    whole = left[:, 0, -1:]
+    allowed = np.flatnonzero(np.minimum(left[-1], whole[-1] - left[-1]) >= _LEAST_ROWS_PER_LEAF)
+    options = left.reshape(len(left), -1).take(allowed, axis=1)
+    gains = _merit(options) + _merit(whole - options) - _merit(whole)
+    return divmod(allowed[gains.argmax()], _BINS) if gains.max(initial=0) > 0 else None
+
+
+def _grow(blocks: RDD[Arrays], depth: int, learning_rate: float, unit: float) -> Arrays:
+    """The next tree. A node without a useful split sends all its rows left."""
+    tree = {"inputs": np.zeros(1 << depth, np.intp), "last_left_bins": np.full(1 << depth, _BINS - 1)}
+
+    def sums_up_to_bin(nodes: list[int]) -> dict[int, np.ndarray]:
+        sums = add_up(blocks.map(partial(_histograms, tree, nodes, unit)))["sums"]
+        return {node: sums[:, :, slot].cumsum(axis=2) for slot, node in enumerate(nodes)}
+
+    open_nodes = sums_up_to_bin([1])
+    leaves = {1: open_nodes[1][:, 0, -1]}
+    for level in range(1, depth + 1):
+        smaller = []
+        for node, left in open_nodes.items():
+            if split := _best_split(left):
+                tree["inputs"][node], tree["last_left_bins"][node] = split
+                leaves[2 * node] = left[:, split[0], split[1]]
+                leaves[2 * node + 1] = leaves.pop(node) - leaves[2 * node]
+                smaller.append(min(2 * node, 2 * node + 1, key=lambda child: leaves[child][-1]))
+        if level == depth or not smaller:
+            break
+        # Only the smaller child is added up. The other has the rest.
+        counted = sums_up_to_bin(smaller)
+        open_nodes = counted | {node ^ 1: open_nodes[node // 2] - own for node, own in counted.items()}
+    sums = np.zeros((len(next(iter(leaves.values()))), 1 << depth))
+    for node, own in leaves.items():
+        sums[:, (node << (depth + 1 - node.bit_length())) - (1 << depth)] = own
+    return tree | {"steps": (learning_rate * _newton_steps(sums).T).astype(np.float32), "leaf_rows": sums[-1]}

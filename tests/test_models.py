@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from gatelens.domain import CLASSES, FEATURES
 from gatelens.features.scaling import Scaler
 from gatelens.features.sequences import WINDOW
+from gatelens.models import boosting
+from gatelens.models.arrays import add_up
 from gatelens.models.autoencoders import NETWORKS, Autoencoder
 from gatelens.models.baseline import Baseline, BaselineSpec
 from gatelens.models.boosting import LEARNING_RATE, softmax
@@ -242,6 +244,28 @@ def test_boosting_gives_the_same_trees_however_its_rows_are_partitioned(toy_tabl
     assert np.array_equal(again.steps, boosted.ensemble.steps[:26])
 
 
+def test_boosting_sends_only_sums_to_the_driver_and_survives_lost_blocks(spark, toy_table, boosted, monkeypatch):
+    def stored() -> dict:
+        return dict(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, tasks, largest = set(stored()), [], []
+
+    def add_up_and_lose_blocks(partials, *how):
+        total = add_up(partials, *how)
+        tasks.append(partials.getNumPartitions())
+        largest.append(max(max(values.shape) for values in total.values()))
+        if len(tasks) % 17 == 0:
+            for number, blocks in stored().items():
+                if number not in before:
+                    blocks.unpersist(True)
+        return total
+
+    monkeypatch.setattr(boosting, "add_up", add_up_and_lose_blocks)
+    again = fit_toy(toy_table, BOOSTED_TREES, trees=23, depth=4).ensemble
+    assert np.array_equal(again.steps, boosted.ensemble.steps[:23])
+    assert min(tasks) > 1 and max(largest) < 200 and set(stored()) <= before
+
+
 def test_only_classes_beyond_the_bound_are_sampled(toy, toy_table):
     spec = ClassifierSpec(BOOSTED_TREES, trees=1, depth=1, rows_per_class=2000)
     fitted_rows = Classifier.fit(toy_table, spec, TOY_INPUTS).ensemble.leaf_rows.sum()

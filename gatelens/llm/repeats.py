@@ -13,13 +13,16 @@ the windows are first dealt to shards in such a way that equal ones always meet:
 
 One sort can serve two lengths of window. The shorter ones are then dealt, and each piece takes along
 the bytes that the longer ones need. Only its first ``reach`` bytes hold the windows that are its own.
+
+Each piece also knows its ``origin``, the first place in the corpus where it stands. That is enough for a
+shard to tell which occurrence of a window is the first, where that one is to stay.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 from gatelens.llm.corpus import per_batch, spread, text_id, with_findings
 from gatelens.llm.kernels.anchors import MAX_WINDOW, anchor_windows
-from gatelens.llm.kernels.arrays import in_chunks
+from gatelens.llm.kernels.arrays import distinct, in_chunks
 from gatelens.llm.kernels.induced_sort import sort_suffixes
 from gatelens.llm.kernels.spill import Tape, Workspace
 from gatelens.operators.lookups import join_side
@@ -49,6 +52,11 @@ _LEAST_SHARD_BYTES = 1 << 17
 # The symbols of a shard: its end, the end of a piece, and then the bytes.
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _SPANS = "array<struct<start: int, end: int>>"
+_PLACES = (
+    "piece_id binary, text_id binary, offset int, reach int, home long, popular boolean, text binary, "
+    "origin struct<doc_id: long, content: long, offset: int>"
+)
+_LAST_ID = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -59,6 +67,10 @@ class RepeatRemover:
     texts have no windows. A repeated row repeats its text. Ids may repeat or be null, and an empty table
     stays empty. Repeats from the shorter length ``report_bytes`` on can be reported as well; they stay.
 
+    With ``keep_first``, a window goes only if it also starts at an earlier place, so one copy of each passage
+    stays unless a later copy overlaps it. Places are ordered by ``doc_id`` with nulls last, then by a hash of the
+    text, then by offset. Rows that are equal in id and text are then one place, and are cut alike.
+
     ``shard_bytes`` is the size that shards are given, and ``memory_bytes`` what a task keeps in
     memory before it works from disk. Findings grow with the corpus, and are sent to the texts only while they
     measure small. ``shuffle_texts`` takes the plan of a large corpus at every size. None of these changes the result.
@@ -69,6 +81,7 @@ class RepeatRemover:
     memory_bytes: int = 64 << 20
     report_bytes: int | None = None
     shuffle_texts: bool = False
+    keep_first: bool = False
 
     def __post_init__(self):
         if not 0 < self._dealt <= self.min_bytes <= MAX_WINDOW:
@@ -91,7 +104,9 @@ class RepeatRemover:
         cut went through, and null for a null text. With ``report_bytes``, a fourth column
         ``repeated_spans`` lists the maximal runs that lie in repeats of that length.
         """
-        texts = docs.select(text_id().alias("text_id"), F.col("text").cast("binary").alias("text"))
+        doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")
+        origin = F.struct(doc_id, F.xxhash64("text").alias("content"), F.lit(0).alias("offset")).alias("origin")
+        texts = docs.select(text_id().alias("text_id"), origin, F.col("text").cast("binary").alias("text"))
         texts = texts.withColumn("reach", F.length("text"))
         lengths = sorted({max(self._dealt // 3, 1), self._dealt - self._dealt // 12, self._dealt})
         per_window = [
@@ -127,28 +142,35 @@ class RepeatRemover:
         places = self._pieces(texts, anchor_lengths[0])
         pieces = materialize(
             places.groupBy("piece_id", "reach", "home", "popular").agg(
-                F.count("*").alias("copies"), F.first("text", ignorenulls=True).alias("text")
+                F.count("*").alias("copies"),
+                F.min("origin").alias("origin"),
+                F.first("text", ignorenulls=True).alias("text"),
             )
         )
         homes = pieces.groupBy("home").agg(
             (F.bool_or("popular") & (F.sum(F.length("text")) > self.shard_bytes // _HOMES_PER_SHARD)).alias("crowded"),
             F.min("copies").alias("fewest_copies"),
         )
-        homes = materialize(homes.filter("fewest_copies = 1").select("home", "crowded"))
+        # A home in which every piece has copies needs no sort, unless the first of them is to stay.
+        homes = materialize((homes if self.keep_first else homes.filter("fewest_copies = 1")).select("home", "crowded"))
         undecided = join_side(pieces.withColumn("draw", F.xxhash64("piece_id")), homes, ["home"], "inner", "draw")
         if len(anchor_lengths) == 1 or homes.filter("crowded").isEmpty():
             spans = self._sort_shards(undecided)
         else:
-            again = undecided.filter("crowded").select(F.col("piece_id").alias("text_id"), "text", "reach")
+            again = undecided.filter("crowded").select(F.col("piece_id").alias("text_id"), "origin", "text", "reach")
             spans = self._sort_shards(undecided.filter("NOT crowded"))
             spans = spans.union(self._repeated_spans(materialize(again), anchor_lengths[1:]))
         # The copies of a piece travel as one, and repeat each other from end to end.
-        copied = pieces.filter("copies > 1").select("piece_id", "reach", F.length("text").alias("size"))
+        copied = pieces.filter("copies > 1").select("piece_id", "origin", "reach", F.length("text").alias("size"))
         copied = copied.withColumn("window", F.explode(F.lit(self._windows))).filter("size >= window")
         end = F.least(F.col("reach") + F.col("window") - self._dealt, "size")
-        spans = spans.union(copied.select("piece_id", "window", F.lit(0), end))
-        placed = places.select("piece_id", "text_id", "offset", F.xxhash64("text_id", "offset").alias("draw"))
+        spared = F.when(F.lit(self.keep_first), F.col("origin")).alias("spared")
+        copied = copied.select("piece_id", "window", F.lit(0).alias("start"), end.alias("end"), spared)
+        spans = spans.unionByName(copied, allowMissingColumns=True)
+        placed = places.select("piece_id", "text_id", "offset", "origin", F.xxhash64("text_id", "offset").alias("draw"))
         placed = join_side(placed, materialize(spans), ["piece_id"], "inner", spread_by="draw")
+        if self.keep_first:
+            placed = placed.filter("spared IS DISTINCT FROM origin")
         shifted = [(F.col(name) + F.col("offset")).alias(name) for name in ("start", "end")]
         return placed.select("text_id", "window", *shifted)
 
@@ -178,19 +200,19 @@ class RepeatRemover:
         per_text = homed.groupBy("text_id").agg(in_order.alias("ranges"))
         wanted = materialize(per_text.select("text_id", _joined_ranges(F.col("ranges")).alias("ranges")))
         release(ranges, homes)
-        return materialize(
-            self._join_texts(texts, wanted, ["text_id"], "inner").mapInArrow(
-                partial(_extract, window=self._dealt, longest=self.min_bytes),
-                "piece_id binary, text_id binary, offset int, reach int, home long, popular boolean, text binary",
-            )
-        )
+        extract = partial(_extract, window=self._dealt, longest=self.min_bytes)
+        places = self._join_texts(texts, wanted, ["text_id"], "inner").mapInArrow(extract, _PLACES)
+        origin = F.col("origin").withField("offset", F.col("origin.offset") + F.col("offset"))
+        return materialize(places.withColumn("origin", origin))
 
     def _sort_shards(self, pieces: DataFrame) -> DataFrame:
         size = pieces.agg(F.sum(F.length("text"))).first()[0] or 0
         cores = pieces.sparkSession.sparkContext.defaultParallelism
         n_shards = max(math.ceil(size / self.shard_bytes), min(cores, size // _LEAST_SHARD_BYTES), 1)
-        shards = pieces.select("home", "piece_id", "reach", "text").repartition(n_shards, "home")
-        search = partial(_repeats_in_shard, windows=self._windows, memory_bytes=self.memory_bytes)
+        shards = pieces.select("home", "piece_id", "origin", "reach", "text").repartition(n_shards, "home")
+        search = partial(
+            _repeats_in_shard, windows=self._windows, memory_bytes=self.memory_bytes, keep_first=self.keep_first
+        )
         return shards.mapInArrow(search, "piece_id binary, window int, start int, end int")
 
 
@@ -246,16 +268,19 @@ def _extract(batches: Iterable[pa.RecordBatch], window: int, longest: int) -> It
                 "home": homes,
                 "popular": popular,
                 "text": pa.array(contents, pa.binary()),
+                "origin": chunk["origin"].take(owners),
             }
         )
 
 
 def _repeats_in_shard(
-    batches: Iterable[pa.RecordBatch], windows: Sequence[int], memory_bytes: int
+    batches: Iterable[pa.RecordBatch], windows: Sequence[int], memory_bytes: int, keep_first: bool
 ) -> Iterator[pa.RecordBatch]:
     space = Workspace(memory_bytes)
     symbols, ids, starts, owned = (Tape(space, dtype) for dtype in (np.uint16, np.uint8, np.int64, bool))
+    origins = Tape(space, np.int64)
     for chunk, pieces in in_chunks(batches):
+        origins.extend(np.column_stack([field.to_numpy() for field in chunk["origin"].flatten()]).ravel())
         ids.extend(np.frombuffer(b"".join(chunk["piece_id"].to_pylist()), np.uint8))
         for piece, reach in zip(pieces, chunk["reach"].to_pylist()):
             starts.extend([len(symbols.values)])
@@ -267,8 +292,9 @@ def _repeats_in_shard(
     owned.extend([False])
 
     suffixes = sort_suffixes(symbols.values, _FIRST_BYTE + 256, space)
+    place_of = _corpus_order(origins.values.reshape(-1, 3), starts.values[:-1]) if keep_first else None
     for window in windows:
-        repeated = _repeated_starts(*suffixes, owned.values, window, space)
+        repeated = _repeated_starts(*suffixes, owned.values, window, space, place_of)
         for first, last in space.blocks(len(starts.values) - 1):
             owners, edges = [], []
             for number in range(first, last):
@@ -281,16 +307,37 @@ def _repeats_in_shard(
             yield pa.record_batch({"piece_id": pa.array(owners, pa.binary())} | found)
 
 
+def _corpus_order(origins: np.ndarray, starts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from positions in a shard to numbers that rise with their places in the corpus."""
+    texts = np.unique(origins[:, :2], axis=0, return_inverse=True)[1].ravel().astype(np.int64)
+    shifts = (texts << 32) + origins[:, 2] - starts
+    return lambda positions: shifts[starts.searchsorted(positions, "right") - 1] + positions
+
+
 def _repeated_starts(
-    order: np.ndarray, common: np.ndarray, owned: np.ndarray, window: int, space: Workspace
+    order: np.ndarray,
+    common: np.ndarray,
+    owned: np.ndarray,
+    window: int,
+    space: Workspace,
+    place_of: Callable[[np.ndarray], np.ndarray] | None,
 ) -> np.ndarray:
-    """Which ``owned`` suffixes share ``window`` symbols with another. The rest may be second copies of one place."""
+    """Which ``owned`` suffixes share ``window`` symbols with another. The rest may be second copies of one place.
+
+    Given ``place_of``, the other must stand at an earlier place.
+    """
     repeated, positions, runs, n_runs = space.zeros(len(order), dtype=bool), order[:0], order[:0], 0
     for start, end in space.blocks(len(order)):
         numbers, counts = n_runs + np.cumsum(common[start:end] < window), owned[order[start:end]]
         positions, runs = np.append(positions[-1:], order[start:end][counts]), np.append(runs[-1:], numbers[counts])
         continuing, n_runs = np.flatnonzero(runs[1:] == runs[:-1]), numbers[-1]
-        repeated[positions[continuing]] = repeated[positions[continuing + 1]] = True
+        if place_of is None:
+            repeated[positions[continuing + 1]] = True
+        else:
+            # Each run's earliest suffix moves to its end, where it stays unmarked and is carried to the next block.
+            shared = distinct(np.append(continuing, continuing + 1))
+            positions[shared] = positions[shared[np.lexsort((-place_of(positions[shared]), runs[shared]))]]
+        repeated[positions[continuing]] = True
     return repeated
 
 

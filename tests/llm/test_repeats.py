@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gatelens.llm.corpus import read_table
 from gatelens.llm.kernels.anchors import anchor_windows
@@ -116,8 +117,29 @@ def test_removal_equals_brute_force(spark, at_scale, report_bytes):
     assert [kept[number] for number in (0, 1, 2, 4, 6, 7, 10)] == [None, "", "tiny", "", "z" * 24, "", ""]
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert rows_of(RepeatRemover().remove(documents(spark, []))) == []
+@pytest.mark.parametrize("at_scale", [False, True])
+def test_keeping_the_first_copy_equals_reading_the_corpus_in_order(spark, at_scale):
+    docs = documents(spark, reversed(awkward_rows())).withColumn("content", F.xxhash64("text"))
+    sizes = {"shard_bytes": 2000, "memory_bytes": 30_000} if at_scale else {}
+    with settings(spark, AT_SCALE if at_scale else {}):
+        cut = RepeatRemover(24, keep_first=True, **sizes).remove(docs)
+        found = rows_of(cut.orderBy(F.asc_nulls_last("doc_id"), "content"))
+    assert len(found) == len(awkward_rows())
+    seen = set()
+    for (_, text), rows in groupby(found, lambda row: (row["doc_id"], (row["text"] or "").encode())):
+        gone = bytearray(len(text))
+        for start in range(len(text) - 23):
+            if text[start : start + 24] in seen:
+                gone[start : start + 24] = b"\1" * 24
+            seen.add(text[start : start + 24])
+        assert {row["kept_bytes"] for row in rows} == {bytes(byte for byte, out in zip(text, gone) if not out)}
+    kept = {row["doc_id"]: row["kept_text"] for row in found}
+    assert [kept[number] for number in (0, 4, 5, 500)] == [None, dict(awkward_rows())[4], "", "q" * 24]
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_an_empty_table_stays_empty(spark, keep_first):
+    assert rows_of(RepeatRemover(keep_first=keep_first).remove(documents(spark, []))) == []
 
 
 def test_the_query_equals_brute_force(spark, data_root):

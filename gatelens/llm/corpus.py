@@ -6,6 +6,7 @@ rows keep all other columns, and the columns that they add replace any of the sa
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelens.operators.lookups import join_side
+from gatelens.operators.slices import Slices
+from gatelens.sources.scratch import materialize
 
 _BINS_PER_DOUBLING = 16
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
@@ -36,6 +39,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_parts(rows: DataFrame, size: Column, part_bytes: int) -> list[DataFrame]:
+    """The distinct ``rows`` as one or more stored parts, each with at most ``part_bytes`` beyond its first row."""
+    sized = materialize(rows.distinct().select(F.struct("*").alias("row"), size.cast("long").alias("size")))
+    n_parts = math.ceil((sized.agg(F.sum("size")).first()[0] or 0) / part_bytes)
+    if n_parts <= 1:
+        return [sized.select("row.*")]
+    sized = sized.withColumn("draw", F.xxhash64("row"))
+    sized = materialize(Slices.of(sized, [], ["draw"]).running(sized, sums={"end": F.col("size")}))
+    ends = (F.col("end").between(number * part_bytes + 1, (number + 1) * part_bytes) for number in range(n_parts))
+    return [sized.filter(in_part).select("row.*") for in_part in ends]
+
+
 def per_batch(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to whole Arrow arrays."""
 

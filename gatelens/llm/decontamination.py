@@ -2,13 +2,12 @@
 
 Documents and benchmark items are reduced to their words with single spaces around them, and each
 task searches its documents for all windows of the items at once. The benchmark is sent to the tasks
-in parts of bounded size, with one scan of the documents per part. With a single part, documents are
-marked as they are read, so nothing is stored, joined or shuffled however large the corpus is.
+in parts of bounded size, several for each scan of the documents. The last scan marks documents as they
+are read, so if one is enough, nothing is stored, joined or shuffled however large the corpus is.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,15 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.llm.corpus import text_id, with_findings
+from gatelens.llm.corpus import in_parts, text_id, with_findings
 from gatelens.llm.kernels.arrays import bounds_of, distinct, in_chunks, list_array, ragged
 from gatelens.llm.kernels.words import ALPHANUMERIC, SPACE
 from gatelens.llm.kernels.wu_manber import PatternSet
-from gatelens.operators.slices import Slices
 from gatelens.sources.scratch import materialize, scratch_scope
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
 
 class _Normalised:
     """Texts as one string of words between single spaces, with a word that matches nothing after each text.
@@ -55,63 +51,57 @@ class Decontaminator:
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. An item
     with fewer words is one window, and a null or wordless text has none. Items that share an id are
     one item, and an item without an id marks words but is not listed. Document ids may repeat or be null.
+    An empty corpus stays empty, and an empty benchmark marks nothing.
 
-    A part of the benchmark has at most ``part_bytes`` of text beyond its first item.
+    A part of the benchmark has at most ``part_bytes`` of text beyond its first item, and a task holds the
+    search tables of ``parts_per_scan`` of them. Neither changes the result.
     """
 
     window: int = 10
     part_bytes: int = 4 << 20
+    parts_per_scan: int = 4
 
     def mark(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``docs`` with ``n_words``, ``hit_words`` (ascending places, from 0) and ``item_ids`` (sorted strings)."""
 
-        def outputs(hit: Column) -> dict[str, Column]:
-            return {
-                "n_words": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"),
-                "hit_words": F.coalesce(hit["words"], F.array()),
-                "item_ids": F.coalesce(F.sort_array(F.array_distinct(F.array_compact(hit["items"]))), F.array()),
-            }
+        def outputs(*hits: Column) -> dict[str, Column]:
+            def merged(name: str) -> Column:
+                found = F.concat(*[F.coalesce(hit[name], F.array()) for hit in hits])
+                return F.sort_array(F.array_distinct(F.array_compact(found)))
+
+            words = hits[0]["words"] if len(hits) == 1 else merged("words")
+            return {"n_words": hits[0]["n_words"], "hit_words": words, "item_ids": merged("items")}
 
+        items = benchmark.select(F.col("item_id").cast("string"), "text").filter(F.length("text") > 0)
+        size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
         with scratch_scope() as keep:
-            parts = list(self._parts(benchmark))
-            if len(parts) == 1:
-                return docs.withColumns(outputs(_hits(self._send(parts[0]))))
-            found = reduce(DataFrame.union, [self._scan(docs, part) for part in parts])
-            merged = [
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
-                for name in ("words", "items")
-            ]
-            hits = keep(found.groupBy("text_id").agg(*merged))
-        return with_findings(docs, text_id(), hits, outputs)
+            parts, step = in_parts(items, size, self.part_bytes), self.parts_per_scan
+            *earlier, last = [parts[start : start + step] for start in range(0, len(parts), step)]
+            as_read = _hits([self._send(part) for part in last])
+            if not earlier:
+                return docs.withColumns(outputs(as_read))
+            found = reduce(DataFrame.union, [self._scan(docs, some) for some in earlier])
+            joined = [F.flatten(F.collect_set(name)).alias(name) for name in ("words", "items")]
+            stored = keep(found.groupBy("text_id").agg(*joined))
+        return with_findings(docs, text_id(), stored, lambda before: outputs(as_read, before))
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows of ``docs`` without a marked word, unchanged."""
         marked = self.mark(docs.select("doc_id", "text", F.struct("*").alias("row")), benchmark)
         return marked.filter(F.size("hit_words") == 0).select("row.*")
 
-    def _parts(self, benchmark: DataFrame) -> Iterator[DataFrame]:
-        items = benchmark.select(F.col("item_id").cast("string"), "text").filter(F.length("text") > 0).distinct()
-        size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-        items = materialize(items.withColumns({"size": size, "draw": F.xxhash64("item_id", "text")}))
-        n_parts = math.ceil((items.agg(F.sum("size")).first()[0] or 0) / self.part_bytes)
-        if n_parts <= 1:
-            yield items
-            return
-        items = materialize(Slices.of(items, [], ["draw"]).running(items, sums={"end": F.col("size")}))
-        for number in range(n_parts):
-            yield items.filter(F.floor((F.col("end") - 1) / self.part_bytes) == number)
-
     def _send(self, items: DataFrame) -> Broadcast:
         return items.sparkSession.sparkContext.broadcast(self._windows(items.select("item_id", "text").toArrow()))
 
-    def _scan(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """One stored row for each text in which a window of ``items`` occurs."""
-        windows = self._send(items)
+    def _scan(self, docs: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
+        """One stored row for each text in which a window of one of the ``parts`` occurs."""
+        sent = [self._send(part) for part in parts]
         try:
-            found = docs.select(text_id().alias("text_id"), _hits(windows).alias("hit"))
-            return materialize(found.select("text_id", "hit.*").filter(F.size("words") > 0))
+            found = docs.select(text_id().alias("text_id"), _hits(sent).alias("hit"))
+            return materialize(found.select("text_id", "hit.words", "hit.items").filter(F.size("words") > 0))
         finally:
-            windows.unpersist()
+            for windows in sent:
+                windows.destroy()
 
     def _windows(self, items: pa.Table) -> dict:
         """The distinct windows as stretches of the normalised items, and the items that have each."""
@@ -135,34 +125,45 @@ class Decontaminator:
         }
 
 
-def _hits(windows: Broadcast) -> Column:
-    """The ``words`` of ``text`` that lie in one of the windows, and the ``items`` that have those windows."""
+def _hits(sent: Sequence[Broadcast]) -> Column:
+    """The ``n_words`` of ``text``, the ``words`` that lie in a window, and the ``items`` that have those windows."""
 
     def search(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = windows.value
-        patterns = PatternSet(tables["source"], tables["starts"], tables["lengths"])
-        item_ids = pa.array(tables["item_ids"], pa.string())
+        parts = [windows.value for windows in sent]
+        patterns = [PatternSet(tables["source"], tables["starts"], tables["lengths"]) for tables in parts]
+        item_ids = pa.array([item for tables in parts for item in tables["item_ids"]], pa.string())
+        first_items = bounds_of([len(tables["item_ids"]) for tables in parts])
         for _, texts in in_chunks((pa.record_batch({"text": array}) for array in arrays), size=2 << 20):
-            yield _search(_Normalised(texts), patterns, tables, item_ids)
+            searched = _Normalised(texts)
+            found = [_search(searched, *part) for part in zip(patterns, parts, first_items)]
+            words, holdings = (distinct(np.concatenate(of_parts)) for of_parts in zip(*found))
+            yield _per_text(searched, words, holdings, item_ids)
 
-    return F.arrow_udf(search, "words array<int>, items array<string>")("text")
+    return F.arrow_udf(search, "n_words long, words array<int>, items array<string>")("text")
 
 
-def _search(searched: _Normalised, patterns: PatternSet, tables: dict, item_ids: pa.Array) -> pa.Array:
+def _search(searched: _Normalised, patterns: PatternSet, tables: dict, first_item: int) -> tuple[np.ndarray, ...]:
+    """The words in occurrences of one part's windows, and which text has which item, as ``text << 32 | item``."""
     places, found = patterns.find(searched.text)
     first_words = searched.spaces.searchsorted(places)
     owners = searched.firsts.searchsorted(first_words, "right") - 1
-
     occurrences, steps = ragged(tables["widths"][found])
-    words = distinct(first_words[occurrences] + steps)
-    word_bounds = words.searchsorted(searched.firsts)
-    words -= np.repeat(searched.firsts[:-1], np.diff(word_bounds))
+    words = first_words[occurrences] + steps
 
     holder_bounds = tables["holder_bounds"]
     owners, found = np.divmod(distinct(owners << 32 | found), 1 << 32)
     occurrences, steps = ragged(holder_bounds[found + 1] - holder_bounds[found])
-    items = tables["holders"][holder_bounds[found[occurrences]] + steps]
-    owners, items = np.divmod(distinct(owners[occurrences] << 32 | items), 1 << 32)
-    item_bounds = owners.searchsorted(np.arange(len(searched.firsts)))
-    columns = list_array(words.astype(np.int32), word_bounds), list_array(item_ids.take(items), item_bounds)
-    return pa.StructArray.from_arrays(columns, ["words", "items"])
+    items = first_item + tables["holders"][holder_bounds[found[occurrences]] + steps]
+    return words, owners[occurrences] << 32 | items
+
+
+def _per_text(searched: _Normalised, words: np.ndarray, holdings: np.ndarray, item_ids: pa.Array) -> pa.Array:
+    word_bounds = words.searchsorted(searched.firsts)
+    words = words - np.repeat(searched.firsts[:-1], np.diff(word_bounds))
+    owners, items = np.divmod(holdings, 1 << 32)
+    columns = {
+        "n_words": pa.array(np.diff(searched.firsts) - 1, pa.int64()),
+        "words": list_array(words.astype(np.int32), word_bounds),
+        "items": list_array(item_ids.take(items), owners.searchsorted(np.arange(len(searched.firsts)))),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -51,8 +51,8 @@ def test_every_occurrence_of_every_pattern_is_found(unit, patterns, length):
     ]
 
 
-@pytest.mark.parametrize("at_scale", [False, True])
-def test_marks_equal_brute_force(spark, at_scale):
+@pytest.mark.parametrize("at_scale, parts_per_scan", [(False, 1), (True, 1), (True, 2), (True, 9)])
+def test_marks_equal_brute_force(spark, at_scale, parts_per_scan):
     rng = random.Random(15)
     first, second = prose(rng, 25), prose(rng, 12)
     items = [(9, first), (10, first[:90]), (10, second), (10, second), (2, "Q"), (3, "x y"), (None, "no id here")]
@@ -61,7 +61,7 @@ def test_marks_equal_brute_force(spark, at_scale):
     texts += [f"{prose(rng, 9000)} {second.replace(' ', ' - ')}"]
     texts += [first.upper(), f"pre{first[30:150]}post", f"{first} {second} {first}"]
     rows = [*enumerate(texts), (5, "q"), (5, "another text"), (None, second)]
-    marker = Decontaminator(window=5, part_bytes=200) if at_scale else Decontaminator(window=5)
+    marker = Decontaminator(5, part_bytes=200, parts_per_scan=parts_per_scan) if at_scale else Decontaminator(window=5)
     with settings(spark, AT_SCALE if at_scale else {}):
         found = rows_of(marker.mark(documents(spark, rows).coalesce(1), benchmark(spark, items)))
     assert len(found) == len(rows)
@@ -76,9 +76,10 @@ def test_clean_rows_pass_unchanged_and_tables_may_be_empty(spark):
     assert rows_of(Decontaminator().mark(documents(spark, []), items)) == []
 
 
-def test_a_benchmark_of_one_part_takes_one_search_and_no_join(spark, capsys):
-    docs, items = documents(spark, [(1, "a b"), (2, "c")]), benchmark(spark, [(1, "b")])
-    for result in (Decontaminator().mark(docs, items), Decontaminator().clean(docs, items)):
+@pytest.mark.parametrize("marker", [Decontaminator(), Decontaminator(part_bytes=2)], ids=["one part", "three parts"])
+def test_a_benchmark_of_few_parts_takes_one_search_and_no_join(spark, capsys, marker):
+    docs, items = documents(spark, [(1, "a b"), (2, "c")]), benchmark(spark, [(1, "b"), (2, "d"), (3, "e")])
+    for result in (marker.mark(docs, items), marker.clean(docs, items)):
         result.explain()
         plan = capsys.readouterr().out
         assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan and "Exchange" not in plan

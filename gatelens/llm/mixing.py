@@ -4,7 +4,8 @@ The documents form a tree, for example of domain, language and source. A budget
 from the root by the weights of siblings. A node cannot give more than its tokens times the number of
 epochs allowed. What it lacks is asked of its siblings, and only when these are exhausted too does
 the shortage reach the siblings of its parent. Each leaf then gives as many whole epochs as its budget
-holds, and of the next epoch, in a seeded order, the longest prefix that still fits.
+holds, and the first tokens of the next epoch in a seeded order. That prefix may end inside a document,
+so a leaf meets its budget however long its documents are.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ class Mixture:
     """Draws ``total_tokens``, by default as many as the corpus has, using no document over ``max_epochs`` times.
 
     ``tokens`` is a document's size, by default its number of words. Documents without tokens are never
-    drawn. Rows that share an id, also a null one, and a leaf all count and are drawn together.
+    drawn. Rows that share an id, also a null one, and a leaf all count and are drawn together. If a prefix
+    ends in such rows, each gives the same share of its tokens, rounded down. An empty table stays empty.
     """
 
     levels: Sequence[Level]
@@ -76,7 +78,8 @@ class Mixture:
     def plan(self, docs: DataFrame) -> DataFrame:
         """One row per leaf: its ``path``, the ``tokens`` it has, its ``budget``, and how it meets that.
 
-        It gives ``whole_epochs``, and of the next epoch the documents before the place ``stop``.
+        It gives ``whole_epochs``, and of the next epoch the documents before the place ``stop``
+        and ``stop_taken`` of the ``stop_tokens`` at that place.
         """
         with scratch_scope() as keep:
             sized = docs.select("doc_id", F.to_json(self._path()).alias("leaf"), self._size().alias("size"))
@@ -87,23 +90,40 @@ class Mixture:
 
             path = F.from_json("leaf", "array<string>").alias("path")
             planned = leaves.join(self._stops(sized, leaves), "leaf", "left")
-            return keep(planned.select("leaf", path, "tokens", "budget", "whole_epochs", "stop"))
+            ending = "whole_epochs", "stop", "stop_taken", "stop_tokens"
+            return keep(planned.select("leaf", path, "tokens", "budget", *ending))
 
-    def draw(self, docs: DataFrame) -> DataFrame:
+    def draw(self, docs: DataFrame, plan: DataFrame | None = None) -> DataFrame:
         """A row of ``docs`` for each time that it is drawn, with ``epoch`` from 0, ``n_tokens`` and its levels.
 
-        Sorting by ``epoch`` and ``place`` gives each leaf's seeded order.
+        Its first ``tokens_taken`` tokens belong to the mixture: all, except in the last document of a leaf.
+        Sorting by ``epoch`` and ``place`` gives each leaf's seeded order. A :meth:`plan` of ``docs`` can be reused.
         """
 
         def epochs(leaf: Column) -> dict[str, Column]:
-            in_prefix = F.coalesce(self._place(leaf["whole_epochs"]) < leaf["stop"], F.lit(False))
-            named = {level.name: level.value for level in self.levels}
-            return named | {"n_tokens": self._size(), "epoch": leaf["whole_epochs"] + in_prefix.cast("long")}
-
-        counted = with_findings(docs, F.to_json(self._path()), self.plan(docs), epochs, "inner", spread_by="doc_id")
-        drawn = (F.col("epoch") > 0) & (F.col("n_tokens") > 0)
-        each = F.explode_outer(F.when(drawn, F.sequence(F.lit(0), F.col("epoch").cast("int") - 1)))
-        return counted.withColumn("epoch", each).dropna(subset="epoch").withColumn("place", self._place(F.col("epoch")))
+            place = self._place(leaf["whole_epochs"])
+            whole = leaf["whole_epochs"] + F.coalesce(place < leaf["stop"], F.lit(False)).cast("long")
+            share = F.struct(leaf["stop_taken"].alias("taken"), leaf["stop_tokens"].alias("of"))
+            counts = {"n_tokens": self._size(), "epoch": whole, "tokens_taken": F.when(place == leaf["stop"], share)}
+            return {level.name: level.value for level in self.levels} | counts
+
+        plan = self.plan(docs) if plan is None else plan
+        counted = with_findings(docs, F.to_json(self._path()), plan, epochs, "inner", spread_by="doc_id")
+        before = F.col("epoch") * F.col("n_tokens")
+        part = F.call_function("div", _wide("n_tokens") * _wide("tokens_taken.taken"), _wide("tokens_taken.of"))
+        # Until a row is repeated for its epochs, ``tokens_taken`` is its total over all of them.
+        counted = counted.withColumn("tokens_taken", before + F.coalesce(part, F.lit(0)))
+        last_epoch = F.expr("(tokens_taken - 1) DIV greatest(n_tokens, 1)").cast("int")
+        each = F.explode_outer(F.when(F.col("tokens_taken") > 0, F.sequence(F.lit(0), last_epoch)))
+        drawn = counted.withColumn("epoch", each).dropna(subset="epoch")
+        taken = F.least("n_tokens", F.col("tokens_taken") - before)
+        return drawn.withColumns({"tokens_taken": taken, "place": self._place(F.col("epoch"))})
+
+    def report(self, plan: DataFrame, drawn: DataFrame) -> DataFrame:
+        """Per leaf of a :meth:`plan`: ``path``, ``tokens``, ``budget``, and the ``drawn_tokens`` and ``drawn_rows``."""
+        leaf = F.to_json(F.array(*[F.col(level.name).cast("string") for level in self.levels])).alias("leaf")
+        totals = drawn.groupBy(leaf).agg(F.sum("tokens_taken").alias("drawn_tokens"), F.count("*").alias("drawn_rows"))
+        return plan.select("leaf", "path", "tokens", "budget").join(totals, "leaf", "left").drop("leaf").fillna(0)
 
     def _path(self) -> Column:
         return F.array(*[level.value.cast("string") for level in self.levels])
@@ -115,7 +135,7 @@ class Mixture:
         return F.xxhash64(F.lit(self.seed), epoch.cast("long"), F.col("doc_id").cast("long"))
 
     def _stops(self, sized: DataFrame, leaves: DataFrame) -> DataFrame:
-        """Per leaf, the first place of its last epoch that no longer fits.
+        """Per leaf, the first place of its last epoch that no longer fits whole, and how much of it does.
 
         Sums over ranges of places tell in which range that lies, and only this range is put in order.
         """
@@ -130,7 +150,9 @@ class Mixture:
         near = join_side(placed, materialize(cut.select("leaf", "range", "room")), ["leaf", "range"], "inner", "doc_id")
         near = materialize(near.groupBy("leaf", "room", "place").agg(F.sum("size").alias("size")))
         running = Slices.of(near, ["leaf"], ["place"]).running(near, sums={"so_far": F.col("size")})
-        return running.filter("so_far > room").groupBy("leaf").agg(F.min("place").alias("stop"))
+        taken = F.expr("room - (so_far - size)").alias("stop_taken")
+        stops = running.select("leaf", F.col("place").alias("stop"), taken, F.col("size").alias("stop_tokens"))
+        return stops.filter("stop_taken >= 0 AND stop_taken < stop_tokens")
 
     def _budgets(self, leaves: DataFrame) -> DataFrame:
         """``node``, ``tokens`` and ``budget`` of the leaves, worked out level by level."""

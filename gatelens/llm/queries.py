@@ -153,9 +153,12 @@ def target_mixture() -> Mixture:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents drawn for the target mixture, one row for each epoch in which one is drawn."""
+    """The documents drawn for the target mixture, one row for each epoch in which one is drawn.
+
+    Of a row's ``n_tokens``, the first ``tokens_taken`` belong to the mixture.
+    """
     drawn = target_mixture().draw(read_table(spark, data_dir, "documents"))
-    return drawn.select("doc_id", "domain", "lang", "source", "epoch", "place", "n_tokens")
+    return drawn.select("doc_id", "domain", "lang", "source", "epoch", "place", "n_tokens", "tokens_taken")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate
 
 import pytest
@@ -49,7 +50,7 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, at_scale):
     docs, mixed = corpus(spark, rows + rows[:3]), mixture(seed=7)
     with settings(spark, AT_SCALE if at_scale else {}):
         plan, drawn = rows_of(mixed.plan(docs)), mixed.draw(docs)
-        found = Counter((row["doc_id"], row["epoch"]) for row in rows_of(drawn))
+        found = Counter((row["doc_id"], row["epoch"], row["tokens_taken"]) for row in rows_of(drawn))
     assert "Python" not in drawn._jdf.queryExecution().executedPlan().toString()
 
     copies = Counter(row[0] for row in rows + rows[:3])
@@ -61,8 +62,51 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, at_scale):
         members = [number for number, _, *path in rows if path == leaf["path"][1:] and sizes[number]]
         stream = [(number, epoch) for epoch in range(3) for number in sorted(members, key=lambda n: places[n][epoch])]
         ends = accumulate(sizes[number] for number, _ in stream)
-        expected.update({entry: copies[entry[0]] for entry, end in zip(stream, ends) if end <= leaf["budget"]})
-    assert found == expected and {epoch for _, epoch in found} == {0, 1, 2}
+        for (number, epoch), end in zip(stream, ends):
+            taken = (sizes[number] - max(end - leaf["budget"], 0)) // copies[number]
+            if taken > 0:
+                expected[number, epoch, taken] = copies[number]
+    assert found == expected and {epoch for _, epoch, _ in found} == {0, 1, 2}
+
+
+def test_a_leaf_meets_its_budget_although_its_documents_are_longer(spark):
+    rows = [(number, "a " * 50, "en", "web") for number in range(200)]
+    rows += [(300, "a " * 3000, "en", "books"), (301, "a " * 400_000, "en", "books")]
+    docs, mixed = corpus(spark, rows), Mixture([Level("source", F.col("source"))], total_tokens=5000)
+    plan = mixed.plan(docs)
+    report = rows_of(mixed.report(plan, mixed.draw(docs, plan)).orderBy("path"))
+    expected = [(["books"], 403_000, 2500, 2500, 1), (["web"], 10_000, 2500, 2500, 50)]
+    assert [tuple(leaf.values()) for leaf in report] == expected
+
+
+def test_budgets_equal_passing_shortages_round_until_none_is_left(spark):
+    rng = random.Random(18)
+    sizes = {
+        (domain, lang, f"{domain}{number}"): rng.choice([3, 20, 150, 900])
+        for domain in "wbc"
+        for lang in ("en", "de", "fr")
+        for number in range(rng.randint(1, 4))
+    }
+
+    def divide(path: tuple, budget: Fraction) -> dict[tuple, Fraction]:
+        if len(path) == 3:
+            return {path: budget}
+        room = Counter()
+        for leaf, size in sizes.items():
+            room[leaf[: len(path) + 1]] += 2 * size * (leaf[: len(path)] == path)
+        given = dict.fromkeys(+room, Fraction(0))
+        while left := budget - sum(given.values()):
+            weights = {node: 3 if node == ("w",) else 1 for node in given if given[node] < room[node]}
+            for node, weight in weights.items():
+                given[node] = min(given[node] + left * weight / sum(weights.values()), Fraction(room[node]))
+        return {leaf: share for node in given for leaf, share in divide(node, given[node]).items()}
+
+    docs = corpus(spark, [(number, "a " * sizes[path], *path[1:]) for number, path in enumerate(sizes)])
+    found = {tuple(leaf["path"]): leaf["budget"] for leaf in rows_of(mixture(max_epochs=2).plan(docs))}
+    expected = divide((), Fraction(sum(sizes.values())))
+    # Each of the three levels rounds by less than a token.
+    assert found.keys() == expected.keys() and all(abs(found[leaf] - expected[leaf]) < 3 for leaf in found)
+    assert sum(found.values()) == sum(sizes.values())
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -21,14 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.llm.corpus import per_batch
+from gatelens.llm.suffixes import common_rules, with_ancestors
 from gatelens.operators.lookups import join_side
 from gatelens.sources.scratch import materialize, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of more than one label. Any other host's suffix is its last label.
-LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
-
 _LEVELS = ("suffix", "domain", "host")
 # Strengths of priors, in pages. The estimate starts from one pair of pages that suggests the usual strength.
 _WEAKEST, _USUAL, _STRONGEST = 1.0, 10.0, 1000.0
@@ -67,13 +65,14 @@ class UrlFilter:
     """Judges a page by the longest of a short list of ``rules`` that fits, and without one by its host.
 
     A host is blocked if its rate of bad pages exceeds ``max_bad_rate`` with probability ``credibility``.
-    Of equally long rules, a blocking one wins.
+    Of equally long rules, a blocking one wins. ``suffix_rules`` is a table of public suffixes as
+    :mod:`gatelens.llm.suffixes` describes it; by default, the common ones. An empty table of pages stays empty.
     """
 
     rules: Sequence[Rule] = ()
     max_bad_rate: float = 0.3
     credibility: float = 0.95
-    long_suffixes: Sequence[str] = LONG_SUFFIXES
+    suffix_rules: DataFrame | None = None
 
     def __post_init__(self):
         if not 0 < self.credibility < 1 or any(rule.verdict not in (ALLOW, BLOCK) for rule in self.rules):
@@ -102,7 +101,8 @@ class UrlFilter:
         counts = F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad")
         with scratch_scope() as keep:
             hosts = seen.groupBy(host_and_path(F.col("url"))["host"].alias("host")).agg(*counts)
-            hosts = materialize(hosts.withColumns(self._ancestors() | {"root": F.lit("")}))
+            suffix_rules = common_rules(pages.sparkSession) if self.suffix_rules is None else self.suffix_rules
+            hosts = materialize(with_ancestors(materialize(hosts), suffix_rules).withColumn("root", F.lit("")))
             nodes = materialize(_totals(hosts, "root").withColumns(_posterior(F.lit(self.max_bad_rate), _WEAKEST)))
             for parent, level in zip(("root", *_LEVELS), _LEVELS):
                 nodes = _shrink(_totals(hosts, parent, level), nodes, parent, level)
@@ -111,21 +111,6 @@ class UrlFilter:
             rates = (alpha / (alpha + beta)).alias("bad_rate"), bound.alias("lower_bound")
             return keep(nodes.select("host", "domain", "n_labelled", "n_bad", *rates))
 
-    def _ancestors(self) -> dict[str, Column]:
-        """A host's suffix and registered domain, without user and port. An address is its own domain."""
-        name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
-        is_address = name.rlike(r"^(\d+(\.\d+){3}|\[.*\])$")
-        suffix, domain = F.substring_index(name, ".", -1), F.substring_index(name, ".", -2)
-        for n_labels in sorted({listed.count(".") + 1 for listed in self.long_suffixes}):
-            ending = F.substring_index(name, ".", -n_labels)
-            is_listed = ending.isin(*self.long_suffixes)
-            suffix = F.when(is_listed, ending).otherwise(suffix)
-            domain = F.when(is_listed, F.substring_index(name, ".", -n_labels - 1)).otherwise(domain)
-        return {
-            "suffix": F.when(is_address, "").otherwise(suffix),
-            "domain": F.when(is_address, name).otherwise(domain),
-        }
-
     def _fitting_rule(self) -> Column:
         best = F.lit(None).cast("struct<name: string, verdict: string>")
         for rule in sorted(self.rules, key=lambda rule: (len(rule.host + rule.path), rule.verdict == BLOCK)):

@@ -1,11 +1,13 @@
 """URL rules and host reputation. All addresses are made up."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
 from gatelens.llm.corpus import read_table
 from gatelens.llm.queries import URL_RULES, url_verdicts
-from gatelens.llm.url_filter import UrlFilter, beta_quantiles
+from gatelens.llm.url_filter import Rule, UrlFilter, beta_quantiles
 from tests.llm.support import AT_SCALE, with_clashes
 from tests.support import frame, keyed, rows_of, settings
 
@@ -64,6 +66,76 @@ def test_hosts_borrow_from_their_domains_until_they_have_evidence(spark, at_scal
     assert all(0 <= row["lower_bound"] < row["bad_rate"] for row in found.values())
 
 
+def test_a_blocking_rule_wins_a_tie(spark):
+    rules = [Rule("block", "test", "/a/"), Rule("allow", "a.test", "/")]
+    for listed in (rules, rules[::-1]):
+        (found,) = rows_of(UrlFilter(listed).judge(pages(spark, ["http://a.test/a/"]), outcomes(spark, {})))
+        assert (found["rule"], found["verdict"]) == ("test/a/", "block")
+
+
+@pytest.mark.parametrize("at_scale", [False, True])
+def test_suffix_rules_have_wildcards_and_exceptions(spark, at_scale):
+    lines = ["// a comment", "", None, "CO.UK", "co.uk and words", "*.ck", "!www.ck", "*.kobe.jp", "!city.kobe.jp"]
+    domains = {
+        "a.b.co.uk": "b.co.uk",
+        "co.uk": "co.uk",
+        "a.b.com.tr": "com.tr",
+        "a.b.c.ck:80": "b.c.ck",
+        "a.www.ck": "www.ck",
+        "ck": "ck",
+        "a.b.c.kobe.jp": "b.c.kobe.jp",
+        "a.city.kobe.jp": "city.kobe.jp",
+        "[::1]": "[::1]",
+        "": "",
+    }
+    judge = UrlFilter(suffix_rules=frame(spark, [{"value": line} for line in lines], "value string"))
+    with settings(spark, AT_SCALE if at_scale else {}):
+        found = rows_of(judge.reputation(pages(spark, [f"http://{host}/" for host in domains]), outcomes(spark, {})))
+    assert sorted((row["host"], row["domain"]) for row in found) == sorted(domains.items())
+
+
+def test_posteriors_equal_a_plain_walk_down_the_tree(spark):
+    rng, counts = np.random.default_rng(12), {}
+    for suffix in ("org", "com.au", "com.tr"):
+        for domain, rate in enumerate(rng.beta(1, 2, 5)):
+            for host, n_pages in enumerate(rng.integers(1, 15, 4).tolist()):
+                path = suffix, f"d{domain}.{suffix}", f"h{host}.d{domain}.{suffix}"
+                counts[path] = int(rng.binomial(n_pages, rate)), n_pages
+    totals = defaultdict(lambda: np.zeros(2))
+    for path, (bad, n_pages) in counts.items():
+        for depth in range(4):
+            totals[path[:depth]] += bad, n_pages - bad
+    posteriors = {(): totals[()] + [0.3, 0.7]}
+    for depth in (1, 2, 3):
+        others = {path: posteriors[path[:-1]] - own for path, own in totals.items() if len(path) == depth}
+        priors = {path: own / own.sum() for path, own in others.items()}
+        excess, possible = 0.25 / 11, 0.25
+        for path, (rate, rest) in priors.items():
+            if (n_pages := totals[path].sum()) > 1:
+                excess += (totals[path][0] - n_pages * rate) ** 2 / n_pages - rate * rest
+                possible += (n_pages - 1) * rate * rest
+        strength = 1 / np.clip(excess / possible, 1 / 1001, 1 / 2) - 1
+        posteriors |= {path: strength * prior + totals[path] for path, prior in priors.items()}
+
+    labelled = outcomes(spark, {path[-1]: own for path, own in counts.items()})
+    found = keyed(UrlFilter().reputation(pages(spark, []), labelled), "host")
+    for path in counts:
+        row, (alpha, beta) = found[path[-1]], posteriors[path]
+        assert (row["domain"], row["bad_rate"]) == (path[1], pytest.approx(alpha / (alpha + beta)))
+        assert row["lower_bound"] == pytest.approx(np.quantile(rng.beta(alpha, beta, 100_000), 0.05), abs=0.005)
+
+
+def test_the_query_blocks_unlabelled_pages_of_a_bad_domain_without_a_rule(spark, tmp_path):
+    domains = ["spam.com.tr", "fine.com.tr", "spam.com.au", "fine.com.au"]
+    urls = [f"http://h{number // 40}.{domains[number % 4]}/en/{number}" for number in range(440)]
+    pages(spark, urls).write.parquet(str(tmp_path / "pages.parquet"))
+    labels = spark.range(400).selectExpr("id AS doc_id", "int(id % 2) AS quality", "int(id % 37 = 0) AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    unlabelled = url_verdicts(spark, tmp_path).filter("page_id >= 400")
+    found = {(row["domain"], row["n_labelled"], row["rule"], row["verdict"]) for row in rows_of(unlabelled)}
+    assert found == {(domain, 0, None, "block" if "spam" in domain else "allow") for domain in domains}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(UrlFilter().judge(pages(spark, []), outcomes(spark, {}).limit(0))) == []
 

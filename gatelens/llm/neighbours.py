@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, from one small-world graph per shard.
 
 Vectors are dealt to shards by their ids, so dense clusters and copies spread evenly. The index is a
-table with one row of flat arrays per graph, to be stored and searched as often as needed. Every
-query visits every shard, and the shards' answers are merged.
+table with one row of flat arrays per graph, to be stored and searched as often as needed. Queries
+are sent to the index in blocks of bounded size, so a search shuffles no vectors. Every query visits
+every shard. A task merges the answers of its shards, and only the best of each task are shuffled.
 """
 
 from __future__ import annotations
@@ -10,16 +11,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelens.llm.kernels.arrays import bounds_of, in_groups, list_array, ragged
+from gatelens.llm.corpus import in_parts, spread
+from gatelens.llm.kernels.arrays import bounds_of, in_groups, list_array, opens_run, ragged
 from gatelens.llm.kernels.small_world import NONE, Graph
+from gatelens.sources.scratch import materialize, scratch_scope
 
 # Equal vectors are one node, which has ``copies`` consecutive entries of ``ids``.
 INDEX_SCHEMA = (
@@ -51,6 +55,7 @@ class NeighbourSearch:
     A node has ``links`` neighbours per layer and twice that at the bottom. The beams are the numbers
     of candidates that a search keeps; wider ones find more and take longer. There are enough shards
     for none to exceed about ``shard_rows``, and ``min_shards`` as soon as the rows can fill them.
+    A search scans the index once per ``block_bytes`` of queries. Without rows or queries it finds nothing.
     """
 
     links: int = 16
@@ -58,6 +63,7 @@ class NeighbourSearch:
     search_beam: int = 128
     shard_rows: int = 16_384
     min_shards: int = 12
+    block_bytes: int = 32 << 20
 
     def __post_init__(self):
         if self.links < 2:
@@ -71,7 +77,7 @@ class NeighbourSearch:
         rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int"))
         shards = rows.repartitionById(n_shards, "shard")
         shuffled = shards.sortWithinPartitions("dimension", F.hash("id"), "id", "vector")
-        return shuffled.mapInArrow(self._build, INDEX_SCHEMA)
+        return shuffled.mapInArrow(partial(_build, links=self.links, beam=self.build_beam), INDEX_SCHEMA)
 
     def search(self, index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         """Each usable query's ``k`` nearest rows found in a stored ``index``, other than the one with its own id.
@@ -80,42 +86,65 @@ class NeighbourSearch:
         vectors in double precision. Ties go to the smaller id. If an id has several vectors, the best
         score counts.
         """
-        n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-        asked = usable_vectors(queries).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-        # A graph has no id and so comes before its queries, which then stream past it.
-        visits = index.unionByName(asked, allowMissingColumns=True).repartitionById(n_shards, "shard")
-        visits = visits.sortWithinPartitions("dimension", F.asc_nulls_first("id"))
-        found = visits.mapInArrow(partial(self._answer, k=k), "query_id long, vec_id long, score double")
-        found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
-
-    def _build(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_groups(batches, "dimension"):
-            ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
-            _, firsts, codes = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
-            nodes, copies = np.unique(firsts[codes], return_counts=True)
-            arrays = {
-                "ids": ids[np.lexsort((ids, firsts[codes]))],
-                "copies": copies.astype(np.int32),
-                "vectors": vectors[nodes].ravel(),
-                "neighbours": Graph.build(_units(vectors[nodes]), self.links, self.build_beam).flat(),
-            }
-            facts = {"shard": rows["shard"][0].as_py(), "dimension": vectors.shape[1], "links": self.links}
-            yield pa.record_batch(
-                {name: pa.array([value], pa.int32()) for name, value in facts.items()}
-                | {name: list_array(values, bounds_of([len(values)])) for name, values in arrays.items()}
-            )
-
-    def _answer(self, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-        shards: dict[int, _Shard] = {}
-        for batch in batches:
-            is_graph, dimensions = batch["id"].is_null().to_numpy(zero_copy_only=False), batch["dimension"].to_numpy()
-            shards |= {dimensions[row]: _Shard(batch.slice(row, 1)) for row in np.flatnonzero(is_graph)}
-            for dimension, shard in shards.items():
-                queries = batch.select(["id", "vector"]).filter(~is_graph & (dimensions == dimension))
-                for start in range(0, len(queries), _QUERIES_AT_A_TIME):
-                    yield shard.nearest(queries.slice(start, _QUERIES_AT_A_TIME), k, self.search_beam)
+        spark = index.sparkSession
+        n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        graphs = spread(index).coalesce(n_tasks)
+        with scratch_scope() as keep:
+            blocks = in_parts(usable_vectors(queries), 8 * (F.col("dimension") + 2), self.block_bytes)
+            return keep(_ranked(reduce(DataFrame.union, [self._scan(graphs, block, k) for block in blocks]), k))
+
+    def _scan(self, graphs: DataFrame, block: DataFrame, k: int) -> DataFrame:
+        """The stored answers of all shards to one block of queries."""
+        queries = graphs.sparkSession.sparkContext.broadcast(block.toArrow().combine_chunks())
+        try:
+            answer = partial(_answer, queries=queries, k=k, beam=self.search_beam)
+            return materialize(_ranked(graphs.mapInArrow(answer, "query_id long, vec_id long, score double"), k))
+        finally:
+            queries.destroy()
+
+
+def _build(batches: Iterable[pa.RecordBatch], links: int, beam: int) -> Iterator[pa.RecordBatch]:
+    for rows in in_groups(batches, "dimension"):
+        ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
+        _, firsts, codes = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+        nodes, copies = np.unique(firsts[codes], return_counts=True)
+        arrays = {
+            "ids": ids[np.lexsort((ids, firsts[codes]))],
+            "copies": copies.astype(np.int32),
+            "vectors": vectors[nodes].ravel(),
+            "neighbours": Graph.build(_units(vectors[nodes]), links, beam).flat(),
+        }
+        facts = {"shard": rows["shard"][0].as_py(), "dimension": vectors.shape[1], "links": links}
+        yield pa.record_batch(
+            {name: pa.array([value], pa.int32()) for name, value in facts.items()}
+            | {name: list_array(values, bounds_of([len(values)])) for name, values in arrays.items()}
+        )
+
+
+def _answer(batches: Iterable[pa.RecordBatch], queries: Broadcast, k: int, beam: int) -> Iterator[pa.RecordBatch]:
+    best: list[pa.RecordBatch] = []
+    for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
+        asked = queries.value.filter(pc.equal(queries.value["dimension"], row["dimension"][0]))
+        if len(asked):
+            shard = _Shard(row)
+            found = [shard.nearest(some, k, beam) for some in asked.to_batches(_QUERIES_AT_A_TIME)]
+            best = _best(pa.Table.from_batches(best + found), k).to_batches()
+    yield from best
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+
+
+def _best(found: pa.Table, k: int) -> pa.Table:
+    """The rows that :func:`_ranked` would keep, chosen within a task."""
+    asking, ids, scores = (column.to_numpy() for column in found.columns)
+    order = np.lexsort((-scores, ids, asking))
+    order = order[opens_run(asking[order]) | opens_run(ids[order])]
+    order = order[np.lexsort((-scores[order], asking[order]))]
+    return found.take(order[ragged(np.unique(asking[order], return_counts=True)[1])[1] < k])
 
 
 class _Shard:

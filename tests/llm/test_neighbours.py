@@ -37,11 +37,12 @@ def test_a_graph_leads_into_and_out_of_tight_clusters():
     assert np.mean([np.isin(true, own) for true, own in zip(nearest, found)]) >= 0.9
 
 
-def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark, folder):
+@pytest.mark.parametrize("block_bytes", [40, 1 << 20])
+def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark, folder, block_bytes):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (None, [1.0, 0.0]), (7, [4e200, 3e200]), (8, [1.0, 0.0, 0.0])]
     rows += [(9, [0.0, 2.0, 0.0]), *enumerate(unusable, 1), *[(number, [3.0, 4.0]) for number in range(400, 10, -1)]]
-    search, table = NeighbourSearch(shard_rows=100), embeddings(spark, rows)
+    search, table = NeighbourSearch(shard_rows=100, block_bytes=block_bytes), embeddings(spark, rows)
     index = Table(folder).replace(search.index(table))
     found = sorted(tuple(row.values()) for row in rows_of(search.search(index, table.filter("vec_id <= 8"), k=3)))
     expected = [(0, 1, 7), (0, 2, 11), (0, 3, 12), (7, 1, 11), (7, 2, 12), (7, 3, 13), (8, 1, 9)]
@@ -49,6 +50,21 @@ def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark, folder):
     assert [row[3] for row in found] == pytest.approx([0.8, 0.6, 0.6, 0.96, 0.96, 0.96, 0], abs=1e-15)
 
 
+def test_tasks_merge_many_shards_for_each_block_of_queries(spark, folder):
+    vectors = np.random.default_rng(11).normal(size=(600, 6))
+    ids = np.arange(600) % 550
+    search = NeighbourSearch(shard_rows=15, block_bytes=1000)
+    table = embeddings(spark, zip(ids.tolist(), vectors.tolist()))
+    index = Table(folder).replace(search.index(table))
+    found = rows_of(search.search(index, table.filter("vec_id % 12 = 0"), k=4).orderBy("query_id", "rank"))
+    expected = []
+    for query in range(0, 550, 12):
+        cosines = (unit(vectors) @ unit(vectors[ids == query]).T).max(axis=1)
+        expected += [(query, other) for other in dict.fromkeys(ids[np.argsort(-cosines)]) if other != query][:4]
+    assert [(row["query_id"], row["vec_id"]) for row in found] == expected
+    assert rows_of(search.search(index, table.limit(0), k=4)) == []
+
+
 def test_an_empty_index_answers_nothing(spark):
     search = NeighbourSearch()
     assert rows_of(search.search(search.index(embeddings(spark, [])), embeddings(spark, [(1, [1.0])]), k=5)) == []

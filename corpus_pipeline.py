@@ -40,11 +40,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur more than once, and drop the documents that consist of nothing else.
+    """Cut out the later copies of passages, and drop the documents that consist of nothing else.
 
-    Every occurrence goes, the first too, and a repeated row repeats its text. Null and short texts stay as they are.
+    The first copy, in the document with the smallest id, stays. Repeated rows are cut alike, and null and short
+    texts stay as they are.
     """
-    cut = RepeatRemover(min_bytes=REPEAT_BYTES).remove(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    remover = RepeatRemover(min_bytes=REPEAT_BYTES, keep_first=True)
+    cut = remover.remove(docs.select("doc_id", "text", F.struct("*").alias("row")))
     cut = cut.filter((F.size("removed_spans") == 0) | F.col("kept_text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text").cast("long"))
     return cut.select(row.alias("row")).select("row.*")
@@ -62,7 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the target mixture: a document's row once for each epoch in which it is drawn.
 
     A text without words is never drawn, a null language or source is a node of its own, and rows that share
-    an id and a leaf are drawn together.
+    an id and a leaf are drawn together. Of the last document of a leaf, only the first ``tokens_taken`` words count.
     """
     return target_mixture().draw(docs)
 

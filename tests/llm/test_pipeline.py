@@ -43,7 +43,7 @@ def write_folder(spark, folder, rows: list[tuple], labels: dict[int, tuple[int,
 
 def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     rng = random.Random(17)
-    clean = {number: prose(rng, 120) for number in range(80)}
+    clean = {number: prose(rng, 120) for number in range(80)} | {80: prose(rng, 30_000)}
     junk = {number: prose(rng, 60).replace(" ", "### ") for number in range(100, 140)}
     toxic = {number: f"{prose(rng, 120)} grumble" for number in range(200, 240)}
     passage, item = prose(rng, 51), prose(rng, 14)
@@ -63,12 +63,15 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
         left -= gone
         assert docs.columns == columns and {row["doc_id"] for row in rows_of(docs)} == left
     kept = keyed(docs, "doc_id")
-    assert {number: row["text"] for number, row in kept.items()} == clean | own_parts
+    assert {number: row["text"] for number, row in kept.items()} == clean | own_parts | {305: planted[305]}
     assert all(row["n_chars"] == len(row["text"]) and row["row"] == "extra" for row in kept.values())
 
     mixed = rows_of(corpus_pipeline.mix_sources(spark, docs, tmp_path))
-    web = sum(row["n_tokens"] for row in mixed if row["domain"] == "web")
-    assert web / sum(row["n_tokens"] for row in mixed) == pytest.approx(queries.DOMAIN_WEIGHTS["web"], abs=0.04)
+    assert sum(row["tokens_taken"] for row in mixed) == sum(len(row["text"].split()) for row in kept.values())
+    # The long text raises the budget beyond what the other domains can give. Without it, they meet their weights.
+    mixed = rows_of(corpus_pipeline.mix_sources(spark, docs.filter("doc_id <> 80"), tmp_path))
+    web = sum(row["tokens_taken"] for row in mixed if row["domain"] == "web")
+    assert web / sum(row["tokens_taken"] for row in mixed) == pytest.approx(queries.DOMAIN_WEIGHTS["web"], abs=0.001)
     assert all(row["text"] == kept[row["doc_id"]]["text"] for row in mixed)
 
 

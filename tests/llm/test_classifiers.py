@@ -1,14 +1,18 @@
 """Language identification and quality grades: their optimisers, held-out accuracy and odd rows."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from gatelens.llm.corpus import read_table
-from gatelens.llm.kernels.linear import SparseRows, fit_ordinal, fit_svm, tail_probabilities
+from gatelens.llm.kernels.linear import SparseRows, fit_ordinal, fit_svm, ordinal_gradients, tail_probabilities
 from gatelens.llm.language_id import LanguageIdentifier, LanguageTrainer
-from gatelens.llm.quality import QualityModel, QualityTrainer
+from gatelens.llm.quality import QualityModel, QualityTrainer, text_features
 from gatelens.llm.queries import CLEAN, identified_languages, quality_model
 from tests.llm.support import documents, prose
 from tests.support import frame, keyed, rows_of
@@ -43,6 +47,65 @@ def test_ordinal_regression_recovers_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.12)
 
 
+def test_ordinal_gradients_are_the_slopes_of_the_plain_likelihood():
+    rng = np.random.default_rng(19)
+    matrix, grades, point = rng.normal(size=(40, 3)), rng.integers(0, 4, 40), rng.normal(size=6)
+
+    def loss(point: np.ndarray) -> float:
+        cuts, total = np.cumsum([point[3], *np.exp(point[4:])]), 0.0
+        for row, grade in zip(matrix, grades):
+            at_most = [0, *(1 / (1 + math.exp(row @ point[:3] - cut)) for cut in cuts), 1]
+            total -= math.log(at_most[grade + 1] - at_most[grade])
+        return total / len(grades)
+
+    found = ordinal_gradients(sparse(matrix), grades, point[:3], point[3:])
+    slopes = [(loss(point + nudge) - loss(point - nudge)) / 2e-6 for nudge in np.eye(6) * 1e-6]
+    assert [*found["weights"], *found["steps"]] == pytest.approx(slopes, abs=1e-5)
+
+
+def test_grades_equal_the_cumulative_link_applied_text_by_text(spark):
+    rng = random.Random(20)
+    texts = [None, "", "### 12 !!", *(prose(rng, size) for size in (1, 5, 80, 50_000))]
+    described = [text_features([(text or "").encode()], None) for text in texts]
+    weights = {feature: rng.gauss(0, 0.1) for row in described for feature in row.features.tolist()[:300:2]}
+    model = QualityModel((1.0, 2.0, 5.0), (-0.5, 0.7), tuple(weights), tuple(weights.values()))
+    found = keyed(model.grade(documents(spark, enumerate(texts)), min_grade=2), "doc_id")
+    for number, row in enumerate(described):
+        score = sum(weights.get(feature, 0) * float(value) for feature, value in zip(row.features, row.values))
+        middling, best = (1 / (1 + math.exp(cut - score)) for cut in model.thresholds)
+        expected = (1 - middling) + 2 * (middling - best) + 5 * best
+        assert found[number]["tail_probabilities"] == pytest.approx([1, middling, best], abs=1e-6)
+        assert found[number]["expected_grade"] == pytest.approx(expected, abs=1e-5)
+        assert found[number]["keep"] == (bool(texts[number]) and middling >= 0.5)
+
+
+@pytest.mark.parametrize("scale", [1, 0], ids=["random machines", "all contests tied"])
+def test_languages_equal_a_plain_tournament_of_families_and_then_members(spark, scale):
+    families, rng = [["a", "b", "c"], ["d"], ["e", "f"]], random.Random(21)
+    machines = scale * np.random.default_rng(21).normal(size=(7, 8193))
+
+    def tournament(rivals: list, margins: list[float]) -> tuple:
+        results = [[] for _ in rivals]
+        for (one, other), margin in zip(combinations(range(len(rivals)), 2), margins):
+            results[one].append(margin)
+            results[other].append(-margin)
+        records = [(sum(margin > 0 for margin in own), min(own, default=math.inf)) for own in results]
+        return rivals[records.index(max(records))], 1 / (1 + math.exp(-4 * max(records)[1]))
+
+    texts = [f"{prose(rng, size)}, OK 1" for size in [*range(40), 20_000]]
+    found = keyed(LanguageIdentifier(families, machines).identify(documents(spark, enumerate(texts))), "doc_id")
+    for number, text in enumerate(texts):
+        letters = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text} ".encode().lower())
+        trigrams = [int.from_bytes(letters[start : start + 3], "little") for start in range(len(letters) - 2)]
+        counts = Counter(trigram * 2654435761 % 2**32 >> 19 for trigram in trigrams)
+        profile = {feature: math.sqrt(count / len(trigrams)) for feature, count in counts.items()} | {8192: 0.1}
+        margins = [sum(machine[feature] * value for feature, value in profile.items()) for machine in machines]
+        family, first = tournament(families, margins[:3])
+        language, second = tournament(family, margins[3:6] if family == families[0] else margins[6:])
+        assert found[number]["lang_pred"] == language
+        assert found[number]["score"] == pytest.approx(first * second, abs=1e-5)
+
+
 def test_close_languages_are_told_apart_within_their_family(spark, folder):
     rng = random.Random(13)
     rows = [(number, prose(rng, 40, SYLLABLES[lang]), lang) for number, lang in enumerate([*SYLLABLES] * 40)]

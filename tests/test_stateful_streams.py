@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gatelens.detectors.guessing import BruteForce, CredentialStuffing
 from gatelens.plans.feature_store import IncompleteHistory
@@ -68,6 +69,31 @@ def test_a_flood_is_thinned_before_it_goes_to_its_entitys_state():
     assert sent["flood"] == {*range(14_500, 15_000), *range(13_000, 15_000, 10)} and len(sent["ann"]) == 3
 
 
+def test_many_new_values_of_one_entity_are_spread_and_reach_its_state_as_counts(spark):
+    uses = spark.range(0, 4000, numPartitions=4).selectExpr(
+        "IF(id < 3, 'ann', 'scanner') AS entity_id",
+        "concat(IF(id % 4 = 0, 'device_id=', 'resource_accessed=device_id='), id) AS use",
+    )
+    sent = uses.mapInPandas(features._tally, features._TALLY).groupBy("entity_id", "lane")
+    totals = sent.agg(F.count("*"), F.count("use"), F.sum("device_id"), F.sum("resource_accessed"))
+
+    passed_on = {("scanner", lane, 1000 - 3 * (lane == 1), 1000 - 3 * (lane == 1), 0, 0) for lane in range(1, 5)}
+    assert set(map(tuple, totals.collect())) == {("ann", 0, 3, 3, 1, 2), ("scanner", 0, 4, 0, 999, 2998), *passed_on}
+
+
+def test_online_features_of_an_entity_that_keeps_using_new_values(spark, catalog, folder, tmp_path):
+    log = [
+        event(n, at(seconds=n), entity_id="scanner", device_id=f"d{n % 700}", resource_accessed=f"r{n % 900}")
+        for n in range(1000)
+    ]
+    log += [event(1000 + n, at(seconds=400 * n), device_id=None) for n in range(3)]
+    job, cut = OnlineFeatures(folder, catalog), at(seconds=500)
+    job.replay(logs(spark, [row for row in log if row["event_ts"] < cut], log[499:1000] + log[-1:]))
+
+    expected = run_sql(streams_sql.STREAM_CAUSAL_FEATURES, data_folder(tmp_path, access_events=log))
+    assert_same_rows(job.store.features.read().select(*FEATURE_ROW), expected)
+
+
 def test_windows_close_so_that_state_stays_bounded_and_late_rows_are_folded_in(spark, folder, tmp_path):
     days = [
         [event(10 * day + n, at(days=day, minutes=n - 2), login_status="failed" if n else None) for n in range(5)]

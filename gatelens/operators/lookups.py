@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from gatelens.operators.slices import Slices
 
-MAX_LOOKUP_ROWS = 20_000
+MAX_LOOKUP_ROWS, MAX_LOOKUP_BYTES = 20_000, 32 << 20
 MAX_LISTED_VALUES = 2_000
 
 # Session setting: the most bytes of rows that :func:`join_side` sends to every executor.
@@ -19,8 +19,10 @@ DEFAULT_MAX_BROADCAST = 32 << 20
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
-    """Mark ``table`` for broadcast if a count shows it to be small, and else leave the join to Spark."""
-    return F.broadcast(table) if table.limit(MAX_LOOKUP_ROWS + 1).count() <= MAX_LOOKUP_ROWS else table
+    """Mark ``table`` for broadcast if it measures small in rows and in bytes, and else leave the join to Spark."""
+    sizes = table.select(_bytes_in_memory(F.struct("*"), table.schema).alias("size")).limit(MAX_LOOKUP_ROWS + 1)
+    n_rows, n_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
+    return F.broadcast(table) if n_rows <= MAX_LOOKUP_ROWS and (n_bytes or 0) <= MAX_LOOKUP_BYTES else table
 
 
 def few_values(keys: DataFrame) -> list | None:

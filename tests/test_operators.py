@@ -13,7 +13,7 @@ from gatelens.operators.bursts import BURST, Bursts
 from gatelens.operators.components import connected_components
 from gatelens.operators.frames import with_frame_totals
 from gatelens.operators.history import Lookback, distinct_before, is_first, own_rows, with_history
-from gatelens.operators.lookups import MAX_BROADCAST_SETTING, join_side
+from gatelens.operators.lookups import MAX_BROADCAST_SETTING, MAX_LOOKUP_ROWS, as_lookup, join_side
 from gatelens.operators.quantiles import exact_medians, sketch_quantiles, value_counts
 from gatelens.operators.ranks import FROZEN_LAYOUT, freeze, frozen_ranks, with_approximate_ranks, with_percentile_ranks
 from gatelens.operators.slices import Slices
@@ -249,3 +249,11 @@ def test_newest_takes_the_whole_row_and_ranks_null_lowest(spark):
     table = spark.createDataFrame(versions, "key string, version long, note string")
     result = sorted(tuple(row.values()) for row in rows_of(newest(table, ["key"], ["version"], n=F.count("*"))))
     assert result == [("a", 2, None, 3), ("b", None, "only", 1)]
+
+
+@pytest.mark.parametrize(
+    "n_rows, width, is_sent", [(0, 1, True), (40, 100, True), (40, 1 << 20, False), (MAX_LOOKUP_ROWS + 1, 1, False)]
+)
+def test_a_lookup_is_broadcast_only_if_it_is_small_in_rows_and_in_bytes(spark, n_rows, width, is_sent):
+    table = spark.range(n_rows).select("id", F.array(F.rpad(F.col("id").cast("string"), width, "x")).alias("notes"))
+    assert ("broadcast" in as_lookup(table)._jdf.queryExecution().analyzed().toString()) == is_sent

@@ -56,7 +56,7 @@ class JaccardJoin:
     Words lie between ASCII white space, with A-Z lower-cased. A text with fewer words is one shingle;
     a null or wordless text has none and links with nothing. Shingles are compared by 62-bit hashes.
     Rows without an id are left out. Rows that share an id are one document, which has the links of
-    all its texts and the size of the largest.
+    all its texts and the size of the largest. An empty table gives no rows.
 
     A task joins about ``tile_sets`` sets or ``tile_shingles`` shingles at a time. That changes no result.
     """

@@ -149,7 +149,8 @@ class QualityTrainer:
     def fit(self, docs: DataFrame, ratings: DataFrame) -> QualityModel:
         """Learn from ``ratings`` of ``doc_id`` and a numeric ``grade`` with at most 32 distinct values.
 
-        Ratings without a document or a grade are ignored. A text counts once per distinct grade.
+        Ratings without a document or a grade are ignored. A text counts once per distinct grade. Where
+        rows share an id, the rating is taken for the text that sorts first. An empty table gives no grades.
         """
         with scratch_scope():
             sample = materialize(self._sample(docs, ratings))

@@ -5,6 +5,8 @@ aggregation. Every window that took a row is among the batch's updates, and all
 those. Rows of older windows therefore go to a side table, and are folded into the stored result from there.
 
 A collector whose clock runs ahead closes windows too early. That makes batches slower, but loses nothing.
+
+Sliding windows per entity are too many for the state store, and are counted from a stored log instead.
 """
 
 from __future__ import annotations
@@ -15,17 +17,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.features.log import of_entities_in
 from gatelens.functions.clock import DAY, HOUR, MINUTE, floor_to, from_micros, micros
 from gatelens.functions.labels import has_failed, is_flagged, is_serious
 from gatelens.functions.numbers import mean_from_tenths, sum_of_tenths
+from gatelens.operators.lookups import join_side
 from gatelens.operators.top import newest
 from gatelens.sources.files import Folder
 from gatelens.sources.layouts import Layout
-from gatelens.sources.scratch import scratch_scope
-from gatelens.sources.tables import MergedTable, Table
+from gatelens.sources.scratch import materialize, scratch_scope
+from gatelens.sources.tables import MergedTable, Table, Versions
 from gatelens.streaming.runner import BatchwiseJob, bundle, unbundle, with_watermark
 
+_WATERMARK = "watermark.json"
+
 
 def _added_up(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in key])
@@ -118,11 +122,13 @@ class HourlyTimeline(ClosingWindows):
         return self._hours.read().select(hour_start, "total_events", "alerts", "live_threats", mean)
 
 
-class FailedLoginWindows(ClosingWindows):
+class FailedLoginWindows(BatchwiseJob):
     """Keeps the sliding ``windows`` current in which an entity has many failed logins. Copies count once.
 
-    Most windows close without being stored, and late failures may yet take one over the threshold. So the
-    attempts are also logged by day, and the windows of a late event are counted again from that log.
+    An event lies in many windows, and hardly any of them is ever reported. So no window is held in the state store.
+    The attempts are logged by day, a batch finds the windows over the threshold from the failures alone, and only
+    for those are all attempts counted. That serves late events like any others. They are also listed in ``late``,
+    if one of their windows had ended ``delay`` or more before the newest event of the earlier batches.
     """
 
     COLUMNS = ("event_id", "entity_id", "event_ts", "login_status")
@@ -135,41 +141,58 @@ class FailedLoginWindows(ClosingWindows):
         slide_minutes: int = 5,
         delay: str = "1 hour",
     ):
+        if window_minutes % slide_minutes:
+            raise ValueError("the window must be a whole number of slides")
+        super().__init__(location)
+        self._length, self._slide = window_minutes * MINUTE, slide_minutes * MINUTE
+        self._min_failures, self._delay = min_failures, delay
         key = ["entity_id", "window_start"]
         self.windows = MergedTable(location / "windows", key, partial(newest, key=key, version=["attempts"]))
-        super().__init__(location, self.windows, window_minutes * MINUTE, slide_minutes * MINUTE, delay)
-        self._min_failures = min_failures
+        self.late = Table(location / "late")
         self._log = Table(location / "attempts", layout=Layout(day_of="event_ts"))
+        self._watermark = Versions(location / "watermark")
 
-    @staticmethod
-    def _counts() -> list[Column]:
-        return [F.count_if(has_failed()).alias("failures"), F.count("*").alias("attempts")]
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self.COLUMNS)
 
-    def aggregate(self, windowed: DataFrame) -> DataFrame:
-        # With the window in its key, the deduplication lets a row through exactly as long as the window is open.
-        return windowed.dropDuplicates(["window", "event_id"]).groupBy("entity_id", "window").agg(*self._counts())
+    def process(self, batch: DataFrame, tag: str) -> None:
+        if self._watermark.has(tag):
+            return
+        watermark = self._watermark.latest().read_json(_WATERMARK) if self._watermark.exists() else None
+        delayed = batch.withColumn("delayed", F.col("event_ts") - F.lit(self._delay).cast("interval"))
+        oldest_slot, reached = delayed.agg(F.min(self._slot()), F.max(micros("delayed"))).first()
+        if None not in (watermark, oldest_slot) and oldest_slot + self._slide <= watermark:
+            behind = batch.filter(self._slot() + self._slide <= watermark)
+            self.late.append(behind.distinct().join(self._log.read(near=behind), "event_id", "left_anti"), tag)
+        self._log.append(batch, tag)
+        with scratch_scope():
+            self.windows.upsert(self._reported(self._log.read_commit(tag)), tag)
+        with self._watermark.commit(tag=tag) as folder:
+            folder.write_json(_WATERMARK, max({watermark, reached} - {None}, default=None))
 
-    def store(self, totals: DataFrame, arrivals: DataFrame, behind: DataFrame | None, tag: str) -> None:
-        if behind is not None:
-            late = behind.distinct()
-            if self._log.exists():
-                late = late.join(self._log.read(near=behind), "event_id", "left_anti")
-            self.late.append(late, tag)
-        self._log.append(arrivals, tag)
-        if behind is not None:
-            totals = totals.unionByName(self._counted_again(self.late.read_commit(tag)))
-        start = from_micros(F.col("start")).alias("window_start")
-        reported = totals.filter(F.col("failures") >= self._min_failures)
-        self.windows.upsert(reported.select("entity_id", start, "failures", "attempts"), tag)
-
-    def _counted_again(self, late: DataFrame) -> DataFrame:
-        """All windows of the ``late`` events, from the log of the days around them."""
-        reach, slot = self._length - self._slide, F.col("slot")
-        starts = F.explode(F.sequence(slot - reach, slot, F.lit(self._slide)))
-        touched = late.select("entity_id", self._slot().alias("slot")).distinct()
+    def _slot(self) -> Column:
+        """The start of an event's last window."""
+        return floor_to(micros("event_ts"), self._slide)
+
+    def _reported(self, arrivals: DataFrame) -> DataFrame:
+        """Those windows of the ``arrivals`` that have enough failures, from the log of the days around them."""
+        reach, slot, start, step = self._length - self._slide, F.col("slot"), F.col("start"), F.lit(self._slide)
+        arrivals, per_slot = arrivals.withColumn("slot", self._slot()), ["entity_id", "slot"]
         around = F.explode(F.array_append(F.sequence(slot - reach, slot + reach, F.lit(DAY)), slot + self._length - 1))
-        logged = self._log.read(near=touched.select(around).select(from_micros(F.col("col")).alias("event_ts")))
-        slots = of_entities_in(logged, late).distinct().groupBy("entity_id", self._slot().alias("slot"))
-        spread = slots.agg(*self._counts()).withColumn("start", starts).drop("slot")
-        wanted = spread.join(touched.withColumn("start", starts), ["entity_id", "start"], "left_semi")
-        return _added_up(wanted, "entity_id", "start")
+        times = arrivals.select("slot").distinct().select(around).select(from_micros(F.col("col")).alias("event_ts"))
+        logged = self._log.read(near=materialize(times)).withColumn("slot", self._slot())
+
+        deciding = logged.filter(has_failed()) if self._min_failures > 0 else logged
+        failures = deciding.distinct().groupBy(*per_slot).agg(F.count_if(has_failed()).alias("failures"))
+        failures = failures.withColumn("start", F.explode(F.sequence(slot - reach, slot, step))).drop("slot")
+        over = _added_up(failures, "entity_id", "start").filter(F.col("failures") >= self._min_failures)
+        parts = materialize(over.withColumn("slot", F.explode(F.sequence(start, start + reach, step))))
+
+        both = logged.withColumn("is_new", F.lit(False)).unionByName(arrivals.withColumn("is_new", F.lit(True)))
+        inside = join_side(both, materialize(parts.select(*per_slot).distinct()), per_slot, "left_semi", "event_id")
+        attempts = inside.groupBy(*per_slot).agg(
+            F.count_distinct("event_id").alias("attempts"), F.count_if("is_new").alias("arrivals")
+        )
+        totals = _added_up(parts.join(attempts, per_slot).drop("slot"), "entity_id", "start", "failures")
+        touched = totals.filter("arrivals > 0")
+        return touched.select("entity_id", from_micros(start).alias("window_start"), "failures", "attempts")

@@ -112,7 +112,7 @@ def test_windows_close_so_that_state_stays_bounded_and_late_rows_are_folded_in(s
     finally:
         query.stop()
 
-    assert state_rows == [5 * 12 + 13] * len(days)
+    assert state_rows == [0] * len(days)
     assert list(keyed(job.late.read())) == ["e00099"]
     data = data_folder(tmp_path / "data", access_events=[late, *sum(days, [])])
     expected = run_sql(streams_sql.STREAM_FAILED_LOGIN_WINDOWS, data)
@@ -120,6 +120,22 @@ def test_windows_close_so_that_state_stays_bounded_and_late_rows_are_folded_in(s
     assert_same_rows(job.windows.read(), expected)
 
 
+def test_quiet_entities_take_no_state_and_a_late_success_reaches_its_windows(spark, folder, tmp_path):
+    quiet = [event(100 + n, at(days=1), entity_id=f"user-{n}") for n in range(200)]
+    failures = [event(n, at(days=1, minutes=n), login_status="failed") for n in range(5)]
+    success, job, inbox = event(9, at(days=1, minutes=-1)), FailedLoginWindows(folder), folder / "arrivals"
+    for delivery in logs(spark, [], quiet + failures, [success, success, failures[0]]):
+        delivery.coalesce(1).write.mode("append").parquet(inbox.path)
+        query = job.start(watch(inbox, schemas.ACCESS_EVENTS))
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+
+    data = data_folder(tmp_path / "data", access_events=[*quiet, *failures, success])
+    expected = run_sql(streams_sql.STREAM_FAILED_LOGIN_WINDOWS, data)
+    assert sorted(row["attempts"] for row in expected) == [5] + [6] * 11
+    assert_same_rows(job.windows.read(), expected)
+
+
 def test_an_hour_takes_rows_before_and_after_it_has_closed(spark, folder):
     deliveries = [[(0, 10.0), (9, 50.0)], [(0.5, 20.1), (9.5, 70.0), (3, 5.0)], [(0.75, 90.0), (-600_000, 1.0)]]
     numbered = [[alert(int(risk), at(hours=hour), risk, "High") for hour, risk in rows] for rows in deliveries]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gatelens.models.classifier import BOOSTED_TREES, Classifier, ClassifierSpec
 from gatelens.models.training_data import INPUTS, with_split
+from gatelens.operators import quantiles
 from gatelens.plans import stages
 from gatelens.sources.tables import Versions
 from tests.support import assert_same_rows, rows_of
@@ -57,3 +58,18 @@ def test_the_split_neither_shuffles_nor_copies_the_classifiers_inputs(spark, fol
     split = with_split(scored.select("event_id", F.expr("replace(attack_type, 'none', 'normal') AS true_class")))
     assert_same_rows(held_out.select(*split.columns), rows_of(split.filter("split = 'test'")))
     assert Classifier.load(Versions(folder / "model").latest()).ensemble.leaf_rows.sum() == 200 - held_out.count()
+
+
+@pytest.mark.parametrize("sample_rows", [12, 3000])
+def test_medians_are_exact_whether_or_not_a_sample_brackets_them(spark, monkeypatch, sample_rows):
+    sketch, sketched = quantiles.sketch_quantiles, []
+
+    def recording(rows, columns, *how):
+        sketched.append((rows.count(), list(columns)))
+        return sketch(rows, columns, *how)
+
+    monkeypatch.setattr(quantiles, "sketch_quantiles", recording)
+    monkeypatch.setattr(quantiles, "_MEDIAN_SAMPLE_ROWS", sample_rows)
+    rows = spark.range(4000, numPartitions=2).selectExpr("id * id AS square", "int(id % 50 = 0) AS flag")
+    assert quantiles.exact_medians(rows, rows.columns) == {"square": (1999**2 + 2000**2) / 2, "flag": 0.0}
+    assert sketched[0][0] < 4000 and sketched[1:] in ([], [(4000, ["square"])])

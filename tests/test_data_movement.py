@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gatelens.domain import FEATURES
 from gatelens.models.classifier import BOOSTED_TREES, Classifier, ClassifierSpec
 from gatelens.models.training_data import INPUTS, with_split
 from gatelens.operators import quantiles
@@ -73,3 +74,10 @@ def test_medians_are_exact_whether_or_not_a_sample_brackets_them(spark, monkeypa
     rows = spark.range(4000, numPartitions=2).selectExpr("id * id AS square", "int(id % 50 = 0) AS flag")
     assert quantiles.exact_medians(rows, rows.columns) == {"square": (1999**2 + 2000**2) / 2, "flag": 0.0}
     assert sketched[0][0] < 4000 and sketched[1:] in ([], [(4000, ["square"])])
+
+
+def test_embeddings_are_shuffled_once_at_most(spark, folder, written, shuffles):
+    assert stages.train_baseline(random_events(spark, FEATURES), folder / "scored", folder / "model").count() == 200
+    shuffled = shuffles(written[-1])
+    assert sum("embed_0" in columns for columns in shuffled) <= 1
+    assert shuffled and not any("_payload" in columns for columns in shuffled)

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gatelens.domain import FEATURES
+from gatelens.features import behaviour
 from gatelens.models.classifier import BOOSTED_TREES, Classifier, ClassifierSpec
 from gatelens.models.training_data import INPUTS, with_split
 from gatelens.operators import quantiles
+from gatelens.operators.slices import TASK_ROWS_SETTING
 from gatelens.plans import stages
+from gatelens.sources.schemas import ACCESS_EVENTS
 from gatelens.sources.tables import Versions
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, at, event, frame, rows_of, settings
 
 
 @pytest.fixture
@@ -81,3 +84,12 @@ def test_embeddings_are_shuffled_once_at_most(spark, folder, written, shuffles):
     shuffled = shuffles(written[-1])
     assert sum("embed_0" in columns for columns in shuffled) <= 1
     assert shuffled and not any("_payload" in columns for columns in shuffled)
+
+
+def test_a_longer_log_gets_more_tasks_and_not_larger_ones(spark):
+    log = [event(n, at(seconds=n), entity_id=f"user-{n % 1000}", device_id=f"d{n % 3}") for n in range(4000)]
+    events = frame(spark, log, ACCESS_EVENTS)
+    with settings(spark, {TASK_ROWS_SETTING: "200"}):
+        flags = behaviour.measure(events, behaviour.novelty)
+        assert max(size for _, size in flags.groupBy(F.spark_partition_id()).count().collect()) < 400
+    assert_same_rows(flags, rows_of(behaviour.measure(events, behaviour.novelty)))

@@ -11,6 +11,7 @@ from gatelens.features import behaviour
 from gatelens.models.classifier import BOOSTED_TREES, Classifier, ClassifierSpec
 from gatelens.models.training_data import INPUTS, with_split
 from gatelens.operators import quantiles
+from gatelens.operators.ranks import with_percentile_ranks
 from gatelens.operators.slices import TASK_ROWS_SETTING
 from gatelens.plans import stages
 from gatelens.sources.schemas import ACCESS_EVENTS
@@ -93,3 +94,10 @@ def test_a_longer_log_gets_more_tasks_and_not_larger_ones(spark):
         flags = behaviour.measure(events, behaviour.novelty)
         assert max(size for _, size in flags.groupBy(F.spark_partition_id()).count().collect()) < 400
     assert_same_rows(flags, rows_of(behaviour.measure(events, behaviour.novelty)))
+
+
+def test_rounded_scores_are_ranked_without_shuffling_their_rows(spark, shuffles):
+    rows = spark.range(900).selectExpr("string(id) AS event_id", "id * id % 37 / 100 AS score")
+    ranked = with_percentile_ranks(rows, {"rank": "score"}, few_values=True)
+    assert not any("event_id" in columns for columns in shuffles(ranked))
+    assert sorted(ranked.collect()) == sorted(with_percentile_ranks(rows, {"rank": "score"}).collect())

@@ -14,6 +14,7 @@ from gatelens.operators import quantiles
 from gatelens.operators.ranks import with_percentile_ranks
 from gatelens.operators.slices import TASK_ROWS_SETTING
 from gatelens.plans import stages
+from gatelens.plans.event_store import EventStore
 from gatelens.sources.schemas import ACCESS_EVENTS
 from gatelens.sources.tables import Versions
 from tests.support import assert_same_rows, at, event, frame, rows_of, settings
@@ -101,3 +102,11 @@ def test_rounded_scores_are_ranked_without_shuffling_their_rows(spark, shuffles)
     ranked = with_percentile_ranks(rows, {"rank": "score"}, few_values=True)
     assert not any("event_id" in columns for columns in shuffles(ranked))
     assert sorted(ranked.collect()) == sorted(with_percentile_ranks(rows, {"rank": "score"}).collect())
+
+
+def test_a_log_with_copies_is_stored_in_one_shuffle(spark, folder, written, shuffles):
+    log, store = [event(n, at(seconds=n)) for n in range(100)], EventStore(folder)
+    store.seed(frame(spark, log + log[:40], ACCESS_EVENTS))
+    assert len(shuffles(*written)) == 1
+    assert sorted(row.event_id for row in store.events.read().collect()) == [row["event_id"] for row in log]
+    assert store.events.read_keys(["e00007"]).count() == 1

@@ -1,7 +1,7 @@
 """Guessing attacks while they last.
 
-Bursts of logins are stored as summaries that can be added up, one per burst and entity. A batch reduces
-its events to summaries of the same kind, and session windows merge them with the stored bursts that they
+Bursts of logins are stored as summaries that can be added up, one per burst and entity. A batch turns
+its events into summaries of the same kind, and session windows merge them with the stored bursts that they
 touch. So an event can extend a burst or join two however late it comes, and none is read a second time.
 
 The sessions are merged batch by batch against a table, and not in the state store. There, Spark would show
@@ -46,6 +46,10 @@ def _added_up(summaries: DataFrame, *key: str | Column, **more: Column) -> DataF
     )
 
 
+def _per_burst(summaries: DataFrame) -> DataFrame:
+    return _added_up(summaries, *_BURST, targeted_entities=F.count("*"), breached_entities=F.count_if("breached"))
+
+
 class GuessingEpisodes(ArrivalMonitor):
     """Keeps the bursts that the two guessing detectors would report over all events so far."""
 
@@ -73,17 +77,25 @@ class GuessingEpisodes(ArrivalMonitor):
             return
         summaries = materialize(self._summaries(timed(arrivals.filter(F.col("source_ip").isNotNull()))))
         merges = materialize(self._merges(summaries))
-        touched = materialize(join_side(summaries, merges, _BURST, "inner", spread_by="entity_id"))
+        drawn, was_stored = summaries.withColumn("draw", F.xxhash64("first")), F.col(REVISION) > 0
+        placed = join_side(drawn, merges, _BURST, "left", spread_by="draw").drop("draw")
+        placed = materialize(placed.filter(F.col("start").isNotNull() | ~was_stored))
+        touched = placed.filter("start IS NOT NULL")
 
         merged_key = [*_SERIES, F.col("start").alias("burst"), from_micros(F.col("end")).alias("end_ts")]
         merged = _added_up(touched, *merged_key, "entity_id", breached=F.bool_or("breached"))
-        merged = merged.withColumn(REVISION, F.lit(self._bursts.next_number()))
-        was_stored = F.col(REVISION) > 0
-        changes = self._reported(merged, stands=True).union(self._reported(touched.filter(was_stored), stands=False))
+        # Most logins are a burst by themselves, and have nothing to be added to.
+        own_span = {"burst": F.col("first")[TIME], "end_ts": from_micros(F.col("last"))}
+        alone = placed.filter("start IS NULL").withColumns(own_span).select(*merged.columns)
+        merged, alone = (rows.withColumn(REVISION, F.lit(self._bursts.next_number())) for rows in (merged, alone))
+        one_entity = {"targeted_entities": F.lit(1), "breached_entities": F.col("breached").cast("int")}
+        standing = _per_burst(merged).unionByName(alone.withColumns(one_entity), allowMissingColumns=True)
+        replaced = _per_burst(touched.filter(was_stored))
+        changes = self._reported(standing, stands=True).union(self._reported(replaced, stands=False))
         self._episodes.upsert(changes.withColumn(REVISION, F.lit(self._episodes.next_number())), tag)
 
         retired = merges.filter(was_stored).select(*_BURST, from_micros(F.col("until")).alias("end_ts"))
-        self._bursts.append(merged.unionByName(retired, allowMissingColumns=True), tag)
+        self._bursts.append(merged.union(alone).unionByName(retired, allowMissingColumns=True), tag)
 
     def _gap(self) -> Column:
         return F.coalesce(*[F.when(F.col("rule_class") == name, gap) for name, gap in self._gaps.items()])
@@ -103,20 +115,24 @@ class GuessingEpisodes(ArrivalMonitor):
             has_failed().cast("int").alias("failures"),
             has_succeeded().alias("breached"),
         )
-        new = _added_up(in_series, *_BURST, "entity_id", breached=F.bool_or("breached"))
         earliest, latest = logins.agg(F.min(TIME), F.max(TIME)).first()
         if earliest is None or not self._bursts.exists():
-            return new
+            return in_series
         reach = max(self._gaps.values())
         near = self._bursts.read_since(from_micros(F.lit(earliest - reach))).filter(F.col("burst") <= latest + reach)
-        return new.unionByName(near.join(in_series.select(*_SERIES).distinct(), _SERIES, "left_semi").drop("end_ts"))
+        near = near.join(in_series.select(*_SERIES).distinct(), _SERIES, "left_semi")
+        return in_series.unionByName(near.drop("end_ts"))
 
     def _merges(self, summaries: DataFrame) -> DataFrame:
-        """For each burst that is new or touched by a new one, the ``start`` and ``end`` of what it becomes part of."""
+        """For each burst that is new or touched by a new one, the ``start`` and ``end`` of what it becomes part of.
+
+        A new login that stays alone is left out.
+        """
         spans = summaries.groupBy(*_BURST).agg(
             F.min(F.col("first")[TIME]).alias("since"),
             F.max("last").alias("until"),
             F.bool_and(F.col("entity_id").isNotNull()).alias("stands"),
+            F.count("*").alias("n_summaries"),
         )
         # On a clock of double speed, a session can end half a microsecond after the greatest allowed gap.
         length = 2 * (F.col("until") - F.col("since") + self._gap()) + 1
@@ -126,12 +142,13 @@ class GuessingEpisodes(ArrivalMonitor):
             F.min("since").alias("start"),
             F.max("until").alias("end"),
             F.min(REVISION).alias("least_revision"),
+            F.sum("n_summaries").alias("n_summaries"),
             F.collect_list(F.struct("burst", REVISION, "until")).alias("members"),
         )
-        return sessions.filter("least_revision = 0").select(*_SERIES, "start", "end", F.inline("members"))
+        changed = sessions.filter("least_revision = 0 AND n_summaries > 1")
+        return changed.select(*_SERIES, "start", "end", F.inline("members"))
 
-    def _reported(self, summaries: DataFrame, stands: bool) -> DataFrame:
-        bursts = _added_up(summaries, *_BURST, targeted_entities=F.count("*"), breached_entities=F.count_if("breached"))
+    def _reported(self, bursts: DataFrame, stands: bool) -> DataFrame:
         qualifies = [F.when(F.col("rule_class") == name, rule.qualifies()) for name, rule in self._rules.items()]
         return bursts.filter(F.coalesce(*qualifies)).select(
             "rule_class",

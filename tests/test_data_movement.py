@@ -17,6 +17,7 @@ from gatelens.plans import stages
 from gatelens.plans.event_store import EventStore
 from gatelens.sources.schemas import ACCESS_EVENTS
 from gatelens.sources.tables import Versions
+from gatelens.streaming.episodes import GuessingEpisodes
 from tests.support import assert_same_rows, at, event, frame, rows_of, settings
 
 
@@ -110,3 +111,10 @@ def test_a_log_with_copies_is_stored_in_one_shuffle(spark, folder, written, shuf
     assert len(shuffles(*written)) == 1
     assert sorted(row.event_id for row in store.events.read().collect()) == [row["event_id"] for row in log]
     assert store.events.read_keys(["e00007"]).count() == 1
+
+
+def test_logins_that_stay_alone_are_not_merged(spark, folder, written):
+    lone = [event(n, at(hours=n + 1)) for n in range(50)]
+    GuessingEpisodes(folder).observe(frame(spark, [*lone, event(50, at()), event(51, at())], ACCESS_EVENTS), "first")
+    merges = next(rows for rows in written if "until" in rows.columns)
+    assert sorted(row.rule_class for row in merges.collect()) == ["brute_force", "credential_stuffing"]

@@ -62,7 +62,7 @@ class TriageDeadlines(BatchwiseJob):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         with scratch_scope():
-            joined, scored, verdicts = unbundle(batch)
+            joined, scored, verdicts = unbundle(batch, self.location.spark)
             if self._clock.has(tag):
                 return
             self.escalations.append(joined.filter("feedback_id IS NULL").select(*ALERT_COLUMNS), tag)

@@ -68,7 +68,7 @@ class ClosingWindows(BatchwiseJob):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         with scratch_scope():
-            totals, arrivals = unbundle(batch)
+            totals, arrivals = unbundle(batch, self.location.spark)
             if self._result.has(tag):
                 return
             first_start = self._slot() - self._length + self._slide

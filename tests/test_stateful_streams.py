@@ -1,5 +1,7 @@
 """Jobs with state that merges or expires: their results across restarts, and the size of that state."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -195,3 +197,14 @@ def test_verdicts_reach_their_alerts_whichever_comes_first(spark, folder, tmp_pa
     assert [row["status"] for row in triage] == ["in_time", "late", "overdue", "overdue", "in_time", "open"]
     assert_same_rows(triage, run_sql(streams_sql.STREAM_TRIAGE_DEADLINES, data))
     assert sorted(keyed(job.escalations.read())) == ["e00002", "e00003", "e00004"]
+
+
+def files_per_partition(table) -> set[int]:
+    return set(Counter(path.rpartition("/")[0] for path in table.inputFiles()).values())
+
+
+def test_a_small_batch_of_alerts_is_one_file_per_bucket(spark, folder):
+    alerts = frame(spark, [alert(n, at(seconds=n), 70.0, "High") for n in range(300)], schemas.ALERT_ARCHIVE)
+    job = TriageDeadlines(folder)
+    job.replay([alerts], [frame(spark, [], schemas.BY_TABLE["analyst_feedback"])])
+    assert job.read().count() == 300 and files_per_partition(job.read()) == {1}

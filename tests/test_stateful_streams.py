@@ -208,3 +208,9 @@ def test_a_small_batch_of_alerts_is_one_file_per_bucket(spark, folder):
     job = TriageDeadlines(folder)
     job.replay([alerts], [frame(spark, [], schemas.BY_TABLE["analyst_feedback"])])
     assert job.read().count() == 300 and files_per_partition(job.read()) == {1}
+
+
+def test_a_small_batch_of_online_features_is_one_file_per_day(spark, catalog, folder):
+    job = OnlineFeatures(folder, catalog)
+    job.replay(logs(spark, [event(n, at(days=n % 2), entity_id=f"user-{n}") for n in range(60)]))
+    assert job.store.features.read().count() == 60 and files_per_partition(job.store.features.read()) == {1}

@@ -13,6 +13,7 @@ the windows are first dealt to shards in such a way that equal ones always meet:
 
 One sort can serve two lengths of window. The shorter ones are then dealt, and each piece takes along
 the bytes that the longer ones need. Only its first ``reach`` bytes hold the windows that are its own.
+Step 3 takes each length by itself, since those extra bytes would keep equal short windows from travelling as one.
 
 Each piece also knows its ``origin``, the first place in the corpus where it stands. That is enough for a
 shard to tell which occurrence of a window is the first, where that one is to stay.
@@ -23,7 +24,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -96,6 +97,10 @@ class RepeatRemover:
     def _windows(self) -> list[int]:
         return sorted({self._dealt, self.min_bytes})
 
+    @property
+    def _anchor_lengths(self) -> list[int]:
+        return sorted({max(self._dealt // 3, 1), self._dealt - self._dealt // 12, self._dealt})
+
     def remove(self, docs: DataFrame) -> DataFrame:
         """``docs`` with three more columns.
 
@@ -108,13 +113,12 @@ class RepeatRemover:
         origin = F.struct(doc_id, F.xxhash64("text").alias("content"), F.lit(0).alias("offset")).alias("origin")
         texts = docs.select(text_id().alias("text_id"), origin, F.col("text").cast("binary").alias("text"))
         texts = texts.withColumn("reach", F.length("text"))
-        lengths = sorted({max(self._dealt // 3, 1), self._dealt - self._dealt // 12, self._dealt})
         per_window = [
             F.collect_set(F.when(F.col("window") == window, F.struct("start", "end"))).alias(f"spans_{window}")
             for window in self._windows
         ]
         with scratch_scope() as keep:
-            spans = keep(self._repeated_spans(texts, lengths).groupBy("text_id").agg(*per_window))
+            spans = keep(self._repeated_spans(texts, self._anchor_lengths).groupBy("text_id").agg(*per_window))
 
         def outputs(finding: Column) -> dict[str, Column]:
             whole = F.col("text").cast("binary")
@@ -157,9 +161,9 @@ class RepeatRemover:
         if len(anchor_lengths) == 1 or homes.filter("crowded").isEmpty():
             spans = self._sort_shards(undecided)
         else:
-            again = undecided.filter("crowded").select(F.col("piece_id").alias("text_id"), "origin", "text", "reach")
             spans = self._sort_shards(undecided.filter("NOT crowded"))
-            spans = spans.union(self._repeated_spans(materialize(again), anchor_lengths[1:]))
+            for window in self._windows:
+                spans = spans.union(self._split_up(undecided.filter("crowded"), window, len(anchor_lengths) - 1))
         # The copies of a piece travel as one, and repeat each other from end to end.
         copied = pieces.filter("copies > 1").select("piece_id", "origin", "reach", F.length("text").alias("size"))
         copied = copied.withColumn("window", F.explode(F.lit(self._windows))).filter("size >= window")
@@ -174,6 +178,14 @@ class RepeatRemover:
         shifted = [(F.col(name) + F.col("offset")).alias(name) for name in ("start", "end")]
         return placed.select("text_id", "window", *shifted)
 
+    def _split_up(self, pieces: DataFrame, window: int, levels: int) -> DataFrame:
+        """The repeats of one length among the pieces' own windows, by the longest ``levels`` kinds of anchor."""
+        alone = replace(self, min_bytes=window, report_bytes=None)
+        own = F.substring("text", 1, F.col("reach") + window - self._dealt).alias("text")
+        texts = pieces.select(F.col("piece_id").alias("text_id"), "origin", own).withColumn("reach", F.length("text"))
+        texts = materialize(texts.filter(F.col("reach") >= window))
+        return alone._repeated_spans(texts, alone._anchor_lengths[-levels:])
+
     def _pieces(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         """The stretches of text whose windows may be repeated, each window in exactly one, with their homes."""
         ranges = materialize(

@@ -137,6 +137,24 @@ def test_keeping_the_first_copy_equals_reading_the_corpus_in_order(spark, at_sca
     assert [kept[number] for number in (0, 4, 5, 500)] == [None, dict(awkward_rows())[4], "", "q" * 24]
 
 
+def test_a_common_opening_with_different_sequels_leaves_no_anchor_crowded(spark, monkeypatch):
+    rng, sort_shards, home_bytes = random.Random(5), RepeatRemover._sort_shards, []
+    opening = prose(rng, 30)
+    texts = [f"{opening} {number} {prose(rng, 30)}" for number in range(40)]
+
+    def measuring(remover, pieces):
+        homes = pieces.filter("popular").groupBy("home")
+        home_bytes.extend(size for _, size in homes.agg(F.sum(F.length("text"))).collect())
+        return sort_shards(remover, pieces)
+
+    monkeypatch.setattr(RepeatRemover, "_sort_shards", measuring)
+    found = rows_of(RepeatRemover(100, shard_bytes=2000, report_bytes=11).remove(documents(spark, enumerate(texts))))
+    longer, shorter = brute_force(texts, 100), brute_force(texts, 11)
+    assert [(row["removed_spans"], row["kept_bytes"]) for row in found] == [longer[row["text"]] for row in found]
+    assert [row["repeated_spans"] for row in found] == [shorter[row["text"]][0] for row in found]
+    assert max(home_bytes) <= 2000
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_an_empty_table_stays_empty(spark, keep_first):
     assert rows_of(RepeatRemover(keep_first=keep_first).remove(documents(spark, []))) == []

@@ -51,6 +51,20 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return minima & _PLACE
 
 
+def own_repeats(text: bytes, window: int) -> list[tuple[int, int, int]]:
+    """Ascending ranges of a text's windows, ``first`` to ``last``, that equal those a ``distance`` before them."""
+    hashes = _substring_hashes(octets(text + bytes(8))[: len(text)], window)
+    order = hashes.argsort(kind="stable")
+    distances = np.zeros(len(hashes), np.int64)
+    distances[order[1:]] = np.diff(order) * ~opens_run(hashes[order])[1:]
+    firsts = np.flatnonzero(opens_run(distances))
+    return [
+        (first, end - 1, distance)
+        for first, end, distance in zip(firsts.tolist(), [*firsts[1:].tolist(), len(order)], distances[firsts].tolist())
+        if distance and text.startswith(text[first : end - 1 + window], first - distance)
+    ]
+
+
 def anchor_windows(texts: Sequence[bytes], window: int, length: int, section: int) -> Anchored:
     """Divide all windows of ``window`` bytes by their anchor of ``length`` bytes.
 

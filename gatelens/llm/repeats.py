@@ -8,6 +8,7 @@ the windows are first dealt to shards in such a way that equal ones always meet:
    travels as one piece. Equal pieces travel once, with a count.
 3. An anchor that too many different pieces share is split up by anchoring those pieces again with
    longer anchors, at last with whole windows. So no shard is large, whatever the corpus repeats.
+   What such a piece repeats of itself is settled first, so only one period of periodic text goes on.
 4. Each shard is sorted by external induced sorting, and neighbouring suffixes that have a window in
    common mark it as repeated.
 
@@ -34,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.llm.corpus import per_batch, spread, text_id, with_findings
-from gatelens.llm.kernels.anchors import MAX_WINDOW, anchor_windows
+from gatelens.llm.kernels.anchors import MAX_WINDOW, anchor_windows, own_repeats
 from gatelens.llm.kernels.arrays import distinct, in_chunks
 from gatelens.llm.kernels.induced_sort import sort_suffixes
 from gatelens.llm.kernels.spill import Tape, Workspace
@@ -57,6 +58,7 @@ _PLACES = (
     "piece_id binary, text_id binary, offset int, reach int, home long, popular boolean, text binary, "
     "origin struct<doc_id: long, content: long, offset: int>"
 )
+_PARTS = "piece_id binary, origin struct<doc_id: long, content: long, offset: int>, start int, end int, text binary"
 _LAST_ID = (1 << 63) - 1
 
 
@@ -182,9 +184,20 @@ class RepeatRemover:
         """The repeats of one length among the pieces' own windows, by the longest ``levels`` kinds of anchor."""
         alone = replace(self, min_bytes=window, report_bytes=None)
         own = F.substring("text", 1, F.col("reach") + window - self._dealt).alias("text")
-        texts = pieces.select(F.col("piece_id").alias("text_id"), "origin", own).withColumn("reach", F.length("text"))
-        texts = materialize(texts.filter(F.col("reach") >= window))
-        return alone._repeated_spans(texts, alone._anchor_lengths[-levels:])
+        texts = pieces.select("piece_id", "origin", own).filter(F.length("text") >= window)
+        parts = materialize(texts.mapInArrow(partial(_fold, window=window, keep_first=self.keep_first), _PARTS))
+        settled = parts.filter("text IS NULL").select("piece_id", F.lit(window).alias("window"), "start", "end")
+        # A part is named by its piece and its start, which leads its findings back without a join.
+        texts = parts.filter("text IS NOT NULL").select(
+            F.concat("piece_id", F.col("start").cast("string").cast("binary")).alias("text_id"),
+            F.col("origin").withField("offset", F.col("origin.offset") + F.col("start")).alias("origin"),
+            "text",
+            F.length("text").alias("reach"),
+        )
+        found = alone._repeated_spans(texts, alone._anchor_lengths[-levels:])
+        start = F.substr("text_id", F.lit(_ID_BYTES + 1)).cast("string").cast("int")
+        shifted = [F.col(name) + start for name in ("start", "end")]
+        return settled.union(found.select(F.substring("text_id", 1, _ID_BYTES), "window", *shifted))
 
     def _pieces(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         """The stretches of text whose windows may be repeated, each window in exactly one, with their homes."""
@@ -285,6 +298,27 @@ def _extract(batches: Iterable[pa.RecordBatch], window: int, longest: int) -> It
         )
 
 
+def _fold(batches: Iterable[pa.RecordBatch], window: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """Per piece, the spans that it repeats itself, without text, and with text those of its other windows."""
+    for chunk, texts in in_chunks(batches):
+        parts = []
+        for row, text in enumerate(texts):
+            reached = 0
+            for first, last, distance in own_repeats(text, window):
+                if first > reached:
+                    parts.append((row, reached, first - 1 + window, text[reached : first - 1 + window]))
+                parts.append((row, first, last + window, None))
+                if not keep_first:
+                    parts.append((row, first - distance, last + window - distance, None))
+                reached = last + 1
+            if reached + window <= len(text):
+                parts.append((row, reached, len(text), text[reached:]))
+        rows, starts, ends, contents = map(list, zip(*parts))
+        owners = {name: chunk[name].take(rows) for name in ("piece_id", "origin")}
+        spans = {"start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())}
+        yield pa.record_batch(owners | spans | {"text": pa.array(contents, pa.binary())})
+
+
 def _repeats_in_shard(
     batches: Iterable[pa.RecordBatch], windows: Sequence[int], memory_bytes: int, keep_first: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -155,6 +155,31 @@ def test_a_common_opening_with_different_sequels_leaves_no_anchor_crowded(spark,
     assert max(home_bytes) <= 2000
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_periodic_runs_of_many_lengths_do_not_become_a_piece_per_byte(spark, monkeypatch, keep_first):
+    # The stuttering texts are made up for the test.
+    texts = [f"{number}<{'on and ' * (60 + number)}>{number % 30} and so on" for number in range(40)]
+    find_pieces, counts = RepeatRemover._pieces, []
+
+    def counting(remover, *how):
+        places = find_pieces(remover, *how)
+        counts.append(places.count())
+        return places
+
+    monkeypatch.setattr(RepeatRemover, "_pieces", counting)
+    cut = RepeatRemover(48, shard_bytes=16_000, keep_first=keep_first).remove(documents(spark, enumerate(texts)))
+    whole, expected = "\n".join(texts), []
+    for text in texts:
+        gone = bytearray(len(text))
+        for start in range(len(text) - 47):
+            first, last = whole.find(text[start : start + 48]), whole.rfind(text[start : start + 48])
+            if first < (whole.find(text) + start if keep_first else last):
+                gone[start : start + 48] = b"\1" * 48
+        expected.append(bytes(byte for byte, out in zip(text.encode(), gone) if not out))
+    assert [row["kept_bytes"] for row in rows_of(cut.orderBy("doc_id"))] == expected
+    assert len(counts) > 1 and sum(counts) < 20 * len(texts)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_an_empty_table_stays_empty(spark, keep_first):
     assert rows_of(RepeatRemover(keep_first=keep_first).remove(documents(spark, []))) == []

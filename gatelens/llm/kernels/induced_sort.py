@@ -141,7 +141,10 @@ class _Level:
             reduced = _sort_distinct_symbols(names, self.space)
         else:
             reduced = sort_suffixes(names, n_names, self.space)
-        return self._induce_both_ways(self._stars_in_order(*reduced))
+        # From here on only the generator holds the reduced text's arrays, so they go as soon as they are queued.
+        stars = self._stars_in_order(*reduced)
+        del names, reduced
+        return self._induce_both_ways(stars)
 
     def _name_stretches(self) -> tuple[np.ndarray, int]:
         """The reduced text: for each star, the rank of the stretch from it through the next star's run."""
@@ -172,24 +175,41 @@ class _Level:
 
     def _name_stretches_in_memory(self) -> tuple[np.ndarray, int]:
         """The same names much sooner: the stretches are sorted by one run after the other, for as long as they tie."""
-        ranks, places = np.zeros(len(self.stars), np.int32), np.arange(len(self.stars), dtype=np.int32)
-        pending, positions = places, self.stars
-        while len(pending):
-            keys = ranks[pending].astype(np.int64) << 32 | self.bucket[positions]
-            order = keys.argsort()
-            keys, pending, positions = keys[order], pending[order], positions[order]
-            opens, own_places = opens_run(keys), places[: len(keys)]
-            ties_from, tied_from = (np.maximum.accumulate(own_places * own) for own in (opens, opens_run(keys >> 32)))
-            ranks[pending] += ties_from - tied_from
-            is_alone = opens & np.append(opens[1:], True)
-            goes_on = ~is_alone & ~(self._is_star(positions) & (positions != self.stars[pending]))
-            pending, positions = pending[goes_on], positions[goes_on]
-            positions += abs(self.ahead[positions])
+        ranks = np.zeros(len(self.stars), np.int32)
+        ties = [(np.arange(len(self.stars), dtype=np.int32), self.stars.copy())]
+        while ties:
+            ties += self._break_ties(ranks, *ties.pop())
         is_taken, names = np.zeros(len(ranks), bool), self.space.zeros(len(ranks))
         is_taken[ranks] = True
         names[:] = np.cumsum(is_taken, dtype=np.int32)[ranks] - 1
         return names, int(is_taken.sum())
 
+    def _break_ties(self, ranks: np.ndarray, pending: np.ndarray, positions: np.ndarray) -> list[Suffixes]:
+        """Refine the ranks of whole groups of tied stars by their runs at ``positions``. Returns those that still tie.
+
+        These arrays lie outside the workspace. So each is changed in place or dropped early, and the
+        stars that remain go on in parts of about a block.
+        """
+        keys = ranks[pending].astype(np.int64)
+        keys <<= 32
+        keys |= self.bucket[positions]
+        order = keys.argsort()
+        keys.sort()
+        opens = opens_run(keys)
+        del keys
+        for values in (pending, positions):
+            values[:] = values[order]
+        del order
+        for sign, own in ((-1, opens_run(ranks[pending])), (1, opens)):
+            ranks[pending] += sign * np.maximum.accumulate(np.arange(len(own), dtype=np.int32) * own)
+        is_alone = opens & np.append(opens[1:], True)
+        goes_on = ~is_alone & ~(self._is_star(positions) & (positions != self.stars[pending]))
+        pending, positions = pending[goes_on], positions[goes_on]
+        positions += abs(self.ahead[positions])
+        groups = np.flatnonzero(opens_run(ranks[pending]))
+        cuts = groups[opens_run(groups // self.space.block)]
+        return list(zip(np.split(pending, cuts), np.split(positions, cuts)))[1:]
+
     def _stars_in_order(self, order: np.ndarray, common: np.ndarray) -> Iterator[Suffixes]:
         """Translate the reduced text's result: shared names are shared stretches, and the next ones are compared."""
         for start, end in self.space.blocks(len(order)):

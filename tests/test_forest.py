@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from gatelens.models.forest import RandomForest
+from gatelens.models.forest import RandomForest, _Nodes
 
 
 @pytest.mark.parametrize("depth", [0, 7])
@@ -24,3 +24,12 @@ def test_batches_get_exactly_the_probabilities_of_mllib(spark, folder, depth):
     scored = forest.with_probabilities(model.transform(table), F.col("vector")).collect()
     assert [row.probabilities for row in scored] == [row.probability.tolist() for row in scored]
     assert len(scored) == 1500 and forest.nodes.depth == depth
+
+
+def test_a_tree_deeper_than_the_routed_levels_is_followed_to_its_leaves():
+    # Node 2n sends values up to n to its leaf 2n + 1, and all others on to node 2n + 2.
+    own = np.arange(41)[:, None]
+    children = np.where((own % 2 == 0) & (own < 40), own + [1, 2], own)
+    chain = _Nodes(np.array([0]), np.zeros(41, np.intp), own.ravel() / 2, children, np.eye(41), 20)
+    votes = chain.voter()(np.array([*range(21), np.nan])[:, None])
+    assert votes.argmax(axis=1).tolist() == [*range(1, 40, 2), 40, 40]

@@ -89,6 +89,12 @@ def test_embeddings_are_shuffled_once_at_most(spark, folder, written, shuffles):
     assert shuffled and not any("_payload" in columns for columns in shuffled)
 
 
+def test_embeddings_are_written_once_and_never_shuffled(spark, folder, written, shuffles):
+    stages.train_baseline(random_events(spark, FEATURES), folder / "scored", folder / "model")
+    assert sum("embed_0" in rows.columns for rows in written) == 1
+    assert not any("embed_0" in columns for columns in shuffles(*written))
+
+
 def test_a_longer_log_gets_more_tasks_and_not_larger_ones(spark):
     log = [event(n, at(seconds=n), entity_id=f"user-{n % 1000}", device_id=f"d{n % 3}") for n in range(4000)]
     events = frame(spark, log, ACCESS_EVENTS)

@@ -2,12 +2,17 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gatelens.domain import FEATURES
 from gatelens.features import behaviour
+from gatelens.features.scaling import Scaler
+from gatelens.features.sequences import WINDOW, Sequences
+from gatelens.models.autoencoders import Autoencoder
+from gatelens.models.baseline import Baseline
 from gatelens.models.classifier import BOOSTED_TREES, Classifier, ClassifierSpec
 from gatelens.models.training_data import INPUTS, with_split
 from gatelens.operators import quantiles
@@ -15,6 +20,7 @@ from gatelens.operators.ranks import with_percentile_ranks
 from gatelens.operators.slices import TASK_ROWS_SETTING
 from gatelens.plans import stages
 from gatelens.plans.event_store import EventStore
+from gatelens.plans.serving import SavedModels
 from gatelens.sources.schemas import ACCESS_EVENTS
 from gatelens.sources.tables import Versions
 from gatelens.streaming.episodes import GuessingEpisodes
@@ -104,6 +110,17 @@ def test_a_longer_log_gets_more_tasks_and_not_larger_ones(spark):
     assert_same_rows(flags, rows_of(behaviour.measure(events, behaviour.novelty)))
 
 
+def test_saved_models_score_windows_that_never_become_a_column(spark, written, capsys):
+    events, scaler = random_events(spark, FEATURES), Scaler(FEATURES, [0.1] * 21, [2.0] * 21, 200)
+    baseline = Baseline(scaler, Autoencoder("linear", {"mean": np.ones(105), "directions": np.eye(105, 16)}), None, 1)
+    ranges = "measure string, values array<double>, shares array<double>, least double, limit double"
+    models, is_new = SavedModels(baseline, spark.createDataFrame([], ranges), None, {}), F.second("event_ts") > 40
+    found = models.classifier_inputs(events, is_new).drop("anomaly_score")
+    written[0].explain()
+    assert WINDOW not in (plan := capsys.readouterr().out) and "lag(" not in plan
+    assert_same_rows(found, rows_of(baseline.score(Sequences.of(events, scaler).with_windows().filter(is_new))))
+
+
 def test_rounded_scores_are_ranked_without_shuffling_their_rows(spark, shuffles):
     rows = spark.range(900).selectExpr("string(id) AS event_id", "id * id % 37 / 100 AS score")
     ranked = with_percentile_ranks(rows, {"rank": "score"}, few_values=True)

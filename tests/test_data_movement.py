@@ -19,6 +19,7 @@ from gatelens.operators import quantiles
 from gatelens.operators.ranks import with_percentile_ranks
 from gatelens.operators.slices import TASK_ROWS_SETTING
 from gatelens.plans import stages
+from gatelens.plans.detection import Lookups
 from gatelens.plans.event_store import EventStore
 from gatelens.plans.serving import SavedModels
 from gatelens.sources.schemas import ACCESS_EVENTS
@@ -128,6 +129,16 @@ def test_rounded_scores_are_ranked_without_shuffling_their_rows(spark, shuffles)
     assert sorted(ranked.collect()) == sorted(with_percentile_ranks(rows, {"rank": "score"}).collect())
 
 
+def test_alerts_are_stored_without_a_copy_of_all_events(spark, folder, data_root, written):
+    scored, lookups = random_events(spark, INPUTS), Lookups.read(spark, f"{data_root}/sf0.001")
+    spec = ClassifierSpec(BOOSTED_TREES, trees=1, depth=2)
+    stages.fit_classifier(scored, stages.training_events(scored), folder / "model", spec)
+    written.clear()
+    alerts = stages.raise_alerts(scored, folder / "model", lookups.playbook, lookups.phrases, folder / "alerts", 5)
+    assert sum("embed_0" in rows.columns for rows in written) == 2, "the five riskiest, and the alert table"
+    assert (alerts.count(), alerts.filter("explanation != ''").count()) == (200, 5)
+
+
 def test_a_log_with_copies_is_stored_in_one_shuffle(spark, folder, written, shuffles):
     log, store = [event(n, at(seconds=n)) for n in range(100)], EventStore(folder)
     store.seed(frame(spark, log + log[:40], ACCESS_EVENTS))

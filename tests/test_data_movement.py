@@ -23,7 +23,7 @@ from gatelens.plans.detection import Lookups
 from gatelens.plans.event_store import EventStore
 from gatelens.plans.serving import SavedModels
 from gatelens.sources.schemas import ACCESS_EVENTS
-from gatelens.sources.tables import Versions
+from gatelens.sources.tables import RevisedTable, Versions
 from gatelens.streaming.episodes import GuessingEpisodes
 from tests.support import assert_same_rows, at, event, frame, rows_of, settings
 
@@ -147,6 +147,17 @@ def test_a_log_with_copies_is_stored_in_one_shuffle(spark, folder, written, shuf
     assert store.events.read_keys(["e00007"]).count() == 1
 
 
+def test_a_report_of_revisions_shuffles_only_the_columns_that_are_read(spark, folder, shuffles):
+    table, schema = RevisedTable(folder, "id"), "id string, score int, bulk string"
+    table.append(spark.createDataFrame([("a", 1, "x"), ("b", 2, "x"), (None, 3, "x")], schema))
+    table.revise(spark.createDataFrame([("b", 4, "y"), ("c", 5, "y"), ("c", 5, "y")], schema))
+    table.revise(spark.createDataFrame([("b", None, "z")], schema))
+    report = table.read_with_changes("action", first="score").drop("bulk")
+    expected = [("a", 1, "kept", 1), ("b", None, "restated", 2), ("c", 5, "inserted", None), (None, 3, "kept", 3)]
+    assert sorted(map(tuple, report.collect()), key=str) == expected
+    assert not any("bulk" in columns or "valueWith" in columns for columns in shuffles(report))
+
+
 def test_logins_that_stay_alone_are_not_merged(spark, folder, written):
     lone = [event(n, at(hours=n + 1)) for n in range(50)]
     GuessingEpisodes(folder).observe(frame(spark, [*lone, event(50, at()), event(51, at())], ACCESS_EVENTS), "first")

@@ -3,9 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatelens.alerts.attribution import contenders, riskiest
 from gatelens.alerts.risk import RISK_INPUTS, RiskWeights, with_risk
+from gatelens.models.classifier import Classifier
+from gatelens.models.training_data import INPUTS
+from gatelens.queries import training
+from gatelens.sources.scratch import materialize
 from tests.support import frame, rows_of
 
 
@@ -31,3 +36,24 @@ def test_few_events_contend_and_the_riskiest_are_among_them(events, weights):
 def test_all_events_contend_if_they_are_too_few(events):
     assert contenders(events, 2000).count() == events.count()
     assert contenders(events.limit(0)).isEmpty()
+
+
+def test_shapley_attributions_classify_only_the_contenders(spark, folder, monkeypatch):
+    is_odd, classified, classify = F.col("id") < 700, [], Classifier.with_probabilities
+    scored = spark.range(2000).select(
+        F.format_string("e%04d", "id").alias("event_id"),
+        F.lit("user").alias("entity_id"),
+        F.when(is_odd, "anomaly").otherwise("normal").alias("label"),
+        F.when(is_odd, "brute_force").otherwise("none").alias("attack_type"),
+        *[is_odd.cast("double").alias(name) for name in INPUTS],
+    )
+
+    def counting(self, rows):
+        classified.append(rows.count())
+        return classify(self, rows)
+
+    monkeypatch.setattr(training, "_baseline_scores", lambda *_: materialize(scored))
+    monkeypatch.setattr(Classifier, "with_probabilities", counting)
+    factors = training.shapley_attributions(spark, "", folder.path, trees=2)
+    assert classified == [700]
+    assert sorted(row["event_id"] for row in rows_of(factors)) == [f"e{n // 4:04d}" for n in range(2400)]

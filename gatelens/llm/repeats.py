@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -122,19 +123,24 @@ class RepeatRemover:
         with scratch_scope() as keep:
             spans = keep(self._repeated_spans(texts, self._anchor_lengths).groupBy("text_id").agg(*per_window))
 
-        def outputs(finding: Column) -> dict[str, Column]:
-            whole = F.col("text").cast("binary")
-            cut = per_batch(_cut, f"spans {_SPANS}, kept binary, text string")
-            result = cut(F.when(finding.isNotNull(), whole), finding[f"spans_{self.min_bytes}"])
-            reported = {"repeated_spans": _merged(finding[f"spans_{self._dealt}"])} if self.report_bytes else {}
-            return {
-                "removed_spans": result["spans"],
-                "kept_bytes": F.coalesce(F.when(finding.isNull(), whole), result["kept"]),
-                "kept_text": F.when(finding.isNull(), F.col("text")).otherwise(result["text"]),
-                **reported,
-            }
-
-        return with_findings(docs, text_id(), spans, outputs, join=self._join_texts)
+        # Spark repeats a deterministic function for each filter on its result, with one more Python worker per task.
+        cut_once = per_batch(_cut, f"spans {_SPANS}, kept binary, text string", deterministic=False)
+        whole, found, cut = F.col("text").cast("binary"), f"found_{uuid.uuid4().hex}", f"cut_{uuid.uuid4().hex}"
+
+        def cut_out(finding: Column) -> dict[str, Column]:
+            result = cut_once(F.when(finding.isNotNull(), whole), finding[f"spans_{self.min_bytes}"])
+            return {found: finding, cut: result}
+
+        finding, result = F.col(found), F.col(cut)
+        outputs = {
+            "removed_spans": result["spans"],
+            "kept_bytes": F.coalesce(F.when(finding.isNull(), whole), result["kept"]),
+            "kept_text": F.when(finding.isNull(), F.col("text")).otherwise(result["text"]),
+        }
+        if self.report_bytes:
+            outputs["repeated_spans"] = _merged(finding[f"spans_{self._dealt}"])
+        joined = with_findings(docs, text_id(), spans, cut_out, join=self._join_texts)
+        return joined.withColumns(outputs).drop(found, cut)
 
     def _join_texts(
         self, texts: DataFrame, side: DataFrame, on: Sequence[str], how: str, spread_by: str | None = None

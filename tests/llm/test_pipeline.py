@@ -84,3 +84,15 @@ def test_the_command_line_stores_a_result(spark, data_root, tmp_path):
     main(["training_conversations", f"--data-dir={data_root}/sf0.001", f"--output={tmp_path}/chats"])
     conversations = read_table(spark, data_root / "sf0.001", "conversations").select("conv_id").distinct()
     assert pq.read_table(tmp_path / "chats").num_rows == conversations.count()
+
+
+def test_repeated_passages_are_cut_by_one_python_worker_per_task(spark, capsys):
+    rng = random.Random(5)
+    passage, own = prose(rng, 60), f"{prose(rng, 40)} x"
+    texts = {1: passage, 2: passage, 3: f"{own}{passage}", 4: None}
+    docs = documents(spark, [(n, text, len(text or "")) for n, text in texts.items()], "n_chars long")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    kept = sorted((row.doc_id, row.text, row.n_chars) for row in cut.collect())
+    assert kept == [(1, passage, len(passage)), (3, own, len(own)), (4, None, None)]

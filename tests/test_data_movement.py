@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ from gatelens.plans import stages
 from gatelens.plans.detection import Lookups
 from gatelens.plans.event_store import EventStore
 from gatelens.plans.serving import SavedModels
+from gatelens.queries.shared import labelled_features, log_and_catalog
 from gatelens.sources.schemas import ACCESS_EVENTS
 from gatelens.sources.tables import RevisedTable, Versions
 from gatelens.streaming.episodes import GuessingEpisodes
-from tests.support import assert_same_rows, at, event, frame, rows_of, settings
+from tests.support import assert_same_rows, at, data_folder, event, frame, rows_of, settings
 
 
 @pytest.fixture
@@ -102,6 +104,24 @@ def test_embeddings_are_written_once_and_never_shuffled(spark, folder, written,
     assert not any("embed_0" in columns for columns in shuffles(*written))
 
 
+def test_a_feature_table_leaves_command_lists_out_of_its_shuffle(spark, tmp_path, written, any_slicing):
+    commands = [None, "", "open", "open|open|store", "browse|open|store"]
+    log = [event(n, at(seconds=n), command_sequence=commands[n % 5]) for n in range(60)]
+    data_dir = data_folder(tmp_path, access_events=log + log[:9])
+    features = labelled_features(spark, data_dir)
+    plan = written[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and "command_sequence" not in plan.partition("RepartitionByExpression")[0]
+    whole = behaviour.with_features(*log_and_catalog(spark, data_dir))
+    assert sorted(features.collect()) == sorted(whole.select(*features.columns).collect())
+
+
+def test_scored_events_are_stored_compactly(spark, folder, tmp_path):
+    stages.train_baseline(random_events(spark, FEATURES), folder / "scored", folder / "model")
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert sum(file.num_rows for file in files) == 200
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_a_longer_log_gets_more_tasks_and_not_larger_ones(spark):
     log = [event(n, at(seconds=n), entity_id=f"user-{n % 1000}", device_id=f"d{n % 3}") for n in range(4000)]
     events = frame(spark, log, ACCESS_EVENTS)
